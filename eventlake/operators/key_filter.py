@@ -1,0 +1,47 @@
+"""Narrowing a large stored table to the keys of a batch, without shuffling the table."""
+
+from collections.abc import Callable, Sequence
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+# The most 64-bit words that a filter can have, and so the most rows that are ever broadcast.
+# Ten million keys let through about 0.15% of the other rows, thirty million about 3%.
+FILTER_WORDS = 2**22
+
+RowFilter = Callable[[DataFrame], DataFrame]
+
+
+def key_filter(
+    batch: DataFrame,
+    keys: Sequence[Column | str],
+    *,
+    start: Column | None = None,
+    end: Column | None = None,
+    words: int = FILTER_WORDS,
+) -> RowFilter:
+    """A filter that passes all rows whose ``keys`` occur in ``batch``, and a few others.
+
+    It is a blocked Bloom filter, held as a DataFrame of at most ``words`` rows and applied by a
+    broadcast join. A larger batch lets more unrelated rows through but never loses a wanted one, so
+    callers must match the keys exactly afterwards.
+
+    For stored intervals, give ``start`` (of a batch row) and ``end`` (of a stored row, null while
+    open): intervals that ended before anything the batch holds for their key can then be skipped.
+    """
+    digest = F.xxhash64(*keys)
+    word = F.expr(f"pmod(_digest, {words})")
+    bits = F.expr(" | ".join(f"(1L << int(_digest >>> {at} & 63))" for at in (40, 46, 52, 58)))
+
+    aggregates = [F.bit_or(bits).alias("_bits")]
+    passes = (word == F.col("_word")) & (F.col("_bits").bitwiseAND(bits) == bits)
+    if start is not None and end is not None:
+        aggregates.append(F.min(start).alias("_earliest"))
+        passes &= end.isNull() | (end > F.col("_earliest"))
+    wanted = batch.withColumn("_digest", digest).groupBy(word.alias("_word")).agg(*aggregates)
+
+    def narrow(stored: DataFrame) -> DataFrame:
+        probes = stored.withColumn("_digest", digest)
+        return probes.join(F.broadcast(wanted), passes, "left_semi").drop("_digest")
+
+    return narrow

@@ -1,0 +1,42 @@
+"""Choosing the folders that are worth rewriting."""
+
+from collections.abc import Mapping
+from itertools import groupby
+from math import ceil
+from typing import NamedTuple
+
+from eventlake.tables.commits import Span
+from eventlake.tables.files import Usage
+
+TARGET_FILE_BYTES = 128 * 2**20
+SMALL_FILE_BYTES = TARGET_FILE_BYTES // 4
+
+# A table with updates is rewritten as a whole once they reach this share of its first folder.
+# Each rewrite is then paid for by a proportional amount of new data.
+REWRITE_SHARE = 0.25
+
+
+class Rewrite(NamedTuple):
+    """Consecutive folders, and the number of files that should hold them."""
+
+    spans: list[Span]
+    files: int
+
+
+def choose_rewrites(usage: Mapping[Span, Usage], has_removals: bool) -> list[Rewrite]:
+    """Pick the runs of folders with small files, leaving well-sized folders alone."""
+
+    def rewrite(spans: list[Span]) -> Rewrite:
+        size = sum(usage[span].bytes for span in spans)
+        return Rewrite(spans, max(1, ceil(size / TARGET_FILE_BYTES)))
+
+    def is_small(span: Span) -> bool:
+        return usage[span].bytes <= max(usage[span].files, 1) * SMALL_FILE_BYTES
+
+    spans = sorted(usage)
+    if has_removals:
+        first, *later = (usage[span].bytes for span in spans)
+        if sum(later) >= REWRITE_SHARE * first:
+            return [rewrite(spans)]
+    runs = [rewrite(list(run)) for small, run in groupby(spans, is_small) if small]
+    return [run for run in runs if run.files < sum(usage[span].files for span in run.spans)]
