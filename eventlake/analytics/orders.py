@@ -9,7 +9,8 @@ from eventlake.events import in_event_order, is_type, of_orders, orders, payment
 from eventlake.functions.instants import HOUR, elapsed
 from eventlake.functions.money import HALF_CENT, finite, money_sum
 from eventlake.operators.components import connected_components
-from eventlake.operators.skew import salt, with_group_values
+from eventlake.operators.ordered import Ordered
+from eventlake.operators.skew import with_group_values
 from eventlake.runtime import materialize
 from eventlake.schemas import ORDER_CREATED, ORDER_UPDATED, PAYMENT_AUTHORIZED
 from eventlake.tables import Table, TableSpec, Warehouse
@@ -23,7 +24,7 @@ LIFECYCLE_TABLE = TableSpec(
     properties={"eventlake.layer": "gold"},
 )
 
-FUNNEL_STAGES = ("paid", "shipped", "delivered")
+FUNNEL_STAGES = ("created", "paid", "shipped", "delivered")
 
 
 def lifecycle(events: DataFrame) -> DataFrame:
@@ -89,42 +90,36 @@ def reconcile_payments(events: DataFrame) -> DataFrame:
 def funnel_by_region(events: DataFrame) -> DataFrame:
     """Per region, how many orders were paid, then shipped, then delivered, and how fast.
 
-    Each stage joins the orders with its events on order id and a salt. An order is copied only to
-    the salts that its events have, so a hot order is spread out and the others aren't multiplied.
+    On an order's timeline, where stages of the same instant stand in funnel order, an event
+    reaches its stage if the stage before has been reached by then.
     """
-    stage = (
-        F.when(is_type(ORDER_CREATED), "created")
-        .when(is_type(PAYMENT_AUTHORIZED), "paid")
-        .when(_announces("shipped") | _announces("delivered"), F.col("new_status"))
+    announced = (
+        is_type(ORDER_CREATED),
+        is_type(PAYMENT_AUTHORIZED),
+        _announces("shipped"),
+        _announces("delivered"),
     )
-    steps = (
-        of_orders(events, ORDER_CREATED, PAYMENT_AUTHORIZED, ORDER_UPDATED)
-        .withColumns({"stage": stage, "salt": salt(events, "event_time")})
-        .where("stage IS NOT NULL")
-    )
-    creation = F.min(F.when(is_type(ORDER_CREATED), in_event_order("region")))
-    salts = (f"collect_set(if(stage = '{s}', salt, NULL)) AS {s}_salts" for s in FUNNEL_STAGES)
-    reached = (
-        steps.groupBy("order_id")
+    stage = F.coalesce(*(F.when(condition, number) for number, condition in enumerate(announced)))
+    steps = events.withColumn("stage", stage).dropna(subset=["order_id", "stage"])
+    creation = F.min(F.when(is_type(ORDER_CREATED), in_event_order("region"))).alias("creation")
+    timeline = Ordered.of(steps, ["order_id"], ["event_time", "stage"], creation)
+    reaches = {"created": F.col("stage") == 0}
+    for number, (previous, name) in enumerate(pairwise(FUNNEL_STAGES), start=1):
+        timeline = timeline.running_max(f"was_{previous}", reaches[previous])
+        reaches[name] = F.col(f"was_{previous}") & (F.col("stage") == number)
+    return (
+        timeline.rows()
+        .groupBy("order_id")
         .agg(
-            creation["region"].alias("region"),
-            creation["event_time"].alias("created"),
-            *map(F.expr, salts),
+            F.min("creation")["region"].alias("region"),
+            *(_first_time(reaches[name]).alias(name) for name in FUNNEL_STAGES),
         )
         .where("created IS NOT NULL")
-    )
-    for previous, name in pairwise(("created", *FUNNEL_STAGES)):
-        times = steps.where(F.col("stage") == name).select("order_id", "salt", "event_time")
-        carried = [column for column in reached.columns if column != f"{name}_salts"]
-        reached = (
-            reached.withColumn("salt", F.explode_outer(f"{name}_salts"))
-            .join(times.distinct(), ["order_id", "salt"], "left")
-            .groupBy(carried)
-            .agg(_first_time(F.col("event_time") >= F.col(previous)).alias(name))
+        .groupBy("region")
+        .agg(
+            *(F.count(name).alias(f"{name}_orders") for name in FUNNEL_STAGES),
+            F.avg(elapsed("created", "delivered", HOUR)).alias("mean_delivery_hours"),
         )
-    return reached.groupBy("region").agg(
-        *(F.count(name).alias(f"{name}_orders") for name in ("created", *FUNNEL_STAGES)),
-        F.avg(elapsed("created", "delivered", HOUR)).alias("mean_delivery_hours"),
     )
 
 

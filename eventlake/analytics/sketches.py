@@ -56,7 +56,7 @@ def active_orders(sketches: DataFrame) -> DataFrame:
 def delay_percentiles(
     events: DataFrame, permilles: Sequence[int] = (500, 900, 990, 999)
 ) -> DataFrame:
-    """Per topic, estimated percentiles of the seconds from an event to its arrival at the broker."""
+    """Per topic, estimated percentiles of the seconds that events take to reach the broker."""
     delay = elapsed("event_time", "kafka_timestamp")
     estimates = F.percentile_approx(delay, [p / 1000 for p in permilles], _PERCENTILE_ACCURACY)
     return (

@@ -140,11 +140,9 @@ def at_payment(events: DataFrame) -> DataFrame:
     is_payment = is_type(PAYMENT_AUTHORIZED)
     points = events.where(is_payment | (is_type(ORDER_UPDATED) & F.col("order_id").isNotNull()))
     points = points.withColumn("payment", F.when(is_payment, F.struct(*POSITION, "payment_id")))
-    timeline = points.groupBy("order_id", "event_time", "payment").agg(
-        F.max(F.when(~is_payment, in_event_order("new_status"))).alias("update")
-    )
+    update = F.max(F.when(~is_payment, in_event_order("new_status"))).alias("update")
     return (
-        Ordered.of(timeline, ["order_id"], ["event_time", "payment"], sample_from=points)
+        Ordered.of(points, ["order_id"], ["event_time", "payment"], update)
         .running_max("latest", F.col("update"))
         .rows()
         .where("payment IS NOT NULL")

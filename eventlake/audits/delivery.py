@@ -11,9 +11,8 @@ from eventlake.operators.ordered import Ordered
 
 def offset_gaps(raw: DataFrame) -> DataFrame:
     """The ranges of offsets that are missing between the stored messages of each partition."""
-    stored = raw.groupBy("topic", "partition", "offset").agg(F.min("kafka_timestamp").alias("at"))
     return (
-        Ordered.of(stored, ["topic", "partition"], ["offset"], sample_from=raw)
+        Ordered.of(raw, ["topic", "partition"], ["offset"], F.min("kafka_timestamp").alias("at"))
         .lead("next", F.struct("offset", "at"))
         .rows()
         .where("next.offset - 1 > offset")

@@ -1,4 +1,6 @@
-"""Whether status updates arrive in an order that can be trusted."""
+"""Whether status updates arrive, and are stored, in an order that can be trusted."""
+
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -6,6 +8,7 @@ from pyspark.sql import functions as F
 from eventlake.events import of_orders
 from eventlake.functions.instants import elapsed, utc_date
 from eventlake.operators.ordered import Ordered
+from eventlake.operators.scd2 import END_AT, START_AT
 from eventlake.schemas import ORDER_UPDATED
 
 ARRIVAL_ORDER = ("kafka_timestamp", "offset", "topic", "partition")
@@ -44,10 +47,9 @@ def split_keys(events: DataFrame) -> DataFrame:
 def late_updates(events: DataFrame) -> DataFrame:
     """Per UTC day of arrival, the updates that came after a newer one of their order."""
     updates = of_orders(events, ORDER_UPDATED)
-    arrivals = updates.groupBy("order_id", *ARRIVAL_ORDER).agg(F.max("event_time").alias("time"))
     lateness = F.when(F.col("newest") > F.col("time"), elapsed("time", "newest"))
     return (
-        Ordered.of(arrivals, ["order_id"], ARRIVAL_ORDER, sample_from=updates)
+        Ordered.of(updates, ["order_id"], ARRIVAL_ORDER, F.max("event_time").alias("time"))
         .running_max("newest", F.col("time"))
         .rows()
         .withColumn("lateness", lateness)
@@ -59,3 +61,28 @@ def late_updates(events: DataFrame) -> DataFrame:
             F.max("lateness").alias("max_lateness_seconds"),
         )
     )
+
+
+def history_faults(versions: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Per UTC day on which versions start, how many break the laws of a type 2 history.
+
+    Each version must end exactly where the next one of its key starts, and only the last may be
+    open. An ``overlap`` ends later or never, a ``gap`` ends earlier or has no successor, and
+    ``repeats`` are extra rows with the same key and start. In a sound table all three are 0.
+    """
+    ends = F.struct(F.col(END_AT).isNull().alias("is_open"), F.col(END_AT).alias("at"))
+    next_start = F.struct(F.col("next").isNull().alias("is_open"), F.col("next").alias("at"))
+    merge = F.count("*").alias("copies"), F.max(ends).alias("end")
+    return (
+        Ordered.of(versions, keys, [START_AT], *merge)
+        .lead("next", F.col(START_AT))
+        .rows()
+        .groupBy(utc_date(F.col(START_AT)["event_time"]).alias("start_day"))
+        .agg(
+            F.sum("copies").alias("versions"),
+            F.count_if("end.is_open").alias("open_versions"),
+            F.count_if(F.col("end") > next_start).alias("overlaps"),
+            F.count_if(F.col("end") < next_start).alias("gaps"),
+            F.sum(F.col("copies") - 1).alias("repeats"),
+        )
+    )

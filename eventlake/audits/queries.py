@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from eventlake.audits import delivery, ordering, payloads, volume
 from eventlake.layers.history import STATUS_HISTORY
 from eventlake.layers.silver import parse_flow
-from eventlake.sources.datasets import read_table, stream_table
+from eventlake.sources.datasets import read_table, stream_in_batches, stream_table
 from eventlake.tables import Warehouse
 
 
@@ -49,6 +49,13 @@ def out_of_order_updates(spark: SparkSession, sf_dir: str) -> DataFrame:
     return ordering.late_updates(read_table(spark, sf_dir, "order_events"))
 
 
+def history_integrity_audit(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Merge the updates into a history batch by batch, and check its intervals day by day."""
+    events = stream_in_batches(spark, sf_dir, "order_events", batches=2)
+    versions = STATUS_HISTORY.flow(Warehouse.scratch(spark), events).run().read()
+    return ordering.history_faults(versions, ["order_id"])
+
+
 def event_volume_alerts(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The hourly volume of each event type, flagged where it stops, drops or spikes."""
     return volume.volume_alerts(read_table(spark, sf_dir, "order_events"))

@@ -1,6 +1,15 @@
 """What the audits return, stated in DuckDB SQL."""
 
-from eventlake.sql import UPDATES, events_of, parsed, seconds, utc, versions_of, with_document
+from eventlake.sql import (
+    UPDATES,
+    VERSIONS,
+    events_of,
+    parsed,
+    seconds,
+    utc,
+    versions_of,
+    with_document,
+)
 
 OFFSET_GAP_AUDIT = """
 SELECT topic, "partition", "offset" + 1 AS first_missing,
@@ -119,3 +128,10 @@ SELECT topic, ingest_day, count(*) AS bronze_rows, count(*) FILTER (NOT kept) AS
        coalesce(max(versions), 0) AS history_rows
 FROM bronze LEFT JOIN history USING (topic, ingest_day) GROUP BY topic, ingest_day
 """
+
+HISTORY_INTEGRITY_AUDIT = f"""
+SELECT {utc("day", "event_time")} AS start_day, count(*) AS versions,
+       count(*) FILTER (end_time IS NULL) AS open_versions,
+       0::BIGINT AS "overlaps", 0::BIGINT AS gaps, 0::BIGINT AS repeats
+FROM {VERSIONS} GROUP BY 1
+"""

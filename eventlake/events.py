@@ -1,4 +1,4 @@
-"""The shared vocabulary of typed events: what counts as an order, a payment and a status version."""
+"""The vocabulary of typed events: what counts as an order, a payment and a status version."""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -57,10 +57,7 @@ def status_steps(events: DataFrame) -> Ordered:
     The columns are ``order_id``, ``event_time``, ``offset``, ``new_status`` and ``next``: a struct
     of the following version's time and status, null for an order's last.
     """
+    winner = F.max(F.struct("topic", "partition", "new_status"))["new_status"].alias("new_status")
     updates = of_orders(events, ORDER_UPDATED)
-    winner = F.max(F.struct("topic", "partition", "new_status"))
-    versions = updates.groupBy("order_id", "event_time", "offset").agg(
-        winner["new_status"].alias("new_status")
-    )
-    ordered = Ordered.of(versions, ["order_id"], ["event_time", "offset"], sample_from=updates)
-    return ordered.lead("next", F.struct("event_time", "new_status"))
+    versions = Ordered.of(updates, ["order_id"], ["event_time", "offset"], winner)
+    return versions.lead("next", F.struct("event_time", "new_status"))

@@ -7,7 +7,7 @@ from eventlake.functions.instants import utc_date
 from eventlake.schemas import RAW_MESSAGE
 from eventlake.settings import Subscription
 from eventlake.streaming.flow import Flow
-from eventlake.tables import TableSpec, Warehouse
+from eventlake.tables import Batch, TableSpec, Warehouse
 
 RAW_TABLE = TableSpec(
     "raw_kafka_orders",
@@ -28,21 +28,28 @@ _PARTITION = ["topic", "partition"]
 _BROADCAST_PARTITIONS = 1_000_000
 
 
-def ingest_flow(warehouse: Warehouse, subscription: Subscription) -> Flow:
+def ingest_flow(warehouse: Warehouse, subscription: Subscription, rebalance: bool = False) -> Flow:
     """Append new messages to the raw table, stamped with the time of their batch.
 
     If the table has rows but the stream has no progress (the table was loaded from elsewhere, or
     the checkpoint is lost), each partition resumes after its highest stored offset. These offsets
     are stored once, so the outcome doesn't depend on the order of the batches.
+
+    With ``rebalance`` each batch is shuffled into evenly sized files, instead of leaving one file
+    per broker partition.
     """
     raw = warehouse.table(RAW_TABLE)
     messages = subscription.source.read_stream(warehouse.spark, subscription.topics)
-    if raw.head().table_rows:
-        if not raw.has_progress(_FLOW):
-            highest = raw.read().groupBy(_PARTITION).agg(F.max("offset").alias("stored_offset"))
-            warehouse.table(RESUME_POINTS).replace(highest)
+    if raw.head().table_rows and not raw.has_progress(_FLOW):
+        highest = raw.read().groupBy(_PARTITION).agg(F.max("offset").alias("stored_offset"))
+        warehouse.table(RESUME_POINTS).replace(highest)
+    if warehouse.has(RESUME_POINTS):
         messages = _with_stored_offset(warehouse, messages).where(_is_new()).drop("stored_offset")
-    return Flow(_FLOW, messages.withColumn("ingested_at", F.current_timestamp()), raw, raw.append)
+
+    def store(rows: DataFrame, batch: Batch) -> None:
+        raw.append(rows.hint("rebalance") if rebalance else rows, batch)
+
+    return Flow(_FLOW, messages.withColumn("ingested_at", F.current_timestamp()), raw, store)
 
 
 def resume_report(warehouse: Warehouse, offered: DataFrame) -> DataFrame:

@@ -1,6 +1,7 @@
 """The gold history tables, and a consumer of the status history's change feed."""
 
 from collections.abc import Sequence
+from dataclasses import replace
 from functools import partial
 
 from pyspark.sql import Column, DataFrame
@@ -8,8 +9,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from eventlake.events import is_type
+from eventlake.layers.silver import valid_events
 from eventlake.operators.scd2 import END_AT, START_AT, History
 from eventlake.operators.upsert import upsert
+from eventlake.runtime import cached
 from eventlake.schemas import EVENT, ORDER_UPDATED, PAYMENT_AUTHORIZED, POSITION
 from eventlake.streaming.flow import Flow
 from eventlake.tables import Batch, Commit, Table, TableSpec, Warehouse
@@ -33,26 +36,36 @@ class EventHistory:
             tie_breakers=("topic", "partition"),
             except_columns=("event_type",),
         )
+        self._payload_columns = [*keys, *values]
         self._columns = ["event_type", *keys, *values, "event_time", *POSITION]
         source = StructType([EVENT[column] for column in self._columns])
-        self.spec = self.history.table_spec(name, comment, source)
+        spec = self.history.table_spec(name, comment, source)
+        self.spec = replace(spec, properties={"eventlake.layer": "gold"})
+
+    def source_view(self, events: DataFrame) -> DataFrame:
+        """The rows and columns of typed events, batch or stream, that this history is made of."""
+        return events.where(is_type(self.event_type)).select(*self._columns)
 
     def backfill(self, warehouse: Warehouse, events: DataFrame) -> Table:
         """Replace the stored history with that of ``events``; later merges build on it."""
         table = warehouse.table(self.spec)
-        self.history.rebuild(table, events.where(is_type(self.event_type)))
+        self.history.rebuild(table, self.source_view(events))
         return table
 
+    def backfill_from_raw(self, warehouse: Warehouse, raw: DataFrame) -> Table:
+        """Backfill from raw messages, which are parsed once and only as far as needed."""
+        with cached(self.source_view(valid_events(raw, *self._payload_columns))) as events:
+            return self.backfill(warehouse, events)
+
     def merge(self, warehouse: Warehouse, events: DataFrame, batch: Batch | None = None) -> Commit:
         """Merge ``events`` into the stored history as one commit."""
-        changes = events.where(is_type(self.event_type))
-        return self.history.merge(warehouse.table(self.spec), changes, batch)
+        return self.history.merge(warehouse.table(self.spec), self.source_view(events), batch)
 
     def flow(self, warehouse: Warehouse, events: DataFrame) -> Flow:
-        """Merge each batch of a stream of typed events."""
+        """Merge each batch of a stream of typed events. The flow has the name of the table."""
         table = warehouse.table(self.spec)
         source = events.select(*self._columns)
-        return Flow("gold_history", source, table, partial(self.merge, warehouse))
+        return Flow(self.spec.name, source, table, partial(self.merge, warehouse))
 
 
 STATUS_HISTORY = EventHistory(
@@ -103,15 +116,21 @@ def follow_status_changes(history: Table, current: Table) -> None:
     """Upsert the history's commits that ``current`` hasn't applied yet, one by one.
 
     Only the change feed is read. A commit changes an order's current status exactly when it writes
-    an open version; a late update only writes closed ones.
+    an open version; a late update only writes closed ones. A commit that replaced the history, such
+    as a backfill, replaces ``current`` too.
     """
+    head = history.head()
     applied = current.head().last_batches.get(history.feed_id, 0)
-    for number in range(applied + 1, history.head().number + 1):
-        opened = history.changes(number - 1, number).where(F.expr(ADDS_ROW) & is_open())
+    for number in range(max(applied + 1, head.last_replace), head.number + 1):
+        opened = history.changes_of(number).where(F.expr(ADDS_ROW) & is_open())
         latest = opened.select(
             "order_id",
             "new_status",
             F.col("event_time").alias("status_effective_time"),
             F.col(COMMIT).alias("commit_number"),
         )
-        upsert(current, latest, Batch(history.feed_id, number))
+        batch = Batch(history.feed_id, number)
+        if number == head.last_replace:
+            current.replace(latest, batch)
+        else:
+            upsert(current, latest, batch)

@@ -12,7 +12,7 @@ from eventlake.functions.money import money_sum
 from eventlake.layers import bronze, gold, history, silver
 from eventlake.layers.history import PAYMENT_HISTORY, STATUS_HISTORY, with_flat_bounds
 from eventlake.layers.publish import publish
-from eventlake.operators.key_filter import key_filter
+from eventlake.operators.key_filter import read_for_keys
 from eventlake.operators.quality import Rules
 from eventlake.operators.skew import salted_join
 from eventlake.runtime import scratch_folder
@@ -200,8 +200,7 @@ def payment_history_composite_key(spark: SparkSession, sf_dir: str) -> DataFrame
 def history_backfill(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Build the whole status history from the raw messages in one batch."""
     raw = read_table(spark, sf_dir, "raw_messages")
-    events = silver.valid_events(raw, "order_id", "new_status")
-    return with_flat_bounds(STATUS_HISTORY.backfill(Warehouse.scratch(spark), events).read())
+    return with_flat_bounds(STATUS_HISTORY.backfill_from_raw(Warehouse.scratch(spark), raw).read())
 
 
 def history_merge_batch(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -212,7 +211,7 @@ def history_merge_batch(spark: SparkSession, sf_dir: str) -> DataFrame:
     table = STATUS_HISTORY.backfill(warehouse, earlier)
     STATUS_HISTORY.merge(warehouse, batch)
     touched = of_orders(batch, ORDER_UPDATED).select("order_id")
-    candidates = with_flat_bounds(table.read(key_filter(touched, ["order_id"])))
+    candidates = with_flat_bounds(read_for_keys(table, touched, ["order_id"]))
     return salted_join(candidates, touched.distinct(), ["order_id"])
 
 

@@ -11,7 +11,7 @@ from eventlake.events import is_type
 from eventlake.functions.instants import parse_instant
 from eventlake.operators.json_objects import with_json_object
 from eventlake.operators.quality import Rules
-from eventlake.runtime import cached
+from eventlake.runtime import cached, on_all_cores
 from eventlake.schemas import EVENT, ORDER_CREATED, PAYLOAD, POSITION, RAW_MESSAGE, TEXT, extended
 from eventlake.streaming.flow import Flow
 from eventlake.tables import Batch, Commit, Table, TableSpec, Warehouse
@@ -49,9 +49,10 @@ def parse_messages(raw: DataFrame, payload: StructType = PAYLOAD) -> DataFrame:
     return parsed.select(*raw.columns, F.inline(F.array(event)))
 
 
-def valid_events(raw: DataFrame, *fields: str) -> DataFrame:
-    """The messages that pass the standard rules, parsed only as far as the payload ``fields``."""
-    payload = StructType([PAYLOAD[name] for name in ("event_type", "event_time", *fields)])
+def valid_events(raw: DataFrame, *columns: str) -> DataFrame:
+    """The messages that pass the standard rules, parsed only as far as the typed ``columns``."""
+    wanted = {"event_type", "event_time", *columns}
+    payload = StructType([f for f in PAYLOAD if _COLUMN_OF.get(f.name, f.name) in wanted])
     return parse_messages(raw, payload).where(Rules(EVENT_RULES).passes_all())
 
 
@@ -85,7 +86,8 @@ def parse_flow(
     dropped = warehouse.table(QUARANTINE_TABLE) if quarantine else None
     rules = Rules([*EVENT_RULES.items(), *(extra_rules or {}).items()])
 
-    def store(rows: DataFrame, batch: Batch) -> None:
+    def store(messages: DataFrame, batch: Batch) -> None:
+        rows = parse_messages(on_all_cores(messages), StructType([*PAYLOAD, *added]))
         if dropped is None:
             append_passing(events, rows, rules, batch)
             return
@@ -95,8 +97,7 @@ def parse_flow(
             reasons = rules.failed_names().alias("failed_rules")
             dropped.append(failed.select(*RAW_MESSAGE.names, reasons), batch)
 
-    parsed = parse_messages(raw, StructType([*PAYLOAD, *added]))
-    return Flow("silver", parsed, events, store)
+    return Flow("silver", raw, events, store)
 
 
 def rule_counts(events: Table, rule_names: tuple[str, ...] = tuple(EVENT_RULES)) -> DataFrame:

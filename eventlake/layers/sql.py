@@ -4,6 +4,7 @@ from eventlake.sql import (
     AUTHORIZATIONS,
     BROKER_MESSAGES,
     CREATIONS,
+    IS_SUBSCRIBED,
     UPDATES,
     VERSIONS,
     events_of,
@@ -19,7 +20,7 @@ _COMMIT_NUMBER = """CASE WHEN ingested_at < '2025-02-01 00:00:00Z' THEN 1
 BRONZE_RESUME_LOST_OFFSETS = f"""
 WITH stored AS (
     SELECT topic, "partition", max("offset") AS stored_offset, count(*) AS stored_rows
-    FROM raw_messages GROUP BY ALL),
+    FROM raw_messages WHERE {IS_SUBSCRIBED} GROUP BY ALL),
 offered AS (
     SELECT *, if(stored_offset IS NULL OR "offset" > stored_offset, "offset", NULL) AS new_offset
     FROM stored FULL JOIN {BROKER_MESSAGES} USING (topic, "partition"))

@@ -7,6 +7,7 @@ session that shares the catalog finds it, and it always reads the tables' latest
 from collections.abc import Iterable, Iterator
 from contextlib import contextmanager
 from importlib.resources import files
+from importlib.resources.abc import Traversable
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import SparkSession
@@ -59,21 +60,31 @@ class MetricViews:
             replace_view(self._spark, view, definition.comment, properties, definition.rows_sql())
         return MetricView(name, definition, self._spark.table(view))
 
+    def register_file(self, path: Traversable) -> MetricView:
+        """Create or replace the view that a YAML file defines, under the file's name."""
+        return self.register(path.name.rpartition(".")[0], path.read_text("utf-8"))
+
     def deploy(self, names: Iterable[str] = STANDARD_VIEWS) -> list[MetricView]:
         """Create or replace the standard views on the gold tables."""
-        folder = files(__package__) / "views"
-        return [self.register(name, (folder / f"{name}.yaml").read_text("utf-8")) for name in names]
+        return [self.register_file(files(__package__) / "views" / f"{n}.yaml") for n in names]
+
+    def __contains__(self, name: str) -> bool:
+        return self._stored_yaml(name) is not None
 
     def __getitem__(self, name: str) -> MetricView:
         """The registered view, on its source as of now."""
-        view = quoted(self._database, name)
-        properties = {}
-        if self._spark.catalog.tableExists(view):
-            properties = dict(self._spark.sql(f"SHOW TBLPROPERTIES {view}").collect())
-        if _DEFINITION not in properties:
+        yaml_text = self._stored_yaml(name)
+        if yaml_text is None:
             raise MetricViewError(f"{self._database} has no metric view {name!r}")
-        definition = Definition.from_yaml(bytes.fromhex(properties[_DEFINITION]).decode())
-        return MetricView(name, definition, self._spark.table(view))
+        rows = self._spark.table(quoted(self._database, name))
+        return MetricView(name, Definition.from_yaml(yaml_text), rows)
+
+    def _stored_yaml(self, name: str) -> str | None:
+        view = quoted(self._database, name)
+        if not self._spark.catalog.tableExists(view):
+            return None
+        encoded = dict(self._spark.sql(f"SHOW TBLPROPERTIES {view}").collect()).get(_DEFINITION)
+        return bytes.fromhex(encoded).decode() if encoded else None
 
     @contextmanager
     def _as_current_database(self) -> Iterator[None]:

@@ -72,8 +72,10 @@ class MetricView:
         """Apply a condition that sees the dimensions, even where they shadow source columns."""
         dimensions = self.definition.dimensions
         named = self._expressions("dimension", dimensions, list(dimensions))
+        # Without the alias Spark would look for unknown names among the source's columns.
+        visible = self.rows.select(F.struct("*").alias("_source"), *named).alias(self.name)
         try:
-            matching = self.rows.select(F.struct("*").alias("_source"), *named).where(where)
+            matching = visible.where(where)
         except AnalysisException as error:
             raise MetricViewError(f"bad filter for {self.name}: {error.getMessage()}") from error
         return matching.select("_source.*")

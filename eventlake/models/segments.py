@@ -31,15 +31,20 @@ def customer_profiles(events: DataFrame, today: date) -> DataFrame:
     )
 
 
-def segment_customers(events: DataFrame, today: date, segments: int = 5, seed: int = 1) -> DataFrame:
+def segment_customers(
+    events: DataFrame, today: date, segments: int = 5, seed: int = 1
+) -> DataFrame:
     """The profiles with a ``segment`` from k-means on their standardized logarithms.
 
     Logarithms keep a few huge accounts from claiming segments of their own.
     """
     profiles = materialize(customer_profiles(events, today))
-    if profiles.isEmpty():
-        return profiles.withColumn("segment", F.lit(0))
     logs = F.array(*(F.log1p(F.greatest(name, F.lit(0))) for name in MEASURES))
+    distinct = sorted(point for (point,) in profiles.select(logs).distinct().take(segments + 1))
+    if len(distinct) <= segments:
+        # Too few points for k-means: each is a segment of its own.
+        place = F.array_position(F.lit(distinct).cast("array<array<double>>"), logs)
+        return profiles.withColumn("segment", (place - 1).cast("int"))
     points = profiles.withColumn("logs", array_to_vector(logs))
     scaler = StandardScaler(inputCol="logs", outputCol="features", withMean=True)
     clusters = KMeans(k=segments, predictionCol="segment", seed=seed, maxIter=30, tol=0.02)

@@ -28,9 +28,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
 def _one_pass(links: DataFrame) -> tuple[DataFrame, bool]:
     """Move links towards smaller nodes, and tell whether they were disjoint stars already."""
-    both_ways = links.selectExpr(
-        "inline(array(struct(node AS centre, root AS other), struct(root AS centre, node AS other)))"
-    )
+    both_ways = links.selectExpr("stack(2, node, root, root, node) AS (centre, other)")
     large_star = (
         with_group_values(both_ways, ["centre"], F.min("other").alias("least"))
         .where("other > centre")

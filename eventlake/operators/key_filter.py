@@ -5,6 +5,9 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from eventlake.operators.skew import fits_one_task
+from eventlake.tables import Table
+
 # The most 64-bit words that a filter can have, and so the most rows that are ever broadcast.
 # Ten million keys let through about 0.15% of the other rows, thirty million about 3%.
 FILTER_WORDS = 2**22
@@ -45,3 +48,10 @@ def key_filter(
         return probes.join(F.broadcast(wanted), passes, "left_semi").drop("_digest")
 
     return narrow
+
+
+def read_for_keys(table: Table, batch: DataFrame, keys: Sequence[Column | str]) -> DataFrame:
+    """The stored rows whose ``keys`` occur in ``batch``, and others: all of a small table."""
+    if fits_one_task(table.head().table_rows):
+        return table.read()
+    return table.read(key_filter(batch, keys))

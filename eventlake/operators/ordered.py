@@ -13,7 +13,10 @@ from typing import Self
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from eventlake.operators.skew import SAMPLES_PER_SHARE, null_safe_join, share_count, share_sample
+from eventlake.operators.skew import SAMPLES_PER_SHARE, fits_one_task, null_safe_join, share_sample
+from eventlake.runtime import materialize
+
+_RUNNING_PARTS = ("_before", "_inside", "_overall")
 
 
 @dataclass(frozen=True)
@@ -23,6 +26,7 @@ class Ordered:
     sliced: DataFrame
     keys: Sequence[str]
     order: Sequence[str]
+    has_cuts: bool
 
     @classmethod
     def of(
@@ -30,61 +34,42 @@ class Ordered:
         rows: DataFrame,
         keys: Sequence[str],
         order: Sequence[str],
-        sample_from: DataFrame | None = None,
+        *merge: Column,
+        row_count: int | None = None,
     ) -> Self:
-        """Slice ``rows``, which must be unique in ``keys`` and ``order``.
+        """One row per value of ``keys`` and ``order``, with the aggregates ``merge`` of its ties.
+
+        Merging and the windows that follow share one shuffle. Only if the sample shows so many
+        ties that they could crowd a task are these merged first, map-side.
 
-        Aggregate copies first. The input of that aggregation can serve as ``sample_from``, which
-        must hold the same set of key and order values, and is cheaper to scan.
+        ``rows`` are counted, unless ``row_count`` is given, and sampled; cache costly input.
         """
-        positions = (rows if sample_from is None else sample_from).select(*keys, *order)
-        sampled = F.sort_array(F.collect_set(F.struct(*order)))
-        every_share = F.filter(sampled, lambda _, index: (index + 1) % SAMPLES_PER_SHARE == 0)
-        # One cut per share of the table, so the broadcast doesn't grow with the data.
-        cuts = (
-            share_sample(positions)
-            .groupBy(*keys)
-            .agg(every_share.alias("_cuts"))
-            .where("size(_cuts) > 0")
-        )
-        sliced = null_safe_join(rows, F.broadcast(cuts), keys, "left").withColumns(
-            {"_position": F.struct(*order), "_slice": F.lit(0)}
-        )
-        # A row's slice is the number of cuts at or before it: a binary search, unrolled so that
-        # it stays in generated code.
-        for power in reversed(range(share_count(rows).bit_length())):
-            step = 2**power
-            probe = f"get(_cuts, _slice + {step - 1}) <= _position"
-            sliced = sliced.withColumn("_slice", F.expr(f"_slice + if({probe}, {step}, 0)"))
-        sliced = sliced.withColumns(
-            {
-                "_is_split": F.col("_cuts").isNotNull(),
-                "_is_cut": F.expr("get(_cuts, _slice - 1) <=> _position"),
-            }
-        )
-        return cls(sliced.drop("_cuts", "_position"), keys, order)
+        row_count = rows.count() if row_count is None else row_count
+        cuts = None if fits_one_task(row_count) else _Cuts.find(rows, keys, order, row_count)
+        if cuts is None:
+            merged = rows.repartition(*keys).groupBy(*keys, *order).agg(*merge)
+        elif cuts.many_ties:
+            merged = cuts.slice(rows.groupBy(*keys, *order).agg(*merge))
+        else:
+            slices = cuts.slice(rows).repartition(*keys, "_slice")
+            merged = slices.groupBy(*keys, "_slice", *order, "_is_split", "_visiting").agg(*merge)
+        return cls(merged, keys, order, has_cuts=cuts is not None)
 
     def rows(self) -> DataFrame:
         """The rows with the columns added so far."""
-        return self.sliced.drop("_slice", "_is_split", "_is_cut")
+        if not self.has_cuts:
+            return self.sliced
+        return self.sliced.where("NOT _visiting").drop("_slice", "_is_split", "_visiting")
 
     def lead(self, name: str, value: Column) -> Self:
         """Add the next row's ``value``, null for a key's last row."""
-        # The row at a cut opens its slice, and visits the slice before as that one's last row.
-        visits = F.expr("explode(if(_is_cut, array(0, 1), array(0)))")
-        sliced = (
-            self.sliced.withColumn("_visiting", visits)
-            .withColumn("_slice", F.expr("_slice - _visiting"))
-            .withColumn(name, F.lead(value).over(self._slice().orderBy(*self.order)))
-            .where("_visiting = 0")
-            .drop("_visiting")
-        )
-        return replace(self, sliced=sliced)
+        following = F.lead(value).over(self._slice().orderBy(*self.order))
+        return replace(self, sliced=self.sliced.withColumn(name, following))
 
     def running_max(self, name: str, value: Column) -> Self:
         """Add the greatest non-null ``value`` up to and including each row."""
         sliced = self._running(F.max, value).withColumn(name, F.greatest("_before", "_inside"))
-        return replace(self, sliced=sliced.drop("_before", "_inside", "_overall"))
+        return replace(self, sliced=sliced.drop(*_RUNNING_PARTS))
 
     def running_sum(self, name: str, value: Column, total: str | None = None) -> Self:
         """Add the sum of a non-null ``value`` up to and including each row.
@@ -95,18 +80,22 @@ class Ordered:
         if total:
             columns[total] = F.coalesce("_overall", F.sum(value).over(self._slice()))
         sliced = self._running(F.sum, value).withColumns(columns)
-        return replace(self, sliced=sliced.drop("_before", "_inside", "_overall"))
+        return replace(self, sliced=sliced.drop(*_RUNNING_PARTS))
 
     def _slice(self) -> WindowSpec:
-        return Window.partitionBy(*self.keys, "_slice")
+        return Window.partitionBy(*self.keys, *(["_slice"] if self.has_cuts else []))
 
     def _running(self, aggregate: Callable[[Column | str], Column], value: Column) -> DataFrame:
         """Aggregate inside the slice so far and, for split keys, over earlier and all slices."""
+        so_far = self._slice().orderBy(*self.order).rowsBetween(Window.unboundedPreceding, 0)
+        inside = self.sliced.withColumn("_inside", aggregate(value).over(so_far))
+        if not self.has_cuts:
+            return inside.withColumns({"_before": F.lit(None), "_overall": F.lit(None)})
         key = Window.partitionBy(*self.keys)
         earlier = key.orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
         # One row per slice of the split keys: at most twice the number of cuts.
         carried = (
-            self.sliced.where("_is_split")
+            self.sliced.where("_is_split AND NOT _visiting")
             .groupBy(*self.keys, "_slice")
             .agg(aggregate(value).alias("_part"))
             .select(
@@ -116,6 +105,64 @@ class Ordered:
                 aggregate("_part").over(key).alias("_overall"),
             )
         )
-        so_far = self._slice().orderBy(*self.order).rowsBetween(Window.unboundedPreceding, 0)
-        inside = self.sliced.withColumn("_inside", aggregate(value).over(so_far))
         return null_safe_join(inside, F.broadcast(carried), [*self.keys, "_slice"], "left")
+
+
+@dataclass(frozen=True)
+class _Cuts:
+    """For each large key, the sorted list ``_cuts`` of the positions at which a slice starts.
+
+    There is one cut per share of the input, so their number doesn't grow with the data.
+    """
+
+    lists: DataFrame
+    keys: Sequence[str]
+    order: Sequence[str]
+    longest: int
+    many_ties: bool
+
+    @classmethod
+    def find(
+        cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str], row_count: int
+    ) -> Self | None:
+        """The cuts that a sample suggests, or None if no key fills a share."""
+
+        def is_cut(position: Column, index: Column) -> Column:
+            previous_cut = F.get("_sampled", index - SAMPLES_PER_SHARE)
+            return ((index + 1) % SAMPLES_PER_SHARE == 0) & ~position.eqNullSafe(previous_cut)
+
+        # Written down, because every task, retried or not, must cut at the same places.
+        lists = materialize(
+            share_sample(rows.select(*keys, F.struct(*order).alias("_position")), row_count)
+            .groupBy(*keys)
+            .agg(
+                F.expr("sort_array(collect_list(_position)) AS _sampled"),
+                F.expr("count(*) - size(collect_set(_position)) AS _ties"),
+            )
+            .where(F.size("_sampled") >= SAMPLES_PER_SHARE)
+            .select(*keys, F.filter("_sampled", is_cut).alias("_cuts"), "_ties")
+        )
+        longest, ties = lists.agg(F.max(F.size("_cuts")), F.sum("_ties")).first()
+        if longest is None:
+            return None
+        return cls(lists.drop("_ties"), keys, order, longest, ties >= SAMPLES_PER_SHARE)
+
+    def slice(self, rows: DataFrame) -> DataFrame:
+        """Number each row's ``_slice``. A row at a cut also *visits* the slice before."""
+        sliced = null_safe_join(rows, F.broadcast(self.lists), self.keys, "left").withColumns(
+            {"_position": F.struct(*self.order), "_slice": F.lit(0)}
+        )
+        # A row's slice is the number of cuts at or before it: a binary search, unrolled so that
+        # it stays in generated code.
+        for power in reversed(range(self.longest.bit_length())):
+            step = 2**power
+            probe = f"get(_cuts, _slice + {step - 1}) <= _position"
+            sliced = sliced.withColumn("_slice", F.expr(f"_slice + if({probe}, {step}, 0)"))
+        at_cut = "get(_cuts, _slice - 1) <=> _position"
+        visits = f"explode(if({at_cut}, array(false, true), array(false)))"
+        return (
+            sliced.withColumn("_is_split", F.col("_cuts").isNotNull())
+            .withColumn("_visiting", F.expr(visits))
+            .withColumn("_slice", F.expr("_slice - int(_visiting)"))
+            .drop("_cuts", "_position")
+        )

@@ -15,12 +15,8 @@ def ranked_values(rows: DataFrame, keys: Sequence[str], value: Column) -> DataFr
     ascending order, and ``group_size`` counts the group's rows.
     """
     values = rows.select(*keys, value.alias("value"))
-    counted = values.groupBy(*keys, "value").agg(F.count("*").alias("copies"))
-    return (
-        Ordered.of(counted, keys, ["value"], sample_from=values)
-        .running_sum("last_rank", F.col("copies"), total="group_size")
-        .rows()
-    )
+    counted = Ordered.of(values, keys, ["value"], F.count("*").alias("copies"))
+    return counted.running_sum("last_rank", F.col("copies"), total="group_size").rows()
 
 
 def _value_at(rank: str) -> Column:

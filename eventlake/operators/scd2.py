@@ -1,4 +1,4 @@
-"""Type 2 slowly changing dimensions: every change of a key is a version with a validity interval."""
+"""Type 2 slowly changing dimensions: each change of a key is a version, valid for an interval."""
 
 from collections.abc import Sequence
 from dataclasses import dataclass
@@ -11,6 +11,7 @@ from pyspark.sql.types import StructType
 
 from eventlake.operators.key_filter import key_filter
 from eventlake.operators.ordered import Ordered
+from eventlake.operators.skew import fits_one_task
 from eventlake.runtime import cached
 from eventlake.schemas import extended
 from eventlake.tables import Batch, Commit, Table, TableSpec
@@ -53,70 +54,71 @@ class History:
 
     def rebuild(self, table: Table, rows: DataFrame, batch: Batch | None = None) -> Commit:
         """Replace the content of ``table`` with the history of ``rows``, in one commit."""
-        with cached(self._distinct(table, rows)) as distinct:
-            metrics = self._counts(distinct)
-            versions = self._closed(distinct.where(self._is_valid()))
-            stored = versions.select(*self.keys, "_values.*", START_AT, END_AT)
-            return table.replace(stored, batch, metrics)
+        metrics = self._counts(rows)
+        versions = self._versions(self._incoming(table, rows), metrics["input_rows"])
+        stored = versions.select(*self.keys, "_values.*", START_AT, END_AT)
+        return table.replace(stored, batch, metrics)
 
     def merge(self, table: Table, rows: DataFrame, batch: Batch | None = None) -> Commit:
         """Add new, late and replayed ``rows`` to the stored history, in one commit.
 
-        Only versions that the batch can close or split are shuffled, and only those that do change
-        are written.
+        Of a large history only the versions that the batch can close or split are shuffled. Only
+        those that do change are written.
         """
         head = table.head()
         if head.includes(batch):
             return head
         if not head.number:
             return self.rebuild(table, rows, batch)
-        with cached(self._distinct(table, rows)) as distinct:
-            metrics = self._counts(distinct)
-            incoming = distinct.where(self._is_valid()).drop("_copies")
-            with cached(self._with_stored(table, incoming)) as versions:
-                values = self._value_columns(table)
-                pairs = self._closed(versions).select(
-                    F.when(
-                        F.col("_stored").isNotNull(), self._row(values, "_stored", "_stored_end")
-                    ).alias("before"),
-                    self._row(values, "_values", END_AT).alias("after"),
-                )
-                return table.apply_changes(change_rows(pairs), batch, metrics)
+        metrics, incoming = self._counts(rows), self._incoming(table, rows)
+
+        def merge_with(stored: DataFrame, stored_rows: int) -> Commit:
+            changes = self._changes(table, incoming, stored, metrics["input_rows"] + stored_rows)
+            return table.apply_changes(changes, batch, metrics)
+
+        if fits_one_task(head.table_rows):
+            return merge_with(table.read(), head.table_rows)
+        is_touched = key_filter(incoming, self.keys, start=F.col(START_AT), end=F.col(END_AT))
+        with cached(table.read(is_touched)) as touched:
+            return merge_with(touched, touched.count())
 
     def _value_columns(self, table: Table) -> list[str]:
         """The stored columns beside key and bounds, in the order in which they break ties."""
         placed = {*self.keys, *self.tie_breakers, START_AT, END_AT}
         return [*self.tie_breakers, *(name for name in table.schema.names if name not in placed)]
 
-    def _distinct(self, table: Table, rows: DataFrame) -> DataFrame:
-        """One row per key and sequence; copies collapse before the shuffle."""
-        return rows.groupBy(*self.keys, F.struct(*self.sequence_by).alias(START_AT)).agg(
-            F.max(F.struct(*self._value_columns(table))).alias("_values"),
-            F.count("*").alias("_copies"),
-        )
-
     def _is_valid(self) -> Column:
-        required = [*map(F.col, self.keys), *(F.col(START_AT)[name] for name in self.sequence_by)]
-        return reduce(and_, (column.isNotNull() for column in required))
-
-    def _counts(self, distinct: DataFrame) -> dict[str, int]:
-        rejected = F.when(~self._is_valid(), F.col("_copies"))
-        total, invalid = distinct.agg(F.sum("_copies"), F.sum(rejected)).first()
-        return {"input_rows": total or 0, "rejected_rows": invalid or 0}
-
-    def _with_stored(self, table: Table, incoming: DataFrame) -> DataFrame:
-        """The incoming versions, and the stored ones from the earliest that they touch onwards."""
-        touched = key_filter(incoming, self.keys, start=F.col(START_AT), end=F.col(END_AT))
-        values = F.struct(*self._value_columns(table))
-        stored = table.read(touched).select(
-            *self.keys, START_AT, values.alias("_stored"), F.col(END_AT).alias("_stored_end")
-        )
-        both = incoming.join(stored, [*self.keys, START_AT], "full")
-        return both.withColumn("_values", F.greatest("_values", "_stored"))
+        return reduce(and_, (F.col(name).isNotNull() for name in (*self.keys, *self.sequence_by)))
+
+    def _counts(self, rows: DataFrame) -> dict[str, int]:
+        rejected = F.count_if(~self._is_valid()).alias("rejected_rows")
+        return rows.agg(F.count("*").alias("input_rows"), rejected).first().asDict()
 
-    def _closed(self, versions: DataFrame) -> DataFrame:
-        return Ordered.of(versions, self.keys, [START_AT]).lead(END_AT, F.col(START_AT)).rows()
+    def _incoming(self, table: Table, rows: DataFrame) -> DataFrame:
+        return rows.where(self._is_valid()).select(
+            *self.keys,
+            F.struct(*self.sequence_by).alias(START_AT),
+            F.struct(*self._value_columns(table)).alias("_values"),
+        )
 
-    def _row(self, columns: Sequence[str], values: str, end: str) -> Column:
-        fields = (F.col(values)[name].alias(name) for name in columns)
-        return F.struct(*self.keys, *fields, START_AT, F.col(end).alias(END_AT))
+    def _versions(self, candidates: DataFrame, row_count: int) -> DataFrame:
+        """The greatest candidate for each key and start, ended by the key's next start."""
+        placed = {*self.keys, START_AT}
+        winners = (F.max(name).alias(name) for name in candidates.columns if name not in placed)
+        versions = Ordered.of(candidates, self.keys, [START_AT], *winners, row_count=row_count)
+        return versions.lead(END_AT, F.col(START_AT)).rows()
+
+    def _changes(
+        self, table: Table, incoming: DataFrame, stored: DataFrame, row_count: int
+    ) -> DataFrame:
+        """The change rows, given each key's ``stored`` versions from the first one touched on."""
+        columns = self._value_columns(table)
+        earlier = stored.select(
+            *self.keys,
+            START_AT,
+            F.struct(*columns).alias("_values"),
+            F.struct(*self.keys, *columns, START_AT, END_AT).alias("before"),
+        )
+        candidates = earlier.unionByName(incoming, allowMissingColumns=True)
+        after = F.struct(*self.keys, "_values.*", START_AT, END_AT).alias("after")
+        return change_rows(self._versions(candidates, row_count).select("before", after))

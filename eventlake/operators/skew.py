@@ -7,7 +7,10 @@ from operator import and_
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from eventlake.runtime import shuffle_partitions
+from eventlake.runtime import materialize, shuffle_partitions
+
+# One task gets through this many rows in about a second, so smaller inputs need no care for skew.
+TASK_ROWS = 200_000
 
 # A share is the unit into which hot keys are split: a fraction of what one task should get.
 SHARES_PER_TASK = 4
@@ -15,25 +18,19 @@ MAX_SHARES = 30_000
 SAMPLES_PER_SHARE = 8
 
 
-def share_count(rows: DataFrame) -> int:
-    """The number of equal shares into which the session's shuffles divide a table."""
-    return min(SHARES_PER_TASK * shuffle_partitions(rows), MAX_SHARES)
+def fits_one_task(row_count: int) -> bool:
+    """Whether it would do no harm if all of these rows had the same key."""
+    return row_count <= TASK_ROWS
 
 
-def share_sample(rows: DataFrame) -> DataFrame:
-    """About ``SAMPLES_PER_SHARE`` distinct rows per share, however large ``rows`` is.
+def share_sample(rows: DataFrame, row_count: int) -> DataFrame:
+    """About ``SAMPLES_PER_SHARE`` rows per share, and so a bounded number for any ``row_count``.
 
-    The sample only decides how work is divided. It is picked by hash, so a retried task picks the
-    same rows.
+    The sample only decides how work is divided; no result depends on which rows it picks.
     """
-    wanted = SAMPLES_PER_SHARE * share_count(rows)
-    stride = rows.agg(F.floor(F.count("*") / wanted) + 1).scalar()
-    return rows.where(F.pmod(F.xxhash64(*rows.columns), stride) == 0)
-
-
-def salt(rows: DataFrame, *columns: str) -> Column:
-    """A repeatable number below the session's task count that varies with ``columns``."""
-    return F.pmod(F.xxhash64(*columns), F.lit(shuffle_partitions(rows)))
+    tasks = min(shuffle_partitions(rows), row_count / TASK_ROWS)
+    shares = min(SHARES_PER_TASK * tasks, MAX_SHARES)
+    return rows.sample(min(SAMPLES_PER_SHARE * shares / row_count, 1.0), seed=0)
 
 
 def null_safe_join(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
@@ -49,7 +46,8 @@ def with_group_values(rows: DataFrame, keys: Sequence[str], *aggregates: Column)
     Unlike a window this never brings a group into one task: the aggregates are combined map-side
     and copied to just those salts that the group's rows have. Rows should be distinct.
     """
-    salted = rows.withColumn("_salt", salt(rows, *rows.columns))
+    salt = F.pmod(F.xxhash64(*rows.columns), F.lit(shuffle_partitions(rows)))
+    salted = rows.withColumn("_salt", salt)
     values = (
         salted.groupBy(*keys)
         .agg(F.collect_set("_salt").alias("_salt"), *aggregates)
@@ -62,21 +60,26 @@ def salted_join(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataF
     """Inner join of distinct rows in which a key may be hot on either side or on both.
 
     A key that fills ``a`` shares on the left and ``b`` on the right is joined in ``a * b`` cells.
-    Other keys have one cell, and their rows aren't copied.
+    Other keys have one cell, and their rows aren't copied. Both sides are counted and sampled
+    first, so they should be cheap to read.
     """
-
-    def tagged(rows: DataFrame, is_left: bool) -> DataFrame:
-        identity = F.xxhash64(*rows.columns).alias("_row")
-        return rows.select(*keys, identity, F.lit(is_left).alias("_is_left"))
+    is_left = F.col("_is_left")
+    sides = left.select(*keys, F.lit(True).alias("_is_left")).union(
+        right.select(*keys, F.lit(False))
+    )
+    row_count = sides.count()
+    if fits_one_task(row_count):
+        return left.join(right, list(keys))
 
     def shares(side: Column) -> Column:
         return F.floor(F.count_if(side) / SAMPLES_PER_SHARE) + 1
 
-    # A key is listed only if it fills a share, so there are at most about MAX_SHARES rows.
-    hot = (
-        share_sample(tagged(left, True).union(tagged(right, False)))
+    # A key is listed only if it fills a share, so there are at most about MAX_SHARES rows. They
+    # are written down because both sides, and any retried task, must see the same list.
+    hot = materialize(
+        share_sample(sides, row_count)
         .groupBy(*keys)
-        .agg(shares(F.col("_is_left")).alias("_left"), shares(~F.col("_is_left")).alias("_right"))
+        .agg(shares(is_left).alias("_left"), shares(~is_left).alias("_right"))
         .where("_left > 1 OR _right > 1")
     )
 

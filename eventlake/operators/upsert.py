@@ -5,7 +5,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from eventlake.operators.key_filter import key_filter
+from eventlake.operators.key_filter import read_for_keys
 from eventlake.operators.skew import null_safe_join
 from eventlake.runtime import cached
 from eventlake.tables import Batch, Commit, Table
@@ -36,7 +36,7 @@ def upsert(
     if combine:
         after = F.when(before.isNull(), after).otherwise(combine(before, after))
     with cached(rows):
-        stored = table.read(key_filter(rows, key)).select(*key, F.struct(*columns).alias("before"))
+        stored = read_for_keys(table, rows, key).select(*key, F.struct(*columns).alias("before"))
         pairs = null_safe_join(rows, stored, key, "left").select(
             before, F.when(~deletes, after).alias("after")
         )
@@ -50,5 +50,5 @@ def insert_new(
     if not table.head().table_rows:
         return table.append(rows, batch)
     with cached(rows):
-        stored = table.read(key_filter(rows, key)).select(*key)
+        stored = read_for_keys(table, rows, key).select(*key)
         return table.append(null_safe_join(rows, stored, key, "left_anti"), batch)

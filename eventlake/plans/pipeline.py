@@ -13,9 +13,10 @@ from pyspark.sql.streaming import StreamingQuery
 from eventlake.layers import bronze, gold, silver
 from eventlake.layers.history import STATUS_HISTORY
 from eventlake.plans.progress import Backlog, ProgressLog, progress_spec
-from eventlake.settings import PipelineSettings
+from eventlake.settings import PipelineSettings, SettingsError
 from eventlake.streaming.flow import BatchListener, Flow
-from eventlake.tables import Batch, ProtectedTableError, TableSpec, Warehouse
+from eventlake.streaming.jobs import LIVE_JOBS
+from eventlake.tables import Batch, ProtectedTableError, Table, TableSpec, Warehouse
 
 # The tables that consumers read, from upstream to downstream.
 TABLES = (
@@ -29,8 +30,17 @@ TABLES = (
 _UPSTREAM_OF = {
     "silver": bronze.RAW_TABLE,
     "gold_totals": silver.EVENTS_TABLE,
-    "gold_history": silver.EVENTS_TABLE,
+    STATUS_HISTORY.spec.name: silver.EVENTS_TABLE,
 }
+
+# The derived tables that hold a flow's state or that only some settings call for.
+_SIDE_TABLES = (
+    silver.QUARANTINE_TABLE,
+    gold.RUNNING_TOTALS,
+    *map(progress_spec, _UPSTREAM_OF),
+    *(spec for job in LIVE_JOBS.values() for spec in job.tables),
+)
+
 _POLL_SECONDS = 0.5
 
 
@@ -97,7 +107,9 @@ def run_pipeline(
     A triggered run goes through the layers in order and returns when it is done. A continuous run
     returns at once, with all layers running until it is stopped.
     """
-    warehouse = Warehouse(spark, settings.location, settings.database)
+    if unknown := set(settings.live_jobs) - LIVE_JOBS.keys():
+        raise SettingsError(f"the live jobs {sorted(unknown)} are not among {list(LIVE_JOBS)}")
+    warehouse = settings.warehouse(spark)
     progress = None
     if settings.progress_log:
         progress = ProgressLog(warehouse, _backlogs(warehouse, settings))
@@ -121,9 +133,8 @@ def full_refresh(spark: SparkSession, settings: PipelineSettings) -> dict[str, b
 
     Returns whether each of ``TABLES`` was reset. The raw table refuses, and keeps its progress.
     """
-    warehouse = Warehouse(spark, settings.location, settings.database)
-    helpers = [gold.RUNNING_TOTALS, silver.QUARANTINE_TABLE, *map(progress_spec, _UPSTREAM_OF)]
-    for spec in filter(warehouse.has, helpers):
+    warehouse = settings.warehouse(spark)
+    for spec in filter(warehouse.has, _SIDE_TABLES):
         warehouse.table(spec).reset()
     # Downstream first: if this is cut off, no stream is left with progress in a vanished source.
     was_reset = {spec.name: _try_reset(warehouse, spec) for spec in reversed(TABLES)}
@@ -131,6 +142,12 @@ def full_refresh(spark: SparkSession, settings: PipelineSettings) -> dict[str, b
     return was_reset
 
 
+def existing_tables(warehouse: Warehouse) -> list[Table]:
+    """Open all tables that runs of the pipeline have created in ``warehouse``."""
+    specs = (*TABLES, bronze.RESUME_POINTS, progress_spec("bronze"), *_SIDE_TABLES)
+    return [warehouse.table(spec) for spec in specs if warehouse.has(spec)]
+
+
 def _try_reset(warehouse: Warehouse, spec: TableSpec) -> bool:
     try:
         warehouse.table(spec).reset()
@@ -143,17 +160,23 @@ def _layers(warehouse: Warehouse, settings: PipelineSettings) -> Iterator[list[F
     """The flows of each layer, every one reading the stored table before it."""
     options = settings.table_stream_options
     if settings.subscription:
-        yield [bronze.ingest_flow(warehouse, settings.subscription)]
+        yield [bronze.ingest_flow(warehouse, settings.subscription, settings.rebalance)]
+    raw = warehouse.table(bronze.RAW_TABLE).read_stream(**options)
     parsing = silver.parse_flow(
         warehouse,
-        warehouse.table(bronze.RAW_TABLE).read_stream(**options),
+        raw,
         extra_fields=settings.extra_fields,
         extra_rules=settings.extra_rules,
         quarantine=settings.quarantine,
     )
     yield [parsing]
     events = parsing.target.read_stream(**options)
-    yield [STATUS_HISTORY.flow(warehouse, events), gold.totals_flow(warehouse, events)]
+    jobs = (LIVE_JOBS[name] for name in settings.live_jobs)
+    yield [
+        STATUS_HISTORY.flow(warehouse, events),
+        gold.totals_flow(warehouse, events),
+        *(job.flow(warehouse, raw if job.reads_raw else events) for job in jobs),
+    ]
 
 
 def _backlogs(warehouse: Warehouse, settings: PipelineSettings) -> dict[str, Backlog]:

@@ -35,6 +35,8 @@ class ProgressLog:
     def __call__(self, applied: AppliedBatch) -> None:
         """Log the batch with the broker offsets that its rows came from."""
         layer, batch = applied.flow.name, applied.batch
+        if layer not in self._tables:
+            return
         table = self._tables[layer]
         ranges = applied.rows.groupBy("topic", "partition").agg(
             F.min("offset").alias("first_offset"),

@@ -42,7 +42,7 @@ def medallion_full_refresh(spark: SparkSession, sf_dir: str) -> DataFrame:
     settings = scratch_settings(spark, None)
     _built_from_raw(spark, sf_dir, settings)
     was_reset = full_refresh(spark, settings)
-    return refresh_report(Warehouse(spark, settings.location, settings.database), was_reset)
+    return refresh_report(settings.warehouse(spark), was_reset)
 
 
 def run_progress_log(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -51,13 +51,12 @@ def run_progress_log(spark: SparkSession, sf_dir: str) -> DataFrame:
     It has one row per layer and batch. ``offsets`` is JSON: per topic and partition, the first and
     last broker offset and the number of records in the batch.
     """
-    path, options = in_batches(spark, sf_dir, "broker_records", 3, arrival="timestamp")
+    path, options = in_batches(spark, sf_dir, "broker_records", batches=3)
     settings = scratch_settings(spark, FolderSource(path, options=options))
     log = run_pipeline(spark, replace(settings, progress_log=True)).progress.read()
     return log.withColumn("offsets", F.to_json("offsets"))
 
 
 def _built_from_raw(spark: SparkSession, sf_dir: str, settings: PipelineSettings) -> Warehouse:
-    raw = Warehouse(spark, settings.location, settings.database).table(RAW_TABLE)
-    raw.append(read_table(spark, sf_dir, "raw_messages"))
+    settings.warehouse(spark).table(RAW_TABLE).append(read_table(spark, sf_dir, "raw_messages"))
     return run_pipeline(spark, replace(settings, subscription=None)).warehouse

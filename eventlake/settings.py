@@ -14,6 +14,7 @@ from pyspark.sql import SparkSession
 from eventlake.sources.folders import FOLDER_FORMATS, FolderDestination, FolderSource
 from eventlake.sources.kafka import KafkaBroker, Login
 from eventlake.sources.records import MessageSource
+from eventlake.tables import Warehouse
 
 DEFAULT_SERVERS = "localhost:9092"
 
@@ -56,6 +57,11 @@ class Config:
         """A switch that is off by default."""
         return self.choice(key, "false", "true") == "true"
 
+    def names(self, key: str) -> tuple[str, ...]:
+        """The distinct entries of a comma-separated list."""
+        entries = (entry.strip() for entry in self.get(key).split(","))
+        return tuple(dict.fromkeys(filter(None, entries)))
+
     def section(self, prefix: str) -> dict[str, str]:
         """The settings whose keys start with ``prefix``, without it."""
         keys = (key for key in self._values if key.startswith(prefix))
@@ -72,10 +78,9 @@ class Subscription:
     @classmethod
     def from_config(cls, config: Config) -> Self:
         """Read the source settings, and fail on a missing one before anything runs."""
-        names = (name.strip() for name in config.require("kafka.topic").split(","))
-        topics = tuple(dict.fromkeys(filter(None, names)))
+        topics = config.names("kafka.topic")
         if not topics:
-            raise SettingsError("the setting kafka.topic names no topic")
+            raise SettingsError("the setting kafka.topic is missing")
         kind = config.choice("eventlake.source", "kafka", *FOLDER_FORMATS)
         options = config.section("eventlake.source.option.")
         if kind == "kafka":
@@ -96,29 +101,37 @@ class PipelineSettings:
     subscription: Subscription | None = None
     continuous: bool = False
     trigger_interval: str = "10 seconds"
+    rebalance: bool = False
     extra_fields: str = ""
     extra_rules: Mapping[str, str] = field(default_factory=dict)
     quarantine: bool = False
     progress_log: bool = False
+    live_jobs: tuple[str, ...] = ()
     table_stream_options: Mapping[str, str] = field(default_factory=dict)
 
     @classmethod
-    def from_config(cls, config: Config) -> Self:
-        """Read and check all settings of a run."""
-        ingests = config.get("eventlake.source").lower() != "none"
+    def from_config(cls, config: Config, ingest: bool = True) -> Self:
+        """Read and check the settings of a run; those of the source only if it is to ``ingest``."""
+        ingests = ingest and config.get("eventlake.source").lower() != "none"
         return cls(
             location=config.require("eventlake.location"),
             database=config.get("eventlake.database", cls.database),
             subscription=Subscription.from_config(config) if ingests else None,
             continuous=config.flag("eventlake.continuous"),
             trigger_interval=config.get("eventlake.trigger.interval", cls.trigger_interval),
+            rebalance=config.flag("eventlake.rebalance"),
             extra_fields=config.get("eventlake.extra.fields"),
             extra_rules=config.section("eventlake.rule."),
             quarantine=config.flag("eventlake.quarantine"),
             progress_log=config.flag("eventlake.progress.log"),
+            live_jobs=config.names("eventlake.live.jobs"),
             table_stream_options=config.section("eventlake.table.option."),
         )
 
+    def warehouse(self, spark: SparkSession) -> Warehouse:
+        """Open the warehouse that the run writes to."""
+        return Warehouse(spark, self.location, self.database)
+
 
 def destination_from(config: Config) -> KafkaBroker | FolderDestination:
     """Where to publish: a folder if one is set, else Kafka, by default on this machine."""

@@ -65,20 +65,25 @@ def stream_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
 
 
 def in_batches(
-    spark: SparkSession, folder: str, name: str, batches: int, arrival: str
+    spark: SparkSession, folder: str, name: str, batches: int
 ) -> tuple[str, dict[str, str]]:
-    """The path and reader options with which a table streams in several batches.
+    """The path and reader options with which a table streams in several batches, in any order.
 
-    A batch holds whole files. So a table of fewer files than ``batches`` is first copied into that
-    many, as ranges of the column ``arrival``; any other is read in place.
+    A batch holds whole files. So a table of fewer files than ``batches`` is first copied into
+    more; any other is read in place.
     """
-    table = read_table(spark, folder, name)
-    files = len(table.inputFiles())
-    if files >= batches:
-        return stream_path(folder, name), {"maxFilesPerTrigger": str(ceil(files / batches))}
-    copy = scratch_folder(spark)
-    table.repartitionByRange(batches, arrival).write.parquet(copy)
-    return copy, {"maxFilesPerTrigger": "1"}
+    table, path = read_table(spark, folder, name), stream_path(folder, name)
+    if len(table.inputFiles()) < batches:
+        path = scratch_folder(spark)
+        table.write.option("maxRecordsPerFile", ceil(table.count() / batches)).parquet(path)
+        table = spark.read.schema(table.schema).parquet(path)
+    return path, {"maxFilesPerTrigger": str(ceil(len(table.inputFiles()) / batches))}
+
+
+def stream_in_batches(spark: SparkSession, folder: str, name: str, batches: int) -> DataFrame:
+    """One table of the dataset as a stream of about ``batches`` batches."""
+    path, options = in_batches(spark, folder, name, batches)
+    return spark.readStream.schema(SCHEMAS[name]).options(**options).parquet(path)
 
 
 def read_outbox(spark: SparkSession, folder: str) -> dict[str, DataFrame]:

@@ -53,6 +53,8 @@ class KafkaBroker:
             "subscribe": ",".join(topics),
             "startingOffsets": "earliest",
             "failOnDataLoss": "false",
+            # A hot key loads one broker partition; this cuts its offset range over many tasks.
+            "maxRecordsPerPartition": "1000000",
             **self.options,
         }
 

@@ -7,11 +7,12 @@ plain windows and joins with no regard for scale, so the tests get a second, ind
 FIRST_EVENT = 'ORDER BY event_time, "offset", topic, "partition"'
 LAST_EVENT = 'ORDER BY event_time DESC, "offset" DESC, topic DESC, "partition" DESC'
 
-BROKER_MESSAGES = """(
+IS_SUBSCRIBED = "topic IN ('orders.created', 'orders.updated', 'payments.authorized')"
+
+BROKER_MESSAGES = f"""(
     SELECT try(decode(key)) AS message_key, try(decode(value)) AS message_value,
            topic, "partition", "offset", "timestamp" AS kafka_timestamp
-    FROM broker_records
-    WHERE topic IN ('orders.created', 'orders.updated', 'payments.authorized'))"""
+    FROM broker_records WHERE {IS_SUBSCRIBED})"""
 
 CREATIONS = "(FROM order_events WHERE event_type = 'order.created')"
 AUTHORIZATIONS = "(FROM order_events WHERE event_type = 'payment.authorized')"
@@ -66,8 +67,8 @@ def parsed(messages: str) -> str:
             {json_number(member("total_amount"))} AS total_amount,
             {json_number(member("amount"))} AS payment_amount,
             {json_number(member("shipping_fee"))} AS shipping_fee,
-            if(json_type({member("items")}) = 'ARRAY', json_extract({member("items")}, '$[*]'), NULL)
-                AS items,
+            if(json_type({member("items")}) = 'ARRAY',
+               json_extract({member("items")}, '$[*]'), NULL) AS items,
             {member("event_time")} ->> '$' AS time_text,
             try_cast(CASE
                 WHEN time_text SIMILAR TO '\d{{4}}-\d\d-\d\d' THEN time_text || 'T00:00:00Z'

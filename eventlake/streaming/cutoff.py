@@ -23,7 +23,7 @@ _HOUR = ["event_type", "hour_start"]
 _COUNTS = "event_type string, hour_start timestamp, event_count bigint"
 
 OPEN_HOURS = TableSpec(
-    "live_open_hours", "Counts of the hours that still accept events: the job's only state.", _COUNTS
+    "live_open_hours", "Counts of the hours that still accept events: all the job's state.", _COUNTS
 )
 CLOSED_HOURS = TableSpec(
     "final_hourly_event_counts", "Events per type and UTC hour. A row never changes.", _COUNTS

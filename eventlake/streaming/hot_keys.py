@@ -1,5 +1,7 @@
 """The orders, customers and products that dominate the stream, from sketches of fixed size."""
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -13,6 +15,13 @@ TRACKED_KEYS = 2000
 # Halfway between 1%, which must be reported, and 0.5%, which must not.
 REPORTED_SHARE = 0.0075
 
+# The flow adds the column ``sketch``, whose type is Spark's to choose.
+KEY_SKETCHES = TableSpec(
+    "live_key_sketches",
+    "Per kind of key, its number of occurrences and a sketch of the most frequent.",
+    "key_kind string, total_count bigint",
+)
+
 
 def hot_keys_flow(warehouse: Warehouse, events: DataFrame) -> Flow:
     """Merge each batch into one sketch per kind of key. Only sketches are shuffled and stored."""
@@ -27,8 +36,7 @@ def hot_keys_flow(warehouse: Warehouse, events: DataFrame) -> Flow:
         .select("key_kind", F.explode("values").alias("key_value"))
         .where("key_value IS NOT NULL")
     )
-    comment = "Per kind of key, its number of occurrences and a sketch of the most frequent."
-    table = warehouse.table(TableSpec("live_key_sketches", comment, _sketch(occurrences).schema))
+    table = warehouse.table(replace(KEY_SKETCHES, columns=_sketch(occurrences).schema))
 
     def add(rows: DataFrame, batch: Batch) -> None:
         merged = (
@@ -47,10 +55,10 @@ def hot_keys_flow(warehouse: Warehouse, events: DataFrame) -> Flow:
 
 def hot_keys(sketches: Table, share: float = REPORTED_SHARE) -> DataFrame:
     """The keys whose estimated count is at least ``share`` of the occurrences of their kind."""
-    estimates = f"inline(approx_top_k_estimate(sketch, {TRACKED_KEYS})) AS (key_value, approx_count)"
+    estimates = F.inline(F.expr(f"approx_top_k_estimate(sketch, {TRACKED_KEYS})"))
     return (
         sketches.read()
-        .selectExpr("key_kind", estimates, "total_count")
+        .select("key_kind", estimates.alias("key_value", "approx_count"), "total_count")
         .where(F.col("approx_count") >= share * F.col("total_count"))
     )
 

@@ -60,7 +60,7 @@ def _bucket(within: timedelta, first: int = 0, last: int = 0) -> Column:
 
 def _near_arrival(waiting: Table, arrival: int, within: timedelta) -> DataFrame:
     """The events of commit ``arrival``, and the stored ones of the same order and time."""
-    wanted = waiting.changes(arrival - 1, arrival).withColumn("bucket", _bucket(within, -1, 1))
+    wanted = waiting.changes_of(arrival).withColumn("bucket", _bucket(within, -1, 1))
     near = key_filter(wanted, ["order_id", "bucket"])
     stored = near(waiting.read().withColumn("bucket", _bucket(within)))
     return stored.withColumn("is_new", F.col("arrival") == arrival)

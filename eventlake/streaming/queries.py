@@ -4,8 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from eventlake.layers import gold
 from eventlake.layers.silver import valid_events
-from eventlake.schemas import EVENT, TOPICS
-from eventlake.sources.datasets import in_batches, stream_path, stream_table
+from eventlake.schemas import TOPICS
+from eventlake.sources.datasets import stream_in_batches, stream_path, stream_table
 from eventlake.sources.folders import FolderSource
 from eventlake.streaming.cutoff import cutoff_flow, cutoff_report
 from eventlake.streaming.hot_keys import hot_keys, hot_keys_flow
@@ -19,7 +19,7 @@ from eventlake.tables import Warehouse
 def stream_gold_totals(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Keep the three gold aggregate tables current batch by batch, and return them as one."""
     warehouse = Warehouse.scratch(spark)
-    gold.totals_flow(warehouse, _events_in_batches(spark, sf_dir)).run()
+    gold.totals_flow(warehouse, stream_in_batches(spark, sf_dir, "order_events", batches=3)).run()
     return gold.stored_totals(warehouse)
 
 
@@ -56,7 +56,7 @@ def stream_unpaid_orders(spark: SparkSession, sf_dir: str) -> DataFrame:
 def stream_late_cutoff(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Hourly counts that close two hours after the hour, beside the events that came too late."""
     warehouse = Warehouse.scratch(spark)
-    cutoff_flow(warehouse, _events_in_batches(spark, sf_dir)).run()
+    cutoff_flow(warehouse, _events(spark, sf_dir)).run()
     return cutoff_report(warehouse)
 
 
@@ -67,8 +67,3 @@ def approx_hot_keys(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def _events(spark: SparkSession, sf_dir: str) -> DataFrame:
     return stream_table(spark, sf_dir, "order_events")
-
-
-def _events_in_batches(spark: SparkSession, sf_dir: str) -> DataFrame:
-    path, options = in_batches(spark, sf_dir, "order_events", 3, arrival="kafka_timestamp")
-    return spark.readStream.schema(EVENT).options(**options).parquet(path)

@@ -41,3 +41,14 @@ FROM (SELECT order_id, customer_id, total_amount, event_time AS created_at,
 ANTI JOIN {AUTHORIZATIONS} p ON p.order_id = o.order_id AND p.event_time <= deadline
 WHERE deadline <= (SELECT max(kafka_timestamp) FROM order_events)
 """
+
+# This holds when the events are read in one batch, or in the order of their arrival.
+STREAM_LATE_CUTOFF = f"""
+SELECT event_type, hour_start,
+       count(*) FILTER (kafka_timestamp < closes_at) AS event_count,
+       count(*) FILTER (kafka_timestamp >= closes_at) AS late_count,
+       closes_at <= (SELECT max(kafka_timestamp) FROM order_events) AS is_closed
+FROM (SELECT *, {utc("hour", "event_time")} AS hour_start,
+             hour_start + INTERVAL 3 HOURS AS closes_at FROM order_events)
+GROUP BY event_type, hour_start, closes_at
+"""

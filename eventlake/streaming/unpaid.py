@@ -69,7 +69,7 @@ def _earliest(stored: Column, incoming: Column) -> Column:
 
 def _to_judge(watch: Table, commit: Commit, tick: Tick, grace: timedelta) -> DataFrame:
     created_at = F.col("creation.event_time")
-    orders = watch.changes(commit.number - 1).where(ADDS_ROW).select(*watch.schema.names)
+    orders = watch.changes_of(commit.number).where(ADDS_ROW).select(*watch.schema.names)
     if tick.previous_micros is not None:
         # A range of creation times, so that Parquet statistics skip the orders of other days.
         since, until = shifted(tick.previous(), -grace), shifted(tick.now(), -grace)

@@ -4,8 +4,6 @@ There is no watermark, so Spark keeps every window. That state grows with the ca
 the number of events. Each batch emits only the windows it changed, and they are upserted.
 """
 
-from functools import partial
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -15,7 +13,7 @@ from eventlake.functions.money import money_sum
 from eventlake.operators.upsert import upsert
 from eventlake.schemas import ORDER_CREATED
 from eventlake.streaming.flow import Flow
-from eventlake.tables import TableSpec, Warehouse
+from eventlake.tables import Batch, Table, TableSpec, Warehouse
 
 HOURLY_EVENT_COUNTS = TableSpec(
     "live_hourly_event_counts",
@@ -37,8 +35,7 @@ def hourly_counts_flow(warehouse: Warehouse, events: DataFrame) -> Flow:
     counts = events.groupBy("event_type", utc_hour("event_time").alias("hour_start")).agg(
         F.count("*").alias("event_count"), F.count_if(is_late).alias("late_count")
     )
-    table = warehouse.table(HOURLY_EVENT_COUNTS)
-    return Flow("hourly_counts", counts, table, partial(upsert, table), "update")
+    return _upserting("hourly_counts", counts, warehouse.table(HOURLY_EVENT_COUNTS))
 
 
 def sliding_revenue_flow(warehouse: Warehouse, events: DataFrame) -> Flow:
@@ -49,5 +46,15 @@ def sliding_revenue_flow(warehouse: Warehouse, events: DataFrame) -> Flow:
         .agg(F.count("*").alias("order_count"), money_sum("total_amount").alias("revenue"))
         .selectExpr("region", "window.start AS window_start", "order_count", "revenue")
     )
-    table = warehouse.table(SLIDING_REVENUE)
-    return Flow("sliding_revenue", windows, table, partial(upsert, table), "update")
+    return _upserting("sliding_revenue", windows, warehouse.table(SLIDING_REVENUE))
+
+
+def _upserting(name: str, aggregates: DataFrame, table: Table) -> Flow:
+    def store(changed: DataFrame, batch: Batch) -> None:
+        if table.head().includes(batch):
+            # The table needs nothing from a replay, but Spark saves state only as it computes rows.
+            changed.write.save(format="noop", mode="overwrite")
+        else:
+            upsert(table, changed, batch)
+
+    return Flow(name, aggregates, table, store, "update")

@@ -1,7 +1,7 @@
 """Showing stored tables in Spark's catalog, for SQL users and metric views.
 
 Each table has two entries. ``<name>_files`` is an external Parquet table with a partition for each
-folder. ``<name>`` is a view of the folders that are current; replacing it switches all readers to
+folder. ``<name>`` is a view of the folders that are current; altering it switches all readers to
 the next commit at once.
 """
 
@@ -28,11 +28,13 @@ def replace_view(
     spark: SparkSession, name: str, comment: str, properties: Mapping[str, str], query: str
 ) -> None:
     """Create or replace the catalog view with the quoted ``name``."""
-    pairs = ", ".join(f"{literal(key)} = {literal(value)}" for key, value in properties.items())
-    spark.sql(
-        f"CREATE OR REPLACE VIEW {name} COMMENT {literal(comment)} TBLPROPERTIES ({pairs}) "
-        f"AS {query}"
-    )
+    described = f"COMMENT {literal(comment)} {_properties_clause(properties)}"
+    spark.sql(f"CREATE OR REPLACE VIEW {name} {described} AS {query}")
+
+
+def _properties_clause(properties: Mapping[str, str]) -> str:
+    pairs = (f"{literal(key)} = {literal(value)}" for key, value in properties.items())
+    return f"TBLPROPERTIES ({', '.join(pairs)})"
 
 
 class CatalogEntry:
@@ -53,15 +55,13 @@ class CatalogEntry:
         self._view = quoted(database, spec.name)
         self._files = quoted(database, f"{spec.name}_files")
         self._registered: set[str] = set()
-        if not spark.catalog.tableExists(self._files):
-            spark.sql(
-                f"CREATE TABLE {self._files} ({file_schema.toDDL()}, _folder STRING) USING parquet "
-                f"PARTITIONED BY (_folder) LOCATION {literal(folder)}"
-            )
-            return
-        known = spark.table(self._files).columns
-        if added := [column for column in file_schema if column.name not in known]:
-            spark.sql(f"ALTER TABLE {self._files} ADD COLUMNS ({StructType(added).toDDL()})")
+        self._has_view = spark.catalog.tableExists(self._view)
+        spark.sql(
+            f"CREATE TABLE IF NOT EXISTS {self._files} ({file_schema.toDDL()}, _folder STRING) "
+            f"USING parquet PARTITIONED BY (_folder) LOCATION {literal(folder)}"
+        )
+        if self._has_view:
+            self._update_declaration(file_schema)
 
     def point_to(self, folders: Sequence[str], with_removals: Sequence[str]) -> None:
         """Show the rows of ``folders``, less those that the folders ``with_removals`` take out."""
@@ -81,8 +81,20 @@ class CatalogEntry:
                 f" AND {ADDS_ROW} AND NOT EXISTS (SELECT 1 {self._from('removed', with_removals)}"
                 f" AND NOT {ADDS_ROW} AND {same_row} AND removed.{COMMIT} > added.{COMMIT})"
             )
-        properties = self._spec.catalog_properties()
-        replace_view(self._spark, self._view, self._spec.comment, properties, query)
+        if self._has_view:
+            # Unlike CREATE OR REPLACE, this leaves no moment in which the view is missing.
+            self._spark.sql(f"ALTER VIEW {self._view} AS {query}")
+        else:
+            properties = self._spec.catalog_properties()
+            replace_view(self._spark, self._view, self._spec.comment, properties, query)
+            self._has_view = True
+
+    def _update_declaration(self, file_schema: StructType) -> None:
+        known = self._spark.table(self._files).columns
+        if added := [column for column in file_schema if column.name not in known]:
+            self._spark.sql(f"ALTER TABLE {self._files} ADD COLUMNS ({StructType(added).toDDL()})")
+        properties = {"comment": self._spec.comment, **self._spec.catalog_properties()}
+        self._spark.sql(f"ALTER VIEW {self._view} SET {_properties_clause(properties)}")
 
     def _from(self, alias: str, folders: Sequence[str]) -> str:
         chosen = f"_folder IN ({', '.join(map(self._label, folders))})" if folders else "FALSE"

@@ -41,13 +41,12 @@ class Table:
         self._files = files
         self._folder = f"{files.root}/{spec.name}"
         self._generation = Generation(files, self._folder)
-        head = self.head()
-        self.schema = spec.schema(stored=StructType.fromJson(head.schema))
+        self.schema = spec.schema(stored=StructType.fromJson(self.head().schema))
         self._file_schema = extended(
             self.schema, **{CHANGE_TYPE: StringType(), COMMIT: IntegerType()}
         )
         self._catalog = CatalogEntry(spark, database, spec, self._folder, self._file_schema)
-        self._show(head)
+        self._show()
 
     @property
     def feed_id(self) -> str:
@@ -68,19 +67,25 @@ class Table:
 
     def read_stream(self, **options: str) -> DataFrame:
         """Every row of an append-only table once, with Spark's file source ``options``."""
-        if self.spec.key or self.head().last_replace:
+        if not self._is_append_only():
             raise ValueError(f"{self.spec.name} is not append-only; read its changes instead")
         reader = self.spark.readStream.schema(self.schema).options(**options)
         return reader.option("recursiveFileLookup", "true").parquet(self._generation.commits_path)
 
-    def changes(self, after: int, through: int | None = None) -> DataFrame:
-        """The change rows of the commits after ``after``, with ``_change_type`` and ``_commit``."""
+    def changes(self, after: int) -> DataFrame:
+        """The change rows that lead from commit ``after`` to the present table.
+
+        They have the additional columns ``_change_type`` and ``_commit``.
+        """
         head = self.head()
         if head.last_replace > max(after, 1):
             raise ValueError(
                 f"commit {head.last_replace} replaced {self.spec.name}; read the table anew"
             )
-        numbers = range(after + 1, (head.number if through is None else through) + 1)
+        return self.changes_of(*range(after + 1, head.number + 1))
+
+    def changes_of(self, *numbers: int) -> DataFrame:
+        """The change rows of some commits. One that replaced the table has only inserts."""
         return self._scan([self._generation.commit_path(number) for number in numbers])
 
     def commits(self) -> DataFrame:
@@ -128,14 +133,14 @@ class Table:
             staged = self._generation.staging_path()
             rows.coalesce(files).write.parquet(staged)
             self._generation.publish_compacted(staged, run[0].first, run[-1].last)
-        self._show(self.head())
+        self._show()
 
     def reset(self) -> None:
         """Start again without rows, and without the progress of the streams that wrote them."""
         if self.spec.protected:
             raise ProtectedTableError(f"{self.spec.name} is protected from resets")
         self._generation = Generation(self._files, self._folder, self._generation.number + 1)
-        self._show(self.head())
+        self._show()
 
     def progress_folder(self, flow: str) -> str:
         """The checkpoint location for a stream that writes this table."""
@@ -146,9 +151,16 @@ class Table:
         return self._files.exists(self.progress_folder(flow))
 
     def superseded_folders(self) -> list[str]:
-        """Folders that a retention job may remove once all readers and streams are past them."""
+        """Folders that a retention job may remove once all readers and consumers are past them.
+
+        The commits of an append-only table are never among them: a new stream starts at the first.
+        """
         earlier = [f"{self._folder}/generation-{n}" for n in range(self._generation.number)]
-        return [*filter(self._files.exists, earlier), *self._generation.superseded()]
+        current = self._generation.superseded(keep_commits=self._is_append_only())
+        return [*filter(self._files.exists, earlier), *current]
+
+    def _is_append_only(self) -> bool:
+        return not self.spec.key and not self.head().last_replace
 
     def _commit(
         self, operation: str, changes: DataFrame, batch: Batch | None, metrics: Metrics
@@ -174,7 +186,7 @@ class Table:
             schema=self.schema.jsonValue(),
         )
         self._generation.publish_commit(staged, commit)
-        self._show(commit)
+        self._show()
         if self.spec.compact_every and number % self.spec.compact_every == 0 and not replaces:
             self.compact()
         return commit
@@ -212,9 +224,13 @@ class Table:
         no_rows = self.spark.range(1).limit(0)
         return no_rows.select(F.lit(None).cast(schema).alias("row")).select("row.*")
 
-    def _show(self, head: Commit) -> None:
-        spans = self._generation.spans(head)
-        self._catalog.point_to([span.path for span in spans], _with_removals(head, spans))
+    def _show(self) -> None:
+        """Point the catalog to the latest commit, again if the writer has moved on meanwhile."""
+        shown = None
+        while (head := self.head()) != shown:
+            spans = self._generation.spans(head)
+            self._catalog.point_to([span.path for span in spans], _with_removals(head, spans))
+            shown = head
 
 
 def _with_removals(head: Commit, spans: Sequence[Span]) -> list[str]:
