@@ -3,13 +3,13 @@
 from fractions import Fraction
 from math import ceil
 
-from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from eventlake.events import orders
 from eventlake.functions.money import HALF_CENT, finite
-from eventlake.runtime import materialize, shuffle_partitions
+from eventlake.operators.itemsets import frequent_itemsets
+from eventlake.runtime import materialize
 
 
 def top_by_region(events: DataFrame, limit: int = 10) -> DataFrame:
@@ -35,56 +35,48 @@ def top_by_region(events: DataFrame, limit: int = 10) -> DataFrame:
 def price_check(events: DataFrame, catalog: DataFrame) -> DataFrame:
     """Per product that is sold or listed, its selling prices against its list price.
 
-    Lines are counted per product and price before the join, so a best seller is a few rows.
+    Lines are counted per product and price before they meet the catalog. That is a left join,
+    which Spark broadcasts if the catalog is small and otherwise splits where a product is hot.
     """
+    listed = catalog.select(
+        "product_id", F.lit(True).alias("is_listed"), finite("price").alias("list_price")
+    )
+    is_off_list = F.abs(F.col("price") - F.col("list_price")) >= HALF_CENT
     sold = (
         orders(events, "items")
         .select(F.inline("items"))
         .where("product_id IS NOT NULL")
         .groupBy("product_id", finite("price").alias("price"))
         .agg(F.count("*").alias("lines"))
-    )
-    listed = catalog.select(
-        "product_id", F.lit(True).alias("is_listed"), finite("price").alias("list_price")
-    )
-    is_off_list = F.abs(F.col("price") - F.col("list_price")) >= HALF_CENT
-    return (
-        sold.join(listed, "product_id", "full")
-        .groupBy("product_id", "is_listed", "list_price")
+        .join(listed, "product_id", "left")
+        .groupBy("product_id")
         .agg(
             F.sum("lines").alias("line_count"),
             F.min("price").alias("min_price"),
             F.max("price").alias("max_price"),
             F.sum(F.when(is_off_list, F.col("lines"))).alias("off_list_lines"),
         )
-        .fillna({"is_listed": False, "line_count": 0, "off_list_lines": 0})
     )
+    absent = {"is_listed": False, "line_count": 0, "off_list_lines": 0}
+    return listed.join(sold, "product_id", "full").fillna(absent)
 
 
 def frequent_sets(
     events: DataFrame, min_support: Fraction = Fraction(1, 500), min_orders: int = 5
 ) -> DataFrame:
-    """All sets of products held by ``min_orders`` and by ``min_support`` of the non-empty baskets.
-
-    FP-growth shares basket prefixes in trees and never lists the subsets of a basket.
-    """
+    """All sets of products held by ``min_orders`` and ``min_support`` of the non-empty baskets."""
     baskets = materialize(
-        orders(events, _basket().alias("items")).where("size(items) > 0").select("items")
+        orders(events, F.sort_array(_basket()).alias("items"))
+        .where("size(items) > 0")
+        .groupBy("items")
+        .agg(F.count("*").alias("weight"))
     )
-    total = baskets.count()
-    threshold = max(min_orders, ceil(min_support * total))
-    # FP-growth rounds its threshold up, so half an order less keeps rounding errors out of it.
-    support = min((threshold - 0.5) / max(total, 1), 1.0)
-    miner = FPGrowth(minSupport=support, numPartitions=shuffle_partitions(baskets))
-    return (
-        miner.fit(baskets)
-        .freqItemsets.where(F.col("freq") >= threshold)
-        .select(
-            F.array_join(F.sort_array("items"), ",").alias("product_ids"),
-            F.size("items").alias("set_size"),
-            F.col("freq").alias("order_count"),
-            (F.col("freq") / total).alias("support"),
-        )
+    total = baskets.agg(F.sum("weight")).first()[0] or 0
+    return frequent_itemsets(baskets, max(min_orders, ceil(min_support * total))).select(
+        F.array_join("items", ",").alias("product_ids"),
+        F.size("items").alias("set_size"),
+        F.col("weight").alias("order_count"),
+        (F.col("weight") / total).alias("support"),
     )
 
 

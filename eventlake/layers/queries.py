@@ -15,7 +15,7 @@ from eventlake.layers.publish import publish
 from eventlake.operators.key_filter import read_for_keys
 from eventlake.operators.quality import Rules
 from eventlake.operators.skew import salted_join
-from eventlake.runtime import scratch_folder
+from eventlake.runtime import materialize, scratch_folder
 from eventlake.schemas import (
     EVENT,
     ORDER_CREATED,
@@ -211,7 +211,7 @@ def history_merge_batch(spark: SparkSession, sf_dir: str) -> DataFrame:
     table = STATUS_HISTORY.backfill(warehouse, earlier)
     STATUS_HISTORY.merge(warehouse, batch)
     touched = of_orders(batch, ORDER_UPDATED).select("order_id")
-    candidates = with_flat_bounds(read_for_keys(table, touched, ["order_id"]))
+    candidates = materialize(with_flat_bounds(read_for_keys(table, touched, ["order_id"])))
     return salted_join(candidates, touched.distinct(), ["order_id"])
 
 

@@ -89,13 +89,14 @@ def parse_flow(
     def store(messages: DataFrame, batch: Batch) -> None:
         rows = parse_messages(on_all_cores(messages), StructType([*PAYLOAD, *added]))
         if dropped is None:
-            append_passing(events, rows, rules, batch)
+            append_passing(events, rows.drop("message_value"), rules, batch)
             return
-        with cached(rows):
-            append_passing(events, rows, rules, batch)
-            failed = rows.where(~rules.passes_all())
-            reasons = rules.failed_names().alias("failed_rules")
-            dropped.append(failed.select(*RAW_MESSAGE.names, reasons), batch)
+        # One parse serves both tables, and the cache holds the text of dropped messages only.
+        entry = F.struct(*RAW_MESSAGE.names, rules.failed_names().alias("failed_rules"))
+        rows = rows.withColumn("_entry", F.when(~rules.passes_all(), entry))
+        with cached(rows.drop("message_value")) as judged:
+            append_passing(events, judged, rules, batch)
+            dropped.append(judged.where("_entry IS NOT NULL").select("_entry.*"), batch)
 
     return Flow("silver", raw, events, store)
 

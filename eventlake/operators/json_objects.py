@@ -32,7 +32,7 @@ def with_json_object(rows: DataFrame, name: str, text: str, schema: StructType)
     source, quick = F.col(text), F.col("_quick")
     reporting = StructType([*schema, StructField(_MISMATCH, StringType())])
     # Spark reads "INF" and "+Infinity" as numbers without reporting them.
-    doubtful = quick[_MISMATCH].isNotNull() | source.contains('INF"') | source.contains('"+Inf')
+    doubtful = quick[_MISMATCH].isNotNull() | source.contains('INF"') | source.contains("+Inf")
     complete = F.json_object_keys(source).isNotNull()
     return (
         rows.withColumn(

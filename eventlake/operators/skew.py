@@ -13,7 +13,7 @@ from eventlake.runtime import materialize, shuffle_partitions
 TASK_ROWS = 200_000
 
 # A share is the unit into which hot keys are split: a fraction of what one task should get.
-SHARES_PER_TASK = 4
+SHARES_PER_TASK = 16
 MAX_SHARES = 30_000
 SAMPLES_PER_SHARE = 8
 

@@ -12,11 +12,12 @@ from pyspark.sql.streaming import StreamingQuery
 
 from eventlake.layers import bronze, gold, silver
 from eventlake.layers.history import STATUS_HISTORY
-from eventlake.plans.progress import Backlog, ProgressLog, progress_spec
+from eventlake.plans.progress import ProgressLog, progress_spec
 from eventlake.settings import PipelineSettings, SettingsError
+from eventlake.sources.records import BacklogGauge
 from eventlake.streaming.flow import BatchListener, Flow
 from eventlake.streaming.jobs import LIVE_JOBS
-from eventlake.tables import Batch, ProtectedTableError, Table, TableSpec, Warehouse
+from eventlake.tables import ProtectedTableError, Table, TableSpec, Warehouse
 
 # The tables that consumers read, from upstream to downstream.
 TABLES = (
@@ -179,15 +180,12 @@ def _layers(warehouse: Warehouse, settings: PipelineSettings) -> Iterator[list[F
     ]
 
 
-def _backlogs(warehouse: Warehouse, settings: PipelineSettings) -> dict[str, Backlog]:
-    spark, subscription = warehouse.spark, settings.subscription
-
-    def in_broker(batch: Batch, consumed: int) -> int | None:
-        query = spark.streams.get(batch.stream)
-        return subscription.source.backlog(spark, subscription.topics, query, consumed)
-
-    def in_table(spec: TableSpec) -> Backlog:
+def _backlogs(warehouse: Warehouse, settings: PipelineSettings) -> dict[str, BacklogGauge]:
+    def in_table(spec: TableSpec) -> BacklogGauge:
         upstream = warehouse.table(spec)
         return lambda _, consumed: upstream.head().table_rows - consumed
 
-    return {"bronze": in_broker} | {layer: in_table(spec) for layer, spec in _UPSTREAM_OF.items()}
+    gauges = {layer: in_table(spec) for layer, spec in _UPSTREAM_OF.items()}
+    if subscription := settings.subscription:
+        gauges["bronze"] = subscription.source.backlog_gauge(warehouse.spark, subscription.topics)
+    return gauges

@@ -1,17 +1,15 @@
 """A log of every batch of every layer, for those who operate the pipeline."""
 
-from collections.abc import Callable, Mapping
+from collections.abc import Mapping
 from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from eventlake.runtime import cached
+from eventlake.sources.records import BacklogGauge
 from eventlake.streaming.flow import AppliedBatch
-from eventlake.tables import Batch, TableSpec, Warehouse
-
-# Given a batch and the rows that its layer has read up to its end: the rows still waiting.
-Backlog = Callable[[Batch, int], int | None]
+from eventlake.tables import TableSpec, Warehouse
 
 _COLUMNS = (
     "layer string, batch_id bigint, started_at timestamp, duration_seconds double, "
@@ -28,7 +26,7 @@ def progress_spec(layer: str) -> TableSpec:
 class ProgressLog:
     """A batch listener for the layers named in ``backlogs``. A replayed batch is logged once."""
 
-    def __init__(self, warehouse: Warehouse, backlogs: Mapping[str, Backlog]) -> None:
+    def __init__(self, warehouse: Warehouse, backlogs: Mapping[str, BacklogGauge]) -> None:
         self._backlogs = backlogs
         self._tables = {layer: warehouse.table(progress_spec(layer)) for layer in backlogs}
 
@@ -56,7 +54,7 @@ class ProgressLog:
                 "started_at": applied.started_at,
                 "duration_seconds": (applied.finished_at - applied.started_at).total_seconds(),
                 "written_rows": applied.flow.target.head().rows,
-                "backlog_rows": self._backlogs[layer](batch, consumed),
+                "backlog_rows": self._backlogs[layer](batch.stream, consumed),
             }
             entry = summary.withColumns({name: F.lit(value) for name, value in facts.items()})
             table.append(entry, batch, {"consumed_rows": consumed})

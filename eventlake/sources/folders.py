@@ -3,13 +3,14 @@
 import uuid
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamReader, StreamingQuery
+from pyspark.sql.streaming import DataStreamReader
 
 from eventlake.schemas import MESSAGE, RECORD
-from eventlake.sources.records import decode_records
+from eventlake.sources.records import BacklogGauge, decode_records
 from eventlake.tables.files import Files
 
 # By default Spark skips files that are a week older than the newest, but copies keep their times.
@@ -31,27 +32,38 @@ class FolderSource:
 
     def read_stream(self, spark: SparkSession, topics: Sequence[str]) -> DataFrame:
         """The messages of ``topics``, file by file as they appear."""
-        return self._messages(spark.readStream, topics)
+        return self._messages(spark.readStream, topics, self.path)
 
     def read(self, spark: SparkSession, topics: Sequence[str]) -> DataFrame:
         """The messages of ``topics`` that are there now."""
-        return self._messages(spark.read, topics)
+        return self._messages(spark.read, topics, self.path)
 
-    def backlog(
-        self, spark: SparkSession, topics: Sequence[str], query: StreamingQuery, consumed: int
-    ) -> int:
-        """The messages in the folder beyond the ``consumed`` ones."""
-        return self.read(spark, topics).count() - consumed
+    def backlog_gauge(self, spark: SparkSession, topics: Sequence[str]) -> BacklogGauge:
+        """The messages in the folder beyond the consumed ones. Each file is counted only once."""
+        counted: set[str] = set()
+        offered = 0
+
+        def backlog(_: str, consumed: int) -> int:
+            nonlocal offered
+            if new := set(self.read(spark, topics).inputFiles()) - counted:
+                offered += self._messages(spark.read, topics, list(map(unquote, new))).count()
+                counted.update(new)
+            return offered - consumed
+
+        return backlog
 
     def _messages(
-        self, reader: DataFrameReader | DataStreamReader, topics: Sequence[str]
+        self,
+        reader: DataFrameReader | DataStreamReader,
+        topics: Sequence[str],
+        paths: str | list[str],
     ) -> DataFrame:
         reader = reader.options(**{**_FOLDER_OPTIONS, **self.options})
         if self.format == "json":
             # A line that can't be read would be a lost message, so it stops the job.
-            messages = reader.schema(MESSAGE).json(self.path, mode="FAILFAST")
+            messages = reader.schema(MESSAGE).json(paths, mode="FAILFAST")
         else:
-            messages = decode_records(reader.schema(RECORD).parquet(self.path))
+            messages = decode_records(reader.schema(RECORD).load(paths, "parquet"))
         return messages.where(F.col("topic").isin(*topics))
 
 

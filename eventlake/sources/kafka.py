@@ -5,9 +5,8 @@ from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import StreamingQuery
 
-from eventlake.sources.records import decode_records
+from eventlake.sources.records import BacklogGauge, decode_records
 
 _PLAIN_LOGIN = "org.apache.kafka.common.security.plain.PlainLoginModule"
 
@@ -62,12 +61,14 @@ class KafkaBroker:
         """The messages of ``topics``."""
         return decode_records(spark.readStream.load(format="kafka", **self.reader_options(topics)))
 
-    def backlog(
-        self, spark: SparkSession, topics: Sequence[str], query: StreamingQuery, consumed: int
-    ) -> int | None:
-        """The lag that the connector reported with the query's last finished batch."""
-        progress = query.lastProgress
-        return offsets_behind(json.loads(progress.json)["sources"][0]) if progress else None
+    def backlog_gauge(self, spark: SparkSession, topics: Sequence[str]) -> BacklogGauge:
+        """The lag that the connector reported with the stream's last finished batch."""
+
+        def backlog(stream: str, _: int) -> int | None:
+            progress = spark.streams.get(stream).lastProgress
+            return offsets_behind(json.loads(progress.json)["sources"][0]) if progress else None
+
+        return backlog
 
     def send(self, messages: DataFrame) -> None:
         """Write rows of ``topic``, ``key`` and ``value``."""

@@ -1,15 +1,17 @@
 """What all message sources have in common."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from typing import Protocol
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
 
 from eventlake.functions.text import utf8_text
 from eventlake.schemas import POSITION
 
+# Given the id of a running stream and the rows it has read: the rows still waiting, if known.
+BacklogGauge = Callable[[str, int], int | None]
+
 
 class MessageSource(Protocol):
     """A broker, or something that can stand in for one."""
@@ -17,10 +19,8 @@ class MessageSource(Protocol):
     def read_stream(self, spark: SparkSession, topics: Sequence[str]) -> DataFrame:
         """The messages of ``topics`` from the earliest on, in the columns of ``MESSAGE``."""
 
-    def backlog(
-        self, spark: SparkSession, topics: Sequence[str], query: StreamingQuery, consumed: int
-    ) -> int | None:
-        """How many messages wait for ``query``, which has read ``consumed``; None if unknown."""
+    def backlog_gauge(self, spark: SparkSession, topics: Sequence[str]) -> BacklogGauge:
+        """A way to measure how far a stream of ``topics`` is behind."""
 
 
 def decode_records(records: DataFrame) -> DataFrame:

@@ -6,11 +6,13 @@ from math import ceil
 from random import Random
 
 import pytest
+from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from eventlake.operators import ranks
 from eventlake.operators.components import connected_components
+from eventlake.operators.itemsets import frequent_itemsets
 from eventlake.operators.key_filter import key_filter
 from eventlake.operators.ordered import Ordered
 from eventlake.operators.quality import Rules
@@ -125,6 +127,18 @@ def test_components_equal_those_found_by_merging_sets(spark):
     assert_same_rows(connected_components(frame(spark, "a int, b int", edges)), expected)
 
 
+def test_item_sets_equal_those_of_fp_growth_also_with_very_long_baskets(spark, either_size):
+    random = Random(4)
+    baskets = [random.sample(range(12), random.randrange(7)) for _ in range(150)]
+    baskets += [random.sample(range(500), 300) for _ in range(3)] + [list(range(20, 25))] * 6
+    rows = frame(spark, "items array<int>", zip(map(sorted, baskets)))
+    expected = FPGrowth(minSupport=5.5 / len(baskets)).fit(rows).freqItemsets
+    assert_same_rows(
+        frequent_itemsets(rows.groupBy("items").agg(F.count("*").alias("weight")), threshold=6),
+        expected.select(F.sort_array("items"), "freq"),
+    )
+
+
 def test_a_rule_passes_only_when_it_is_true(spark):
     rules = Rules({"positive": "n > 0", "even": "n % 2 = 0"})
     numbers = frame(spark, "n int", zip([2, 1, -1, None]))

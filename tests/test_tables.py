@@ -3,6 +3,7 @@
 from dataclasses import replace
 
 import pytest
+from pyspark import TaskContext
 from pyspark.sql import functions as F
 
 from eventlake.operators.upsert import insert_new, upsert
@@ -75,6 +76,17 @@ def test_a_write_that_fails_halfway_leaves_no_trace(spark, warehouse, rows):
     assert_holds(warehouse, LOG, [(1, "a")])
 
 
+def test_a_retried_task_is_neither_stored_nor_counted_twice(spark, warehouse):
+    def lose_first_attempt(batches):
+        yield from batches
+        if TaskContext.get().attemptNumber() == 0:
+            raise OSError("made-up loss of an executor")
+
+    numbers = spark.range(6, numPartitions=2).selectExpr("int(id) AS id", "'x' AS name")
+    warehouse.table(LOG).append(numbers.mapInArrow(lose_first_attempt, numbers.schema))
+    assert_holds(warehouse, LOG, [(number, "x") for number in range(6)])
+
+
 def test_the_second_of_two_writers_is_refused(spark, tmp_path):
     files = Files(spark, str(tmp_path))
     for name in ("_first", "_second"):
