@@ -51,7 +51,7 @@ def out_of_order_updates(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def history_integrity_audit(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Merge the updates into a history batch by batch, and check its intervals day by day."""
-    events = stream_in_batches(spark, sf_dir, "order_events", batches=2)
+    events = stream_in_batches(spark, sf_dir, "order_events", 2, STATUS_HISTORY.source_columns)
     versions = STATUS_HISTORY.flow(Warehouse.scratch(spark), events).run().read()
     return ordering.history_faults(versions, ["order_id"])
 

@@ -113,9 +113,13 @@ def totals_flow(
             (partial(tables[r].replace, _part_of(stored, r), batch) for r in rollups),
         )
 
-    used = {"event_type", *POSITION, *(name for r in rollups for name in (r.by, r.amount))}
-    source = events.select(*(name for name in events.columns if name in used))
-    return Flow("gold_totals", source, running, add)
+    return Flow("gold_totals", events.select(*source_columns(rollups)), running, add)
+
+
+def source_columns(rollups: Sequence[Rollup] = ROLLUPS) -> list[str]:
+    """The columns of typed events that ``totals_flow`` needs; the position is for progress logs."""
+    used = {name for rollup in rollups for name in (rollup.by, rollup.amount) if name}
+    return sorted({"event_type", *POSITION, *used})
 
 
 def stored_totals(warehouse: Warehouse, rollups: Sequence[Rollup] = ROLLUPS) -> DataFrame:

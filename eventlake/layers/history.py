@@ -37,14 +37,14 @@ class EventHistory:
             except_columns=("event_type",),
         )
         self._payload_columns = [*keys, *values]
-        self._columns = ["event_type", *keys, *values, "event_time", *POSITION]
-        source = StructType([EVENT[column] for column in self._columns])
+        self.source_columns = ["event_type", *keys, *values, "event_time", *POSITION]
+        source = StructType([EVENT[column] for column in self.source_columns])
         spec = self.history.table_spec(name, comment, source)
         self.spec = replace(spec, properties={"eventlake.layer": "gold"})
 
     def source_view(self, events: DataFrame) -> DataFrame:
         """The rows and columns of typed events, batch or stream, that this history is made of."""
-        return events.where(is_type(self.event_type)).select(*self._columns)
+        return events.where(is_type(self.event_type)).select(*self.source_columns)
 
     def backfill(self, warehouse: Warehouse, events: DataFrame) -> Table:
         """Replace the stored history with that of ``events``; later merges build on it."""
@@ -64,7 +64,7 @@ class EventHistory:
     def flow(self, warehouse: Warehouse, events: DataFrame) -> Flow:
         """Merge each batch of a stream of typed events. The flow has the name of the table."""
         table = warehouse.table(self.spec)
-        source = events.select(*self._columns)
+        source = events.select(*self.source_columns)
         return Flow(self.spec.name, source, table, partial(self.merge, warehouse))
 
 

@@ -39,8 +39,8 @@ class Ordered:
     ) -> Self:
         """One row per value of ``keys`` and ``order``, with the aggregates ``merge`` of its ties.
 
-        Merging and the windows that follow share one shuffle. Only if the sample shows so many
-        ties that they could crowd a task are these merged first, map-side.
+        Merging and the windows that follow share one shuffle. Only if the sample shows a position
+        with so many ties that they could crowd a task are ties merged first, map-side.
 
         ``rows`` are counted, unless ``row_count`` is given, and sampled; cache costly input.
         """
@@ -135,17 +135,15 @@ class _Cuts:
         lists = materialize(
             share_sample(rows.select(*keys, F.struct(*order).alias("_position")), row_count)
             .groupBy(*keys)
-            .agg(
-                F.expr("sort_array(collect_list(_position)) AS _sampled"),
-                F.expr("count(*) - size(collect_set(_position)) AS _ties"),
-            )
-            .where(F.size("_sampled") >= SAMPLES_PER_SHARE)
-            .select(*keys, F.filter("_sampled", is_cut).alias("_cuts"), "_ties")
+            .agg(F.sort_array(F.collect_list("_position")).alias("_sampled"))
+            .withColumn("_shares", F.floor(F.size("_sampled") / SAMPLES_PER_SHARE))
+            .where("_shares > 0")
+            .select(*keys, F.filter("_sampled", is_cut).alias("_cuts"), "_shares")
         )
-        longest, ties = lists.agg(F.max(F.size("_cuts")), F.sum("_ties")).first()
-        if longest is None:
-            return None
-        return cls(lists.drop("_ties"), keys, order, longest, ties >= SAMPLES_PER_SHARE)
+        # A key has fewer cuts than shares if the ties of one position fill a whole share.
+        size = F.size("_cuts")
+        longest, many_ties = lists.agg(F.max(size), F.bool_or(size < F.col("_shares"))).first()
+        return cls(lists.drop("_shares"), keys, order, longest, many_ties) if longest else None
 
     def slice(self, rows: DataFrame) -> DataFrame:
         """Number each row's ``_slice``. A row at a cut also *visits* the slice before."""

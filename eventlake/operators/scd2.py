@@ -56,8 +56,7 @@ class History:
         """Replace the content of ``table`` with the history of ``rows``, in one commit."""
         metrics = self._counts(rows)
         versions = self._versions(self._incoming(table, rows), metrics["input_rows"])
-        stored = versions.select(*self.keys, "_values.*", START_AT, END_AT)
-        return table.replace(stored, batch, metrics)
+        return table.replace(versions.select(*table.schema.names), batch, metrics)
 
     def merge(self, table: Table, rows: DataFrame, batch: Batch | None = None) -> Commit:
         """Add new, late and replayed ``rows`` to the stored history, in one commit.
@@ -78,14 +77,18 @@ class History:
 
         if fits_one_task(head.table_rows):
             return merge_with(table.read(), head.table_rows)
-        is_touched = key_filter(incoming, self.keys, start=F.col(START_AT), end=F.col(END_AT))
+        is_touched = key_filter(incoming, self.keys, start=self._start(), end=F.col(END_AT))
         with cached(table.read(is_touched)) as touched:
             return merge_with(touched, touched.count())
 
-    def _value_columns(self, table: Table) -> list[str]:
-        """The stored columns beside key and bounds, in the order in which they break ties."""
-        placed = {*self.keys, *self.tie_breakers, START_AT, END_AT}
-        return [*self.tie_breakers, *(name for name in table.schema.names if name not in placed)]
+    def _start(self) -> Column:
+        return F.struct(*self.sequence_by)
+
+    def _values(self, table: Table) -> Column:
+        """The stored columns beside key and sequence, in the order in which they break ties."""
+        placed = {*self.keys, *self.sequence_by, *self.tie_breakers, START_AT, END_AT}
+        others = (name for name in table.schema.names if name not in placed)
+        return F.struct(*self.tie_breakers, *others).alias("_values")
 
     def _is_valid(self) -> Column:
         return reduce(and_, (F.col(name).isNotNull() for name in (*self.keys, *self.sequence_by)))
@@ -95,30 +98,28 @@ class History:
         return rows.agg(F.count("*").alias("input_rows"), rejected).first().asDict()
 
     def _incoming(self, table: Table, rows: DataFrame) -> DataFrame:
-        return rows.where(self._is_valid()).select(
-            *self.keys,
-            F.struct(*self.sequence_by).alias(START_AT),
-            F.struct(*self._value_columns(table)).alias("_values"),
-        )
+        valid = rows.where(self._is_valid())
+        return valid.select(*self.keys, *self.sequence_by, self._values(table))
 
     def _versions(self, candidates: DataFrame, row_count: int) -> DataFrame:
-        """The greatest candidate for each key and start, ended by the key's next start."""
-        placed = {*self.keys, START_AT}
+        """The greatest candidate for each key and sequence, ended by the key's next one."""
+        placed = {*self.keys, *self.sequence_by}
         winners = (F.max(name).alias(name) for name in candidates.columns if name not in placed)
-        versions = Ordered.of(candidates, self.keys, [START_AT], *winners, row_count=row_count)
-        return versions.lead(END_AT, F.col(START_AT)).rows()
+        return (
+            Ordered.of(candidates, self.keys, self.sequence_by, *winners, row_count=row_count)
+            .lead(END_AT, self._start())
+            .rows()
+            .select("*", "_values.*", self._start().alias(START_AT))
+        )
 
     def _changes(
         self, table: Table, incoming: DataFrame, stored: DataFrame, row_count: int
     ) -> DataFrame:
         """The change rows, given each key's ``stored`` versions from the first one touched on."""
-        columns = self._value_columns(table)
+        row = F.struct(*table.schema.names)
         earlier = stored.select(
-            *self.keys,
-            START_AT,
-            F.struct(*columns).alias("_values"),
-            F.struct(*self.keys, *columns, START_AT, END_AT).alias("before"),
+            *self.keys, f"{START_AT}.*", self._values(table), row.alias("before")
         )
         candidates = earlier.unionByName(incoming, allowMissingColumns=True)
-        after = F.struct(*self.keys, "_values.*", START_AT, END_AT).alias("after")
-        return change_rows(self._versions(candidates, row_count).select("before", after))
+        versions = self._versions(candidates, row_count)
+        return change_rows(versions.select("before", row.alias("after")))

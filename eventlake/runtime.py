@@ -4,11 +4,13 @@ import tempfile
 import uuid
 from collections.abc import Callable, Iterable, Iterator
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import contextmanager
+from contextlib import ExitStack, contextmanager
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
+_TIMESTAMP_TYPE = "spark.sql.parquet.outputTimestampType"
+
 
 def shuffle_partitions(rows: DataFrame) -> int:
     """The number of tasks over which the session spreads a shuffle."""
@@ -36,10 +38,24 @@ def scratch_folder(spark: SparkSession) -> str:
     return f"{shared.rstrip('/')}/eventlake-{uuid.uuid4().hex}"
 
 
+def write_parquet(rows: DataFrame, folder: str, **options: object) -> None:
+    """Write ``rows`` to a new folder, with timestamps as microseconds unless the session objects.
+
+    Spark's default encoding for them is much slower and has no statistics to skip files by. It can
+    only be chosen in the session, so it is set just for this write.
+    """
+    conf = rows.sparkSession.conf
+    with ExitStack() as afterwards:
+        if conf.get(_TIMESTAMP_TYPE, None) is None:
+            conf.set(_TIMESTAMP_TYPE, "TIMESTAMP_MICROS")
+            afterwards.callback(conf.unset, _TIMESTAMP_TYPE)
+        rows.write.save(folder, "parquet", **options)
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once and cut their lineage, in a way that survives lost executors."""
     folder = scratch_folder(rows.sparkSession)
-    rows.write.parquet(folder)
+    write_parquet(rows, folder)
     return rows.sparkSession.read.schema(rows.schema).parquet(folder)
 
 

@@ -1,10 +1,11 @@
 """A dataset: a folder of input tables, each a Parquet file or folder called ``<name>.parquet``."""
 
+from collections.abc import Sequence
 from math import ceil
 
 from pyspark.sql import DataFrame, SparkSession
 
-from eventlake.runtime import scratch_folder
+from eventlake.runtime import scratch_folder, write_parquet
 from eventlake.schemas import (
     DOUBLE,
     EVENT,
@@ -65,25 +66,27 @@ def stream_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
 
 
 def in_batches(
-    spark: SparkSession, folder: str, name: str, batches: int
+    spark: SparkSession, folder: str, name: str, batches: int, columns: Sequence[str] = ("*",)
 ) -> tuple[str, dict[str, str]]:
     """The path and reader options with which a table streams in several batches, in any order.
 
-    A batch holds whole files. So a table of fewer files than ``batches`` is first copied into
-    more; any other is read in place.
+    A batch holds whole files. So of a table with fewer files than ``batches``, the ``columns`` are
+    first copied into more; any other is read in place.
     """
-    table, path = read_table(spark, folder, name), stream_path(folder, name)
+    table, path = read_table(spark, folder, name).select(*columns), stream_path(folder, name)
     if len(table.inputFiles()) < batches:
         path = scratch_folder(spark)
-        table.write.option("maxRecordsPerFile", ceil(table.count() / batches)).parquet(path)
+        write_parquet(table, path, maxRecordsPerFile=ceil(table.count() / batches))
         table = spark.read.schema(table.schema).parquet(path)
     return path, {"maxFilesPerTrigger": str(ceil(len(table.inputFiles()) / batches))}
 
 
-def stream_in_batches(spark: SparkSession, folder: str, name: str, batches: int) -> DataFrame:
-    """One table of the dataset as a stream of about ``batches`` batches."""
-    path, options = in_batches(spark, folder, name, batches)
-    return spark.readStream.schema(SCHEMAS[name]).options(**options).parquet(path)
+def stream_in_batches(
+    spark: SparkSession, folder: str, name: str, batches: int, columns: Sequence[str]
+) -> DataFrame:
+    """Some ``columns`` of a table of the dataset, as a stream of about ``batches`` batches."""
+    path, options = in_batches(spark, folder, name, batches, columns)
+    return spark.readStream.schema(SCHEMAS[name]).options(**options).parquet(path).select(*columns)
 
 
 def read_outbox(spark: SparkSession, folder: str) -> dict[str, DataFrame]:

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
+from eventlake.runtime import write_parquet
 from eventlake.schemas import MESSAGE, RECORD
 from eventlake.sources.records import BacklogGauge, decode_records
 from eventlake.tables.files import Files
@@ -95,7 +96,7 @@ class FolderDestination:
             }
         )
         staged = f"{self.path}/_staged-{uuid.uuid4().hex}"
-        records.select(*RECORD.names).write.parquet(staged)
+        write_parquet(records.select(*RECORD.names), staged)
         files.publish(staged, f"{self.path}/from-offset-{first_offset}")
 
 

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from eventlake.sources.records import BacklogGauge, decode_records
 
+CONNECTOR = "kafka"
 _PLAIN_LOGIN = "org.apache.kafka.common.security.plain.PlainLoginModule"
 
 
@@ -59,7 +60,8 @@ class KafkaBroker:
 
     def read_stream(self, spark: SparkSession, topics: Sequence[str]) -> DataFrame:
         """The messages of ``topics``."""
-        return decode_records(spark.readStream.load(format="kafka", **self.reader_options(topics)))
+        reader = spark.readStream.format(CONNECTOR).options(**self.reader_options(topics))
+        return decode_records(reader.load())
 
     def backlog_gauge(self, spark: SparkSession, topics: Sequence[str]) -> BacklogGauge:
         """The lag that the connector reported with the stream's last finished batch."""
@@ -72,7 +74,7 @@ class KafkaBroker:
 
     def send(self, messages: DataFrame) -> None:
         """Write rows of ``topic``, ``key`` and ``value``."""
-        messages.write.save(format="kafka", **self.connection_options())
+        messages.write.format(CONNECTOR).options(**self.connection_options()).mode("append").save()
 
 
 def offsets_behind(source_progress: Mapping) -> int:

@@ -19,7 +19,8 @@ from eventlake.tables import Warehouse
 def stream_gold_totals(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Keep the three gold aggregate tables current batch by batch, and return them as one."""
     warehouse = Warehouse.scratch(spark)
-    gold.totals_flow(warehouse, stream_in_batches(spark, sf_dir, "order_events", batches=3)).run()
+    events = stream_in_batches(spark, sf_dir, "order_events", 3, gold.source_columns())
+    gold.totals_flow(warehouse, events).run()
     return gold.stored_totals(warehouse)
 
 

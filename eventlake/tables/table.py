@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, StringType, StructType
 
+from eventlake.runtime import write_parquet
 from eventlake.schemas import extended
 from eventlake.tables.catalog import CatalogEntry
 from eventlake.tables.changes import ADDS_ROW, CHANGE_TYPE, COMMIT, INSERT, surviving_rows
@@ -131,7 +132,7 @@ class Table:
             from_start = run[0] == spans[0]
             rows = self._content(head, run) if from_start else self._scan([s.path for s in run])
             staged = self._generation.staging_path()
-            rows.coalesce(files).write.parquet(staged)
+            write_parquet(rows.coalesce(files), staged)
             self._generation.publish_compacted(staged, run[0].first, run[-1].last)
         self._show()
 
@@ -200,7 +201,7 @@ class Table:
         seen = Observation()
         counts = (f"count_if({ADDS_ROW}) AS added", f"count_if(NOT {ADDS_ROW}) AS removed")
         rows = changes.withColumns(absent).to(self._file_schema)
-        rows.observe(seen, *map(F.expr, counts)).write.parquet(folder)
+        write_parquet(rows.observe(seen, *map(F.expr, counts)), folder)
         written = seen.get
         return written["added"], written["removed"]
 

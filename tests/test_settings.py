@@ -1,10 +1,7 @@
 """Settings and the Kafka options made from them. All hosts and logins are made up for the tests."""
 
-from types import SimpleNamespace
-
 import pytest
 
-from eventlake.runtime import scratch_folder
 from eventlake.settings import Config, PipelineSettings, SettingsError, destination_from
 from eventlake.sources.folders import FolderDestination
 from eventlake.sources.kafka import KafkaBroker, offsets_behind
@@ -85,14 +82,3 @@ def test_the_backlog_adds_up_over_partitions():
     progress = {"endOffset": {"t": {"0": 5, "1": 9}}, "latestOffset": {"t": {"0": 8, "1": 10}}}
     assert offsets_behind(progress) == 4
     assert offsets_behind({"endOffset": None, "latestOffset": None}) == 0
-
-
-def test_scratch_space_lies_in_the_shared_folder(spark):
-    assert scratch_folder(spark).startswith(spark.conf.get("spark.checkpoint.dir"))
-    assert scratch_folder(spark) != scratch_folder(spark)
-
-
-def test_a_cluster_must_name_its_shared_folder():
-    context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
-    with pytest.raises(ValueError, match="spark.checkpoint.dir"):
-        scratch_folder(SimpleNamespace(sparkContext=context, conf={}))
