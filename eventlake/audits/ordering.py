@@ -7,9 +7,10 @@ from pyspark.sql import functions as F
 
 from eventlake.events import of_orders
 from eventlake.functions.instants import elapsed, utc_date
+from eventlake.operators.key_filter import key_filter
 from eventlake.operators.ordered import Ordered
 from eventlake.operators.scd2 import END_AT, START_AT
-from eventlake.schemas import ORDER_UPDATED
+from eventlake.schemas import ORDER_UPDATED, POSITION
 
 ARRIVAL_ORDER = ("kafka_timestamp", "offset", "topic", "partition")
 
@@ -20,10 +21,14 @@ def split_keys(events: DataFrame) -> DataFrame:
     ``unsafe_times`` counts the instants at which such updates tie, so that the history has to
     compare offsets of different partitions.
     """
+    updates = of_orders(events, ORDER_UPDATED).select("order_id", "event_time", *POSITION)
+    sources = updates.select("order_id", "topic", "partition").distinct()
+    # Few orders are split, so they are found first, and hardly any other's updates are shuffled.
+    split = sources.groupBy("order_id").count().where("count > 1")
+    of_split_orders = key_filter(split, ["order_id"])
     # A set of sources is bounded by the number of broker partitions.
     instants = (
-        of_orders(events, ORDER_UPDATED)
-        .select("order_id", "event_time", "topic", "partition", "offset")
+        of_split_orders(updates)
         .distinct()
         .groupBy("order_id", "event_time")
         .agg(
@@ -63,7 +68,7 @@ def late_updates(events: DataFrame) -> DataFrame:
     )
 
 
-def history_faults(versions: DataFrame, keys: Sequence[str]) -> DataFrame:
+def history_faults(versions: DataFrame, keys: Sequence[str] = ("order_id",)) -> DataFrame:
     """Per UTC day on which versions start, how many break the laws of a type 2 history.
 
     Each version must end exactly where the next one of its key starts, and only the last may be

@@ -20,6 +20,7 @@ from eventlake.models import delivery, unpaid
 from eventlake.models.features import order_facts
 from eventlake.plans.pipeline import LayerFailure, existing_tables, full_refresh, run_pipeline
 from eventlake.plans.reports import REPORTS, run_report
+from eventlake.session import start_session
 from eventlake.settings import Config, PipelineSettings, SettingsError, destination_from
 from eventlake.sources.datasets import read_outbox
 from eventlake.tables import TableSpec, Warehouse
@@ -127,7 +128,7 @@ class Commands:
 def main(arguments: Sequence[str] | None = None) -> int:
     """Run one command, and return the exit status."""
     options = _parser().parse_args(arguments)
-    spark = SparkSession.builder.getOrCreate()
+    spark = start_session()
     config = Config.of_session(spark, options.config | dict(options.set))
     try:
         options.command(Commands(spark, config, options))

@@ -2,7 +2,6 @@
 
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
-from functools import reduce
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame
@@ -38,7 +37,7 @@ class MetricView:
             raise MetricViewError(f"ask {self.name} for at least one dimension or measure")
         keys = self._expressions("dimension", self.definition.dimensions, dimensions)
         values = self._expressions("measure", self.definition.measures, measures)
-        rows = self.rows if where is None else self._filtered(where)
+        rows = self._filtered(where)
         return rows.groupBy(*keys).agg(*values) if values else rows.select(*keys).distinct()
 
     def query_grains(
@@ -48,17 +47,33 @@ class MetricView:
         label: str = "grain",
         where: Column | str | None = None,
     ) -> DataFrame:
-        """Several grains in one result, told apart by the column ``label``.
+        """Several grains from one pass over the source, told apart by the column ``label``.
 
         A dimension that isn't part of a row's grain is null.
         """
-        shown = dict.fromkeys(name for dimensions in grains.values() for name in dimensions)
-        answers = (
-            self.query(dimensions, measures, where).withColumn(label, F.lit(grain))
-            for grain, dimensions in grains.items()
+        if not grains or not measures:
+            raise MetricViewError(f"ask {self.name} for at least one grain and one measure")
+        if len(set(map(frozenset, grains.values()))) < len(grains):
+            raise MetricViewError(f"the grains {list(grains)} must differ in their dimensions")
+        shown = list(dict.fromkeys(name for grain in grains.values() for name in grain))
+        keys = self._expressions("dimension", self.definition.dimensions, shown)
+        values = self._expressions("measure", self.definition.measures, measures)
+        rows = self._filtered(where)
+
+        # Grouped under other names, as measures must see a source column that a dimension shadows.
+        slots = {name: f"_dimension_{index}" for index, name in enumerate(shown)}
+        sets = [[slots[name] for name in grain] for grain in grains.values()]
+        answer = (
+            rows.withColumns(dict(zip(slots.values(), keys, strict=True)))
+            .groupingSets(sets, *slots.values())
+            .agg(_grain_label(grains, shown).alias(label), *values)
+            .withColumnsRenamed({slot: name for name, slot in slots.items()})
         )
-        stacked = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), answers)
-        return stacked.select(*map(quoted, [label, *shown, *measures]))
+        # Of no rows, grouping sets give no grand total either.
+        for total in (name for name, grain in grains.items() if not grain):
+            of_nothing = rows.limit(0).agg(F.lit(total).alias(label), *values).where(~rows.exists())
+            answer = answer.unionByName(of_nothing, allowMissingColumns=True)
+        return answer.select(*map(quoted, [label, *shown, *measures]))
 
     def _expressions(
         self, kind: str, defined: Mapping[str, str], names: Sequence[str]
@@ -68,8 +83,10 @@ class MetricView:
                 raise MetricViewError(f"{self.name} has no {kind} {name!r}, only {list(defined)}")
         return [F.expr(defined[name]).alias(name) for name in names]
 
-    def _filtered(self, where: Column | str) -> DataFrame:
+    def _filtered(self, where: Column | str | None) -> DataFrame:
         """Apply a condition that sees the dimensions, even where they shadow source columns."""
+        if where is None:
+            return self.rows
         dimensions = self.definition.dimensions
         named = self._expressions("dimension", dimensions, list(dimensions))
         # Without the alias Spark would look for unknown names among the source's columns.
@@ -79,3 +96,12 @@ class MetricView:
         except AnalysisException as error:
             raise MetricViewError(f"bad filter for {self.name}: {error.getMessage()}") from error
         return matching.select("_source.*")
+
+
+def _grain_label(grains: Mapping[object, Sequence[str]], shown: Sequence[str]) -> Column:
+    """The label of a row's grain. Its grouping id has a bit set for each dimension left out."""
+    labels = []
+    for label, grain in grains.items():
+        left_out = sum(2**bit for bit, name in enumerate(reversed(shown)) if name not in grain)
+        labels.append(F.when(F.grouping_id() == left_out, F.lit(label)))
+    return F.coalesce(*labels)

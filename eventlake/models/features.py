@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from eventlake.events import orders
 from eventlake.functions.instants import utc_date, utc_hour_of_day
 from eventlake.functions.money import finite
+from eventlake.runtime import materialize
 
 _FEATURES = [
     "region_name",
@@ -58,9 +59,10 @@ def fit_and_save(
     """
     prior = labelled.sparkSession.tvf.explode(F.lit(prior_labels)).toDF("label")
     examples = _with_features(labelled).select(*_FEATURES, "label")
+    # An estimator runs its input's plan several times, which would repeat the joins behind it.
+    examples = materialize(examples.unionByName(prior, allowMissingColumns=True))
     hasher = FeatureHasher(inputCols=_FEATURES, outputCol="features", numFeatures=_VECTOR_SIZE)
-    stages = Pipeline(stages=[hasher, estimator])
-    stages.fit(examples.unionByName(prior, allowMissingColumns=True)).save(folder)
+    Pipeline(stages=[hasher, estimator]).fit(examples).save(folder)
 
 
 def score(facts: DataFrame, folder: str) -> DataFrame:

@@ -10,7 +10,7 @@ from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
 from typing import Self
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, Observation, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from eventlake.operators.skew import SAMPLES_PER_SHARE, fits_one_task, null_safe_join, share_sample
@@ -131,6 +131,9 @@ class _Cuts:
             previous_cut = F.get("_sampled", index - SAMPLES_PER_SHARE)
             return ((index + 1) % SAMPLES_PER_SHARE == 0) & ~position.eqNullSafe(previous_cut)
 
+        # A key has fewer cuts than shares if the ties of one position fill a whole share.
+        seen, size = Observation(), F.size("_cuts")
+        extent = F.max(size).alias("longest"), F.bool_or(size < F.col("_shares")).alias("many_ties")
         # Written down, because every task, retried or not, must cut at the same places.
         lists = materialize(
             share_sample(rows.select(*keys, F.struct(*order).alias("_position")), row_count)
@@ -138,12 +141,12 @@ class _Cuts:
             .agg(F.sort_array(F.collect_list("_position")).alias("_sampled"))
             .withColumn("_shares", F.floor(F.size("_sampled") / SAMPLES_PER_SHARE))
             .where("_shares > 0")
-            .select(*keys, F.filter("_sampled", is_cut).alias("_cuts"), "_shares")
+            .withColumn("_cuts", F.filter("_sampled", is_cut))
+            .observe(seen, *extent)
+            .select(*keys, "_cuts")
         )
-        # A key has fewer cuts than shares if the ties of one position fill a whole share.
-        size = F.size("_cuts")
-        longest, many_ties = lists.agg(F.max(size), F.bool_or(size < F.col("_shares"))).first()
-        return cls(lists.drop("_shares"), keys, order, longest, many_ties) if longest else None
+        found = seen.get
+        return cls(lists, keys, order, **found) if found["longest"] else None
 
     def slice(self, rows: DataFrame) -> DataFrame:
         """Number each row's ``_slice``. A row at a cut also *visits* the slice before."""

@@ -6,6 +6,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from eventlake.layers.bronze import RAW_TABLE
 from eventlake.runtime import cached
 from eventlake.sources.records import BacklogGauge
 from eventlake.streaming.flow import AppliedBatch
@@ -36,7 +37,7 @@ class ProgressLog:
         if layer not in self._tables:
             return
         table = self._tables[layer]
-        ranges = applied.rows.groupBy("topic", "partition").agg(
+        ranges = _positions(applied).groupBy("topic", "partition").agg(
             F.min("offset").alias("first_offset"),
             F.max("offset").alias("last_offset"),
             F.count("*").alias("records"),
@@ -62,3 +63,9 @@ class ProgressLog:
     def read(self) -> DataFrame:
         """The entries of all layers."""
         return reduce(DataFrame.union, (table.read() for table in self._tables.values()))
+
+
+def _positions(applied: AppliedBatch) -> DataFrame:
+    """The batch's rows. Ingested ones are read from the raw table, not from the broker again."""
+    target = applied.flow.target
+    return target.changes_of(target.head().number) if target.spec == RAW_TABLE else applied.rows

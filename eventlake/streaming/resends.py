@@ -20,18 +20,22 @@ UNIQUE_MESSAGES = TableSpec(
     extended(MESSAGE, digest=BinaryType()),
 )
 
+_CONTENT = ("topic", "message_key", "message_value")
+_DELIVERY = ("partition", "offset", "kafka_timestamp")
+
 
 def unique_messages_flow(warehouse: Warehouse, messages: DataFrame) -> Flow:
     """Append the messages that haven't been seen; of copies in one batch, the earliest."""
     table = warehouse.table(UNIQUE_MESSAGES)
-    content = ("topic", "message_key", "message_value")
     # Each part follows its length, which keeps parts apart and tells null from empty text.
-    framed = (part for name in content for part in (F.expr(f"nvl(length({name}), -1)"), name))
+    framed = (part for name in _CONTENT for part in (F.expr(f"nvl(length({name}), -1)"), name))
     digest = F.unhex(F.sha2(F.concat_ws(":", *framed), 256))
 
     def add(rows: DataFrame, batch: Batch) -> None:
-        earliest = F.min(F.struct("kafka_timestamp", "partition", "offset", *content))
-        distinct = rows.groupBy(digest.alias("digest")).agg(earliest.alias("copy"))
-        insert_new(table, distinct.select("digest", "copy.*"), ["digest"], batch)
+        # Fixed-width aggregates let Spark hash the messages instead of sorting them. Each keeps
+        # the same row on a tie, as all see the rows in the same order.
+        earliest = (F.min_by(name, "kafka_timestamp").alias(name) for name in _DELIVERY)
+        distinct = rows.groupBy(*_CONTENT).agg(*earliest)
+        insert_new(table, distinct.withColumn("digest", digest), ["digest"], batch)
 
     return Flow("unique_messages", messages.select(*MESSAGE.names), table, add)

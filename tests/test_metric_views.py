@@ -6,7 +6,7 @@ from eventlake.metrics.definition import MetricViewError
 from eventlake.metrics.registry import MetricViews
 from eventlake.tables import TableSpec
 from tests.compare import assert_same_rows, rows_of
-from tests.rows import frame
+from tests.rows import frame, plan_of
 
 SALES = TableSpec("sales", "Sales.", "region string, buyer string, amount double")
 DEFINITION = """
@@ -45,6 +45,25 @@ def test_measures_are_computed_at_the_grain_asked_for(views):
     assert_same_rows(view.query(["Is Large"]), [(False,), (True,)])
 
 
+def test_several_grains_come_from_one_pass_and_equal_single_requests(views):
+    grains = {"both": ["Is Large", "region"], "region": ["region"], "total": []}
+    view, measures = views["mv_sales"], ["buyers", "amount"]
+    answer = view.query_grains(grains, measures)
+    assert answer.columns == ["grain", "Is Large", "region", *measures]
+    assert "Expand" in plan_of(answer)
+    for label, dimensions in grains.items():
+        alone = view.query(dimensions, measures)
+        assert_same_rows(answer.where(answer.grain == label).select(*alone.columns), alone)
+
+
+@pytest.mark.parametrize("grains", [{"total": []}, {"region": ["region"], "total": []}])
+def test_the_grand_total_has_one_row_with_and_without_source_rows(views, grains):
+    view = views["mv_sales"]
+    for where, total in {"region = 'nowhere'": (0, None), "region = 'E'": (1, 4.0)}.items():
+        answer = view.query_grains(grains, ["buyers", "amount"], where=where)
+        assert rows_of(answer.where("grain = 'total'").select("buyers", "amount")) == [total]
+
+
 def test_a_request_filters_on_dimensions_not_on_source_columns(views):
     view = views["mv_sales"]
     assert rows_of(view.query(measures=["amount"], where="region = 'E'")) == [(4.0,)]

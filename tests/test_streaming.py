@@ -103,6 +103,16 @@ def test_resends_are_recognized_in_later_runs(spark, warehouse, tmp_path, either
     assert_same_rows(flow.target.read().select("message_key", "message_value"), distinct)
 
 
+def test_copies_sent_at_the_same_time_keep_one_whole_position(spark, warehouse, tmp_path):
+    positions = Random(5).sample([(number, 100 + number) for number in range(40)], 40)
+    feed = Feed(tmp_path, RAW_MESSAGE)
+    for start in range(4):
+        feed.deliver(*(message(str(p % 7), partition=p, offset=o) for p, o in positions[start::4]))
+    unique = unique_messages_flow(warehouse, feed.stream(spark)).run().read()
+    kept = rows_of(unique.select("partition", "offset"))
+    assert len(kept) == 7 and set(kept) <= set(positions)
+
+
 def test_each_message_is_passed_on_once_with_one_of_its_positions(spark, odd_shop):
     passed = queries.stream_drop_resends(spark, odd_shop)
     copies = rows_of(ask_duckdb(odd_shop, "FROM raw_messages").select(passed.columns))
