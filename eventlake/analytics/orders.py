@@ -1,26 +1,45 @@
 """Creation, payments and updates of each order, brought together."""
 
+from datetime import timedelta
 from itertools import pairwise
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType
 
 from eventlake.events import in_event_order, is_type, of_orders, orders, payments
-from eventlake.functions.instants import HOUR, elapsed
+from eventlake.functions.instants import DAY, HOUR, elapsed, shifted
 from eventlake.functions.money import HALF_CENT, finite, money_sum
 from eventlake.operators.components import connected_components
 from eventlake.operators.ordered import Ordered
 from eventlake.operators.skew import with_group_values
 from eventlake.runtime import materialize
-from eventlake.schemas import ORDER_CREATED, ORDER_UPDATED, PAYMENT_AUTHORIZED
+from eventlake.schemas import (
+    DOUBLE,
+    INSTANT,
+    ORDER_CREATED,
+    ORDER_UPDATED,
+    PAYMENT_AUTHORIZED,
+    TEXT,
+    struct_of,
+)
 from eventlake.tables import Table, TableSpec, Warehouse
 
 LIFECYCLE_TABLE = TableSpec(
     "gold_order_lifecycle",
     "One row per order, from its creation through payment to its current status.",
-    "order_id string, created_at timestamp, customer_id string, region string, "
-    "total_amount double, first_paid_at timestamp, payment_count bigint, shipped_at timestamp, "
-    "delivered_at timestamp, current_status string",
+    struct_of(
+        order_id=TEXT,
+        created_at=INSTANT,
+        customer_id=TEXT,
+        region=TEXT,
+        total_amount=DOUBLE,
+        first_paid_at=INSTANT,
+        payment_count=LongType(),
+        shipped_at=INSTANT,
+        delivered_at=INSTANT,
+        current_status=TEXT,
+    ),
     properties={"eventlake.layer": "gold"},
 )
 
@@ -28,8 +47,16 @@ FUNNEL_STAGES = ("created", "paid", "shipped", "delivered")
 
 
 def lifecycle(events: DataFrame) -> DataFrame:
-    """One row per order id, from a single aggregation over events of all types."""
-    is_payment = is_type(PAYMENT_AUTHORIZED)
+    """One row per order id, from its creation through payment to its current status.
+
+    Payments are counted apart: beside the other aggregates, a distinct count would send the wide
+    rows of all orders through a second shuffle.
+    """
+    payment_counts = (
+        of_orders(events, PAYMENT_AUTHORIZED)
+        .groupBy("order_id")
+        .agg(F.count_distinct("payment_id").alias("payment_count"))
+    )
     creation = in_event_order("customer_id", "region", "total_amount")
     first_creation = F.min(F.when(is_type(ORDER_CREATED), creation))
     last_update = F.max(F.when(is_type(ORDER_UPDATED), in_event_order("new_status")))
@@ -41,12 +68,14 @@ def lifecycle(events: DataFrame) -> DataFrame:
             first_creation["customer_id"].alias("customer_id"),
             first_creation["region"].alias("region"),
             first_creation["total_amount"].alias("total_amount"),
-            _first_time(is_payment).alias("first_paid_at"),
-            F.count_distinct(F.when(is_payment, F.col("payment_id"))).alias("payment_count"),
+            _first_time(is_type(PAYMENT_AUTHORIZED)).alias("first_paid_at"),
             _first_time(_announces("shipped")).alias("shipped_at"),
             _first_time(_announces("delivered")).alias("delivered_at"),
             last_update["new_status"].alias("current_status"),
         )
+        .join(payment_counts, "order_id", "left")
+        .fillna(0, ["payment_count"])
+        .select(*LIFECYCLE_TABLE.columns.names)
     )
 
 
@@ -87,6 +116,31 @@ def reconcile_payments(events: DataFrame) -> DataFrame:
     )
 
 
+def double_charges(events: DataFrame, within: timedelta = DAY) -> DataFrame:
+    """The payments that repeat the amount of their order's previous one under a new payment id.
+
+    Each payment counts with its last authorization, and only if its amount is positive and finite.
+    It is compared with the previous one of the same amount in cents, up to ``within`` earlier.
+    """
+    amount = F.round(finite("payment_amount"), 2).alias("amount")
+    paid_at = F.col("event_time").alias("paid_at")
+    charges = materialize(payments(events, amount, paid_at).where("amount > 0"))
+    return (
+        Ordered.of(charges, ["order_id", "amount"], ["paid_at", "payment_id"], F.count("*"))
+        .lead("next", F.struct("payment_id", "paid_at"))
+        .rows()
+        .where(F.col("next.paid_at") <= shifted("paid_at", within))
+        .select(
+            "order_id",
+            "next.payment_id",
+            "next.paid_at",
+            "amount",
+            F.col("payment_id").alias("earlier_payment_id"),
+            elapsed("paid_at", "next.paid_at").alias("seconds_apart"),
+        )
+    )
+
+
 def funnel_by_region(events: DataFrame) -> DataFrame:
     """Per region, how many orders were paid, then shipped, then delivered, and how fast.
 

@@ -13,9 +13,9 @@ from eventlake.runtime import materialize
 
 
 def top_by_region(events: DataFrame, limit: int = 10) -> DataFrame:
-    """Each region's ``limit`` products that appear in the most orders.
+    """The products that appear in the most orders of each region.
 
-    Spark applies the rank limit on the map side too, so no task sorts all products of a region.
+    Spark applies the ``limit`` on the map side too, so no task sorts all products of a region.
     """
     ranking = Window.partitionBy("region").orderBy(F.desc("order_count"), "product_id")
     return (
@@ -64,7 +64,10 @@ def price_check(events: DataFrame, catalog: DataFrame) -> DataFrame:
 def frequent_sets(
     events: DataFrame, min_support: Fraction = Fraction(1, 500), min_orders: int = 5
 ) -> DataFrame:
-    """All sets of products held by ``min_orders`` and ``min_support`` of the non-empty baskets."""
+    """The sets of products, of any size, that are often ordered together.
+
+    A set must be held by ``min_orders`` baskets, and by ``min_support`` of the non-empty ones.
+    """
     baskets = materialize(
         orders(events, F.sort_array(_basket()).alias("items"))
         .where("size(items) > 0")

@@ -55,6 +55,11 @@ def payment_reconciliation(spark: SparkSession, sf_dir: str) -> DataFrame:
     return orders.reconcile_payments(_events(spark, sf_dir))
 
 
+def double_charges(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Payments that charge an order the same amount again within a day, to check for refunds."""
+    return orders.double_charges(_events(spark, sf_dir))
+
+
 def order_funnel_by_region(spark: SparkSession, sf_dir: str) -> DataFrame:
     """How many orders of each region get paid, shipped and delivered, in that sequence."""
     return orders.funnel_by_region(_events(spark, sf_dir))
@@ -70,6 +75,11 @@ def daily_revenue_by_region(spark: SparkSession, sf_dir: str) -> DataFrame:
     return revenue.daily_by_region(_events(spark, sf_dir))
 
 
+def revenue_restatements(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """By how much late orders changed each day's revenue after it was first reported."""
+    return revenue.restatements(_events(spark, sf_dir))
+
+
 def revenue_without_resends(spark: SparkSession, sf_dir: str) -> DataFrame:
     """By how much repeated creation events inflate each region's revenue."""
     return revenue.without_resends(_events(spark, sf_dir))

@@ -1,14 +1,19 @@
 """Revenue and payments by region, in more detail than the gold tables give."""
 
+from datetime import timedelta
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from eventlake.events import is_type, orders, payments
-from eventlake.functions.instants import utc_date
-from eventlake.functions.money import add_subtotals, money_sum, rounded, subtotal
+from eventlake.functions.instants import shifted, utc_date
+from eventlake.functions.money import add_subtotals, finite, money_sum, rounded, subtotal
 from eventlake.operators.skew import null_safe_join
 from eventlake.schemas import ORDER_CREATED
 
+# How long after midnight the figures of the day before go out.
+CLOSING_DELAY = timedelta(hours=1)
+
 
 def daily_by_region(events: DataFrame) -> DataFrame:
     """Orders and revenue per region and UTC day, with seven-day and running totals.
@@ -34,6 +39,27 @@ def daily_by_region(events: DataFrame) -> DataFrame:
     )
 
 
+def restatements(events: DataFrame, closing: timedelta = CLOSING_DELAY) -> DataFrame:
+    """Each UTC day's orders and revenue as first reported, and what arrived afterwards.
+
+    A day is first reported ``closing`` after its end, from what was ingested before that moment.
+    ``settled_at`` is when its last order was ingested. NaN and infinite amounts add nothing.
+    """
+    is_late = utc_date(shifted("ingested_at", -closing)) > utc_date("event_time")
+    amount = finite("total_amount")
+    return (
+        events.where(is_type(ORDER_CREATED))
+        .groupBy(utc_date("event_time").alias("order_day"))
+        .agg(
+            F.count_if(~is_late).alias("reported_orders"),
+            F.zeroifnull(money_sum(F.when(~is_late, amount))).alias("reported_revenue"),
+            F.count_if(is_late).alias("late_orders"),
+            F.zeroifnull(money_sum(F.when(is_late, amount))).alias("late_revenue"),
+            F.max("ingested_at").alias("settled_at"),
+        )
+    )
+
+
 def without_resends(events: DataFrame) -> DataFrame:
     """Per region, the revenue of all creation events beside that of each order counted once."""
     reported = (

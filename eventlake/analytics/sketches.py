@@ -2,39 +2,62 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from eventlake.functions.instants import elapsed, monday_of, utc_date
-from eventlake.tables import Table, TableSpec, Warehouse
+from eventlake.operators.skew import merge_group
+from eventlake.operators.upsert import upsert
+from eventlake.streaming.flow import Flow
+from eventlake.tables import Batch, Table, TableSpec, Warehouse
 
 DAILY_ORDER_SKETCHES = TableSpec(
     "gold_daily_order_sketches",
     "Per event type and UTC day, the number of events and a HyperLogLog sketch of their orders.",
     "event_type string, event_day date, event_count bigint, orders binary",
+    key=("event_type", "event_day"),
     properties={"eventlake.layer": "gold"},
 )
 
 # 2^14 registers: at most 16 KB per sketch, with a standard error of 0.8%.
 _LOG_REGISTERS = 14
 
-# The rank of an estimated percentile is off by at most one in this many rows.
-_PERCENTILE_ACCURACY = 10_000
+# A KLL sketch of about 500 KB, whose ranks are off by less than 0.02% in 99 of 100 cases.
+_QUANTILE_SKETCH_SIZE = 20_000
 
 
-def refresh_order_sketches(warehouse: Warehouse, events: DataFrame) -> Table:
-    """Replace the stored daily summaries with those of ``events``."""
+def daily_sketches(events: DataFrame) -> DataFrame:
+    """Per event type and UTC day, the number of events that name an order, and their sketch."""
     # The sketch would skip an empty order id, but not its hash.
     sketch = F.hll_sketch_agg(F.xxhash64("order_id"), _LOG_REGISTERS)
-    table = warehouse.table(DAILY_ORDER_SKETCHES)
-    table.replace(
+    return (
         events.where("order_id IS NOT NULL")
         .groupBy("event_type", utc_date("event_time").alias("event_day"))
         .agg(F.count("*").alias("event_count"), sketch.alias("orders"))
     )
+
+
+def refresh_order_sketches(warehouse: Warehouse, events: DataFrame) -> Table:
+    """Replace the stored daily summaries with those of ``events``."""
+    table = warehouse.table(DAILY_ORDER_SKETCHES)
+    table.replace(daily_sketches(events))
     return table
 
 
+def order_sketches_flow(warehouse: Warehouse, events: DataFrame) -> Flow:
+    """Keep the daily summaries current by merging each batch into the days it has events for."""
+    table = warehouse.table(DAILY_ORDER_SKETCHES)
+
+    def merged(stored: Column, incoming: Column) -> Column:
+        counted = stored.withField("event_count", stored["event_count"] + incoming["event_count"])
+        return counted.withField("orders", F.hll_union(stored["orders"], incoming["orders"]))
+
+    def add(rows: DataFrame, batch: Batch) -> None:
+        upsert(table, daily_sketches(rows), batch, combine=merged)
+
+    return Flow("order_sketches", events.select("event_type", "event_time", "order_id"), table, add)
+
+
 def active_orders(sketches: DataFrame) -> DataFrame:
     """Events and estimated distinct orders per day, per week and overall, from daily sketches."""
     periods = F.stack(
@@ -58,10 +81,15 @@ def delay_percentiles(
 ) -> DataFrame:
     """Per topic, estimated percentiles of the seconds that events take to reach the broker."""
     delay = elapsed("event_time", "kafka_timestamp")
-    estimates = F.percentile_approx(delay, [p / 1000 for p in permilles], _PERCENTILE_ACCURACY)
+    merged = F.kll_merge_agg_double("sketch", _QUANTILE_SKETCH_SIZE)
+    estimates = F.kll_sketch_get_quantile_double("sketch", F.lit([p / 1000 for p in permilles]))
     return (
-        events.groupBy("topic")
-        .agg(F.count("*").alias("event_count"), estimates.alias("delay_seconds"))
+        events.groupBy("topic", merge_group(events))
+        .agg(F.kll_sketch_agg_double(delay, _QUANTILE_SKETCH_SIZE).alias("sketch"))
+        .groupBy("topic")
+        .agg(merged.alias("sketch"))
+        .withColumn("event_count", F.kll_sketch_get_n_double("sketch"))
+        .withColumn("delay_seconds", estimates)
         .withColumn("permille", F.lit(list(permilles)))
         .select("topic", "event_count", F.inline(F.arrays_zip("permille", "delay_seconds")))
         .select("topic", "permille", "event_count", "delay_seconds")

@@ -226,3 +226,28 @@ SELECT cohort_week, ((week - cohort_week) // 7)::INT AS weeks_since,
        active_customers / max(size) AS retention
 FROM placed JOIN cohorts USING (cohort_week) GROUP BY 1, 2
 """
+
+REVENUE_RESTATEMENTS = f"""
+SELECT order_day,
+       count(*) FILTER (NOT is_late) AS reported_orders,
+       coalesce(round(sum(amount) FILTER (NOT is_late), 2), 0) AS reported_revenue,
+       count(*) FILTER (is_late) AS late_orders,
+       coalesce(round(sum(amount) FILTER (is_late), 2), 0) AS late_revenue,
+       max(ingested_at) AS settled_at
+FROM (SELECT ingested_at, if(isfinite(total_amount), total_amount, NULL) AS amount,
+             {utc("day", "event_time")} AS order_day,
+             (ingested_at AT TIME ZONE 'UTC') >= order_day + INTERVAL 25 HOUR AS is_late
+      FROM {CREATIONS})
+GROUP BY order_day
+"""
+
+DOUBLE_CHARGES = f"""
+SELECT order_id, payment_id, event_time AS paid_at, amount,
+       lag(payment_id) OVER same AS earlier_payment_id,
+       {seconds("lag(event_time) OVER same", "event_time")} AS seconds_apart
+FROM (SELECT *, round(try_cast(payment_amount::TEXT AS DECIMAL(38, 20)), 2)::DOUBLE AS amount
+      FROM {PAYMENTS})
+WHERE amount > 0
+WINDOW same AS (PARTITION BY order_id, amount ORDER BY event_time, payment_id)
+QUALIFY seconds_apart <= 86400
+"""

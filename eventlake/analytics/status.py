@@ -35,9 +35,10 @@ def stuck(
     patience: timedelta = timedelta(weeks=1),
     statuses: Sequence[str] = UNFINISHED_STATUSES,
 ) -> DataFrame:
-    """The orders that at ``now`` have been in one of ``statuses`` for longer than ``patience``.
+    """The orders that have sat in an unfinished status for too long.
 
-    Announcing the same status again doesn't restart the clock.
+    At ``now`` they have been in one of ``statuses`` for longer than ``patience``. Announcing the
+    same status again doesn't restart the clock.
     """
     steps = status_steps(events.where(F.col("event_time") <= now)).rows()
     last_change = F.max(F.when(_status_changes(), F.col("next.event_time")))
@@ -81,7 +82,7 @@ def transitions(events: DataFrame) -> DataFrame:
 
 
 def as_of(events: DataFrame, instant: datetime) -> DataFrame:
-    """Each order's status at ``instant``, beside the status that had been ingested by then."""
+    """Each order's status at a past instant, beside the status that had been ingested by then."""
     update = in_event_order("new_status")
     return (
         of_orders(events, ORDER_UPDATED)

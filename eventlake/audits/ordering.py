@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from eventlake.events import of_orders
+from eventlake.events import EVENT_ORDER, in_event_order, of_orders
 from eventlake.functions.instants import elapsed, utc_date
 from eventlake.operators.key_filter import key_filter
 from eventlake.operators.ordered import Ordered
@@ -68,6 +68,30 @@ def late_updates(events: DataFrame) -> DataFrame:
     )
 
 
+def masked_statuses(events: DataFrame) -> DataFrame:
+    """The orders whose current status holds only because a producer's clock ran fast.
+
+    No update can have happened after the broker got it. With each event time capped there, another
+    status would be the last one: ``likely_status``.
+    """
+    capped_time = F.least("event_time", "kafka_timestamp").alias("capped_time")
+    return (
+        of_orders(events, ORDER_UPDATED)
+        .groupBy("order_id")
+        .agg(
+            F.max(in_event_order("new_status", "kafka_timestamp")).alias("stated"),
+            F.max(F.struct(capped_time, *EVENT_ORDER, "new_status")).alias("likely"),
+        )
+        .where("stated.new_status IS DISTINCT FROM likely.new_status")
+        .select(
+            "order_id",
+            F.col("stated.new_status").alias("current_status"),
+            elapsed("stated.kafka_timestamp", "stated.event_time").alias("seconds_ahead"),
+            F.col("likely.new_status").alias("likely_status"),
+        )
+    )
+
+
 def history_faults(versions: DataFrame, keys: Sequence[str] = ("order_id",)) -> DataFrame:
     """Per UTC day on which versions start, how many break the laws of a type 2 history.
 

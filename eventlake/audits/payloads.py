@@ -1,11 +1,17 @@
 """Whether producers send what the typed table expects."""
 
-from pyspark.sql import DataFrame
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from eventlake.layers.silver import valid_events
-from eventlake.schemas import PAYLOAD, TOPIC_OF
+from eventlake.layers.silver import COLUMN_OF, parse_messages, valid_events
+from eventlake.operators.json_objects import with_json_object
+from eventlake.schemas import PAYLOAD, TEXT, TOPIC_OF, struct_of
+
+# The typed columns by which gold tables and metric views group.
+LABEL_COLUMNS = ("event_type", "region", "new_status", "payment_method")
 
 
 def topic_routing(raw: DataFrame) -> DataFrame:
@@ -38,3 +44,53 @@ def field_drift(raw: DataFrame, declared: StructType = PAYLOAD) -> DataFrame:
             F.max("kafka_timestamp").alias("last_seen"),
         )
     )
+
+
+def lost_values(raw: DataFrame, declared: StructType = PAYLOAD) -> DataFrame:
+    """Per topic and field, the values that producers sent but that parsing turns into null.
+
+    An amount sent as text breaks no rule, so it would otherwise leave the revenue without a trace.
+    Text fields accept any value and aren't listed.
+    """
+    checked = StructType([f for f in declared if f.dataType != TEXT or f.name == "event_time"])
+    as_text = struct_of(**dict.fromkeys(checked.names, TEXT))
+    messages = parse_messages(with_json_object(raw, "sent", "message_value", as_text), checked)
+    fields = (
+        F.struct(
+            F.lit(name).alias("field_name"),
+            F.col("sent")[name].alias("value"),
+            F.col(COLUMN_OF.get(name, name)).isNull().alias("is_lost"),
+        )
+        for name in checked.names
+    )
+    return (
+        messages.select("topic", "kafka_timestamp", F.inline(F.array(*fields)))
+        .where("value IS NOT NULL")
+        .groupBy("topic", "field_name")
+        .agg(
+            F.count("*").alias("sent_count"),
+            F.count_if("is_lost").alias("lost_count"),
+            F.expr("min(kafka_timestamp) FILTER (WHERE is_lost) AS first_lost"),
+            F.expr("max(kafka_timestamp) FILTER (WHERE is_lost) AS last_lost"),
+        )
+    )
+
+
+def label_variants(events: DataFrame, columns: Sequence[str] = LABEL_COLUMNS) -> DataFrame:
+    """Spellings that split a group of the gold tables, each beside the usual spelling.
+
+    Spellings are alike if they differ only in case, outer spaces or Unicode form. The usual one is
+    the most frequent of them, and on a tie the least.
+    """
+    # The window sees one row per distinct spelling, however many events have it.
+    alike = Window.partitionBy("column_name", F.collate(F.trim("spelling"), "UNICODE_CI"))
+    by_frequency = alike.orderBy(F.desc("event_count"), "spelling")
+    return (
+        events.unpivot([], list(columns), "column_name", "spelling")
+        .where("spelling IS NOT NULL")
+        .groupBy("column_name", "spelling")
+        .agg(F.count("*").alias("event_count"))
+        .withColumn("usual_spelling", F.first("spelling").over(by_frequency))
+        .withColumn("usual_count", F.first("event_count").over(by_frequency))
+        .where("spelling != usual_spelling")
+    )

@@ -39,6 +39,21 @@ def payload_field_drift(spark: SparkSession, sf_dir: str) -> DataFrame:
     return payloads.field_drift(read_table(spark, sf_dir, "raw_messages"))
 
 
+def payload_value_loss(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """How many times, amounts and item lists were sent in a form that parsing turns into null."""
+    return payloads.lost_values(read_table(spark, sf_dir, "raw_messages"))
+
+
+def label_variant_audit(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Misspelled types, regions, statuses and methods, which the gold tables count apart."""
+    return payloads.label_variants(read_table(spark, sf_dir, "order_events"))
+
+
+def fast_clock_audit(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The orders whose real status is hidden by an update dated in the future."""
+    return ordering.masked_statuses(read_table(spark, sf_dir, "order_events"))
+
+
 def key_partition_audit(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The orders whose updates came through several partitions, where offsets can't break ties."""
     return ordering.split_keys(read_table(spark, sf_dir, "order_events"))
@@ -53,7 +68,7 @@ def history_integrity_audit(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Merge the updates into a history batch by batch, and check its intervals day by day."""
     events = stream_in_batches(spark, sf_dir, "order_events", 2, STATUS_HISTORY.source_columns)
     versions = STATUS_HISTORY.flow(Warehouse.scratch(spark), events).run().read()
-    return ordering.history_faults(versions, ["order_id"])
+    return ordering.history_faults(versions)
 
 
 def event_volume_alerts(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -1,6 +1,7 @@
 """What the audits return, stated in DuckDB SQL."""
 
 from eventlake.sql import (
+    LAST_EVENT,
     UPDATES,
     VERSIONS,
     events_of,
@@ -135,3 +136,40 @@ SELECT {utc("day", "event_time")} AS start_day, count(*) AS versions,
        0::BIGINT AS "overlaps", 0::BIGINT AS gaps, 0::BIGINT AS repeats
 FROM {VERSIONS} GROUP BY 1
 """
+
+PAYLOAD_VALUE_LOSS = f"""
+SELECT topic, field_name, count(*) AS sent_count, count(*) FILTER (is_lost) AS lost_count,
+       min(kafka_timestamp) FILTER (is_lost) AS first_lost,
+       max(kafka_timestamp) FILTER (is_lost) AS last_lost
+FROM (SELECT topic, kafka_timestamp, document,
+             unnest(['event_time', 'items', 'total_amount', 'amount']) AS field_name,
+             unnest([event_time IS NULL, items IS NULL, total_amount IS NULL,
+                     payment_amount IS NULL]) AS is_lost
+      FROM {with_document(parsed("raw_messages"))})
+WHERE json_type(list_reverse(json_extract(document, '$.*'))
+                [list_position(list_reverse(json_keys(document)), field_name)]) != 'NULL'
+GROUP BY topic, field_name
+"""
+
+LABEL_VARIANT_AUDIT = """
+SELECT *, first(spelling) OVER alike AS usual_spelling, first(event_count) OVER alike AS usual_count
+FROM (SELECT column_name, spelling, count(*) AS event_count
+      FROM order_events
+      UNPIVOT (spelling FOR column_name IN (event_type, region, new_status, payment_method))
+      GROUP BY ALL)
+WINDOW alike AS (PARTITION BY column_name, lower(nfc_normalize(trim(spelling, ' ')))
+                 ORDER BY event_count DESC, spelling)
+QUALIFY spelling != usual_spelling
+"""
+
+FAST_CLOCK_AUDIT = f"""
+SELECT order_id, new_status AS current_status,
+       {seconds("kafka_timestamp", "event_time")} AS seconds_ahead,
+       first(new_status) OVER capped AS likely_status
+FROM {UPDATES}
+WINDOW capped AS (PARTITION BY order_id
+                  ORDER BY least(event_time, kafka_timestamp) DESC, event_time DESC,
+                           "offset" DESC, topic DESC, "partition" DESC)
+QUALIFY row_number() OVER (PARTITION BY order_id {LAST_EVENT}) = 1
+    AND current_status IS DISTINCT FROM likely_status
+"""

@@ -12,14 +12,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventlake.layers import silver
-from eventlake.layers.history import STATUS_HISTORY
+from eventlake.layers.history import CURRENT_STATUS, STATUS_HISTORY, follow_status_changes
 from eventlake.layers.publish import publish
 from eventlake.metrics.definition import MetricViewError
 from eventlake.metrics.registry import STANDARD_VIEWS, MetricViews
 from eventlake.models import delivery, unpaid
 from eventlake.models.features import order_facts
 from eventlake.plans.pipeline import LayerFailure, existing_tables, full_refresh, run_pipeline
-from eventlake.plans.reports import REPORTS, run_report
+from eventlake.plans.reports import REPORTS, Inputs
 from eventlake.session import start_session
 from eventlake.settings import Config, PipelineSettings, SettingsError, destination_from
 from eventlake.sources.datasets import read_outbox
@@ -55,6 +55,13 @@ class Commands:
         table = STATUS_HISTORY.backfill(warehouse, warehouse.table(silver.EVENTS_TABLE).read())
         print(f"{table.spec.name}: {table.head().table_rows} versions")
 
+    def follow(self) -> None:
+        """Bring the table of current statuses up to date from the history's change feed."""
+        warehouse = self._warehouse()
+        current = warehouse.table(CURRENT_STATUS)
+        follow_status_changes(warehouse.table(STATUS_HISTORY.spec), current)
+        print(f"{current.spec.name}: {current.head().table_rows} orders")
+
     def publish(self) -> None:
         """Send the pending events of an outbox folder to their topics."""
         sent = publish(read_outbox(self.spark, self.options.folder), destination_from(self.config))
@@ -93,7 +100,9 @@ class Commands:
 
     def report(self) -> None:
         """Run an audit or an analysis on the stored tables."""
-        self._deliver(run_report(self._warehouse(), self.options.name, self.options.at))
+        products_path = self.config.get("eventlake.products.path")
+        given = Inputs(self._warehouse(), self.options.at, products_path)
+        self._deliver(REPORTS[self.options.name].run(given))
 
     def train(self) -> None:
         """Learn a model from the events before a cutoff, and save it in a new folder."""
@@ -157,7 +166,7 @@ def _parser() -> argparse.ArgumentParser:
         return command
 
     now = datetime.now(UTC)
-    for method in (Commands.run, Commands.refresh, Commands.backfill):
+    for method in (Commands.run, Commands.refresh, Commands.backfill, Commands.follow):
         add(method)
     add(Commands.publish).add_argument("folder")
     add(Commands.status)
@@ -171,7 +180,9 @@ def _parser() -> argparse.ArgumentParser:
     metric.add_argument("--where", help="a SQL condition on dimensions")
 
     report = add(Commands.report, has_result=True)
-    report.add_argument("name", choices=REPORTS, metavar="NAME", help=", ".join(REPORTS))
+    report.formatter_class = argparse.RawDescriptionHelpFormatter
+    report.epilog = "\n".join(f"{name}\n    {entry.purpose}" for name, entry in REPORTS.items())
+    report.add_argument("name", choices=REPORTS, metavar="NAME", help="one of the reports below")
     report.add_argument("--at", type=_instant, default=now, help="report time; now by default")
 
     train, score = add(Commands.train), add(Commands.score, has_result=True)

@@ -97,15 +97,7 @@ def totals_flow(
     tables = {rollup: warehouse.table(rollup.spec) for rollup in rollups}
 
     def add(rows: DataFrame, batch: Batch) -> None:
-        totals = (
-            _contributions(rows, rollups)
-            .unionByName(running.read())
-            .groupBy("table_name", "group_value")
-            .agg(
-                F.sum("row_count").alias("row_count"),
-                add_subtotals(F.col("amount")).alias("amount"),
-            )
-        )
+        totals = _added_up(_contributions(rows, rollups).unionByName(running.read()))
         running.replace(totals, batch)
         stored = running.read()
         run_together(
@@ -134,6 +126,18 @@ def stored_totals(warehouse: Warehouse, rollups: Sequence[Rollup] = ROLLUPS) ->
     return everything.toDF("table_name", "group_value", "row_count", "amount")
 
 
+def recomputed_totals(events: DataFrame, rollups: Sequence[Rollup] = ROLLUPS) -> DataFrame:
+    """What ``stored_totals`` should be for ``events``, from one pass over them."""
+    totals = _added_up(_contributions(events, rollups))
+    return totals.withColumn("amount", rounded(F.col("amount")))
+
+
+def _added_up(parts: DataFrame) -> DataFrame:
+    return parts.groupBy("table_name", "group_value").agg(
+        F.sum("row_count").alias("row_count"), add_subtotals(F.col("amount")).alias("amount")
+    )
+
+
 def _contributions(events: DataFrame, rollups: Sequence[Rollup]) -> DataFrame:
     """What each event adds to each table, in the columns of the running totals."""
     entries = (

@@ -10,6 +10,7 @@ from pyspark.sql.types import StructType
 
 from eventlake.events import is_type
 from eventlake.layers.silver import valid_events
+from eventlake.operators.key_filter import read_exactly
 from eventlake.operators.scd2 import END_AT, START_AT, History
 from eventlake.operators.upsert import upsert
 from eventlake.runtime import cached
@@ -61,6 +62,10 @@ class EventHistory:
         """Merge ``events`` into the stored history as one commit."""
         return self.history.merge(warehouse.table(self.spec), self.source_view(events), batch)
 
+    def versions_for(self, warehouse: Warehouse, events: DataFrame) -> DataFrame:
+        """All stored versions, old and new, of the keys that occur in ``events``."""
+        return read_exactly(warehouse.table(self.spec), self.source_view(events), self.history.keys)
+
     def flow(self, warehouse: Warehouse, events: DataFrame) -> Flow:
         """Merge each batch of a stream of typed events. The flow has the name of the table."""
         table = warehouse.table(self.spec)

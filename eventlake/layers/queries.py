@@ -7,24 +7,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from eventlake.events import of_orders
 from eventlake.functions.money import money_sum
 from eventlake.layers import bronze, gold, history, silver
 from eventlake.layers.history import PAYMENT_HISTORY, STATUS_HISTORY, with_flat_bounds
 from eventlake.layers.publish import publish
-from eventlake.operators.key_filter import read_for_keys
 from eventlake.operators.quality import Rules
-from eventlake.operators.skew import salted_join
-from eventlake.runtime import materialize, scratch_folder
-from eventlake.schemas import (
-    EVENT,
-    ORDER_CREATED,
-    ORDER_UPDATED,
-    PAYLOAD,
-    PAYMENT_AUTHORIZED,
-    POSITION,
-    TOPICS,
-)
+from eventlake.runtime import scratch_folder
+from eventlake.schemas import EVENT, ORDER_CREATED, PAYLOAD, PAYMENT_AUTHORIZED, POSITION, TOPICS
 from eventlake.settings import Config, Subscription, destination_from
 from eventlake.sources.datasets import read_outbox, read_table, stream_path, stream_table
 from eventlake.sources.folders import FolderSource
@@ -208,11 +197,9 @@ def history_merge_batch(spark: SparkSession, sf_dir: str) -> DataFrame:
     warehouse, events = Warehouse.scratch(spark), read_table(spark, sf_dir, "order_events")
     earlier = events.where(F.col("ingested_at") < HISTORY_STORED_UNTIL)
     batch = events.where(F.col("ingested_at") >= LAST_BATCH_FROM)
-    table = STATUS_HISTORY.backfill(warehouse, earlier)
+    STATUS_HISTORY.backfill(warehouse, earlier)
     STATUS_HISTORY.merge(warehouse, batch)
-    touched = of_orders(batch, ORDER_UPDATED).select("order_id")
-    candidates = materialize(with_flat_bounds(read_for_keys(table, touched, ["order_id"])))
-    return salted_join(candidates, touched.distinct(), ["order_id"])
+    return with_flat_bounds(STATUS_HISTORY.versions_for(warehouse, batch))
 
 
 def history_change_feed(spark: SparkSession, sf_dir: str) -> DataFrame:

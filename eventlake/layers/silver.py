@@ -35,12 +35,12 @@ EVENT_RULES = {
 }
 
 # Payload fields whose column has another name.
-_COLUMN_OF = {"amount": "payment_amount", "method": "payment_method"}
+COLUMN_OF = {"amount": "payment_amount", "method": "payment_method"}
 
 
 def parse_messages(raw: DataFrame, payload: StructType = PAYLOAD) -> DataFrame:
     """Add a typed column for each ``payload`` field to raw messages. No row is dropped."""
-    columns = {_COLUMN_OF.get(name, name): F.col("_payload")[name] for name in payload.names}
+    columns = {COLUMN_OF.get(name, name): F.col("_payload")[name] for name in payload.names}
     columns["event_time"] = parse_instant(columns["event_time"])
     event = F.struct(*(column.alias(name) for name, column in columns.items()))
     # Spark pushes no filter through a generator. Through a plain projection it would, and then
@@ -52,7 +52,7 @@ def parse_messages(raw: DataFrame, payload: StructType = PAYLOAD) -> DataFrame:
 def valid_events(raw: DataFrame, *columns: str) -> DataFrame:
     """The messages that pass the standard rules, parsed only as far as the typed ``columns``."""
     wanted = {"event_type", "event_time", *columns}
-    payload = StructType([f for f in PAYLOAD if _COLUMN_OF.get(f.name, f.name) in wanted])
+    payload = StructType([f for f in PAYLOAD if COLUMN_OF.get(f.name, f.name) in wanted])
     return parse_messages(raw, payload).where(Rules(EVENT_RULES).passes_all())
 
 

@@ -34,9 +34,10 @@ def customer_profiles(events: DataFrame, today: date) -> DataFrame:
 def segment_customers(
     events: DataFrame, today: date, segments: int = 5, seed: int = 1
 ) -> DataFrame:
-    """The profiles with a ``segment`` from k-means on their standardized logarithms.
+    """Customers in segments by how recently, how often and for how much they order.
 
-    Logarithms keep a few huge accounts from claiming segments of their own.
+    The ``segment`` comes from k-means on the standardized logarithms of the profiles. Logarithms
+    keep a few huge accounts from claiming segments of their own.
     """
     profiles = materialize(customer_profiles(events, today))
     logs = F.array(*(F.log1p(F.greatest(name, F.lit(0))) for name in MEASURES))

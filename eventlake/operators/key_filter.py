@@ -5,7 +5,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from eventlake.operators.skew import fits_one_task
+from eventlake.operators.skew import fits_one_task, salted_semi_join
 from eventlake.tables import Table
 
 # The most 64-bit words that a filter can have, and so the most rows that are ever broadcast.
@@ -55,3 +55,11 @@ def read_for_keys(table: Table, batch: DataFrame, keys: Sequence[Column | str])
     if fits_one_task(table.head().table_rows):
         return table.read()
     return table.read(key_filter(batch, keys))
+
+
+def read_exactly(table: Table, batch: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Just the stored rows whose non-null ``keys`` occur in ``batch``; one key may have many."""
+    wanted = batch.select(*keys)
+    if fits_one_task(table.head().table_rows):
+        return table.read().join(wanted, list(keys), "left_semi")
+    return salted_semi_join(table.read(key_filter(wanted, keys)), wanted, keys)

@@ -17,6 +17,9 @@ SHARES_PER_TASK = 16
 MAX_SHARES = 30_000
 SAMPLES_PER_SHARE = 8
 
+# About the square root of the most tasks that a scan has, which balances the two merges.
+MAX_MERGE_GROUPS = 1000
+
 
 def fits_one_task(row_count: int) -> bool:
     """Whether it would do no harm if all of these rows had the same key."""
@@ -33,6 +36,15 @@ def share_sample(rows: DataFrame, row_count: int) -> DataFrame:
     return rows.sample(min(SAMPLES_PER_SHARE * shares / row_count, 1.0), seed=0)
 
 
+def merge_group(rows: DataFrame) -> Column:
+    """An extra grouping column for merging sketches in two steps.
+
+    Grouped by a few keys alone, one task would get a large sketch from every task of the scan.
+    """
+    groups = min(shuffle_partitions(rows), MAX_MERGE_GROUPS)
+    return (F.spark_partition_id() % groups).alias("_merge_group")
+
+
 def null_safe_join(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
     """Join on columns of the same name, with null equal to null. Keeps the keys of ``left``."""
     renamed = {key: f"_right_{key}" for key in keys}
@@ -46,8 +58,7 @@ def with_group_values(rows: DataFrame, keys: Sequence[str], *aggregates: Column)
     Unlike a window this never brings a group into one task: the aggregates are combined map-side
     and copied to just those salts that the group's rows have. Rows should be distinct.
     """
-    salt = F.pmod(F.xxhash64(*rows.columns), F.lit(shuffle_partitions(rows)))
-    salted = rows.withColumn("_salt", salt)
+    salted = _salted(rows)
     values = (
         salted.groupBy(*keys)
         .agg(F.collect_set("_salt").alias("_salt"), *aggregates)
@@ -56,6 +67,13 @@ def with_group_values(rows: DataFrame, keys: Sequence[str], *aggregates: Column)
     return salted.join(values, [*keys, "_salt"]).drop("_salt")
 
 
+def salted_semi_join(rows: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The distinct ``rows`` whose ``keys`` occur in ``wanted``; either side may have hot keys."""
+    salted, cell = _salted(rows), [*keys, "_salt"]
+    cells = salted.select(cell).distinct().join(wanted.select(*keys).distinct(), list(keys))
+    return salted.join(cells, cell, "left_semi").drop("_salt")
+
+
 def salted_join(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Inner join of distinct rows in which a key may be hot on either side or on both.
 
@@ -94,3 +112,8 @@ def salted_join(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataF
     cell = [*keys, "_left", "_right"]
     joined = in_cells(left, "_left", "_right").join(in_cells(right, "_right", "_left"), cell)
     return joined.drop("_left", "_right")
+
+
+def _salted(rows: DataFrame) -> DataFrame:
+    salt = F.pmod(F.xxhash64(*rows.columns), F.lit(shuffle_partitions(rows)))
+    return rows.withColumn("_salt", salt)

@@ -1,77 +1,125 @@
 """The audits and analyses that can be run by name on the pipeline's stored tables."""
 
 from collections.abc import Callable
-from dataclasses import dataclass
-from datetime import UTC, date, datetime, timedelta
+from datetime import UTC, datetime, timedelta
 
 from pyspark.sql import DataFrame
 
 from eventlake.analytics import customers, orders, products, revenue, sketches, status
-from eventlake.audits import delivery, ordering, payloads, volume
-from eventlake.layers import bronze, silver
+from eventlake.audits import delivery, ordering, payloads, totals, volume
+from eventlake.layers import bronze, gold, silver
 from eventlake.layers.history import STATUS_HISTORY
 from eventlake.models.segments import segment_customers
-from eventlake.tables import Warehouse
+from eventlake.settings import SettingsError
+from eventlake.sources.datasets import SCHEMAS
+from eventlake.streaming import hot_keys
+from eventlake.streaming.jobs import LIVE_JOBS
+from eventlake.tables import Table, Warehouse
 
 SNAPSHOT_PERIOD = timedelta(days=90)
 
 
-@dataclass(frozen=True)
 class Inputs:
-    """The content of the raw, typed and history tables, and the time to report for."""
+    """What a report can ask for: the content of the stored tables, and the time to report for."""
 
-    raw: DataFrame
-    events: DataFrame
-    versions: DataFrame
-    now: datetime
+    def __init__(self, warehouse: Warehouse, now: datetime, products_path: str = "") -> None:
+        self._warehouse = warehouse
+        self._products_path = products_path
+        self.now = now
+        self.today = now.astimezone(UTC).date()
+        self.first_day = self.today - SNAPSHOT_PERIOD
+        # Downstream first: while the pipeline runs, no table is then ahead of its source.
+        self.totals = gold.stored_totals(warehouse)
+        self.versions = warehouse.table(STATUS_HISTORY.spec).read()
+        self.events = warehouse.table(silver.EVENTS_TABLE).read()
+        self.raw = warehouse.table(bronze.RAW_TABLE).read()
 
     @property
-    def today(self) -> date:
-        """The UTC date of ``now``."""
-        return self.now.astimezone(UTC).date()
-
-
-REPORTS: dict[str, Callable[[Inputs], DataFrame]] = {
-    "cohort_retention": lambda given: customers.cohort_retention(given.events),
-    "customer_segments": lambda given: segment_customers(given.events, given.today),
-    "daily_revenue": lambda given: revenue.daily_by_region(given.events),
-    "delay_percentiles": lambda given: sketches.delay_percentiles(given.events),
-    "field_drift": lambda given: payloads.field_drift(given.raw),
-    "frequent_product_sets": lambda given: products.frequent_sets(given.events),
-    "history_integrity": lambda given: ordering.history_faults(given.versions, ["order_id"]),
-    "ingest_lag": lambda given: delivery.ingest_lag(given.raw),
-    "late_updates": lambda given: ordering.late_updates(given.events),
-    "layer_reconciliation": lambda given: volume.reconcile_layers(
-        given.raw, given.events, given.versions
-    ),
-    "offset_gaps": lambda given: delivery.offset_gaps(given.raw),
-    "order_funnel": lambda given: orders.funnel_by_region(given.events),
-    "order_lifecycle": lambda given: orders.lifecycle(given.events),
-    "order_lines": lambda given: silver.order_lines(given.events),
-    "payment_mix": lambda given: revenue.payment_mix(given.events),
-    "payment_reconciliation": lambda given: orders.reconcile_payments(given.events),
-    "raw_inventory": lambda given: bronze.daily_inventory(given.raw),
-    "resent_messages": lambda given: delivery.resent_messages(given.raw),
-    "revenue_without_resends": lambda given: revenue.without_resends(given.events),
-    "settlement_groups": lambda given: orders.settlement_groups(given.events),
-    "split_keys": lambda given: ordering.split_keys(given.events),
-    "status_as_of": lambda given: status.as_of(given.events, given.now),
-    "status_at_payment": lambda given: status.at_payment(given.events),
-    "status_snapshot": lambda given: status.daily_snapshot(
-        given.events, given.today - SNAPSHOT_PERIOD, given.today
-    ),
-    "status_spans": lambda given: status.spans(given.events),
-    "status_transitions": lambda given: status.transitions(given.events),
-    "stuck_orders": lambda given: status.stuck(given.events, given.now),
-    "top_products": lambda given: products.top_by_region(given.events),
-    "topic_routing": lambda given: payloads.topic_routing(given.raw),
-    "volume_alerts": lambda given: volume.volume_alerts(given.events),
-}
+    def records(self) -> DataFrame:
+        """The raw messages under the column names that the broker uses."""
+        return self.raw.withColumnsRenamed({"message_key": "key", "message_value": "value"})
+
+    @property
+    def products(self) -> DataFrame:
+        """The shop's product list."""
+        if not self._products_path:
+            raise SettingsError("the setting eventlake.products.path is missing")
+        reader = self._warehouse.spark.read.schema(SCHEMAS["product_catalog"])
+        return reader.parquet(self._products_path)
+
+    @property
+    def order_sketches(self) -> DataFrame:
+        """The daily sketches of order ids."""
+        return self._kept_by("order_sketches").read()
+
+    @property
+    def key_sketches(self) -> Table:
+        """The sketches of the most frequent keys."""
+        return self._kept_by("hot_keys")
+
+    def _kept_by(self, job: str) -> Table:
+        (spec,) = LIVE_JOBS[job].tables
+        if not self._warehouse.has(spec) or not self._warehouse.table(spec).head().number:
+            raise SettingsError(f"this report needs a run with {job} in eventlake.live.jobs")
+        return self._warehouse.table(spec)
 
 
-def run_report(warehouse: Warehouse, name: str, now: datetime) -> DataFrame:
-    """The report ``name`` on the tables as they are."""
-    # Downstream first: while the pipeline runs, no table is then ahead of its source.
-    specs = (STATUS_HISTORY.spec, silver.EVENTS_TABLE, bronze.RAW_TABLE)
-    versions, events, raw = (warehouse.table(spec).read() for spec in specs)
-    return REPORTS[name](Inputs(raw, events, versions, now))
+class Report:
+    """A function that returns a DataFrame, with the names of the ``Inputs`` to call it with."""
+
+    def __init__(self, compute: Callable[..., DataFrame], *inputs: str) -> None:
+        self._compute = compute
+        self._inputs = inputs
+
+    @property
+    def purpose(self) -> str:
+        """What the report shows, in one line."""
+        return (self._compute.__doc__ or "").partition("\n")[0]
+
+    def run(self, given: Inputs) -> DataFrame:
+        """The report's rows."""
+        return self._compute(*(getattr(given, name) for name in self._inputs))
+
+
+REPORTS = {
+    "active_orders": Report(sketches.active_orders, "order_sketches"),
+    "cohort_retention": Report(customers.cohort_retention, "events"),
+    "customer_segments": Report(segment_customers, "events", "today"),
+    "daily_revenue": Report(revenue.daily_by_region, "events"),
+    "delay_percentiles": Report(sketches.delay_percentiles, "events"),
+    "double_charges": Report(orders.double_charges, "events"),
+    "field_drift": Report(payloads.field_drift, "raw"),
+    "frequent_product_sets": Report(products.frequent_sets, "events"),
+    "gold_consistency": Report(totals.compare_totals, "totals", "events"),
+    "history_integrity": Report(ordering.history_faults, "versions"),
+    "hot_keys": Report(hot_keys.hot_keys, "key_sketches"),
+    "ingest_lag": Report(delivery.ingest_lag, "raw"),
+    "label_variants": Report(payloads.label_variants, "events"),
+    "late_updates": Report(ordering.late_updates, "events"),
+    "layer_reconciliation": Report(volume.reconcile_layers, "raw", "events", "versions"),
+    "lost_values": Report(payloads.lost_values, "raw"),
+    "masked_statuses": Report(ordering.masked_statuses, "events"),
+    "offset_gaps": Report(delivery.offset_gaps, "raw"),
+    "order_funnel": Report(orders.funnel_by_region, "events"),
+    "order_lifecycle": Report(orders.lifecycle, "events"),
+    "order_lines": Report(silver.order_lines, "events"),
+    "partition_skew": Report(delivery.partition_skew, "records"),
+    "payment_mix": Report(revenue.payment_mix, "events"),
+    "payment_reconciliation": Report(orders.reconcile_payments, "events"),
+    "price_check": Report(products.price_check, "events", "products"),
+    "raw_inventory": Report(bronze.daily_inventory, "raw"),
+    "resent_messages": Report(delivery.resent_messages, "raw"),
+    "revenue_restatements": Report(revenue.restatements, "events"),
+    "revenue_without_resends": Report(revenue.without_resends, "events"),
+    "settlement_groups": Report(orders.settlement_groups, "events"),
+    "split_keys": Report(ordering.split_keys, "events"),
+    "status_as_of": Report(status.as_of, "events", "now"),
+    "status_at_payment": Report(status.at_payment, "events"),
+    "status_snapshot": Report(status.daily_snapshot, "events", "first_day", "today"),
+    "status_spans": Report(status.spans, "events"),
+    "status_transitions": Report(status.transitions, "events"),
+    "stuck_orders": Report(status.stuck, "events", "now"),
+    "top_products": Report(products.top_by_region, "events"),
+    "topic_routing": Report(payloads.topic_routing, "raw"),
+    "volume_alerts": Report(volume.volume_alerts, "events"),
+}

@@ -5,6 +5,7 @@ from dataclasses import replace
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from eventlake.operators.skew import merge_group
 from eventlake.streaming.flow import Flow
 from eventlake.tables import Batch, Table, TableSpec, Warehouse
 
@@ -54,7 +55,10 @@ def hot_keys_flow(warehouse: Warehouse, events: DataFrame) -> Flow:
 
 
 def hot_keys(sketches: Table, share: float = REPORTED_SHARE) -> DataFrame:
-    """The keys whose estimated count is at least ``share`` of the occurrences of their kind."""
+    """The orders, customers and products that dominate the stream.
+
+    A key is listed if its estimated count is at least ``share`` of the occurrences of its kind.
+    """
     estimates = F.inline(F.expr(f"approx_top_k_estimate(sketch, {TRACKED_KEYS})"))
     return (
         sketches.read()
@@ -64,7 +68,11 @@ def hot_keys(sketches: Table, share: float = REPORTED_SHARE) -> DataFrame:
 
 
 def _sketch(occurrences: DataFrame) -> DataFrame:
-    return occurrences.groupBy("key_kind").agg(
-        F.count("*").alias("total_count"),
-        F.expr(f"approx_top_k_accumulate(key_value, {TRACKED_KEYS}) AS sketch"),
+    return (
+        occurrences.groupBy("key_kind", merge_group(occurrences))
+        .agg(
+            F.count("*").alias("total_count"),
+            F.expr(f"approx_top_k_accumulate(key_value, {TRACKED_KEYS}) AS sketch"),
+        )
+        .select("key_kind", "total_count", "sketch")
     )

@@ -5,6 +5,7 @@ from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 
+from eventlake.analytics import sketches
 from eventlake.layers.history import PAYMENT_HISTORY
 from eventlake.streaming import cutoff, hot_keys, matching, resends, unpaid, windows
 from eventlake.streaming.flow import Flow
@@ -28,6 +29,7 @@ LIVE_JOBS = {
     "order_payment_match": LiveJob(
         matching.match_flow, (matching.WAITING_EVENTS, matching.MATCHES)
     ),
+    "order_sketches": LiveJob(sketches.order_sketches_flow, (sketches.DAILY_ORDER_SKETCHES,)),
     "payment_history": LiveJob(PAYMENT_HISTORY.flow, (PAYMENT_HISTORY.spec,)),
     "sliding_revenue": LiveJob(windows.sliding_revenue_flow, (windows.SLIDING_REVENUE,)),
     "unique_messages": LiveJob(

@@ -7,9 +7,10 @@ import pytest
 import yaml
 
 from eventlake.cli import main
-from eventlake.plans.reports import REPORTS, run_report
+from eventlake.plans.reports import REPORTS, Inputs
 from eventlake.schemas import TOPICS
-from eventlake.settings import Config, PipelineSettings
+from eventlake.settings import Config, PipelineSettings, SettingsError
+from eventlake.sources.datasets import table_path
 from eventlake.streaming.jobs import LIVE_JOBS
 
 
@@ -27,6 +28,7 @@ def config_file(spark, odd_shop, tmp_path_factory):
         "eventlake.destination.path": f"{folder}/broker",
         "eventlake.source": "parquet",
         "eventlake.source.path": f"{folder}/broker",
+        "eventlake.live.jobs": "hot_keys,order_sketches",
         "kafka.topic": ",".join(TOPICS),
     }
     path = folder / "settings.yaml"
@@ -67,9 +69,31 @@ def test_a_saved_model_scores_later(output_of, tmp_path):
     assert "predicted_hours" in output_of(f"score {model} --since 2025-03-03")
 
 
-def test_every_report_fits_the_stored_tables(spark, config_file):
+def test_every_report_fits_the_stored_tables(spark, config_file, odd_shop):
     warehouse = settings_in(config_file).warehouse(spark)
-    assert all(run_report(warehouse, name, datetime.now(UTC)).columns for name in REPORTS)
+    given = Inputs(warehouse, datetime.now(UTC), table_path(odd_shop, "product_catalog"))
+    assert all(report.run(given).columns for report in REPORTS.values())
+    assert {row.is_consistent for row in REPORTS["gold_consistency"].run(given).collect()} == {True}
+
+
+def test_the_help_says_what_each_report_shows(capsys):
+    with pytest.raises(SystemExit):
+        main(["report", "--help"])
+    printed = capsys.readouterr().out
+    assert all(r.purpose.endswith(".") and r.purpose in printed for r in REPORTS.values())
+
+
+@pytest.mark.parametrize(
+    ("name", "setting"), [("price_check", "products.path"), ("hot_keys", "live.jobs")]
+)
+def test_a_report_names_the_setting_that_it_lacks(warehouse, name, setting):
+    with pytest.raises(SettingsError, match=setting):
+        REPORTS[name].run(Inputs(warehouse, datetime.now(UTC)))
+
+
+def test_current_statuses_follow_the_history(spark, output_of):
+    open_versions = spark.table("cli_shop.gold_order_status_history").where("__END_AT IS NULL")
+    assert output_of("follow") == f"order_current_status: {open_versions.count()} orders\n"
 
 
 def test_a_missing_setting_gives_a_message_and_a_failing_status(spark, capsys):

@@ -16,7 +16,7 @@ from eventlake.operators.itemsets import frequent_itemsets
 from eventlake.operators.key_filter import key_filter
 from eventlake.operators.ordered import Ordered
 from eventlake.operators.quality import Rules
-from eventlake.operators.skew import salted_join, with_group_values
+from eventlake.operators.skew import salted_join, salted_semi_join, with_group_values
 from tests.compare import assert_same_rows, rows_of
 from tests.rows import frame, plan_of
 
@@ -96,6 +96,7 @@ def test_a_salted_join_equals_a_plain_one(spark, either_size):
     left = side("a", {"both": 90, "left": 120, "right": 1, "lonely": 50, "small": 2, None: 30})
     right = side("b", {"both": 70, "left": 2, "right": 110, "small": 3, None: 30})
     assert_same_rows(salted_join(left, right, ["key"]), left.join(right, "key"))
+    assert_same_rows(salted_semi_join(left, right, ["key"]), left.join(right, "key", "left_semi"))
 
 
 @pytest.mark.parametrize(("words", "most_passing"), [(2**22, 210), (4, 10_000)])

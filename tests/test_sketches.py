@@ -6,8 +6,10 @@ from datetime import timedelta
 
 import pytest
 
-from eventlake.analytics import queries
-from tests.compare import ask_duckdb, rows_of
+from eventlake.analytics import queries, sketches
+from eventlake.schemas import EVENT
+from tests.compare import ask_duckdb, assert_same_rows, rows_of
+from tests.rows import Feed, created, run_with_replay
 
 
 @pytest.fixture(params=["odd", "sample"])
@@ -44,3 +46,27 @@ def test_percentiles_are_within_half_a_permille_in_rank(spark, folder):
         assert count == len(ranked)
         assert bisect_left(ranked, estimate) <= (permille + 0.5) / 1000 * count + 1
         assert bisect_right(ranked, estimate) >= (permille - 0.5) / 1000 * count - 1
+
+
+def test_percentiles_hold_when_many_full_sketches_are_merged(spark):
+    count = 1_000_003
+    events = spark.range(count, numPartitions=20).selectExpr(
+        "'t' AS topic",
+        "timestamp_seconds(0) AS event_time",
+        f"timestamp_seconds(id * 7919 % {count}) AS kafka_timestamp",
+    )
+    for _, permille, total, estimate in rows_of(sketches.delay_percentiles(events)):
+        assert total == count
+        assert abs(estimate / count - permille / 1000) <= 0.0005
+
+
+def test_daily_sketches_kept_by_a_stream_count_an_order_once(spark, warehouse, tmp_path):
+    feed = Feed(tmp_path, EVENT)
+    for batch in ([("a", 0), ("", 1), (None, 1)], [("a", 2), ("b", 2), ("a", 30)]):
+        feed.deliver(*(created(order_id, hours) for order_id, hours in batch))
+        flow = sketches.order_sketches_flow(warehouse, feed.stream(spark))
+        run_with_replay(flow)
+    assert_same_rows(
+        sketches.active_orders(flow.target.read()).select("grain", "event_count", "approx_orders"),
+        [("day", 4, 3), ("day", 1, 1), ("week", 5, 3), ("all", 5, 3)],
+    )
