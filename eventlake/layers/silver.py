@@ -20,6 +20,7 @@ EVENTS_TABLE = TableSpec(
     "silver_order_events",
     "Order and payment events with typed columns, one row per raw message that passes the rules.",
     EVENT,
+    sort_by=("event_type",),
     properties={"eventlake.layer": "silver"},
 )
 QUARANTINE_TABLE = TableSpec(

@@ -1,11 +1,13 @@
 """Narrowing a large stored table to the keys of a batch, without shuffling the table."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from eventlake.operators.skew import fits_one_task, salted_semi_join
+from eventlake.runtime import cached
 from eventlake.tables import Table
 
 # The most 64-bit words that a filter can have, and so the most rows that are ever broadcast.
@@ -50,16 +52,27 @@ def key_filter(
     return narrow
 
 
-def read_for_keys(table: Table, batch: DataFrame, keys: Sequence[Column | str]) -> DataFrame:
-    """The stored rows whose ``keys`` occur in ``batch``, and others: all of a small table."""
-    if fits_one_task(table.head().table_rows):
-        return table.read()
-    return table.read(key_filter(batch, keys))
+def is_worth_narrowing(table_rows: int, batch_rows: int = 0) -> bool:
+    """Whether a filter saves more than it costs: the table is large, and larger than the batch."""
+    return not fits_one_task(table_rows) and table_rows > batch_rows
+
+
+@contextmanager
+def stored_near(table: Table, batch: DataFrame, keys: Sequence[str]) -> Iterator[DataFrame]:
+    """The stored rows whose ``keys`` occur in ``batch``, and others: all of a small table.
+
+    The filter needs a pass over ``batch`` of its own, so that is cached inside the block.
+    """
+    if not is_worth_narrowing(table.head().table_rows):
+        yield table.read()
+        return
+    with cached(batch):
+        yield table.read(key_filter(batch, keys))
 
 
 def read_exactly(table: Table, batch: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Just the stored rows whose non-null ``keys`` occur in ``batch``; one key may have many."""
     wanted = batch.select(*keys)
-    if fits_one_task(table.head().table_rows):
+    if not is_worth_narrowing(table.head().table_rows):
         return table.read().join(wanted, list(keys), "left_semi")
     return salted_semi_join(table.read(key_filter(wanted, keys)), wanted, keys)

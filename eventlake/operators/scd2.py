@@ -9,9 +9,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from eventlake.operators.key_filter import key_filter
+from eventlake.operators.key_filter import is_worth_narrowing, key_filter
 from eventlake.operators.ordered import Ordered
-from eventlake.operators.skew import fits_one_task
 from eventlake.runtime import cached
 from eventlake.schemas import extended
 from eventlake.tables import Batch, Commit, Table, TableSpec
@@ -61,8 +60,8 @@ class History:
     def merge(self, table: Table, rows: DataFrame, batch: Batch | None = None) -> Commit:
         """Add new, late and replayed ``rows`` to the stored history, in one commit.
 
-        Of a large history only the versions that the batch can close or split are shuffled. Only
-        those that do change are written.
+        Of a large history only the batch's keys are shuffled, each from the earliest version that
+        the batch can close or split. Only the versions that do change are written.
         """
         head = table.head()
         if head.includes(batch):
@@ -75,7 +74,7 @@ class History:
             changes = self._changes(table, incoming, stored, metrics["input_rows"] + stored_rows)
             return table.apply_changes(changes, batch, metrics)
 
-        if fits_one_task(head.table_rows):
+        if not is_worth_narrowing(head.table_rows, metrics["input_rows"]):
             return merge_with(table.read(), head.table_rows)
         is_touched = key_filter(incoming, self.keys, start=self._start(), end=F.col(END_AT))
         with cached(table.read(is_touched)) as touched:

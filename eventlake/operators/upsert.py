@@ -5,9 +5,8 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from eventlake.operators.key_filter import read_for_keys
+from eventlake.operators.key_filter import stored_near
 from eventlake.operators.skew import null_safe_join
-from eventlake.runtime import cached
 from eventlake.tables import Batch, Commit, Table
 from eventlake.tables.changes import change_rows
 from eventlake.tables.table import Metrics
@@ -35,9 +34,9 @@ def upsert(
     before, after = F.col("before"), F.struct(*columns)
     if combine:
         after = F.when(before.isNull(), after).otherwise(combine(before, after))
-    with cached(rows):
-        stored = read_for_keys(table, rows, key).select(*key, F.struct(*columns).alias("before"))
-        pairs = null_safe_join(rows, stored, key, "left").select(
+    with stored_near(table, rows, key) as stored:
+        earlier = stored.select(*key, F.struct(*columns).alias("before"))
+        pairs = null_safe_join(rows, earlier, key, "left").select(
             before, F.when(~deletes, after).alias("after")
         )
         return table.apply_changes(change_rows(pairs), batch, metrics)
@@ -49,6 +48,5 @@ def insert_new(
     """Append those of ``rows``, which are unique in ``key``, whose key isn't stored yet."""
     if not table.head().table_rows:
         return table.append(rows, batch)
-    with cached(rows):
-        stored = read_for_keys(table, rows, key).select(*key)
-        return table.append(null_safe_join(rows, stored, key, "left_anti"), batch)
+    with stored_near(table, rows, key) as stored:
+        return table.append(null_safe_join(rows, stored.select(*key), key, "left_anti"), batch)

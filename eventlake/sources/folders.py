@@ -17,6 +17,9 @@ from eventlake.tables.files import Files
 # By default Spark skips files that are a week older than the newest, but copies keep their times.
 _FOLDER_OPTIONS = {"recursiveFileLookup": "true", "maxFileAge": "36500d"}
 
+# As in the broker, records may expire before they are read.
+_BROKER_FOLDER_OPTIONS = {**_FOLDER_OPTIONS, "ignoreMissingFiles": "true"}
+
 # ISO-8601 in UTC with microseconds, for Spark's JSON writer.
 JSON_TIME_OPTIONS = {"timeZone": "UTC", "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSxxx"}
 
@@ -59,7 +62,8 @@ class FolderSource:
         topics: Sequence[str],
         paths: str | list[str],
     ) -> DataFrame:
-        reader = reader.options(**{**_FOLDER_OPTIONS, **self.options})
+        defaults = _FOLDER_OPTIONS if self.format == "json" else _BROKER_FOLDER_OPTIONS
+        reader = reader.options(**{**defaults, **self.options})
         if self.format == "json":
             # A line that can't be read would be a lost message, so it stops the job.
             messages = reader.schema(MESSAGE).json(paths, mode="FAILFAST")

@@ -4,6 +4,8 @@ Either side may arrive first, by any delay, so nothing can ever be forgotten. Th
 are therefore kept in a table rather than in the state of a stream-stream join.
 """
 
+from collections.abc import Iterator
+from contextlib import contextmanager
 from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame
@@ -11,13 +13,13 @@ from pyspark.sql import functions as F
 
 from eventlake.events import is_type, of_orders
 from eventlake.functions.instants import HOUR, elapsed, micros, shifted
-from eventlake.operators.key_filter import key_filter
+from eventlake.operators.key_filter import is_worth_narrowing, key_filter
 from eventlake.operators.skew import salted_join
 from eventlake.operators.upsert import insert_new
 from eventlake.runtime import cached
 from eventlake.schemas import ORDER_CREATED, PAYMENT_AUTHORIZED
 from eventlake.streaming.flow import Flow
-from eventlake.tables import Batch, Table, TableSpec, Warehouse
+from eventlake.tables import Batch, Commit, Table, TableSpec, Warehouse
 
 WAITING_EVENTS = TableSpec(
     "live_match_waiting",
@@ -45,8 +47,8 @@ def match_flow(warehouse: Warehouse, events: DataFrame, within: timedelta = HOUR
 
     def match(rows: DataFrame, batch: Batch) -> None:
         arrivals = rows.distinct().withColumn("arrival", F.lit(waiting.head().number + 1))
-        arrival = insert_new(waiting, arrivals, sides.columns, batch).number
-        with cached(_near_arrival(waiting, arrival, within)) as candidates:
+        arrival = insert_new(waiting, arrivals, sides.columns, batch)
+        with _near_arrival(waiting, arrival, within) as candidates:
             matches.append(_new_matches(candidates, within), batch)
 
     return Flow("order_payment_match", sides, matches, match)
@@ -58,12 +60,18 @@ def _bucket(within: timedelta, first: int = 0, last: int = 0) -> Column:
     return F.explode(F.sequence(own + first, own + last)) if first < last else own
 
 
-def _near_arrival(waiting: Table, arrival: int, within: timedelta) -> DataFrame:
-    """The events of commit ``arrival``, and the stored ones of the same order and time."""
-    wanted = waiting.changes_of(arrival).withColumn("bucket", _bucket(within, -1, 1))
-    near = key_filter(wanted, ["order_id", "bucket"])
-    stored = near(waiting.read().withColumn("bucket", _bucket(within)))
-    return stored.withColumn("is_new", F.col("arrival") == arrival)
+@contextmanager
+def _near_arrival(waiting: Table, arrival: Commit, within: timedelta) -> Iterator[DataFrame]:
+    """The events of commit ``arrival``, and at least the stored ones of their order and time."""
+    events = waiting.read().withColumns(
+        {"bucket": _bucket(within), "is_new": F.col("arrival") == arrival.number}
+    )
+    if not is_worth_narrowing(arrival.table_rows - arrival.rows, arrival.rows):
+        yield events
+        return
+    wanted = waiting.changes_of(arrival.number).withColumn("bucket", _bucket(within, -1, 1))
+    with cached(key_filter(wanted, ["order_id", "bucket"])(events)) as near:
+        yield near
 
 
 def _new_matches(candidates: DataFrame, within: timedelta) -> DataFrame:

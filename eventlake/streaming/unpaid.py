@@ -20,6 +20,7 @@ PAYMENT_WATCH = TableSpec(
     "order_id string, creation struct<event_time: timestamp, offset: bigint, topic: string, "
     "partition: int, customer_id: string, total_amount: double>, first_paid_at timestamp",
     key=("order_id",),
+    sort_by=("creation.event_time",),
 )
 UNPAID_ALERTS = TableSpec(
     "live_unpaid_orders",

@@ -12,13 +12,15 @@ class TableSpec:
 
     Rows can be updated and deleted only if ``key`` names the columns that identify them. A
     ``protected`` table refuses to be reset. Small files are compacted after every
-    ``compact_every`` commits; 0 leaves that to an explicit call.
+    ``compact_every`` commits; 0 leaves that to an explicit call. Each file is sorted by
+    ``sort_by``, without a shuffle, so that filters on these columns skip most of its pages.
     """
 
     name: str
     comment: str
     columns: StructType | str
     key: tuple[str, ...] = ()
+    sort_by: tuple[str, ...] = ()
     protected: bool = False
     compact_every: int = 32
     properties: Mapping[str, str] = field(default_factory=dict)

@@ -132,7 +132,7 @@ class Table:
             from_start = run[0] == spans[0]
             rows = self._content(head, run) if from_start else self._scan([s.path for s in run])
             staged = self._generation.staging_path()
-            write_parquet(rows.coalesce(files), staged)
+            self._write_files(rows.coalesce(files), staged)
             self._generation.publish_compacted(staged, run[0].first, run[-1].last)
         self._show()
 
@@ -201,10 +201,14 @@ class Table:
         seen = Observation()
         counts = (f"count_if({ADDS_ROW}) AS added", f"count_if(NOT {ADDS_ROW}) AS removed")
         rows = changes.withColumns(absent).to(self._file_schema)
-        write_parquet(rows.observe(seen, *map(F.expr, counts)), folder)
+        self._write_files(rows.observe(seen, *map(F.expr, counts)), folder)
         written = seen.get
         return written["added"], written["removed"]
 
+    def _write_files(self, rows: DataFrame, folder: str) -> None:
+        order = self.spec.sort_by
+        write_parquet(rows.sortWithinPartitions(*order) if order else rows, folder)
+
     def _content(
         self,
         head: Commit,

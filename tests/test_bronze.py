@@ -38,6 +38,15 @@ def test_reruns_and_replays_add_only_new_records(spark, warehouse, tmp_path):
     assert_same_rows(raw.select("message_value"), zip([" a ", None, "�", " a ", ""]))
 
 
+def test_records_that_expire_before_they_are_read_are_no_error(spark, tmp_path):
+    feed = Feed(tmp_path, RECORD)
+    feed.deliver(record("expires"))
+    feed.deliver(record("stays"))
+    listed = FolderSource(str(feed.folder)).read(spark, TOPICS)
+    (feed.folder / "0.parquet").unlink()
+    assert rows_of(listed.select("message_value")) == [("stays",)]
+
+
 def test_without_progress_partitions_resume_after_their_stored_offset(spark, warehouse, tmp_path):
     stored = [message("old", partition=p, offset=o) for p, o in [(0, 5), (0, 5), (1, 9), (2, 3)]]
     warehouse.table(bronze.RAW_TABLE).append(frame(spark, RAW_MESSAGE, stored))

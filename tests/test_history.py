@@ -1,6 +1,7 @@
 """Type 2 histories: any order and batching of the updates gives the same versions."""
 
 from itertools import groupby, zip_longest
+from random import Random
 
 import pytest
 from hypothesis import given
@@ -60,6 +61,16 @@ def test_arrival_order_batching_and_repeats_do_not_matter(spark, either_size, ra
     assert_same_rows(with_flat_bounds(stored), plain_history(updates))
 
 
+def test_small_batches_merge_into_a_larger_history_with_a_hot_order(warehouse, as_if_large):
+    random = Random(8)
+    orders = ["hot"] * 6 + list("abcdef")
+    updates = [updated(random.choice(orders), random.randrange(40), "s") for _ in range(260)]
+    for batch in (updates[:200], updates[190:230], updates[220:]):
+        merge(warehouse, *batch)
+    stored = warehouse.table(STATUS_HISTORY.spec).read()
+    assert_same_rows(with_flat_bounds(stored), plain_history(updates))
+
+
 def test_a_late_update_splits_one_interval_and_touches_nothing_else(warehouse, either_size):
     merge(warehouse, *(updated(order, hour, "s") for order in "ab" for hour in (1, 3, 5)))
     late = updated("a", 4, "late")

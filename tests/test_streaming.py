@@ -68,6 +68,13 @@ def test_either_side_of_a_match_may_come_first_and_both_ends_count(step):
     )
 
 
+def test_a_small_batch_finds_its_partners_among_many_waiting_events(as_if_large, step):
+    others = (created(f"other-{number}", 0) for number in range(20))
+    step(match_flow, created("a", 0.9), paid("b", 2.1, "p"), paid("b", 9, "far"), *others)
+    matches = step(match_flow, paid("a", 1.1, "q"), created("b", 1.9))
+    assert_same_rows(matches.select("order_id", "payment_id"), [("a", "q"), ("b", "p")])
+
+
 def test_alerts_are_raised_by_the_clock_and_withdrawn_or_corrected_by_late_rows(step):
     def alerts_after(*events):
         return step(unpaid_alerts_flow, *events).select("order_id", "deadline")

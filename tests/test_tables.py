@@ -145,6 +145,15 @@ def test_compaction_changes_files_but_no_rows_even_for_a_stream(warehouse, rows)
     assert table.superseded_folders() == []
 
 
+def test_files_are_sorted_as_declared_also_after_compaction(warehouse, rows):
+    table = warehouse.table(replace(LOG, sort_by=("name",)))
+    table.append(rows((1, "d"), (2, "a")).coalesce(1))
+    assert rows_of(table.read()) == [(2, "a"), (1, "d")]
+    table.append(rows((3, "c"), (4, "b")))
+    table.compact()
+    assert [name for _, name in rows_of(table.read())] == ["a", "b", "c", "d"]
+
+
 def test_automatic_compaction_folds_updates_in(warehouse, rows):
     spec = replace(KEYED, compact_every=3)
     table = warehouse.table(spec)
