@@ -155,8 +155,7 @@ def funnel_by_region(events: DataFrame) -> DataFrame:
     )
     stage = F.coalesce(*(F.when(condition, number) for number, condition in enumerate(announced)))
     steps = events.withColumn("stage", stage).dropna(subset=["order_id", "stage"])
-    creation = F.min(F.when(is_type(ORDER_CREATED), in_event_order("region"))).alias("creation")
-    timeline = Ordered.of(steps, ["order_id"], ["event_time", "stage"], creation)
+    timeline = Ordered.of(steps, ["order_id"], ["event_time", "stage"], F.count("*"))
     reaches = {"created": F.col("stage") == 0}
     for number, (previous, name) in enumerate(pairwise(FUNNEL_STAGES), start=1):
         timeline = timeline.running_max(f"was_{previous}", reaches[previous])
@@ -164,11 +163,8 @@ def funnel_by_region(events: DataFrame) -> DataFrame:
     return (
         timeline.rows()
         .groupBy("order_id")
-        .agg(
-            F.min("creation")["region"].alias("region"),
-            *(_first_time(reaches[name]).alias(name) for name in FUNNEL_STAGES),
-        )
-        .where("created IS NOT NULL")
+        .agg(*(_first_time(reaches[name]).alias(name) for name in FUNNEL_STAGES))
+        .join(orders(events, "region"), "order_id")
         .groupBy("region")
         .agg(
             *(F.count(name).alias(f"{name}_orders") for name in FUNNEL_STAGES),

@@ -57,7 +57,10 @@ def status_steps(events: DataFrame) -> Ordered:
     The columns are ``order_id``, ``event_time``, ``offset``, ``new_status`` and ``next``: a struct
     of the following version's time and status, null for an order's last.
     """
-    winner = F.max(F.struct("topic", "partition", "new_status"))["new_status"].alias("new_status")
-    updates = of_orders(events, ORDER_UPDATED)
-    versions = Ordered.of(updates, ["order_id"], ["event_time", "offset"], winner)
-    return versions.lead("next", F.struct("event_time", "new_status"))
+    update = F.struct("topic", "partition", "new_status")
+    updates = of_orders(events, ORDER_UPDATED).withColumn("_update", update)
+    return (
+        Ordered.of_greatest(updates, ["order_id"], ["event_time", "offset"], "_update")
+        .with_column("new_status", F.col("_update.new_status"))
+        .lead("next", F.struct("event_time", "new_status"))
+    )

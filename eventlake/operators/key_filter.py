@@ -6,7 +6,7 @@ from contextlib import contextmanager
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from eventlake.operators.skew import fits_one_task, salted_semi_join
+from eventlake.operators.skew import fits_one_task, measured, salted_semi_join
 from eventlake.runtime import cached
 from eventlake.tables import Table
 
@@ -75,4 +75,7 @@ def read_exactly(table: Table, batch: DataFrame, keys: Sequence[str]) -> DataFra
     wanted = batch.select(*keys)
     if not is_worth_narrowing(table.head().table_rows):
         return table.read().join(wanted, list(keys), "left_semi")
+    wanted, is_small = measured(wanted.distinct())
+    if is_small:
+        return table.read(lambda stored: stored.join(F.broadcast(wanted), list(keys), "left_semi"))
     return salted_semi_join(table.read(key_filter(wanted, keys)), wanted, keys)

@@ -16,6 +16,8 @@ from pyspark.sql import functions as F
 from eventlake.operators.skew import SAMPLES_PER_SHARE, fits_one_task, null_safe_join, share_sample
 from eventlake.runtime import materialize
 
+NEXT_POSITION = "_next_position"
+
 _RUNNING_PARTS = ("_before", "_inside", "_overall")
 
 
@@ -44,27 +46,60 @@ class Ordered:
 
         ``rows`` are counted, unless ``row_count`` is given, and sampled; cache costly input.
         """
-        row_count = rows.count() if row_count is None else row_count
-        cuts = None if fits_one_task(row_count) else _Cuts.find(rows, keys, order, row_count)
+        cuts = _Cuts.find(rows, keys, order, row_count)
         if cuts is None:
             merged = rows.repartition(*keys).groupBy(*keys, *order).agg(*merge)
         elif cuts.many_ties:
             merged = cuts.slice(rows.groupBy(*keys, *order).agg(*merge))
         else:
             slices = cuts.slice(rows).repartition(*keys, "_slice")
-            merged = slices.groupBy(*keys, "_slice", *order, "_is_split", "_visiting").agg(*merge)
+            merged = slices.groupBy(*keys, "_slice", "_is_split", *order, "_visiting").agg(*merge)
         return cls(merged, keys, order, has_cuts=cuts is not None)
 
+    @classmethod
+    def of_greatest(
+        cls,
+        rows: DataFrame,
+        keys: Sequence[str],
+        order: Sequence[str],
+        value: str,
+        marker: str | None = None,
+        row_count: int | None = None,
+    ) -> Self:
+        """Like ``of`` with ``max(value)``, but cheaper: the window's own sort settles the ties.
+
+        The column ``marker`` may be set in one row of a position, and is kept whichever row wins.
+        The result also has ``NEXT_POSITION``, a struct of the following row's ``order`` columns.
+        """
+        markers = [marker] if marker else []
+        rows = rows.select(*keys, *order, *markers, value)
+        cuts = _Cuts.find(rows, keys, order, row_count)
+        if cuts and cuts.many_ties:
+            rows = rows.groupBy(*keys, *order, *markers).agg(F.max(value).alias(value))
+        tied = cls(cuts.slice(rows) if cuts else rows, keys, order, has_cuts=cuts is not None)
+
+        window, position = tied._slice().orderBy(*order, *markers, value), F.struct(*order)
+        columns = {NEXT_POSITION: F.lead(position).over(window)}
+        if marker:
+            # The marked row sorts last among its ties, right after the greatest of the others.
+            rival = F.when(F.lag(position).over(window) == position, F.lag(value).over(window))
+            columns[value] = F.greatest(value, rival)
+        is_last = ~F.col(NEXT_POSITION).eqNullSafe(position)
+        return replace(tied, sliced=tied.sliced.withColumns(columns).where(is_last))
+
     def rows(self) -> DataFrame:
         """The rows with the columns added so far."""
         if not self.has_cuts:
             return self.sliced
         return self.sliced.where("NOT _visiting").drop("_slice", "_is_split", "_visiting")
 
+    def with_column(self, name: str, value: Column) -> Self:
+        """Add a ``value`` that depends on the row alone."""
+        return replace(self, sliced=self.sliced.withColumn(name, value))
+
     def lead(self, name: str, value: Column) -> Self:
         """Add the next row's ``value``, null for a key's last row."""
-        following = F.lead(value).over(self._slice().orderBy(*self.order))
-        return replace(self, sliced=self.sliced.withColumn(name, following))
+        return self.with_column(name, F.lead(value).over(self._slice().orderBy(*self.order)))
 
     def running_max(self, name: str, value: Column) -> Self:
         """Add the greatest non-null ``value`` up to and including each row."""
@@ -83,7 +118,8 @@ class Ordered:
         return replace(self, sliced=sliced.drop(*_RUNNING_PARTS))
 
     def _slice(self) -> WindowSpec:
-        return Window.partitionBy(*self.keys, *(["_slice"] if self.has_cuts else []))
+        # With _is_split in the partition, a filter on it passes below the window and its shuffle.
+        return Window.partitionBy(*self.keys, *(["_slice", "_is_split"] if self.has_cuts else []))
 
     def _running(self, aggregate: Callable[[Column | str], Column], value: Column) -> DataFrame:
         """Aggregate inside the slice so far and, for split keys, over earlier and all slices."""
@@ -123,9 +159,12 @@ class _Cuts:
 
     @classmethod
     def find(
-        cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str], row_count: int
+        cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str], row_count: int | None
     ) -> Self | None:
-        """The cuts that a sample suggests, or None if no key fills a share."""
+        """The cuts that a sample suggests, or None if the rows are few or no key fills a share."""
+        row_count = rows.count() if row_count is None else row_count
+        if fits_one_task(row_count):
+            return None
 
         def is_cut(position: Column, index: Column) -> Column:
             previous_cut = F.get("_sampled", index - SAMPLES_PER_SHARE)

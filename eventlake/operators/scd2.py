@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from eventlake.operators.key_filter import is_worth_narrowing, key_filter
-from eventlake.operators.ordered import Ordered
+from eventlake.operators.ordered import NEXT_POSITION, Ordered
 from eventlake.runtime import cached
 from eventlake.schemas import extended
 from eventlake.tables import Batch, Commit, Table, TableSpec
@@ -83,11 +83,13 @@ class History:
     def _start(self) -> Column:
         return F.struct(*self.sequence_by)
 
-    def _values(self, table: Table) -> Column:
+    def _value_names(self, table: Table) -> list[str]:
         """The stored columns beside key and sequence, in the order in which they break ties."""
         placed = {*self.keys, *self.sequence_by, *self.tie_breakers, START_AT, END_AT}
-        others = (name for name in table.schema.names if name not in placed)
-        return F.struct(*self.tie_breakers, *others).alias("_values")
+        return [*self.tie_breakers, *(name for name in table.schema.names if name not in placed)]
+
+    def _values(self, table: Table) -> Column:
+        return F.struct(*self._value_names(table)).alias("_values")
 
     def _is_valid(self) -> Column:
         return reduce(and_, (F.col(name).isNotNull() for name in (*self.keys, *self.sequence_by)))
@@ -100,25 +102,29 @@ class History:
         valid = rows.where(self._is_valid())
         return valid.select(*self.keys, *self.sequence_by, self._values(table))
 
-    def _versions(self, candidates: DataFrame, row_count: int) -> DataFrame:
+    def _versions(
+        self, candidates: DataFrame, row_count: int, marker: str | None = None
+    ) -> DataFrame:
         """The greatest candidate for each key and sequence, ended by the key's next one."""
-        placed = {*self.keys, *self.sequence_by}
-        winners = (F.max(name).alias(name) for name in candidates.columns if name not in placed)
-        return (
-            Ordered.of(candidates, self.keys, self.sequence_by, *winners, row_count=row_count)
-            .lead(END_AT, self._start())
-            .rows()
-            .select("*", "_values.*", self._start().alias(START_AT))
+        winners = Ordered.of_greatest(
+            candidates, self.keys, self.sequence_by, "_values", marker, row_count
         )
+        ended = winners.rows().withColumnRenamed(NEXT_POSITION, END_AT)
+        return ended.select("*", "_values.*", self._start().alias(START_AT))
 
     def _changes(
         self, table: Table, incoming: DataFrame, stored: DataFrame, row_count: int
     ) -> DataFrame:
         """The change rows, given each key's ``stored`` versions from the first one touched on."""
-        row = F.struct(*table.schema.names)
+        # Of a stored version only the values and the end can change, so only they are kept twice.
+        changeable = [*self._value_names(table), END_AT]
         earlier = stored.select(
-            *self.keys, f"{START_AT}.*", self._values(table), row.alias("before")
+            *self.keys, f"{START_AT}.*", self._values(table), F.struct(*changeable).alias("_stored")
         )
         candidates = earlier.unionByName(incoming, allowMissingColumns=True)
-        versions = self._versions(candidates, row_count)
-        return change_rows(versions.select("before", row.alias("after")))
+        versions = self._versions(candidates, row_count, marker="_stored")
+
+        names = table.schema.names
+        old_row = F.struct(*(f"_stored.{name}" if name in changeable else name for name in names))
+        before, after = F.when(F.col("_stored").isNotNull(), old_row), F.struct(*names)
+        return change_rows(versions.select(before.alias("before"), after.alias("after")))

@@ -4,7 +4,7 @@ from collections.abc import Sequence
 from functools import reduce
 from operator import and_
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from eventlake.runtime import materialize, shuffle_partitions
@@ -20,12 +20,23 @@ SAMPLES_PER_SHARE = 8
 # About the square root of the most tasks that a scan has, which balances the two merges.
 MAX_MERGE_GROUPS = 1000
 
+# The most that rows may measure, as JSON text, to be broadcast.
+BROADCAST_BYTES = 32 * 2**20
+
 
 def fits_one_task(row_count: int) -> bool:
     """Whether it would do no harm if all of these rows had the same key."""
     return row_count <= TASK_ROWS
 
 
+def measured(rows: DataFrame) -> tuple[DataFrame, bool]:
+    """Write ``rows`` down, and tell from the same pass whether they may be broadcast."""
+    seen = Observation()
+    size = F.zeroifnull(F.sum(F.octet_length(F.to_json(F.struct(*rows.columns)))))
+    stored = materialize(rows.observe(seen, size.alias("bytes")))
+    return stored, seen.get["bytes"] <= BROADCAST_BYTES
+
+
 def share_sample(rows: DataFrame, row_count: int) -> DataFrame:
     """About ``SAMPLES_PER_SHARE`` rows per share, and so a bounded number for any ``row_count``.
 

@@ -86,6 +86,7 @@ def odd_shop(tmp_path_factory: pytest.TempPathFactory) -> str:
 def as_if_large(monkeypatch: pytest.MonkeyPatch) -> None:
     """Make a few rows take the paths that are meant for large inputs."""
     monkeypatch.setattr(skew, "TASK_ROWS", 4)
+    monkeypatch.setattr(skew, "BROADCAST_BYTES", 100)
 
 
 @pytest.fixture(params=["small", "large"])

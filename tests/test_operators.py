@@ -13,10 +13,11 @@ from pyspark.sql import functions as F
 from eventlake.operators import ranks
 from eventlake.operators.components import connected_components
 from eventlake.operators.itemsets import frequent_itemsets
-from eventlake.operators.key_filter import key_filter
+from eventlake.operators.key_filter import key_filter, read_exactly
 from eventlake.operators.ordered import Ordered
 from eventlake.operators.quality import Rules
 from eventlake.operators.skew import salted_join, salted_semi_join, with_group_values
+from eventlake.tables import TableSpec
 from tests.compare import assert_same_rows, rows_of
 from tests.rows import frame, plan_of
 
@@ -50,6 +51,29 @@ def test_ordered_functions_equal_plain_windows(spark, either_size, copies):
     assert_same_rows(actual, merged.select("*", *windows, F.sum(value).over(key)))
 
 
+@pytest.mark.parametrize("copies", [0, 2000])
+def test_ties_settled_by_sorting_equal_those_aggregated(spark, either_size, copies):
+    random = Random(3)
+    points = [(key, time and time % 90, value, None) for key, time, _, value in skewed_points()]
+    positions = list(dict.fromkeys(point[:2] for point in points))
+    points += [(*position, random.randrange(99), "marked") for position in positions[::2]]
+    points += [(*positions[0], 50, None)] * copies
+    rows = frame(spark, "key string, time int, value int, marker string", points)
+
+    merged = rows.groupBy("key", "time").agg(F.max("marker"), F.max("value"))
+    following = F.lead(F.struct("time")).over(Window.partitionBy("key").orderBy("time"))
+    actual = Ordered.of_greatest(rows, ["key"], ["time"], "value", "marker").rows()
+    assert_same_rows(actual, merged.select("*", following))
+
+
+def test_settling_ties_and_looking_ahead_share_one_shuffle_and_one_sort(spark, as_if_large):
+    points = frame(spark, POINTS, skewed_points())
+    winners = Ordered.of_greatest(points, ["key"], ["time", "tie"], "value")
+    plan = plan_of(winners.lead("next", F.col("value")).rows())
+    steps = ("Exchange hashpartitioning", "Sort [", "Aggregate")
+    assert [plan.count(step) for step in steps] == [1, 1, 0]
+
+
 def test_a_hot_key_is_cut_into_small_slices(spark, as_if_large):
     points = skewed_points()
     slices = ordered(frame(spark, POINTS, points)).sliced.groupBy("key", "_slice").count()
@@ -114,6 +138,19 @@ def test_a_key_filter_skips_intervals_that_ended_before_the_batch(spark):
     assert_same_rows(narrow(stored), [("a", 21), ("a", None)])
 
 
+@pytest.mark.parametrize(("padding", "is_salted"), [("", False), ("x" * 200, True)])
+def test_wanted_keys_are_broadcast_only_while_their_bytes_are_few(
+    spark, warehouse, as_if_large, padding, is_salted
+):
+    points = set(skewed_points())
+    table = warehouse.table(TableSpec("points", "Skewed points.", POINTS))
+    table.append(frame(spark, POINTS, points))
+    batch = frame(spark, "key string", zip(["hot", "hot", "k7", None, f"absent{padding}"]))
+    found = read_exactly(table, batch, ["key"])
+    assert ("_salt" in plan_of(found)) == is_salted
+    assert_same_rows(found, [point for point in points if point[0] in ("hot", "k7")])
+
+
 def test_components_equal_those_found_by_merging_sets(spark):
     random = Random(2)
     chain = random.sample(range(1000, 1100), 100)
