@@ -11,7 +11,7 @@ from pyspark.sql import SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from eventlake.layers import bronze, gold, silver
-from eventlake.layers.history import STATUS_HISTORY
+from eventlake.layers.history import CURRENT_STATUS, STATUS_HISTORY
 from eventlake.plans.progress import ProgressLog, progress_spec
 from eventlake.settings import PipelineSettings, SettingsError
 from eventlake.sources.records import BacklogGauge
@@ -144,8 +144,9 @@ def full_refresh(spark: SparkSession, settings: PipelineSettings) -> dict[str, b
 
 
 def existing_tables(warehouse: Warehouse) -> list[Table]:
-    """Open all tables that runs of the pipeline have created in ``warehouse``."""
-    specs = (*TABLES, bronze.RESUME_POINTS, progress_spec("bronze"), *_SIDE_TABLES)
+    """Open all tables that the pipeline and its change feed consumer have created."""
+    of_ingestion = (bronze.RESUME_POINTS, progress_spec("bronze"))
+    specs = (*TABLES, *of_ingestion, *_SIDE_TABLES, CURRENT_STATUS)
     return [warehouse.table(spec) for spec in specs if warehouse.has(spec)]
 
 

@@ -94,6 +94,7 @@ def test_a_report_names_the_setting_that_it_lacks(warehouse, name, setting):
 def test_current_statuses_follow_the_history(spark, output_of):
     open_versions = spark.table("cli_shop.gold_order_status_history").where("__END_AT IS NULL")
     assert output_of("follow") == f"order_current_status: {open_versions.count()} orders\n"
+    assert f"order_current_status: {open_versions.count()} rows" in output_of("status")
 
 
 def test_a_missing_setting_gives_a_message_and_a_failing_status(spark, capsys):
