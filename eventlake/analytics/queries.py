@@ -4,7 +4,7 @@ from datetime import UTC, date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from eventlake.analytics import customers, orders, products, revenue, sketches, status
+from eventlake.analytics import customers, orders, products, revenue, reversals, sketches, status
 from eventlake.sources.datasets import read_table
 from eventlake.tables import Warehouse
 
@@ -85,6 +85,16 @@ def revenue_without_resends(spark: SparkSession, sf_dir: str) -> DataFrame:
     return revenue.without_resends(_events(spark, sf_dir))
 
 
+def net_revenue_by_region(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """How much of each region's revenue remains after cancellations and returns."""
+    return reversals.net_revenue(_events(spark, sf_dir))
+
+
+def refunds_due(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The cancelled and returned orders that were paid, with the amount to give back."""
+    return reversals.refunds_due(_events(spark, sf_dir))
+
+
 def payment_mix_by_region(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Which payment methods each region uses."""
     return revenue.payment_mix(_events(spark, sf_dir))

@@ -251,3 +251,29 @@ WHERE amount > 0
 WINDOW same AS (PARTITION BY order_id, amount ORDER BY event_time, payment_id)
 QUALIFY seconds_apart <= 86400
 """
+
+_REVERSED = f"""(
+    SELECT order_id, new_status, event_time AS status_time FROM {VERSIONS}
+    WHERE end_time IS NULL AND new_status IN ('cancelled', 'returned'))"""
+
+REFUNDS_DUE = f"""
+SELECT order_id, reversed.new_status, status_time, round(sum(payment_amount), 2) AS refund_amount,
+       max(event_time) FILTER (payment_amount > 0) AS last_charged_at,
+       last_charged_at > status_time AS charged_afterwards
+FROM {PAYMENTS} JOIN {_REVERSED} reversed USING (order_id)
+WHERE isfinite(payment_amount) GROUP BY 1, 2, 3 HAVING refund_amount > 0
+"""
+
+NET_REVENUE_BY_REGION = f"""
+SELECT region, count(*) AS gross_orders, round(sum(amount), 2) AS gross_revenue,
+       count(*) FILTER (outcome = 'cancelled') AS cancelled_orders,
+       round(sum(if(outcome = 'cancelled', amount, 0)), 2) AS cancelled_revenue,
+       count(*) FILTER (outcome = 'returned') AS returned_orders,
+       round(sum(if(outcome = 'returned', amount, 0)), 2) AS returned_revenue,
+       count(*) FILTER (outcome IS NULL) AS net_orders,
+       round(sum(if(outcome IS NULL, amount, 0)), 2) AS net_revenue
+FROM (SELECT region, reversed.new_status AS outcome,
+             if(isfinite(total_amount), total_amount, 0) AS amount
+      FROM {ORDERS} LEFT JOIN {_REVERSED} reversed USING (order_id))
+GROUP BY region
+"""

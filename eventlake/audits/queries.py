@@ -2,7 +2,8 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from eventlake.audits import delivery, ordering, payloads, volume
+from eventlake.audits import delivery, ordering, payloads, totals, volume
+from eventlake.layers import gold
 from eventlake.layers.history import STATUS_HISTORY
 from eventlake.layers.silver import parse_flow
 from eventlake.sources.datasets import read_table, stream_in_batches, stream_table
@@ -71,6 +72,15 @@ def history_integrity_audit(spark: SparkSession, sf_dir: str) -> DataFrame:
     return ordering.history_faults(versions)
 
 
+def gold_consistency_audit(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Add the events to the gold aggregates batch by batch, and compare those with a recount."""
+    warehouse = Warehouse.scratch(spark)
+    events = stream_in_batches(spark, sf_dir, "order_events", 2, gold.source_columns())
+    gold.totals_flow(warehouse, events).run()
+    stored = gold.stored_totals(warehouse)
+    return totals.compare_totals(stored, read_table(spark, sf_dir, "order_events"))
+
+
 def event_volume_alerts(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The hourly volume of each event type, flagged where it stops, drops or spikes."""
     return volume.volume_alerts(read_table(spark, sf_dir, "order_events"))

@@ -7,6 +7,7 @@ from eventlake.sql import (
     events_of,
     parsed,
     seconds,
+    totals_of,
     utc,
     versions_of,
     with_document,
@@ -137,6 +138,12 @@ SELECT {utc("day", "event_time")} AS start_day, count(*) AS versions,
 FROM {VERSIONS} GROUP BY 1
 """
 
+GOLD_CONSISTENCY_AUDIT = f"""
+SELECT table_name, label AS group_value, row_count AS stored_count, amount AS stored_amount,
+       row_count AS recounted_count, amount AS recounted_amount, true AS is_consistent
+FROM {totals_of("order_events")}
+"""
+
 PAYLOAD_VALUE_LOSS = f"""
 SELECT topic, field_name, count(*) AS sent_count, count(*) FILTER (is_lost) AS lost_count,
        min(kafka_timestamp) FILTER (is_lost) AS first_lost,

@@ -51,6 +51,16 @@ def payments(events: DataFrame, *columns: Column | str) -> DataFrame:
     )
 
 
+def current_statuses(events: DataFrame) -> DataFrame:
+    """One row per updated order: ``order_id``, its last ``new_status`` and ``status_time``."""
+    return (
+        of_orders(events, ORDER_UPDATED)
+        .groupBy("order_id")
+        .agg(F.max(in_event_order("new_status")).alias("update"))
+        .selectExpr("order_id", "update.new_status", "update.event_time AS status_time")
+    )
+
+
 def status_steps(events: DataFrame) -> Ordered:
     """Each order's status versions, as in the stored history, each with the one that follows.
 

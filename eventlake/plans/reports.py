@@ -5,7 +5,7 @@ from datetime import UTC, datetime, timedelta
 
 from pyspark.sql import DataFrame
 
-from eventlake.analytics import customers, orders, products, revenue, sketches, status
+from eventlake.analytics import customers, orders, products, revenue, reversals, sketches, status
 from eventlake.audits import delivery, ordering, payloads, totals, volume
 from eventlake.layers import bronze, gold, silver
 from eventlake.layers.history import STATUS_HISTORY
@@ -99,6 +99,7 @@ REPORTS = {
     "layer_reconciliation": Report(volume.reconcile_layers, "raw", "events", "versions"),
     "lost_values": Report(payloads.lost_values, "raw"),
     "masked_statuses": Report(ordering.masked_statuses, "events"),
+    "net_revenue": Report(reversals.net_revenue, "events"),
     "offset_gaps": Report(delivery.offset_gaps, "raw"),
     "order_funnel": Report(orders.funnel_by_region, "events"),
     "order_lifecycle": Report(orders.lifecycle, "events"),
@@ -108,6 +109,7 @@ REPORTS = {
     "payment_reconciliation": Report(orders.reconcile_payments, "events"),
     "price_check": Report(products.price_check, "events", "products"),
     "raw_inventory": Report(bronze.daily_inventory, "raw"),
+    "refunds_due": Report(reversals.refunds_due, "events"),
     "resent_messages": Report(delivery.resent_messages, "raw"),
     "revenue_restatements": Report(revenue.restatements, "events"),
     "revenue_without_resends": Report(revenue.without_resends, "events"),

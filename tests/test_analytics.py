@@ -4,9 +4,10 @@ from math import nan
 
 from eventlake.analytics.orders import double_charges
 from eventlake.analytics.revenue import restatements
+from eventlake.analytics.reversals import net_revenue, refunds_due
 from eventlake.schemas import EVENT
 from tests.compare import assert_same_rows, rows_of
-from tests.rows import START, at, created, frame, paid
+from tests.rows import START, at, created, frame, paid, updated
 
 
 def test_a_double_charge_repeats_the_amount_under_a_new_id_within_a_day(spark, either_size):
@@ -32,3 +33,33 @@ def test_an_order_ingested_from_closing_time_on_restates_its_day(spark):
         restatements(frame(spark, EVENT, events)),
         [(START.date(), 1, 1.0, 2, 2.0, at(90)), (at(24).date(), 1, 0.0, 0, 0.0, at(24))],
     )
+
+
+def test_a_refund_is_due_while_a_reversed_order_has_a_positive_balance(spark):
+    events = [
+        *(updated(order, 5, "cancelled") for order in ("due", "reinstated", "repaid", "unpaid")),
+        updated("reinstated", 6, "confirmed"),
+        updated("late", 5, "returned"),
+        *(paid(order, 1, "p", payment_amount=8.0) for order in ("due", "reinstated", "repaid")),
+        paid("due", 2, "p", payment_amount=10.0),
+        paid("due", 7, "part back", payment_amount=-3.0),
+        paid("due", 8, "test", payment_amount=nan),
+        paid("repaid", 7, "all back", payment_amount=-8.0),
+        paid("late", 6, "p", payment_amount=1.0),
+    ]
+    assert_same_rows(
+        refunds_due(frame(spark, EVENT, events)),
+        [
+            ("due", "cancelled", at(5), 7.0, at(2), False),
+            ("late", "returned", at(5), 1.0, at(6), True),
+        ],
+    )
+
+
+def test_net_revenue_counts_each_order_once_under_its_last_status(spark):
+    amounts = {"kept": 1.0, "reinstated": 2.0, "cancelled": 4.0, "returned": 8.0, "test": nan}
+    events = [created(order, 0, total_amount=amount) for order, amount in amounts.items()] * 2
+    events += [updated(order, 1, "cancelled") for order in ("reinstated", "cancelled", "unknown")]
+    events += [updated("reinstated", 2, None), updated("returned", 2, "returned")]
+    totals = net_revenue(frame(spark, EVENT, events))
+    assert rows_of(totals) == [(None, 5, 15.0, 1, 4.0, 1, 8.0, 3, 3.0)]
