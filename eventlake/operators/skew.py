@@ -125,6 +125,50 @@ def salted_join(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataF
     return joined.drop("_left", "_right")
 
 
+def split_join(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
+    """An inner, left, semi or anti join by shuffle in which a key may be hot among ``rows``.
+
+    Such a key is joined in a cell per ``TASK_ROWS`` rows, and only its rows of ``table`` are
+    copied. The keys of ``rows`` are sampled first, so they should be cheap to read.
+    """
+    keys = list(keys)
+    hot = materialize(
+        rows.select(keys)
+        .sample(min(SAMPLES_PER_SHARE / TASK_ROWS, 1.0), seed=0)
+        .groupBy(F.xxhash64(*keys).alias("_hot"))
+        .agg(F.ceil(F.count("*") / SAMPLES_PER_SHARE).alias("_cells"))
+        .where("_cells > 1")
+        .orderBy(F.desc("_cells"))
+        .limit(MAX_SHARES)
+    )
+
+    def in_cells(side: DataFrame, cell: Column) -> DataFrame:
+        marked = side.join(F.broadcast(hot), F.xxhash64(*keys) == F.col("_hot"), "left")
+        return marked.withColumn("_cell", cell).drop("_hot", "_cells")
+
+    cells = F.coalesce("_cells", F.lit(1))
+    left = in_cells(rows, F.spark_partition_id() % cells)
+    right = in_cells(table, F.explode(F.sequence(F.lit(0), cells - 1)))
+    return left.join(right, [*keys, "_cell"], how).drop("_cell")
+
+
+class Lookup:
+    """A table that is written down once and then joined to large inputs by ``keys``.
+
+    It is broadcast if its measured size allows, and otherwise shuffled with hot keys split.
+    """
+
+    def __init__(self, table: DataFrame, keys: Sequence[str]) -> None:
+        self.table, self.is_small = measured(table)
+        self.keys = list(keys)
+
+    def join(self, rows: DataFrame, how: str = "inner") -> DataFrame:
+        """Join with ``rows`` on the left."""
+        if self.is_small:
+            return rows.join(F.broadcast(self.table), self.keys, how)
+        return split_join(rows, self.table, self.keys, how)
+
+
 def _salted(rows: DataFrame) -> DataFrame:
     salt = F.pmod(F.xxhash64(*rows.columns), F.lit(shuffle_partitions(rows)))
     return rows.withColumn("_salt", salt)

@@ -2,15 +2,25 @@
 
 import tempfile
 import uuid
+from collections import Counter
 from collections.abc import Callable, Iterable, Iterator
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import ExitStack, contextmanager
+from contextlib import contextmanager
+from contextvars import ContextVar, copy_context
+from threading import Lock
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
 _TIMESTAMP_TYPE = "spark.sql.parquet.outputTimestampType"
 
+# How many writes of each session rely on the timestamp type that the first of them has set.
+_writes: Counter[str] = Counter()
+_writes_lock = Lock()
+
+# The folders that ``materialize`` has made inside the innermost ``scratch_scope``.
+_scoped_folders: ContextVar[list[str] | None] = ContextVar("scoped_folders", default=None)
+
 
 def shuffle_partitions(rows: DataFrame) -> int:
     """The number of tasks over which the session spreads a shuffle."""
@@ -39,24 +49,63 @@ def scratch_folder(spark: SparkSession) -> str:
 
 
 def write_parquet(rows: DataFrame, folder: str, **options: object) -> None:
-    """Write ``rows`` to a new folder, with timestamps as microseconds unless the session objects.
+    """Write ``rows`` to a new folder, with timestamps as microseconds unless the session objects."""
+    with micros_timestamps(rows.sparkSession):
+        rows.write.save(folder, "parquet", **options)
+
+
+@contextmanager
+def micros_timestamps(spark: SparkSession) -> Iterator[None]:
+    """Have Parquet timestamps written as microseconds, unless the session has made its own choice.
 
     Spark's default encoding for them is much slower and has no statistics to skip files by. It can
-    only be chosen in the session, so it is set just for this write.
+    only be chosen in the session, so it stays set until the last thread has left such a block.
     """
-    conf = rows.sparkSession.conf
-    with ExitStack() as afterwards:
-        if conf.get(_TIMESTAMP_TYPE, None) is None:
-            conf.set(_TIMESTAMP_TYPE, "TIMESTAMP_MICROS")
-            afterwards.callback(conf.unset, _TIMESTAMP_TYPE)
-        rows.write.save(folder, "parquet", **options)
+    session = spark._jsparkSession.sessionUUID()
+    with _writes_lock:
+        ours = session in _writes or spark.conf.get(_TIMESTAMP_TYPE, None) is None
+        if ours:
+            _writes[session] += 1
+            spark.conf.set(_TIMESTAMP_TYPE, "TIMESTAMP_MICROS")
+    try:
+        yield
+    finally:
+        if ours:
+            with _writes_lock:
+                _writes[session] -= 1
+                if not _writes[session]:
+                    del _writes[session]
+                    spark.conf.unset(_TIMESTAMP_TYPE)
 
 
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once and cut their lineage, in a way that survives lost executors."""
-    folder = scratch_folder(rows.sparkSession)
-    write_parquet(rows, folder)
-    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
+    return materialize_job(rows.sparkSession, lambda: rows)
+
+
+def materialize_job(spark: SparkSession, job: Callable[[], DataFrame]) -> DataFrame:
+    """Materialize the result of ``job``, and remove whatever it materialized on the way."""
+    folder = scratch_folder(spark)
+    if (scope := _scoped_folders.get()) is not None:
+        scope.append(folder)
+    with scratch_scope(spark):
+        rows = job()
+        write_parquet(rows, folder)
+    return spark.read.schema(rows.schema).parquet(folder)
+
+
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Remove what was materialized inside the block when it ends; those rows are then gone."""
+    folders: list[str] = []
+    outer = _scoped_folders.set(folders)
+    try:
+        yield
+    finally:
+        _scoped_folders.reset(outer)
+        for folder in folders:
+            path = spark._jvm.org.apache.hadoop.fs.Path(folder)
+            path.getFileSystem(spark._jsc.hadoopConfiguration()).delete(path, True)
 
 
 @contextmanager
@@ -73,6 +122,6 @@ def run_together(spark: SparkSession, actions: Iterable[Callable[[], object]]) -
     """Run independent Spark actions side by side; raise the first failure once all have ended."""
     in_job_group = inheritable_thread_target(spark)
     with ThreadPoolExecutor() as pool:
-        running = [pool.submit(in_job_group(action)) for action in actions]
+        running = [pool.submit(copy_context().run, in_job_group(action)) for action in actions]
     for action in running:
         action.result()
