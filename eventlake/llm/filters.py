@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from eventlake.llm.decontamination import find_contamination
-from eventlake.llm.near_duplicates import near_duplicate_groups
+from eventlake.llm.near_duplicates import JaccardJoin
 from eventlake.llm.quality import judge_quality
 from eventlake.llm.toxicity import ToxicityModel
 from eventlake.operators.skew import Lookup
@@ -25,7 +25,7 @@ def drop_near_duplicates(docs: DataFrame) -> DataFrame:
 
     Of repeated rows one stays. Rows without words are like no other, so they all stay.
     """
-    groups = near_duplicate_groups(docs, doc_id=_row_key())
+    groups = JaccardJoin(doc_id=_row_key()).groups(docs)
     firsts = groups.where("doc_id = component_id").select("doc_id")
     distinct = _keyed(docs).dropDuplicates(["doc_id"])
     return distinct.join(firsts, "doc_id", "left_semi").select("row.*")

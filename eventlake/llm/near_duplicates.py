@@ -1,13 +1,15 @@
-"""Groups of near duplicates, by an exact Jaccard self-join on word shingles.
+"""An exact Jaccard self-join on word shingles, and the groups of near duplicates that it links.
 
-Sets that share a prefix signature are candidates, and every link is verified on the sets. To spare
-a group of near copies its quadratic number of pairs, each set is first compared only with the most
-promising holder of each of its signatures. Then all candidates that still lie in different groups
-are compared. So every pair that was never compared is either dissimilar or in one group already.
+Sets that share a prefix signature are candidates, and every link is verified on the sets. For groups
+alone, most pairs don't matter. So each set is first compared only with the most promising holder of
+each of its signatures, and then all candidates that still lie in different groups are. Every pair
+that was never compared is thus either dissimilar or in one group already.
 """
 
+from dataclasses import dataclass
 from fractions import Fraction
 from math import ceil
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -20,54 +22,100 @@ from eventlake.operators.skew import Lookup, salted_join, split_join
 from eventlake.runtime import materialize, materialize_job
 
 
-def near_duplicate_groups(
-    docs: DataFrame,
-    *,
-    doc_id: ColumnOrName = "doc_id",
-    text: ColumnOrName = "text",
-    width: int = 5,
-    threshold: float = 0.8,
-    class_limits: tuple[int, ...] = (32, 1024),
-    block_words: int = 500_000,
-) -> DataFrame:
-    """Each row's ``doc_id``, ``n_shingles`` and ``component_id``, the least id linked with it.
+class Links(NamedTuple):
+    """``pairs`` of ``left_id``, ``right_id`` and ``jaccard``; ``members``: ``doc_id``, ``class_id``."""
+
+    pairs: DataFrame
+    members: DataFrame
+
+
+@dataclass(frozen=True)
+class JaccardJoin:
+    """Links rows whose sets have a Jaccard similarity of ``threshold`` or more.
 
     A text's set holds its distinct runs of ``width`` words, split at white space and with A to Z
-    lower-cased; a shorter text is one shingle. Shingles are compared by 64-bit hashes. Two rows
-    link if the Jaccard similarity of their sets is ``threshold`` or more, so repeated rows do.
-    A null or blank text has an empty set and is its own group. A null id names a group only if it
-    has no other.
+    lower-cased; a shorter text is one shingle. Shingles are compared by 64-bit hashes. Repeated
+    rows link. A null or blank text has an empty set and links with nothing. A null id names a group
+    or a class only if it has no other.
 
     ``class_limits`` are those of ``PrefixScheme``. A task holds about 100 bytes for each of
-    ``block_words``; the shuffle is leanest if they are five times the root of all words, or more.
+    ``block_words``.
     """
-    if width < 1 or not 0 < threshold <= 1:
-        raise ValueError("width must be positive, and threshold above 0 and at most 1")
-    spark = docs.sparkSession
-    scheme = PrefixScheme(Fraction(threshold).limit_denominator(10**6), class_limits)
-
-    def job() -> DataFrame:
-        members = docs.select(column(doc_id).alias("doc_id"), identify(text).alias("text"))
-        members = materialize(members.select("doc_id", "text.*"))
-        words = members.agg(F.sum("n_words")).first()[0] or 0
-        blocks = max(ceil(words / block_words), spark.sparkContext.defaultParallelism)
-        sets = materialize(signed_sets(docs, text, width, scheme, blocks))
-        return _name_groups(members, sets, _components(sets, scheme.threshold))
 
-    return materialize_job(spark, job)
+    width: int = 5
+    threshold: float = 0.8
+    class_limits: tuple[int, ...] = (32, 1024)
+    block_words: int = 500_000
+    doc_id: ColumnOrName = "doc_id"
+    text: ColumnOrName = "text"
+
+    def __post_init__(self) -> None:
+        if self.width < 1 or not 0 < self.threshold <= 1:
+            raise ValueError("width must be positive, and threshold above 0 and at most 1")
+
+    def groups(self, docs: DataFrame) -> DataFrame:
+        """Each row's ``doc_id``, ``n_shingles`` and ``component_id``, the least id linked with it."""
+
+        def job() -> DataFrame:
+            members, sets = self._sets(docs)
+            return _name_groups(members, sets, _components(sets, self._fraction))
+
+        return materialize_job(docs.sparkSession, job)
+
+    def links(self, docs: DataFrame) -> Links:
+        """All links between classes of rows with the same words, each named by its least id.
+
+        A family of near copies has quadratically many; ``groups`` does without listing them.
+        """
+        members, sets = self._sets(docs)
+        entries = _entries(_signed(sets))
+        candidates = salted_join(entries.where(_may_be_smaller()), _as_other(entries), ["signature"])
+        pairs = _verified(candidates.where(_within_reach()), sets, self._fraction)
+
+        firsts = members.groupBy("digest").agg(F.min("doc_id").alias("class_id"))
+        classes = materialize(sets.select("digest", "node").join(firsts, "digest"))
+        for end in ("low", "high"):
+            names = classes.selectExpr(f"node AS {end}", f"class_id AS {end}_id")
+            pairs = split_join(pairs, names, [end], "inner")
+        ids = F.array_sort(F.array("low_id", "high_id"))
+        return Links(
+            pairs.select(ids[0].alias("left_id"), ids[1].alias("right_id"), "jaccard"),
+            split_join(members, classes, ["digest"], "left").select(
+                "doc_id", F.coalesce("class_id", "doc_id").alias("class_id")
+            ),
+        )
+
+    @property
+    def _fraction(self) -> Fraction:
+        return Fraction(self.threshold).limit_denominator(10**6)
+
+    def _sets(self, docs: DataFrame) -> tuple[DataFrame, DataFrame]:
+        """Each row's ``doc_id`` and ``digest``, and the ``signed_sets`` of the digests."""
+        identified = docs.select(column(self.doc_id).alias("doc_id"), identify(self.text).alias("it"))
+        members = materialize(identified.select("doc_id", "it.*"))
+        words = members.agg(F.sum("n_words")).first()[0] or 0
+        cores = docs.sparkSession.sparkContext.defaultParallelism
+        blocks = max(ceil(words / self.block_words), cores)
+        scheme = PrefixScheme(self._fraction, self.class_limits)
+        return members, materialize(signed_sets(docs, self.text, self.width, scheme, blocks))
 
 
 def _components(sets: DataFrame, threshold: Fraction) -> DataFrame:
     """The ``root`` of every linked ``node`` that isn't a root itself."""
-    signed = sets.select("node", "size", "signature", "reach").where(F.size("signature") > 0)
-    roots = connected_components(_verified(_pivot_pairs(_entries(signed)), sets, threshold))
+    signed = _signed(sets)
+    stars = _verified(_pivot_pairs(_entries(signed)), sets, threshold)
+    roots = connected_components(stars.drop("jaccard"))
     undecided = _undecided(_entries(_with_root(signed, roots)))
     if undecided.isEmpty():
         return roots
-    missed = _verified(_pairs_across_groups(undecided), sets, threshold)
+    missed = _verified(_pairs_across_groups(undecided), sets, threshold).drop("jaccard")
     return roots if missed.isEmpty() else connected_components(roots.union(missed))
 
 
+def _signed(sets: DataFrame) -> DataFrame:
+    return sets.select("node", "size", "signature", "reach").where(F.size("signature") > 0)
+
+
 def _entries(signed: DataFrame) -> DataFrame:
     """A row for each signature of each set."""
     lists = ["signature", "reach"]
@@ -84,7 +132,7 @@ def _pivot_pairs(entries: DataFrame) -> DataFrame:
         .select("signature", "best.node", "best.size", "best.reach")
     )
     pairs = split_join(entries, _as_other(pivots), ["signature"], "inner")
-    return pairs.where(_within_reach() & (F.col("node") != F.col("other_node")))
+    return pairs.where(_within_reach())
 
 
 def _undecided(entries: DataFrame) -> DataFrame:
@@ -101,15 +149,13 @@ def _pairs_across_groups(entries: DataFrame) -> DataFrame:
             F.min("size").alias("size"), F.max("reach").alias("reach")
         )
     )
-    # The smaller set of a similar pair reaches at least its own size.
-    may_be_smaller = F.col("reach") >= F.col("size")
     meetings = materialize(
-        salted_join(groups.where(may_be_smaller), _as_other(groups), ["signature"])
+        salted_join(groups.where(_may_be_smaller()), _as_other(groups), ["signature"])
         .where(_within_reach() & (F.col("root") != F.col("other_root")))
         .drop("size", "reach")
     )
     visitors = materialize(
-        salted_join(entries.where(may_be_smaller), meetings, ["signature", "root"])
+        salted_join(entries.where(_may_be_smaller()), meetings, ["signature", "root"])
         .where(_within_reach())
         .drop("other_size", "other_reach")
     )
@@ -118,19 +164,23 @@ def _pairs_across_groups(entries: DataFrame) -> DataFrame:
 
 
 def _verified(candidates: DataFrame, sets: DataFrame, threshold: Fraction) -> DataFrame:
-    """The distinct pairs of ``node`` and ``other_node`` whose sets are similar."""
+    """The similar pairs among ``node`` and ``other_node``, as ``low``, ``high`` and ``jaccard``."""
     ends = ["node", "other_node"]
     pairs = candidates.select(F.least(*ends).alias("low"), F.greatest(*ends).alias("high"))
-    sides = materialize(pairs.distinct()).withColumn("node", F.explode(F.array("low", "high")))
+    pairs = materialize(pairs.where("low < high").distinct())
+    sides = pairs.withColumn("node", F.explode(F.array("low", "high")))
     needed = Lookup(sides.select("node").distinct(), ["node"])
     wanted = needed.join(sets.select("node", "size", "tokens"), "left_semi")
-    common = F.expr("bigint(size(array_intersect(sets[0], sets[1])))")
+    # Through a generator, so that the filter doesn't intersect the sets again.
+    intersect = F.expr("explode(array(bigint(size(array_intersect(sets[0], sets[1])))))")
+    common, union = F.col("common"), F.col("sizes") - F.col("common")
     return materialize(
         split_join(sides, wanted, ["node"], "inner")
         .groupBy("low", "high")
         .agg(F.collect_list("tokens").alias("sets"), F.sum("size").alias("sizes"))
-        .where(common * threshold.denominator >= (F.col("sizes") - common) * threshold.numerator)
-        .select("low", "high")
+        .withColumn("common", intersect)
+        .where(common * threshold.denominator >= union * threshold.numerator)
+        .select("low", "high", (common / union).alias("jaccard"))
     )
 
 
@@ -159,3 +209,8 @@ def _as_other(rows: DataFrame) -> DataFrame:
 
 def _within_reach() -> Column:
     return F.expr("size <= other_reach AND other_size <= reach")
+
+
+def _may_be_smaller() -> Column:
+    """The smaller set of a similar pair reaches at least its own size."""
+    return F.expr("reach >= size")

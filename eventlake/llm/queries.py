@@ -9,13 +9,13 @@ from eventlake.llm.license_templates import NAMES
 from eventlake.llm.licenses import scan_licenses
 from eventlake.llm.main_text import extract_main_text
 from eventlake.llm.mixing import Mixer
-from eventlake.llm.near_duplicates import near_duplicate_groups
+from eventlake.llm.near_duplicates import JaccardJoin
 from eventlake.llm.quality import judge_quality
 from eventlake.llm.sampling import is_held_out
 from eventlake.llm.suffix_tree import fit_suffix_tree
 from eventlake.llm.tables import read_corpus_table
 from eventlake.llm.toxicity import ToxicityModel, fit_toxicity_model
-from eventlake.llm.url_filter import ALLOW, BLOCK, filter_urls
+from eventlake.llm.url_filter import ALLOW, BLOCK, filter_urls, fit_url_model, has_spam_word
 
 # One document in so many is held out from the classifiers, and from the language model.
 CLASSIFIER_FOLDS = 5
@@ -106,11 +106,12 @@ def license_findings(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
-    """Whether to allow or block every page's URL."""
+    """Whether to allow or block every page's URL: by rule, or else by its likeness to spam."""
     names = ("host", "path", "verdict")
     structs = (F.struct(*(F.lit(it).alias(n) for it, n in zip(rule, names))) for rule in URL_RULES)
     rules = spark.tvf.inline(F.array(*structs))
-    return filter_urls(read_corpus_table(spark, folder, "pages"), rules)
+    pages = read_corpus_table(spark, folder, "pages")
+    return filter_urls(pages, rules, fit_url_model(pages, blocked=has_spam_word("url")))
 
 
 def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
@@ -145,4 +146,4 @@ def benchmark_overlaps(spark: SparkSession, folder: str) -> DataFrame:
 
 def duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's group of near duplicates."""
-    return near_duplicate_groups(read_corpus_table(spark, folder, "documents"))
+    return JaccardJoin().groups(read_corpus_table(spark, folder, "documents"))

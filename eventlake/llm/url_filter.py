@@ -16,8 +16,14 @@ from eventlake.runtime import materialize, scratch_scope
 
 ALLOW, BLOCK = "allow", "block"
 
+# Words in the names of advertising, gambling, adult and pharmacy sites.
+SPAM_WORDS = "ads adult bet bets betting casino escort pills poker porn slots spam viagra xxx".split()
+
 # The block rate of a suffix starts from the overall rate, with the weight of this many URLs.
 _PRIOR_URLS = 20
+# A URL sees the statistics of the other folds only. With its own label in them, the trees would
+# learn to read that off a rare suffix, and fail on new URLs.
+_FOLDS = 5
 
 
 @dataclass(frozen=True)
@@ -39,26 +45,27 @@ class UrlModel:
 def filter_urls(
     pages: DataFrame,
     rules: DataFrame,
+    model: UrlModel,
     *,
     page_id: ColumnOrName = "page_id",
     url: ColumnOrName = "url",
-    model: UrlModel | None = None,
 ) -> DataFrame:
     """Each row's ``page_id``, ``host``, ``path``, ``rule``, ``verdict`` and the model's ``risk``.
 
-    A rule decides where one fits (see ``apply_rules``), and the model elsewhere. By default it
-    learns from the URLs that the rules decide, and so extends them to URLs that look alike; if they
-    decide none, all are allowed. A null URL is judged as an empty one.
+    A rule decides where one fits (see ``apply_rules``), and the model elsewhere. A null URL is
+    judged as an empty one.
     """
-    urls = parse_urls(pages, url, column(page_id).alias("page_id"))
-    ruled = materialize(apply_rules(urls, rules))
-    is_blocked = F.col("verdict") == BLOCK
-    model = model or fit_url_model(ruled, blocked=is_blocked)
+    ruled = apply_rules(parse_urls(pages, url, column(page_id).alias("page_id")), rules)
     predicted = F.when(F.col("risk") >= 0.5, BLOCK).otherwise(ALLOW)
     verdict = F.coalesce("verdict", predicted).alias("verdict")
     return model.with_risk(ruled).select("page_id", "host", "path", "rule", verdict, "risk")
 
 
+def has_spam_word(url: ColumnOrName) -> Column:
+    """A weak label for a crawl that has no others: whether the host names a kind of spam."""
+    return F.arrays_overlap(F.split(host_of(url), "[^a-z]+"), F.lit(SPAM_WORDS))
+
+
 def parse_urls(rows: DataFrame, url: ColumnOrName, *keep: Column) -> DataFrame:
     """The columns to ``keep``, and each row's ``url``, ``host`` and ``path``."""
     parts = {"url": or_empty(url), "host": host_of(url), "path": path_of(url)}
@@ -83,9 +90,14 @@ def fit_url_model(
     if prior in (0, 1):
         return UrlModel(prior)
 
-    rate = (F.sum("label") + _PRIOR_URLS * prior) / (F.count("*") + _PRIOR_URLS)
-    summary = F.array(rate, F.count("*") / total).alias("statistics")
-    statistics = [Lookup(urls.groupBy(it).agg(summary), ["suffix"]) for it in _suffixes()]
+    def without(fold: int) -> Column:
+        count = F.count_if(F.col("fold") != fold)
+        blocks = F.count_if((F.col("fold") != fold) & (F.col("label") == 1))
+        return F.array(prior + (blocks - prior * count) / (count + _PRIOR_URLS), count / total)
+
+    summary = F.array(*map(without, range(_FOLDS))).alias("statistics")
+    folded = urls.withColumn("fold", _fold())
+    statistics = [Lookup(folded.groupBy(it).agg(summary), ["suffix"]) for it in _suffixes()]
     with scratch_scope(urls.sparkSession):
         sample = materialize(_with_features(sample_per_label(urls, sample_size), statistics, prior))
         learner = GBTClassifier(maxIter=trees, maxDepth=depth, stepSize=0.3, seed=0)
@@ -136,13 +148,17 @@ def _suffixes() -> list[Column]:
     return [suffix.alias("suffix") for suffix in (*domains, extension)]
 
 
+def _fold() -> Column:
+    return F.pmod(F.hash("url"), F.lit(_FOLDS))
+
+
 def _with_features(urls: DataFrame, statistics: Sequence[Lookup], prior: float) -> DataFrame:
     rows = urls.withColumn("features", F.array(*lexical_features().values()))
-    unseen = F.lit([prior, 0.0])
+    of_suffix = F.coalesce(F.col("statistics")[_fold()], F.lit([prior, 0.0]))
     for suffix, table in zip(_suffixes(), statistics, strict=True):
         rows = (
             table.join(rows.select("*", suffix), "left")
-            .withColumn("features", F.concat("features", F.coalesce("statistics", unseen)))
+            .withColumn("features", F.concat("features", of_suffix))
             .drop("suffix", "statistics")
         )
     return rows.withColumn("features", array_to_vector("features"))
