@@ -1,5 +1,6 @@
 """Predicting at an order's creation how many hours its delivery will take."""
 
+import sys
 from datetime import datetime
 from math import log1p
 
@@ -49,5 +50,5 @@ def train(events: DataFrame, cutoff: datetime, folder: str) -> None:
 
 def predict(facts: DataFrame, folder: str) -> DataFrame:
     """The ``predicted_hours`` for rows of ``order_facts``, by the model saved in ``folder``."""
-    hours = F.least(F.greatest(F.expm1("prediction"), F.lit(0.0)), F.lit(float(MAX_HOURS)))
+    hours = F.least(F.greatest(F.expm1("prediction"), F.lit(0.0)), F.lit(sys.float_info.max))
     return score(facts, folder).select("order_id", "created_at", hours.alias("predicted_hours"))

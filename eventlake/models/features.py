@@ -17,13 +17,10 @@ _FEATURES = [
     "part_of_day",
     "has_amount",
     "log_amount",
-    "list_length",
+    "log_items",
 ]
 _VECTOR_SIZE = 512
 
-# Lists longer than this say no more about an order; it keeps rare huge ones from bending the fit.
-_LONG_LIST = 6
-
 
 def order_facts(events: DataFrame) -> DataFrame:
     """One row per order with the columns that the models need."""
@@ -43,7 +40,7 @@ def _with_features(facts: DataFrame) -> DataFrame:
             "part_of_day": F.floor(utc_hour_of_day("created_at") / 3).cast("string"),
             "has_amount": F.coalesce(amount > 0, F.lit(False)),
             "log_amount": F.log1p(F.greatest(amount, F.lit(0.0))),
-            "list_length": F.least(F.zeroifnull("item_count"), F.lit(_LONG_LIST)),
+            "log_items": F.log1p(F.zeroifnull("item_count")),
         }
     )
 

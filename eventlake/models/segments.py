@@ -41,11 +41,9 @@ def segment_customers(
     """
     profiles = materialize(customer_profiles(events, today))
     logs = F.array(*(F.log1p(F.greatest(name, F.lit(0))) for name in MEASURES))
-    distinct = sorted(point for (point,) in profiles.select(logs).distinct().take(segments + 1))
-    if len(distinct) <= segments:
-        # Too few points for k-means: each is a segment of its own.
-        place = F.array_position(F.lit(distinct).cast("array<array<double>>"), logs)
-        return profiles.withColumn("segment", (place - 1).cast("int"))
+    if not profiles.agg(F.min(logs) != F.max(logs)).first()[0]:
+        # K-means needs two different points.
+        return profiles.withColumn("segment", F.lit(0))
     points = profiles.withColumn("logs", array_to_vector(logs))
     scaler = StandardScaler(inputCol="logs", outputCol="features", withMean=True)
     clusters = KMeans(k=segments, predictionCol="segment", seed=seed, maxIter=30, tol=0.02)
