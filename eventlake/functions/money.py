@@ -1,17 +1,20 @@
 """Sums of amounts that don't depend on the order of the rows.
 
 Amounts arrive as doubles. Over billions of rows a plain sum drifts by cents with partitioning and
-batch boundaries, so two refreshes would disagree. A *subtotal* therefore adds ordinary amounts as
-decimals, and keeps what no decimal can hold (NaN, infinities, absurd sizes) in a double beside it.
+batch boundaries, so two refreshes would disagree. A *subtotal* therefore adds whole numbers: an
+amount's cents, in two halves so that a trillion rows overflow neither, and the billionths left over.
+What has no exact cents (NaN, infinities, absurd sizes) is kept in a double beside them.
 """
 
 from pyspark.sql import Column, WindowSpec
 from pyspark.sql import functions as F
 
-_DECIMAL = "decimal(38,12)"
-_DECIMAL_LIMIT = 1e14
+# Below this, a double holds an amount's cents exactly.
+_EXACT_LIMIT = 9e13
+_LOW_BITS = 22
 
-SUBTOTAL_TYPE = f"struct<exact: {_DECIMAL}, rest: double>"
+_PARTS = ("high_cents", "low_cents", "billionths", "rest")
+SUBTOTAL_TYPE = "struct<high_cents: bigint, low_cents: bigint, billionths: bigint, rest: double>"
 
 # Amounts that differ by less than this are the same amount of money.
 HALF_CENT = 0.005
@@ -26,15 +29,20 @@ def finite(amount: Column | str) -> Column:
 def subtotal(amount: Column | str) -> Column:
     """One amount as a subtotal."""
     amount = F.col(amount) if isinstance(amount, str) else amount
-    fits = F.abs(amount) < _DECIMAL_LIMIT
-    return F.struct(
-        F.when(fits, amount.cast(_DECIMAL)).alias("exact"), F.when(~fits, amount).alias("rest")
+    fits = F.abs(amount) < _EXACT_LIMIT
+    cents = F.rint(F.when(fits, amount) * 100)
+    parts = (
+        F.shiftright(cents.cast("long"), _LOW_BITS),
+        cents.cast("long").bitwiseAND(2**_LOW_BITS - 1),
+        F.rint((amount - cents / 100) * 1e9).cast("long"),
+        F.when(~fits, amount),
     )
+    return F.struct(*(part.alias(name) for name, part in zip(_PARTS, parts)))
 
 
 def add_subtotals(subtotals: Column, window: WindowSpec | None = None) -> Column:
     """Aggregate subtotals into one, per group or over ``window``."""
-    sums = {part: F.sum(subtotals[part]) for part in ("exact", "rest")}
+    sums = {part: F.sum(subtotals[part]) for part in _PARTS}
     if window is not None:
         sums = {part: total.over(window) for part, total in sums.items()}
     return F.struct(*(total.alias(part) for part, total in sums.items()))
@@ -42,7 +50,9 @@ def add_subtotals(subtotals: Column, window: WindowSpec | None = None) -> Column
 
 def rounded(total: Column) -> Column:
     """A subtotal as a double, rounded half-up to cents; null if it holds no amount."""
-    exact, rest = total["exact"], total["rest"]
+    high, low, billionths = (total[part].cast("decimal(19,0)") for part in _PARTS[:3])
+    exact = (high * 2**_LOW_BITS + low) * F.expr("0.01") + billionths * F.expr("0.000000001")
+    rest = total["rest"]
     return F.when(rest.isNull(), F.round(exact, 2).cast("double")).otherwise(
         F.round(rest + F.coalesce(exact.cast("double"), F.lit(0.0)), 2)
     )

@@ -61,6 +61,9 @@ def test_money_is_summed_first_and_then_rounded_half_up(spark):
         "both infinities": ([inf, -inf], nan),
         "beyond decimals": ([1e300, 1.0], 1e300),
         "no drift": ([1e13, *[0.001] * 1000, -1e13], 1.0),
+        "half a cent from many parts": ([0.0001] * 50, 0.01),
+        "more cents than a long holds": ([8e13] * 2000, 1.6e17),
+        "negative and large": ([-123456789.125, -0.01], -123456789.14),
     }
     rows = [(name, amount) for name, (amounts, _) in cases.items() for amount in amounts]
     sums = frame(spark, "name string, amount double", rows).groupBy("name").agg(money_sum("amount"))
