@@ -22,6 +22,9 @@ _NUMBER_WORDS = ("NaN", "Infinity", "-Infinity")
 
 _MISMATCH = "_mismatch"
 
+# The opening quote of a JSON string that begins with a bracket or a brace.
+_QUOTE_BEFORE_BRACKET = r'"(?=[\[{]|\\u00[57][bB])'
+
 
 def with_json_object(rows: DataFrame, name: str, text: str, schema: StructType) -> DataFrame:
     """Add the struct column ``name``, holding the fields of ``schema`` read from column ``text``.
@@ -51,30 +54,41 @@ def _object(text: Column, schema: StructType) -> Column:
     tolerant = StructType([StructField(f.name, _tolerant(f.dataType)) for f in schema])
 
     def convert(values: Column, field: StructField) -> Column:
-        value = _convert(values[field.name], field.dataType)
-        if isinstance(field.dataType, ArrayType):
-            last = F.from_json(text, StructType([StructField(field.name, StringType())]))
-            value = F.when(last[field.name].startswith("["), value)
+        value = _convert(values["read"][field.name], values["shape"][field.name], field.dataType)
         return value.alias(field.name)
 
     # The one-element array names the parsed values, so the text isn't parsed once per field.
-    parsed = F.array(F.from_json(text, tolerant))
+    parsed = F.array(_with_shape(text, tolerant))
     return F.transform(parsed, lambda values: F.struct(*(convert(values, f) for f in schema)))[0]
 
 
 def _tolerant(data_type: DataType) -> DataType:
-    if isinstance(data_type, ArrayType):
-        return ArrayType(_tolerant(data_type.elementType))
     return VariantType() if isinstance(data_type, NumericType) else StringType()
 
 
-def _convert(value: Column, data_type: DataType) -> Column:
+def _with_shape(text: Column, data_type: DataType) -> Column:
+    """The values as ``read``, and as a ``shape`` in which only real lists and objects begin so.
+
+    Read as text, a list and a string that spells one are the same. A variant would tell them apart,
+    but rejects objects with a repeated name.
+    """
+    marked = F.regexp_replace(text, _QUOTE_BEFORE_BRACKET, '" ')
+    return F.struct(
+        F.from_json(text, data_type).alias("read"), F.from_json(marked, data_type).alias("shape")
+    )
+
+
+def _convert(value: Column, shape: Column, data_type: DataType) -> Column:
     if isinstance(data_type, StringType):
         return value
     if isinstance(data_type, ArrayType):
-        return F.transform(value, lambda element: _convert(element, data_type.elementType))
+        elements = _with_shape(value, ArrayType(_tolerant(data_type.elementType)))
+        converted = F.zip_with(
+            elements["read"], elements["shape"], lambda a, b: _convert(a, b, data_type.elementType)
+        )
+        return F.when(shape.startswith("["), converted)
     if isinstance(data_type, StructType):
-        return F.when(value.startswith("{"), _object(value, data_type))
+        return F.when(shape.startswith("{"), _object(value, data_type))
     if isinstance(data_type, NumericType):
         is_word = F.schema_of_variant(value).isin("STRING", "BOOLEAN")
         value = F.when(~is_word | value.try_cast("string").isin(*_NUMBER_WORDS), value)

@@ -72,6 +72,17 @@ def test_a_bad_value_nulls_only_itself_wherever_it_stands(spark):
     assert_same_rows(parse(spark, map(json.dumps, documents)), map(expected, documents))
 
 
+def test_a_string_that_spells_a_list_or_an_object_is_neither(spark):
+    expected = {
+        '{"items": [{"name": "old"}], "items": "[none]"}': None,
+        '{"items": [{"name": "old"}], "items": "\\u005b]"}': None,
+        '{"items": "[]", "items": [{"name": "[new]"}]}': [{"name": "[new]", "price": None}],
+        json.dumps({"items": ['{"name": "ghost", "price": 5}']}): [None],
+        '{"items": [7, {"name": "a", "name": "{b}", "price": 1}]}': [None, {"name": "{b}", "price": 1}],
+    }
+    assert_same_rows(parse(spark, expected).select("text", "items"), expected.items())
+
+
 def test_a_long_message_is_read_to_its_end(spark):
     text = json.dumps({"note": "x" * 100_000, "items": [{"name": "n"}] * 400, "id": "last"})
     assert rows_of(parse(spark, [text]).select("id", F.size("items"))) == [("last", 400)]
