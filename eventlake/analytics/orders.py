@@ -1,7 +1,7 @@
 """Creation, payments and updates of each order, brought together."""
 
 from datetime import timedelta
-from itertools import pairwise
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -12,8 +12,8 @@ from eventlake.functions.instants import DAY, HOUR, elapsed, shifted
 from eventlake.functions.money import HALF_CENT, finite, money_sum
 from eventlake.operators.components import connected_components
 from eventlake.operators.ordered import Ordered
-from eventlake.operators.skew import with_group_values
-from eventlake.runtime import materialize
+from eventlake.operators.skew import split_join, with_group_values
+from eventlake.runtime import materialize, materialize_job
 from eventlake.schemas import (
     DOUBLE,
     INSTANT,
@@ -144,8 +144,8 @@ def double_charges(events: DataFrame, within: timedelta = DAY) -> DataFrame:
 def funnel_by_region(events: DataFrame) -> DataFrame:
     """Per region, how many orders were paid, then shipped, then delivered, and how fast.
 
-    On an order's timeline, where stages of the same instant stand in funnel order, an event
-    reaches its stage if the stage before has been reached by then.
+    An order reaches a stage at the first such event that isn't before its previous stage. The events
+    are read once, into distinct narrow steps; each stage then joins the orders still in the funnel.
     """
     announced = (
         is_type(ORDER_CREATED),
@@ -154,23 +154,29 @@ def funnel_by_region(events: DataFrame) -> DataFrame:
         _announces("delivered"),
     )
     stage = F.coalesce(*(F.when(condition, number) for number, condition in enumerate(announced)))
-    steps = events.withColumn("stage", stage).dropna(subset=["order_id", "stage"])
-    timeline = Ordered.of(steps, ["order_id"], ["event_time", "stage"], F.count("*"))
-    reaches = {"created": F.col("stage") == 0}
-    for number, (previous, name) in enumerate(pairwise(FUNNEL_STAGES), start=1):
-        timeline = timeline.running_max(f"was_{previous}", reaches[previous])
-        reaches[name] = F.col(f"was_{previous}") & (F.col("stage") == number)
-    return (
-        timeline.rows()
-        .groupBy("order_id")
-        .agg(*(_first_time(reaches[name]).alias(name) for name in FUNNEL_STAGES))
-        .join(orders(events, "region"), "order_id")
-        .groupBy("region")
-        .agg(
-            *(F.count(name).alias(f"{name}_orders") for name in FUNNEL_STAGES),
-            F.avg(elapsed("created", "delivered", HOUR)).alias("mean_delivery_hours"),
-        )
-    )
+    creation = F.min(F.when(is_type(ORDER_CREATED), in_event_order("region"))).alias("creation")
+
+    def job() -> DataFrame:
+        staged = events.withColumn("stage", stage).dropna(subset=["order_id", "stage"])
+        steps = materialize(staged.groupBy("stage", "order_id", "event_time").agg(creation))
+        firsts = steps.where("stage = 0").groupBy("order_id").agg(F.min("creation").alias("creation"))
+        reached = [firsts.selectExpr("*", "0 AS stage", "creation.event_time AS reached_at")]
+        for number in range(1, len(FUNNEL_STAGES)):
+            candidates = steps.where(F.col("stage") == number).drop("creation")
+            following = (
+                split_join(candidates, reached[-1].drop("stage"), ["order_id"], "inner")
+                .where("event_time >= reached_at")
+                .groupBy("order_id", "creation", "stage")
+                .agg(F.min("event_time").alias("reached_at"))
+            )
+            reached.append(materialize(following))
+        at = {name: F.col("stage") == number for number, name in enumerate(FUNNEL_STAGES)}
+        hours = F.when(at["delivered"], elapsed("creation.event_time", "reached_at", HOUR))
+        counts = (F.count_if(at[name]).alias(f"{name}_orders") for name in FUNNEL_STAGES)
+        regions = reduce(DataFrame.union, reached).groupBy("creation.region")
+        return regions.agg(*counts, F.avg(hours).alias("mean_delivery_hours"))
+
+    return materialize_job(events.sparkSession, job)
 
 
 def settlement_groups(events: DataFrame) -> DataFrame:
