@@ -10,6 +10,8 @@ DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
     # Unlike Spark's default encoding, this one has statistics to skip files by.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+    # Spark's own pattern for what to hide in logs and listings, and the broker login besides.
+    "spark.redaction.regex": "(?i)secret|password|token|access[.]?key|api[._]key|jaas",
     # Every batch runs the same plans. With isolation or the default cache of 100 classes, Spark
     # would compile their code again and again.
     "spark.sql.artifact.isolation.enabled": "false",
@@ -27,6 +29,9 @@ def start_session(settings: Mapping[str, str] | None = None) -> SparkSession:
     """
     if active := SparkSession.getActiveSession():
         return active
-    given = SparkContext.getOrCreate(SparkConf().setAll(list((settings or {}).items()))).getConf()
-    missing = {key: value for key, value in DEFAULTS.items() if not given.contains(key)}
-    return SparkSession.builder.config(map=missing).getOrCreate()
+    # Only a started JVM knows what spark-submit has set.
+    SparkContext._ensure_initialized(conf=SparkConf().setAll(list((settings or {}).items())))
+    conf = SparkConf().setAll(list((settings or {}).items()))
+    for key, value in DEFAULTS.items():
+        conf.setIfMissing(key, value)
+    return SparkSession.builder.config(conf=conf).getOrCreate()

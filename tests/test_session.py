@@ -13,6 +13,8 @@ given = {"spark.master": "local[1]", "spark.ui.enabled": "false"}
 spark = start_session(given | {"spark.sql.session.timeZone": "Asia/Tokyo"})
 for key in ("session.timeZone", "codegen.cache.maxEntries", "parquet.outputTimestampType"):
     print(spark.conf.get(f"spark.sql.{key}"))
+spark.conf.set("spark.kafka.api.key", "made-up")
+print(spark.sql("SET spark.kafka.api.key").first().value)
 """
 
 
@@ -24,4 +26,5 @@ def test_an_active_session_is_left_as_it_is(spark):
 def test_defaults_apply_only_where_nothing_is_set():
     command, root = [sys.executable, "-c", NEW_SESSION], Path(__file__).parents[1]
     printed = subprocess.run(command, cwd=root, capture_output=True, check=True, timeout=120).stdout
-    assert printed.decode().split() == ["Asia/Tokyo", "2000", "TIMESTAMP_MICROS"]
+    assert printed.decode().split()[:3] == ["Asia/Tokyo", "2000", "TIMESTAMP_MICROS"]
+    assert b"redacted" in printed and b"made-up" not in printed
