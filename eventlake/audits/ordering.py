@@ -7,9 +7,9 @@ from pyspark.sql import functions as F
 
 from eventlake.events import EVENT_ORDER, in_event_order, of_orders
 from eventlake.functions.instants import elapsed, utc_date
-from eventlake.operators.key_filter import key_filter
 from eventlake.operators.ordered import Ordered
 from eventlake.operators.scd2 import END_AT, START_AT
+from eventlake.operators.skew import Lookup
 from eventlake.schemas import ORDER_UPDATED, POSITION
 
 ARRIVAL_ORDER = ("kafka_timestamp", "offset", "topic", "partition")
@@ -23,12 +23,12 @@ def split_keys(events: DataFrame) -> DataFrame:
     """
     updates = of_orders(events, ORDER_UPDATED).select("order_id", "event_time", *POSITION)
     sources = updates.select("order_id", "topic", "partition").distinct()
-    # Few orders are split, so they are found first, and hardly any other's updates are shuffled.
+    # Few orders are split, so they are found first, and no other's updates are shuffled.
     split = sources.groupBy("order_id").count().where("count > 1")
-    of_split_orders = key_filter(split, ["order_id"])
     # A set of sources is bounded by the number of broker partitions.
     instants = (
-        of_split_orders(updates)
+        Lookup(split.select("order_id"), ["order_id"])
+        .join(updates, "left_semi")
         .distinct()
         .groupBy("order_id", "event_time")
         .agg(

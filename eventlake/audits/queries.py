@@ -3,10 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from eventlake.audits import delivery, ordering, payloads, totals, volume
-from eventlake.layers import gold
-from eventlake.layers.history import STATUS_HISTORY
+from eventlake.layers.history import STATUS_HISTORY, with_struct_bounds
 from eventlake.layers.silver import parse_flow
-from eventlake.sources.datasets import read_table, stream_in_batches, stream_table
+from eventlake.sources.datasets import read_table, stream_table
 from eventlake.tables import Warehouse
 
 
@@ -66,19 +65,15 @@ def out_of_order_updates(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def history_integrity_audit(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Merge the updates into a history batch by batch, and check its intervals day by day."""
-    events = stream_in_batches(spark, sf_dir, "order_events", 2, STATUS_HISTORY.source_columns)
-    versions = STATUS_HISTORY.flow(Warehouse.scratch(spark), events).run().read()
+    """Check, day by day, the intervals of the status history that an older installation stored."""
+    versions = with_struct_bounds(read_table(spark, sf_dir, "archived_status_history"))
     return ordering.history_faults(versions)
 
 
 def gold_consistency_audit(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Add the events to the gold aggregates batch by batch, and compare those with a recount."""
-    warehouse = Warehouse.scratch(spark)
-    events = stream_in_batches(spark, sf_dir, "order_events", 2, gold.source_columns())
-    gold.totals_flow(warehouse, events).run()
-    stored = gold.stored_totals(warehouse)
-    return totals.compare_totals(stored, read_table(spark, sf_dir, "order_events"))
+    """Compare the gold aggregates of an older installation with a recount of its events."""
+    additions = read_table(spark, sf_dir, "archived_gold_totals")
+    return totals.compare_totals(additions, read_table(spark, sf_dir, "archived_events"))
 
 
 def event_volume_alerts(spark: SparkSession, sf_dir: str) -> DataFrame:

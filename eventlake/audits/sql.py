@@ -3,7 +3,6 @@
 from eventlake.sql import (
     LAST_EVENT,
     UPDATES,
-    VERSIONS,
     events_of,
     parsed,
     seconds,
@@ -131,17 +130,38 @@ SELECT topic, ingest_day, count(*) AS bronze_rows, count(*) FILTER (NOT kept) AS
 FROM bronze LEFT JOIN history USING (topic, ingest_day) GROUP BY topic, ingest_day
 """
 
+_NEVER = "(TIMESTAMPTZ 'infinity', 0)"
+
 HISTORY_INTEGRITY_AUDIT = f"""
-SELECT {utc("day", "event_time")} AS start_day, count(*) AS versions,
-       count(*) FILTER (end_time IS NULL) AS open_versions,
-       0::BIGINT AS "overlaps", 0::BIGINT AS gaps, 0::BIGINT AS repeats
-FROM {VERSIONS} GROUP BY 1
+WITH starts AS (
+    SELECT order_id, event_time, "offset", count(*) AS copies,
+           bool_or(end_time IS NULL AND end_offset IS NULL) AS is_open,
+           max((coalesce(end_time, '-infinity'), coalesce(end_offset, -1))) AS last_end
+    FROM archived_status_history GROUP BY ALL),
+bounds AS (
+    SELECT *, if(is_open, {_NEVER}, last_end) AS ends,
+           coalesce(lead((event_time, "offset")) OVER later, {_NEVER}) AS next_starts
+    FROM starts WINDOW later AS (PARTITION BY order_id ORDER BY event_time, "offset"))
+SELECT {utc("day", "event_time")} AS start_day, sum(copies)::BIGINT AS versions,
+       count(*) FILTER (is_open) AS open_versions,
+       count(*) FILTER (ends > next_starts) AS "overlaps",
+       count(*) FILTER (ends < next_starts) AS gaps, sum(copies - 1)::BIGINT AS repeats
+FROM bounds GROUP BY 1
 """
 
 GOLD_CONSISTENCY_AUDIT = f"""
-SELECT table_name, label AS group_value, row_count AS stored_count, amount AS stored_amount,
-       row_count AS recounted_count, amount AS recounted_amount, true AS is_consistent
-FROM {totals_of("order_events")}
+WITH stored AS (
+    SELECT table_name, group_value AS label, sum(row_count)::BIGINT AS row_count,
+           round(sum(amount), 2) AS amount
+    FROM archived_gold_totals GROUP BY ALL)
+SELECT coalesce(stored.table_name, recount.table_name) AS table_name,
+       coalesce(stored.label, recount.label) AS group_value,
+       coalesce(stored.row_count, 0) AS stored_count, stored.amount AS stored_amount,
+       coalesce(recount.row_count, 0) AS recounted_count, recount.amount AS recounted_amount,
+       stored_count = recounted_count AND stored_amount IS NOT DISTINCT FROM recounted_amount
+       AS is_consistent
+FROM stored FULL JOIN {totals_of("archived_events")} AS recount
+ON stored.table_name = recount.table_name AND stored.label IS NOT DISTINCT FROM recount.label
 """
 
 PAYLOAD_VALUE_LOSS = f"""

@@ -3,25 +3,25 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from eventlake.functions.money import money_sum
 from eventlake.layers.gold import recomputed_totals
 
 
 def compare_totals(totals: DataFrame, events: DataFrame) -> DataFrame:
     """Each group of the stored gold aggregates beside a recount of all events.
 
-    A group that one side lacks has the count 0 there. Sums are exact, so while the pipeline is at
-    rest any difference is a fault, which a full refresh mends.
+    ``totals`` may have several rows for a group, such as one per batch, which are added up. A group
+    that one side lacks has the count 0 there. Sums are exact, so while the pipeline is at rest any
+    difference is a fault, which a full refresh mends.
     """
-    stored = totals.withColumn("side", F.lit("stored"))
-    recounted = recomputed_totals(events).withColumn("side", F.lit("recounted"))
-    return (
-        stored.unionByName(recounted)
-        .groupBy("table_name", "group_value")
-        .pivot("side", ["stored", "recounted"])
-        .agg(F.sum("row_count").alias("count"), F.sum("amount").alias("amount"))
-        .fillna(0, ["stored_count", "recounted_count"])
-        .withColumn(
-            "is_consistent",
-            F.expr("stored_count = recounted_count AND stored_amount <=> recounted_amount"),
-        )
-    )
+    recounted = recomputed_totals(events)
+    sides = {"stored": totals.select(*recounted.columns), "recounted": recounted}
+    stored, recounted = (rows.withColumn("side", F.lit(side)) for side, rows in sides.items())
+    figures = []
+    for side in sides:
+        count, amount = (F.when(F.col("side") == side, F.col(it)) for it in ("row_count", "amount"))
+        figures.append(F.zeroifnull(F.sum(count)).alias(f"{side}_count"))
+        figures.append(money_sum(amount).alias(f"{side}_amount"))
+    is_consistent = F.expr("stored_count = recounted_count AND stored_amount <=> recounted_amount")
+    groups = stored.union(recounted).groupBy("table_name", "group_value")
+    return groups.agg(*figures).withColumn("is_consistent", is_consistent)

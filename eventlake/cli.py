@@ -18,15 +18,24 @@ from eventlake.metrics.definition import MetricViewError
 from eventlake.metrics.registry import STANDARD_VIEWS, MetricViews
 from eventlake.models import delivery, unpaid
 from eventlake.models.features import order_facts
-from eventlake.plans.pipeline import LayerFailure, existing_tables, full_refresh, run_pipeline
+from eventlake.plans.pipeline import (
+    LayerFailure,
+    existing_tables,
+    full_refresh,
+    replay,
+    run_pipeline,
+)
 from eventlake.plans.reports import REPORTS, Inputs
 from eventlake.session import start_session
 from eventlake.settings import Config, PipelineSettings, SettingsError, destination_from
 from eventlake.sources.datasets import read_outbox
+from eventlake.streaming.flow import LostProgressError
 from eventlake.tables import TableSpec, Warehouse
 
 MODELS = {"delivery_time": delivery, "unpaid_order": unpaid}
 
+_USER_ERRORS = (SettingsError, MetricViewError, LayerFailure, LostProgressError, AnalysisException)
+
 
 class Commands:
     """One method per command; its docstring is the command's help text."""
@@ -55,6 +64,16 @@ class Commands:
         table = STATUS_HISTORY.backfill(warehouse, warehouse.table(silver.EVENTS_TABLE).read())
         print(f"{table.spec.name}: {table.head().table_rows} versions")
 
+    def repair(self) -> None:
+        """Correct the wrong versions of the status history from the typed table, and list them."""
+        self._deliver(STATUS_HISTORY.repair(self._warehouse(), self._events()))
+
+    def replay(self) -> None:
+        """Repair quarantined messages, and move those that then pass into all derived tables."""
+        settings = PipelineSettings.from_config(self.config, ingest=False)
+        recovered = replay(self.spark, settings, dict(self.options.repairs))
+        print(f"recovered {recovered.count()} messages")
+
     def follow(self) -> None:
         """Bring the table of current statuses up to date from the history's change feed."""
         warehouse = self._warehouse()
@@ -141,7 +160,7 @@ def main(arguments: Sequence[str] | None = None) -> int:
     config = Config.of_session(spark, options.config | dict(options.set))
     try:
         options.command(Commands(spark, config, options))
-    except (SettingsError, MetricViewError, LayerFailure, AnalysisException) as error:
+    except _USER_ERRORS as error:
         print(f"eventlake: {error}", file=sys.stderr)
         return 1
     return 0
@@ -168,6 +187,8 @@ def _parser() -> argparse.ArgumentParser:
     now = datetime.now(UTC)
     for method in (Commands.run, Commands.refresh, Commands.backfill, Commands.follow):
         add(method)
+    add(Commands.repair, has_result=True)
+    add(Commands.replay).add_argument("repairs", type=_setting, nargs="*", metavar="COLUMN=SQL")
     add(Commands.publish).add_argument("folder")
     add(Commands.status)
     add(Commands.compact)

@@ -28,7 +28,7 @@ _PARTITION = ["topic", "partition"]
 _BROADCAST_PARTITIONS = 1_000_000
 
 
-def ingest_flow(warehouse: Warehouse, subscription: Subscription, rebalance: bool = False) -> Flow:
+def ingest_flow(warehouse: Warehouse, subscription: Subscription, rebalance: bool = True) -> Flow:
     """Append new messages to the raw table, stamped with the time of their batch.
 
     If the table has rows but the stream has no progress (the table was loaded from elsewhere, or
@@ -49,7 +49,8 @@ def ingest_flow(warehouse: Warehouse, subscription: Subscription, rebalance: boo
     def store(rows: DataFrame, batch: Batch) -> None:
         raw.append(rows.hint("rebalance") if rebalance else rows, batch)
 
-    return Flow(_FLOW, messages.withColumn("ingested_at", F.current_timestamp()), raw, store)
+    stamped = messages.withColumn("ingested_at", F.current_timestamp())
+    return Flow(_FLOW, stamped, raw, store, idempotent=True)
 
 
 def resume_report(warehouse: Warehouse, offered: DataFrame) -> DataFrame:

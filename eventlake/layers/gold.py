@@ -1,6 +1,6 @@
 """The gold aggregate tables, refreshed in full or kept current from new events alone."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from functools import partial, reduce
 
@@ -116,20 +116,21 @@ def source_columns(rollups: Sequence[Rollup] = ROLLUPS) -> list[str]:
 
 def stored_totals(warehouse: Warehouse, rollups: Sequence[Rollup] = ROLLUPS) -> DataFrame:
     """The aggregate tables as one: ``table_name``, ``group_value``, ``row_count``, ``amount``."""
+    return _stacked({rollup: warehouse.table(rollup.spec).read() for rollup in rollups})
 
-    def stacked(rollup: Rollup) -> DataFrame:
-        amount = F.col(rollup.sum_as) if rollup.amount else F.lit(None).cast("double")
-        rows = warehouse.table(rollup.spec).read()
-        return rows.select(F.lit(rollup.name), rollup.by, rollup.count_as, amount)
 
-    everything = reduce(DataFrame.union, map(stacked, rollups))
-    return everything.toDF("table_name", "group_value", "row_count", "amount")
+def recomputed_totals(events: DataFrame, rollups: Sequence[Rollup] = ROLLUPS) -> DataFrame:
+    """What ``stored_totals`` should be for ``events``, by full refresh rather than by the flow."""
+    return _stacked({rollup: rollup.compute(events) for rollup in rollups})
 
 
-def recomputed_totals(events: DataFrame, rollups: Sequence[Rollup] = ROLLUPS) -> DataFrame:
-    """What ``stored_totals`` should be for ``events``, from one pass over them."""
-    totals = _added_up(_contributions(events, rollups))
-    return totals.withColumn("amount", rounded(F.col("amount")))
+def _stacked(tables: Mapping[Rollup, DataFrame]) -> DataFrame:
+    def aligned(rollup: Rollup) -> DataFrame:
+        amount = F.col(rollup.sum_as) if rollup.amount else F.lit(None).cast("double")
+        return tables[rollup].select(F.lit(rollup.name), rollup.by, rollup.count_as, amount)
+
+    everything = reduce(DataFrame.union, map(aligned, tables))
+    return everything.toDF("table_name", "group_value", "row_count", "amount")
 
 
 def _added_up(parts: DataFrame) -> DataFrame:

@@ -10,10 +10,10 @@ from pyspark.sql.types import StructType
 
 from eventlake.events import is_type
 from eventlake.layers.silver import valid_events
-from eventlake.operators.key_filter import read_exactly
+from eventlake.operators.narrowing import read_exactly
 from eventlake.operators.scd2 import END_AT, START_AT, History
 from eventlake.operators.upsert import upsert
-from eventlake.runtime import cached
+from eventlake.runtime import materialize, scratch_scope
 from eventlake.schemas import EVENT, ORDER_UPDATED, PAYMENT_AUTHORIZED, POSITION
 from eventlake.streaming.flow import Flow
 from eventlake.tables import Batch, Commit, Table, TableSpec, Warehouse
@@ -37,6 +37,7 @@ class EventHistory:
             tie_breakers=("topic", "partition"),
             except_columns=("event_type",),
         )
+        self._values = values
         self._payload_columns = [*keys, *values]
         self.source_columns = ["event_type", *keys, *values, "event_time", *POSITION]
         source = StructType([EVENT[column] for column in self.source_columns])
@@ -55,8 +56,9 @@ class EventHistory:
 
     def backfill_from_raw(self, warehouse: Warehouse, raw: DataFrame) -> Table:
         """Backfill from raw messages, which are parsed once and only as far as needed."""
-        with cached(self.source_view(valid_events(raw, *self._payload_columns))) as events:
-            return self.backfill(warehouse, events)
+        events = self.source_view(valid_events(raw, *self._payload_columns))
+        with scratch_scope(warehouse.spark):
+            return self.backfill(warehouse, materialize(events))
 
     def merge(self, warehouse: Warehouse, events: DataFrame, batch: Batch | None = None) -> Commit:
         """Merge ``events`` into the stored history as one commit."""
@@ -70,7 +72,31 @@ class EventHistory:
         """Merge each batch of a stream of typed events. The flow has the name of the table."""
         table = warehouse.table(self.spec)
         source = events.select(*self.source_columns)
-        return Flow(self.spec.name, source, table, partial(self.merge, warehouse))
+        return Flow(self.spec.name, source, table, partial(self.merge, warehouse), idempotent=True)
+
+    def create_view(self, name: str, events: DataFrame) -> None:
+        """Name this history's events, batch or stream, with their sequence ``_seq`` in the session."""
+        rows = self.source_view(events).drop("event_type")
+        rows.withColumn("_seq", F.struct(*self.history.sequence_by)).createOrReplaceTempView(name)
+
+    def flow_from_view(self, warehouse: Warehouse, name: str) -> Flow:
+        """Like ``flow``, for a stream that ``create_view`` has named."""
+        table, source = warehouse.table(self.spec), warehouse.spark.readStream.table(name)
+        merge = partial(self.history.merge, table)
+        return Flow(self.spec.name, source, table, merge, idempotent=True)
+
+    def repair(self, warehouse: Warehouse, events: DataFrame) -> DataFrame:
+        """Mend the stored history from all ``events``, and return one flat row per correction."""
+        corrections = self.history.repair(warehouse.table(self.spec), self.source_view(events))
+        return corrections.select(
+            *self.history.keys,
+            f"{START_AT}.*",
+            "action",
+            "stored_rows",
+            *(f"right.{name}" for name in (*self._values, *self.history.tie_breakers)),
+            F.col(f"right.{END_AT}.event_time").alias("end_time"),
+            F.col(f"right.{END_AT}.offset").alias("end_offset"),
+        )
 
 
 STATUS_HISTORY = EventHistory(
@@ -88,6 +114,8 @@ PAYMENT_HISTORY = EventHistory(
     values=("payment_amount", "payment_method"),
 )
 
+STATUS_UPDATES_VIEW = "v_order_status_updates"
+
 CURRENT_STATUS = TableSpec(
     "order_current_status",
     "The latest status of each order, and the commit of the history that brought it.",
@@ -108,6 +136,14 @@ def with_flat_bounds(versions: DataFrame) -> DataFrame:
     return versions.withColumns(ends).drop(START_AT, END_AT)
 
 
+def with_struct_bounds(versions: DataFrame) -> DataFrame:
+    """The reverse of ``with_flat_bounds``, for a history that was stored elsewhere."""
+    end = F.struct(F.col("end_time").alias("event_time"), F.col("end_offset").alias("offset"))
+    is_closed = F.expr("end_time IS NOT NULL OR end_offset IS NOT NULL")
+    bounds = {START_AT: F.struct("event_time", "offset"), END_AT: F.when(is_closed, end)}
+    return versions.withColumns(bounds).drop("end_time", "end_offset")
+
+
 def status_overview(versions: DataFrame) -> DataFrame:
     """One row per order of the status history: its current status and its number of versions."""
     return versions.groupBy("order_id").agg(

@@ -9,7 +9,12 @@ from pyspark.sql.types import StructType
 
 from eventlake.functions.money import money_sum
 from eventlake.layers import bronze, gold, history, silver
-from eventlake.layers.history import PAYMENT_HISTORY, STATUS_HISTORY, with_flat_bounds
+from eventlake.layers.history import (
+    PAYMENT_HISTORY,
+    STATUS_HISTORY,
+    with_flat_bounds,
+    with_struct_bounds,
+)
 from eventlake.layers.publish import publish
 from eventlake.operators.quality import Rules
 from eventlake.runtime import scratch_folder
@@ -17,6 +22,7 @@ from eventlake.schemas import EVENT, ORDER_CREATED, PAYLOAD, PAYMENT_AUTHORIZED,
 from eventlake.settings import Config, Subscription, destination_from
 from eventlake.sources.datasets import read_outbox, read_table, stream_path, stream_table
 from eventlake.sources.folders import FolderSource
+from eventlake.streaming.flow import Flow
 from eventlake.tables import TableSpec, Warehouse
 from eventlake.tables.changes import CHANGE_TYPE, COMMIT
 from eventlake.tables.files import Files
@@ -124,9 +130,10 @@ def silver_schema_evolution(spark: SparkSession, sf_dir: str) -> DataFrame:
     messages, raw = read_table(spark, sf_dir, "raw_messages"), warehouse.table(bronze.RAW_TABLE)
     is_earlier = F.col("ingested_at") < FIELDS_ADDED_AT
     raw.append(messages.where(is_earlier))
-    silver.parse_flow(warehouse, raw.read_stream()).run()
+    silver.parse_flow(warehouse, raw.read_stream("silver")).run()
     raw.append(messages.where(~is_earlier))
-    events = silver.parse_flow(warehouse, raw.read_stream(), extra_fields=ADDED_FIELDS).run().read()
+    wider = silver.parse_flow(warehouse, raw.read_stream("silver"), extra_fields=ADDED_FIELDS)
+    events = wider.run().read()
     return events.groupBy("event_type", "channel", "carrier").agg(
         F.count("*").alias("event_count"),
         F.count("shipping_fee").alias("fee_count"),
@@ -213,6 +220,26 @@ def history_change_feed(spark: SparkSession, sf_dir: str) -> DataFrame:
     return with_flat_bounds(labelled)
 
 
+def history_repair(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Load the damaged history of an older installation, mend it, and return the corrections."""
+    warehouse = Warehouse.scratch(spark)
+    damaged = with_struct_bounds(read_table(spark, sf_dir, "archived_status_history"))
+    warehouse.table(STATUS_HISTORY.spec).replace(damaged)
+    return STATUS_HISTORY.repair(warehouse, read_table(spark, sf_dir, "archived_events"))
+
+
+def status_updates_view(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Name the stream of status updates, and return all that a consumer of that name receives."""
+    events = stream_table(spark, sf_dir, "order_events")
+    STATUS_HISTORY.create_view(history.STATUS_UPDATES_VIEW, events)
+    updates = spark.readStream.table(history.STATUS_UPDATES_VIEW)
+    spec = TableSpec("received_updates", "What the view has delivered.", updates.schema)
+    received = Warehouse.scratch(spark).table(spec)
+    parts = {"seq_time": F.col("_seq.event_time"), "seq_offset": F.col("_seq.offset")}
+    Flow("receive", updates, received, received.append).run()
+    return received.read().withColumns(parts).drop("_seq")
+
+
 def current_status_from_change_feed(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Merge the updates in monthly commits, while a consumer keeps each order's current status."""
     warehouse = Warehouse.scratch(spark)
@@ -234,7 +261,7 @@ def publish_roundtrip(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Publish, ingest and parse the outbox; the typed table shows that both sides agree."""
     warehouse = Warehouse.scratch(spark)
     raw = bronze.ingest_flow(warehouse, folder_subscription(_published(spark, sf_dir))).run()
-    events = silver.parse_flow(warehouse, raw.read_stream()).run().read()
+    events = silver.parse_flow(warehouse, raw.read_stream("silver")).run().read()
     return events.select(
         "topic",
         "event_type",

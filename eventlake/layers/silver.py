@@ -11,7 +11,7 @@ from eventlake.events import is_type
 from eventlake.functions.instants import parse_instant
 from eventlake.operators.json_objects import with_json_object
 from eventlake.operators.quality import Rules
-from eventlake.runtime import cached, on_all_cores
+from eventlake.runtime import cached
 from eventlake.schemas import EVENT, ORDER_CREATED, PAYLOAD, POSITION, RAW_MESSAGE, TEXT, extended
 from eventlake.streaming.flow import Flow
 from eventlake.tables import Batch, Commit, Table, TableSpec, Warehouse
@@ -74,11 +74,13 @@ def parse_flow(
     extra_fields: str = "",
     extra_rules: Mapping[str, str] | None = None,
     quarantine: bool = False,
+    rebalance: bool = True,
 ) -> Flow:
     """Parse a stream of raw messages into the typed table.
 
     ``extra_fields`` declares more payload fields as DDL. They become new columns, which stay null
-    in the rows stored before. With ``quarantine`` the dropped messages are kept in a table.
+    in the rows stored before. With ``quarantine`` the dropped messages are kept in a table. With
+    ``rebalance`` each batch is shuffled into even parts, which spreads the parsing and sizes the files.
     """
     added = list(StructType.fromDDL(extra_fields)) if extra_fields else []
     if taken := {f.name.lower() for f in added} & {*EVENT.names, *PAYLOAD.names, *raw.columns}:
@@ -88,7 +90,8 @@ def parse_flow(
     rules = Rules([*EVENT_RULES.items(), *(extra_rules or {}).items()])
 
     def store(messages: DataFrame, batch: Batch) -> None:
-        rows = parse_messages(on_all_cores(messages), StructType([*PAYLOAD, *added]))
+        parts = messages.hint("rebalance") if rebalance else messages
+        rows = parse_messages(parts, StructType([*PAYLOAD, *added]))
         if dropped is None:
             append_passing(events, rows.drop("message_value"), rules, batch)
             return

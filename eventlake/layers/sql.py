@@ -152,3 +152,25 @@ FROM (
     FROM outbox_payments)
 WHERE event_time IS NOT NULL
 """
+
+STATUS_UPDATES_VIEW = """
+SELECT order_id, new_status, event_time, topic, "partition", "offset",
+       event_time AS seq_time, "offset" AS seq_offset
+FROM order_events WHERE event_type = 'order.updated'
+"""
+
+HISTORY_REPAIR = f"""
+WITH sides AS (
+    SELECT {_VERSION}, true AS is_right FROM {versions_of("archived_events")}
+    UNION ALL
+    SELECT {_VERSION}, false FROM archived_status_history)
+SELECT order_id, event_time, "offset",
+       CASE WHEN bool_and(is_right) THEN 'insert' WHEN bool_or(is_right) THEN 'replace'
+            ELSE 'delete' END AS action,
+       count(*) FILTER (NOT is_right) AS stored_rows,
+       max(COLUMNS(['new_status', 'topic', 'partition', 'end_time', 'end_offset'])) FILTER (is_right)
+FROM sides GROUP BY order_id, event_time, "offset"
+HAVING count(*) != 2 OR stored_rows != 1
+    OR count(DISTINCT (sides.new_status, sides.topic, sides."partition", sides.end_time,
+                       sides.end_offset)) > 1
+"""

@@ -14,7 +14,7 @@ from pyspark.sql import SparkSession
 
 from eventlake.metrics.definition import Definition, MetricViewError
 from eventlake.metrics.view import MetricView
-from eventlake.tables.catalog import quoted, replace_view
+from eventlake.tables.catalog import forget_listings, quoted, replace_view
 
 ORDERS_VIEW = "mv_gold_orders_by_region"
 PAYMENTS_VIEW = "mv_gold_payments_by_method"
@@ -76,6 +76,7 @@ class MetricViews:
         yaml_text = self._stored_yaml(name)
         if yaml_text is None:
             raise MetricViewError(f"{self._database} has no metric view {name!r}")
+        forget_listings(self._spark)
         rows = self._spark.table(quoted(self._database, name))
         return MetricView(name, Definition.from_yaml(yaml_text), rows)
 
@@ -89,9 +90,9 @@ class MetricViews:
     @contextmanager
     def _as_current_database(self) -> Iterator[None]:
         catalog = self._spark.catalog
-        previous = catalog.currentDatabase()
-        catalog.setCurrentDatabase(quoted(self._database))
+        previous = f"{quoted(catalog.currentCatalog())}.{catalog.currentDatabase()}"
+        self._spark.sql(f"USE {quoted(self._database)}")
         try:
             yield
         finally:
-            catalog.setCurrentDatabase(previous)
+            self._spark.sql(f"USE {previous}")

@@ -7,18 +7,31 @@ from operator import and_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StructType, TimestampType
 
-from eventlake.operators.key_filter import is_worth_narrowing, key_filter
+from eventlake.operators.narrowing import is_worth_narrowing
 from eventlake.operators.ordered import NEXT_POSITION, Ordered
-from eventlake.runtime import cached
+from eventlake.operators.skew import Lookup
+from eventlake.runtime import materialize, materialize_job, scratch_scope
 from eventlake.schemas import extended
 from eventlake.tables import Batch, Commit, Table, TableSpec
-from eventlake.tables.changes import change_rows
+from eventlake.tables.changes import (
+    CHANGE_TYPE,
+    DELETE,
+    INSERT,
+    UPDATE_POSTIMAGE,
+    UPDATE_PREIMAGE,
+    change_rows,
+)
+from eventlake.tables.partitions import PERIOD, partitions_of
 
 START_AT = "__START_AT"
 END_AT = "__END_AT"
 
+# Closed versions are stored by the period of this length in which they end, open ones apart.
+PERIOD_SECONDS = 30 * 24 * 3600
+OPEN_PERIOD = 2**31 - 1
+
 
 @dataclass(frozen=True)
 class History:
@@ -49,36 +62,91 @@ class History:
         bound = StructType([source[column] for column in self.sequence_by])
         kept = StructType([field for field in source if field.name not in self.except_columns])
         columns = extended(kept, **{START_AT: bound, END_AT: bound})
-        return TableSpec(name, comment, columns, key=(*self.keys, START_AT))
+        period = f"if({END_AT} IS NULL, {OPEN_PERIOD}, {_period_of(END_AT, bound)})"
+        key = (*self.keys, START_AT)
+        return TableSpec(name, comment, columns, key, bucket_by=tuple(self.keys), period=period)
 
     def rebuild(self, table: Table, rows: DataFrame, batch: Batch | None = None) -> Commit:
         """Replace the content of ``table`` with the history of ``rows``, in one commit."""
         metrics = self._counts(rows)
-        versions = self._versions(self._incoming(table, rows), metrics["input_rows"])
-        return table.replace(versions.select(*table.schema.names), batch, metrics)
+        with scratch_scope(table.spark):
+            versions = self._versions(self._incoming(table, rows), metrics["input_rows"])
+            return table.replace(versions.select(*table.schema.names), batch, metrics)
 
     def merge(self, table: Table, rows: DataFrame, batch: Batch | None = None) -> Commit:
         """Add new, late and replayed ``rows`` to the stored history, in one commit.
 
-        Of a large history only the batch's keys are shuffled, each from the earliest version that
-        the batch can close or split. Only the versions that do change are written.
+        Of a large history only the partitions that the batch can touch are read, and only its keys
+        are shuffled. Only the versions that do change are written.
         """
         head = table.head()
         if head.includes(batch):
             return head
-        if not head.number:
+        if head.number == head.last_reset:
             return self.rebuild(table, rows, batch)
         metrics, incoming = self._counts(rows), self._incoming(table, rows)
-
-        def merge_with(stored: DataFrame, stored_rows: int) -> Commit:
+        with scratch_scope(table.spark):
+            if is_worth_narrowing(head.table_rows, metrics["input_rows"]):
+                stored = self.touched(table, incoming)
+                stored_rows = stored.count()
+            else:
+                stored, stored_rows = table.read(), head.table_rows
             changes = self._changes(table, incoming, stored, metrics["input_rows"] + stored_rows)
             return table.apply_changes(changes, batch, metrics)
 
-        if not is_worth_narrowing(head.table_rows, metrics["input_rows"]):
-            return merge_with(table.read(), head.table_rows)
-        is_touched = key_filter(incoming, self.keys, start=self._start(), end=F.col(END_AT))
-        with cached(table.read(is_touched)) as touched:
-            return merge_with(touched, touched.count())
+    def touched(self, table: Table, rows: DataFrame) -> DataFrame:
+        """Each key's stored versions, from the earliest that ``rows`` can close or split.
+
+        For a key whose rows are on time that is just its open version. Closed ones are read only
+        for the other keys: in their buckets, and from the period of their earliest row on.
+        """
+        earliest = F.col("_earliest")
+        starts = rows.groupBy(*self.keys).agg(F.min(self._start()).alias("_earliest"))
+        wanted = Lookup(starts, self.keys)
+        is_open = (F.col(PERIOD) == OPEN_PERIOD) & partitions_of(wanted.table, self.keys)
+        latest = materialize(table.read(lambda stored: wanted.join(stored.where(is_open))))
+
+        late = latest.where(earliest < F.col(START_AT)).select(*self.keys, earliest)
+        if late.isEmpty():
+            return latest.drop(earliest)
+        since = F.expr(_period_of("_earliest", table.schema[START_AT].dataType))
+        is_near = (F.col(PERIOD) < OPEN_PERIOD) & partitions_of(late, self.keys, since)
+        of_late = Lookup(late, self.keys)
+        closed = table.read(
+            lambda stored: of_late.join(stored.where(is_near)).where(F.col(END_AT) > earliest)
+        )
+        return latest.unionByName(materialize(closed)).drop(earliest)
+
+    def repair(self, table: Table, rows: DataFrame) -> DataFrame:
+        """Make a damaged ``table`` the history of ``rows``, in one commit of only the corrections.
+
+        Returns them, by key and ``__START_AT``: the ``action`` (insert, delete or replace), how many
+        ``stored_rows`` there were, and the ``right`` version as a struct, null for a deletion.
+        """
+        version, row = F.struct(*table.spec.key).alias("version"), F.struct(*table.schema.names)
+
+        def compare() -> DataFrame:
+            right = self._versions(self._incoming(table, rows), rows.count())
+            counts = F.count("*").alias("stored_rows"), F.max(row).alias("stored")
+            return (
+                right.select(version, row.alias("right"))
+                .join(table.read().groupBy(version).agg(*counts), "version", "full")
+                .fillna(0, ["stored_rows"])
+                .where("stored_rows != 1 OR NOT stored <=> `right`")
+                .drop("stored")
+            )
+
+        faults = materialize_job(table.spark, compare)
+        is_stray, is_missing = F.col("right").isNull(), F.col("stored_rows") == 0
+        with scratch_scope(table.spark):
+            removal = F.when(is_stray, DELETE).otherwise(UPDATE_PREIMAGE).alias(CHANGE_TYPE)
+            addition = F.when(is_missing, INSERT).otherwise(UPDATE_POSTIMAGE).alias(CHANGE_TYPE)
+            wrong = Lookup(faults.where(~is_missing).select("version", removal), ["version"])
+            removed = wrong.join(table.read().select("*", version)).drop("version")
+            added = faults.where(~is_stray).select("right.*", addition)
+            table.apply_changes(removed.unionByName(added))
+        action = F.when(is_missing, "insert").when(is_stray, "delete").otherwise("replace")
+        return faults.select("version.*", action.alias("action"), "stored_rows", "right")
 
     def _start(self) -> Column:
         return F.struct(*self.sequence_by)
@@ -128,3 +196,11 @@ class History:
         old_row = F.struct(*(f"_stored.{name}" if name in changeable else name for name in names))
         before, after = F.when(F.col("_stored").isNotNull(), old_row), F.struct(*names)
         return change_rows(versions.select(before.alias("before"), after.alias("after")))
+
+
+def _period_of(bound: str, bound_type: StructType) -> str:
+    """SQL for the period of a start or end. There is only one unless the sequence begins in time."""
+    first = bound_type[0]
+    if isinstance(first.dataType, TimestampType):
+        return f"int(unix_seconds({bound}.`{first.name}`) DIV {PERIOD_SECONDS})"
+    return "0"

@@ -78,13 +78,6 @@ def with_group_values(rows: DataFrame, keys: Sequence[str], *aggregates: Column)
     return salted.join(values, [*keys, "_salt"]).drop("_salt")
 
 
-def salted_semi_join(rows: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The distinct ``rows`` whose ``keys`` occur in ``wanted``; either side may have hot keys."""
-    salted, cell = _salted(rows), [*keys, "_salt"]
-    cells = salted.select(cell).distinct().join(wanted.select(*keys).distinct(), list(keys))
-    return salted.join(cells, cell, "left_semi").drop("_salt")
-
-
 def salted_join(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Inner join of distinct rows in which a key may be hot on either side or on both.
 

@@ -5,7 +5,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from eventlake.operators.key_filter import stored_near
+from eventlake.operators.narrowing import stored_near
 from eventlake.operators.skew import null_safe_join
 from eventlake.tables import Batch, Commit, Table
 from eventlake.tables.changes import change_rows

@@ -1,17 +1,18 @@
 """The whole project as one job: broker, raw table, typed table, gold aggregates and history."""
 
 import time
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import replace
 from typing import Self
 
 from pyspark.errors import StreamingQueryException
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from eventlake.layers import bronze, gold, silver
-from eventlake.layers.history import CURRENT_STATUS, STATUS_HISTORY
+from eventlake.layers.history import CURRENT_STATUS, STATUS_HISTORY, STATUS_UPDATES_VIEW
+from eventlake.layers.replay import replay_quarantine
 from eventlake.plans.progress import ProgressLog, progress_spec
 from eventlake.settings import PipelineSettings, SettingsError
 from eventlake.sources.records import BacklogGauge
@@ -42,7 +43,7 @@ _SIDE_TABLES = (
     *(spec for job in LIVE_JOBS.values() for spec in job.tables),
 )
 
-_POLL_SECONDS = 0.5
+_POLL_SECONDS = 2
 
 
 class LayerFailure(RuntimeError):
@@ -80,12 +81,19 @@ class PipelineRun:
                 query.awaitTermination()
 
     def wait(self) -> None:
-        """Block until a continuous run is stopped or one of its layers fails."""
+        """Compact beside a continuous run, until it is stopped or one of its layers fails."""
         while all(query.isActive for query in self.queries.values()):
+            self.compact_due()
             time.sleep(_POLL_SECONDS)
         self.stop()
         self.finish()
 
+    def compact_due(self) -> None:
+        """Compact the tables in which enough commits have piled up. No stream waits for this."""
+        for table in self.warehouse.opened():
+            if table.is_compaction_due():
+                table.compact()
+
     def stop(self) -> None:
         """Stop all layers. A batch that is cut off is done again by the next run."""
         for query in self.queries.values():
@@ -123,6 +131,7 @@ def run_pipeline(
                 run.queries[flow.name] = flow.start(interval, listeners)
             if not settings.continuous:
                 run.finish()
+                run.compact_due()
     except BaseException:
         run.stop()
         raise
@@ -136,13 +145,22 @@ def full_refresh(spark: SparkSession, settings: PipelineSettings) -> dict[str, b
     """
     warehouse = settings.warehouse(spark)
     for spec in filter(warehouse.has, _SIDE_TABLES):
-        warehouse.table(spec).reset()
+        warehouse.reset(spec)
     # Downstream first: if this is cut off, no stream is left with progress in a vanished source.
     was_reset = {spec.name: _try_reset(warehouse, spec) for spec in reversed(TABLES)}
     run_pipeline(spark, replace(settings, subscription=None, continuous=False))
     return was_reset
 
 
+def replay(spark: SparkSession, settings: PipelineSettings, repair: Mapping[str, str]) -> DataFrame:
+    """Replay the quarantine with a ``repair``, update the gold tables, and return what was recovered."""
+    warehouse = settings.warehouse(spark)
+    commit = replay_quarantine(warehouse, repair, settings.extra_rules)
+    run_pipeline(spark, replace(settings, subscription=None, continuous=False))
+    events = warehouse.table(silver.EVENTS_TABLE)
+    return events.changes_of(commit.number).select(*events.schema.names)
+
+
 def existing_tables(warehouse: Warehouse) -> list[Table]:
     """Open all tables that the pipeline and its change feed consumer have created."""
     of_ingestion = (bronze.RESUME_POINTS, progress_spec("bronze"))
@@ -152,7 +170,7 @@ def existing_tables(warehouse: Warehouse) -> list[Table]:
 
 def _try_reset(warehouse: Warehouse, spec: TableSpec) -> bool:
     try:
-        warehouse.table(spec).reset()
+        warehouse.reset(spec)
     except ProtectedTableError:
         return False
     return True
@@ -160,24 +178,30 @@ def _try_reset(warehouse: Warehouse, spec: TableSpec) -> bool:
 
 def _layers(warehouse: Warehouse, settings: PipelineSettings) -> Iterator[list[Flow]]:
     """The flows of each layer, every one reading the stored table before it."""
-    options = settings.table_stream_options
+
+    def stream(source: Table, target: TableSpec) -> DataFrame:
+        return source.read_stream(warehouse.table(target).feed_id, **settings.stream_options())
+
     if settings.subscription:
         yield [bronze.ingest_flow(warehouse, settings.subscription, settings.rebalance)]
-    raw = warehouse.table(bronze.RAW_TABLE).read_stream(**options)
+    raw = warehouse.table(bronze.RAW_TABLE)
     parsing = silver.parse_flow(
         warehouse,
-        raw,
+        stream(raw, silver.EVENTS_TABLE),
         extra_fields=settings.extra_fields,
         extra_rules=settings.extra_rules,
         quarantine=settings.quarantine,
+        rebalance=settings.rebalance,
     )
     yield [parsing]
-    events = parsing.target.read_stream(**options)
+    events = parsing.target
+    for_history = stream(events, STATUS_HISTORY.spec)
+    STATUS_HISTORY.create_view(STATUS_UPDATES_VIEW, for_history)
     jobs = (LIVE_JOBS[name] for name in settings.live_jobs)
     yield [
-        STATUS_HISTORY.flow(warehouse, events),
-        gold.totals_flow(warehouse, events),
-        *(job.flow(warehouse, raw if job.reads_raw else events) for job in jobs),
+        STATUS_HISTORY.flow(warehouse, for_history),
+        gold.totals_flow(warehouse, stream(events, gold.RUNNING_TOTALS)),
+        *(it.flow(warehouse, stream(raw if it.reads_raw else events, it.tables[-1])) for it in jobs),
     ]
 
 

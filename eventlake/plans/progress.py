@@ -55,7 +55,7 @@ class ProgressLog:
                 "started_at": applied.started_at,
                 "duration_seconds": (applied.finished_at - applied.started_at).total_seconds(),
                 "written_rows": applied.flow.target.head().rows,
-                "backlog_rows": self._backlogs[layer](batch.stream, consumed),
+                "backlog_rows": self._backlogs[layer](applied.query_id, consumed),
             }
             entry = summary.withColumns({name: F.lit(value) for name, value in facts.items()})
             table.append(entry, batch, {"consumed_rows": consumed})

@@ -1,19 +1,25 @@
 """Runs of the whole pipeline on a dataset folder, each into a scratch warehouse of its own."""
 
+import uuid
 from dataclasses import replace
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventlake.layers.bronze import RAW_TABLE
-from eventlake.plans.pipeline import full_refresh, run_pipeline
-from eventlake.plans.summaries import layer_totals, refresh_report
-from eventlake.schemas import TOPICS
-from eventlake.settings import PipelineSettings, Subscription
-from eventlake.sources.datasets import in_batches, read_table, stream_path
+from eventlake.layers.replay import BROKER_TIME_REPAIR
+from eventlake.plans.pipeline import full_refresh, replay, run_pipeline
+from eventlake.plans.summaries import catalog_counts, layer_totals, refresh_report
+from eventlake.runtime import scratch_folder
+from eventlake.schemas import ORDER_CREATED, POSITION, TOPIC_OF, TOPICS
+from eventlake.settings import Config, PipelineSettings, Subscription
+from eventlake.sources.datasets import read_table, stream_path
 from eventlake.sources.folders import FolderSource
 from eventlake.tables import Warehouse
 
+TARGET_TOPICS = {"dev": (TOPIC_OF[ORDER_CREATED],), "prod": TOPICS}
+
 
 def scratch_settings(spark: SparkSession, source: FolderSource | None) -> PipelineSettings:
     """Settings for a triggered run over the three topics of ``source``, into a new warehouse."""
@@ -45,16 +51,30 @@ def medallion_full_refresh(spark: SparkSession, sf_dir: str) -> DataFrame:
     return refresh_report(settings.warehouse(spark), was_reset)
 
 
-def run_progress_log(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Run all layers over the broker's records in several batches, and return the progress log.
-
-    It has one row per layer and batch. ``offsets`` is JSON: per topic and partition, the first and
-    last broker offset and the number of records in the batch.
-    """
-    path, options = in_batches(spark, sf_dir, "broker_records", batches=3)
-    settings = scratch_settings(spark, FolderSource(path, options=options))
-    log = run_pipeline(spark, replace(settings, progress_log=True)).progress.read()
-    return log.withColumn("offsets", F.to_json("offsets"))
+def medallion_named_targets(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Run all layers into a development and a production schema, and count every table of both."""
+    folder, suffix, counts = scratch_folder(spark), uuid.uuid4().hex[:12], []
+    for target, topics in TARGET_TOPICS.items():
+        given = {
+            "eventlake.catalog": spark.catalog.currentCatalog(),
+            "eventlake.database": f"eventlake_{target}_{suffix}",
+            "eventlake.location": f"{folder}/{target}",
+            "eventlake.source": "parquet",
+            "eventlake.source.path": stream_path(sf_dir, "broker_records"),
+            "kafka.topic": ",".join(topics),
+        }
+        run = run_pipeline(spark, PipelineSettings.from_config(Config(given)))
+        counts.append(catalog_counts(run.warehouse).select(F.lit(target).alias("target"), "*"))
+    return reduce(DataFrame.union, counts)
+
+
+def quarantine_replay(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Build all layers, then recover the messages that lack only a time, and return their events."""
+    settings = replace(scratch_settings(spark, None), quarantine=True)
+    _built_from_raw(spark, sf_dir, settings)
+    recovered = replay(spark, settings, BROKER_TIME_REPAIR)
+    fields = recovered.drop(*POSITION, "items", "kafka_timestamp", "ingested_at").columns
+    return recovered.select(*POSITION, *fields)
 
 
 def _built_from_raw(spark: SparkSession, sf_dir: str, settings: PipelineSettings) -> Warehouse:

@@ -1,6 +1,6 @@
 """What the pipeline queries return, stated in DuckDB SQL."""
 
-from eventlake.sql import BROKER_MESSAGES, events_of, totals_of, versions_of
+from eventlake.sql import BROKER_MESSAGES, events_of, parsed, totals_of, versions_of
 
 MEDALLION_TRIGGERED_RUN = f"""
 WITH bronze AS {BROKER_MESSAGES}, silver AS {events_of("bronze")}
@@ -32,14 +32,34 @@ grown AS (
 {_counts_after_run(1, "raw_messages")} UNION ALL {_counts_after_run(2, "grown")}
 """
 
+
+def _table_sizes(bronze: str) -> str:
+    return f"""(
+        WITH silver AS {events_of(bronze)}
+        SELECT 'raw_kafka_orders' AS table_name, count(*) AS row_count FROM {bronze}
+        UNION ALL SELECT 'silver_order_events', count(*) FROM silver
+        UNION ALL SELECT 'gold_order_status_history', count(*) FROM {versions_of("silver")}
+        UNION ALL
+        SELECT table_name, count(row_count)
+        FROM (VALUES ('gold_orders_by_region'), ('gold_payments_by_method'),
+                     ('gold_event_counts_by_type')) AS gold (table_name)
+        LEFT JOIN {totals_of("silver")} USING (table_name) GROUP BY table_name)"""
+
+
 MEDALLION_FULL_REFRESH = f"""
-WITH silver AS {events_of("raw_messages")}
-SELECT 'raw_kafka_orders' AS table_name, false AS was_reset, count(*) AS row_count FROM raw_messages
-UNION ALL SELECT 'silver_order_events', true, count(*) FROM silver
-UNION ALL SELECT 'gold_order_status_history', true, count(*) FROM {versions_of("silver")}
+SELECT table_name, table_name != 'raw_kafka_orders' AS was_reset, row_count
+FROM {_table_sizes("raw_messages")}
+"""
+
+MEDALLION_NAMED_TARGETS = f"""
+SELECT 'prod' AS target, * FROM {_table_sizes(BROKER_MESSAGES)}
 UNION ALL
-SELECT table_name, true, count(row_count)
-FROM (VALUES ('gold_orders_by_region'), ('gold_payments_by_method'), ('gold_event_counts_by_type'))
-     AS gold (table_name)
-LEFT JOIN {totals_of("silver")} USING (table_name) GROUP BY table_name
+SELECT 'dev', * FROM {_table_sizes(f"(FROM {BROKER_MESSAGES} WHERE topic = 'orders.created')")}
+"""
+
+QUARANTINE_REPLAY = f"""
+SELECT topic, "partition", "offset", event_type, kafka_timestamp AS event_time, order_id,
+       customer_id, region, total_amount, new_status, payment_id, payment_amount, payment_method
+FROM {parsed("raw_messages")} AS message
+WHERE event_type IS NOT NULL AND message.event_time IS NULL
 """

@@ -12,6 +12,7 @@ from eventlake.layers.history import STATUS_HISTORY, is_open
 from eventlake.layers.silver import EVENTS_TABLE
 from eventlake.plans.pipeline import TABLES
 from eventlake.tables import Warehouse
+from eventlake.tables.catalog import quoted
 
 _RESULT_OF = {
     gold.ORDERS_BY_REGION.name: "orders",
@@ -59,6 +60,17 @@ def partition_totals(warehouse: Warehouse) -> DataFrame:
     )
 
 
+def catalog_counts(warehouse: Warehouse) -> DataFrame:
+    """Each table's ``row_count``, as a SQL reader finds it under the table's full name."""
+    counts = (
+        warehouse.spark.table(quoted(warehouse.database, spec.name)).agg(
+            F.lit(spec.name).alias("table_name"), F.count("*").alias("row_count")
+        )
+        for spec in TABLES
+    )
+    return reduce(DataFrame.union, counts)
+
+
 def refresh_report(warehouse: Warehouse, was_reset: Mapping[str, bool]) -> DataFrame:
     """Each table's size after a full refresh, and whether it was reset."""
     sizes = (

@@ -27,12 +27,6 @@ def shuffle_partitions(rows: DataFrame) -> int:
     return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
-def on_all_cores(batch: DataFrame) -> DataFrame:
-    """A stream's batch, rebalanced if its files are so few that most cores would stay idle."""
-    cores = batch.sparkSession.sparkContext.defaultParallelism
-    return batch.hint("rebalance") if 2 * batch.rdd.getNumPartitions() < cores else batch
-
-
 def scratch_folder(spark: SparkSession) -> str:
     """A new, unused path in the folder that the cluster names in ``spark.checkpoint.dir``.
 

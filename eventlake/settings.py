@@ -18,6 +18,9 @@ from eventlake.tables import Warehouse
 
 DEFAULT_SERVERS = "localhost:9092"
 
+# A stream between layers takes this much at a time, so that a long catch-up saves its progress.
+DEFAULT_BATCH_BYTES = 256 * 2**30
+
 
 class SettingsError(ValueError):
     """A setting is missing or has a value that can't be used."""
@@ -93,6 +96,7 @@ class Subscription:
 class PipelineSettings:
     """Everything that a run of the pipeline depends on.
 
+    ``database`` is a ``schema`` or a ``catalog.schema``. Each target has one, and a ``location``.
     Without a ``subscription`` nothing is ingested, and the run starts from the raw table as it is.
     """
 
@@ -101,7 +105,7 @@ class PipelineSettings:
     subscription: Subscription | None = None
     continuous: bool = False
     trigger_interval: str = "10 seconds"
-    rebalance: bool = False
+    rebalance: bool = True
     extra_fields: str = ""
     extra_rules: Mapping[str, str] = field(default_factory=dict)
     quarantine: bool = False
@@ -113,13 +117,14 @@ class PipelineSettings:
     def from_config(cls, config: Config, ingest: bool = True) -> Self:
         """Read and check the settings of a run; those of the source only if it is to ``ingest``."""
         ingests = ingest and config.get("eventlake.source").lower() != "none"
+        names = config.get("eventlake.catalog"), config.get("eventlake.database", cls.database)
         return cls(
             location=config.require("eventlake.location"),
-            database=config.get("eventlake.database", cls.database),
+            database=".".join(filter(None, names)),
             subscription=Subscription.from_config(config) if ingests else None,
             continuous=config.flag("eventlake.continuous"),
             trigger_interval=config.get("eventlake.trigger.interval", cls.trigger_interval),
-            rebalance=config.flag("eventlake.rebalance"),
+            rebalance=config.choice("eventlake.rebalance", "true", "false") == "true",
             extra_fields=config.get("eventlake.extra.fields"),
             extra_rules=config.section("eventlake.rule."),
             quarantine=config.flag("eventlake.quarantine"),
@@ -128,6 +133,12 @@ class PipelineSettings:
             table_stream_options=config.section("eventlake.table.option."),
         )
 
+    def stream_options(self) -> dict[str, str]:
+        """The options of the streams between layers, with a batch size unless one is given."""
+        is_sized = any(key.lower().endswith("pertrigger") for key in self.table_stream_options)
+        default = {} if is_sized else {"maxBytesPerTrigger": str(DEFAULT_BATCH_BYTES)}
+        return {**default, **self.table_stream_options}
+
     def warehouse(self, spark: SparkSession) -> Warehouse:
         """Open the warehouse that the run writes to."""
         return Warehouse(spark, self.location, self.database)

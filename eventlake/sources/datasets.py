@@ -1,11 +1,8 @@
 """A dataset: a folder of input tables, each a Parquet file or folder called ``<name>.parquet``."""
 
-from collections.abc import Sequence
-from math import ceil
-
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import IntegerType, LongType
 
-from eventlake.runtime import scratch_folder, write_parquet
 from eventlake.schemas import (
     DOUBLE,
     EVENT,
@@ -36,6 +33,20 @@ SCHEMAS = {
         payment_id=TEXT, event_time=INSTANT, order_id=TEXT, amount=DOUBLE, method=TEXT
     ),
     "product_catalog": struct_of(product_id=TEXT, name=TEXT, price=DOUBLE),
+    "archived_events": EVENT,
+    "archived_status_history": struct_of(
+        order_id=TEXT,
+        new_status=TEXT,
+        event_time=INSTANT,
+        topic=TEXT,
+        partition=IntegerType(),
+        offset=LongType(),
+        end_time=INSTANT,
+        end_offset=LongType(),
+    ),
+    "archived_gold_totals": struct_of(
+        batch_id=LongType(), table_name=TEXT, group_value=TEXT, row_count=LongType(), amount=DOUBLE
+    ),
 }
 
 _OUTBOX_OF = {
@@ -65,30 +76,6 @@ def stream_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.readStream.schema(SCHEMAS[name]).parquet(stream_path(folder, name))
 
 
-def in_batches(
-    spark: SparkSession, folder: str, name: str, batches: int, columns: Sequence[str] = ("*",)
-) -> tuple[str, dict[str, str]]:
-    """The path and reader options with which a table streams in several batches, in any order.
-
-    A batch holds whole files. So of a table with fewer files than ``batches``, the ``columns`` are
-    first copied into more; any other is read in place.
-    """
-    table, path = read_table(spark, folder, name).select(*columns), stream_path(folder, name)
-    if len(table.inputFiles()) < batches:
-        path = scratch_folder(spark)
-        write_parquet(table, path, maxRecordsPerFile=ceil(table.count() / batches))
-        table = spark.read.schema(table.schema).parquet(path)
-    return path, {"maxFilesPerTrigger": str(ceil(len(table.inputFiles()) / batches))}
-
-
-def stream_in_batches(
-    spark: SparkSession, folder: str, name: str, batches: int, columns: Sequence[str]
-) -> DataFrame:
-    """Some ``columns`` of a table of the dataset, as a stream of about ``batches`` batches."""
-    path, options = in_batches(spark, folder, name, batches, columns)
-    return spark.readStream.schema(SCHEMAS[name]).options(**options).parquet(path).select(*columns)
-
-
 def read_outbox(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
     """The events that wait to be published, by event type."""
     return {event_type: read_table(spark, folder, name) for event_type, name in _OUTBOX_OF.items()}

@@ -3,7 +3,6 @@
 import uuid
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
-from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
@@ -36,39 +35,47 @@ class FolderSource:
 
     def read_stream(self, spark: SparkSession, topics: Sequence[str]) -> DataFrame:
         """The messages of ``topics``, file by file as they appear."""
-        return self._messages(spark.readStream, topics, self.path)
+        return self._messages(spark.readStream, topics)
 
     def read(self, spark: SparkSession, topics: Sequence[str]) -> DataFrame:
         """The messages of ``topics`` that are there now."""
-        return self._messages(spark.read, topics, self.path)
+        return self._messages(spark.read, topics)
 
     def backlog_gauge(self, spark: SparkSession, topics: Sequence[str]) -> BacklogGauge:
-        """The messages in the folder beyond the consumed ones. Each file is counted only once."""
-        counted: set[str] = set()
-        offered = 0
+        """The messages in the folder beyond the consumed ones.
+
+        Only files newer than those counted are read, unless one has arrived with an older time.
+        """
+        modified = F.unix_micros("_metadata.file_modification_time")
+        newest, files, offered = -1, 0, 0
 
         def backlog(_: str, consumed: int) -> int:
-            nonlocal offered
-            if new := set(self.read(spark, topics).inputFiles()) - counted:
-                offered += self._messages(spark.read, topics, list(map(unquote, new))).count()
-                counted.update(new)
+            nonlocal newest, files, offered
+            listing = spark.read.options(**_FOLDER_OPTIONS).load(self.path, "binaryFile")
+            older, present, latest = listing.agg(
+                F.count_if(modified <= newest), F.count("*"), F.max(modified)
+            ).first()
+            if older > files:
+                newest, offered = -1, 0
+            if present and latest > newest:
+                is_new = modified.between(newest + 1, latest)
+                offered += self._messages(spark.read, topics).where(is_new).count()
+                newest = latest
+            files = present
             return offered - consumed
 
         return backlog
 
     def _messages(
-        self,
-        reader: DataFrameReader | DataStreamReader,
-        topics: Sequence[str],
-        paths: str | list[str],
+        self, reader: DataFrameReader | DataStreamReader, topics: Sequence[str]
     ) -> DataFrame:
         defaults = _FOLDER_OPTIONS if self.format == "json" else _BROKER_FOLDER_OPTIONS
         reader = reader.options(**{**defaults, **self.options})
         if self.format == "json":
             # A line that can't be read would be a lost message, so it stops the job.
-            messages = reader.schema(MESSAGE).json(paths, mode="FAILFAST")
+            messages = reader.schema(MESSAGE).json(self.path, mode="FAILFAST")
         else:
-            messages = decode_records(reader.schema(RECORD).load(paths, "parquet"))
+            messages = decode_records(reader.schema(RECORD).load(self.path, "parquet"))
         return messages.where(F.col("topic").isin(*topics))
 
 

@@ -7,14 +7,20 @@ from datetime import UTC, datetime
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from eventlake.runtime import scratch_scope
 from eventlake.tables import Batch, Table
 
 
+class LostProgressError(RuntimeError):
+    """A flow would start from the beginning, though its table holds rows from an earlier start."""
+
+
 @dataclass(frozen=True)
 class AppliedBatch:
     """A batch whose data is stored, and whose progress Spark is about to save."""
 
     flow: "Flow"
+    query_id: str
     batch: Batch
     rows: DataFrame
     started_at: datetime
@@ -30,7 +36,8 @@ class Flow:
 
     After a failure Spark offers the unfinished batch again. ``apply`` hands the ``Batch`` to every
     write, and so tables that have it already skip it. The checkpoint lies with ``target``, so
-    resetting that table also restarts the flow.
+    resetting that table also restarts the flow. If the checkpoint is lost, the flow refuses to
+    start, unless it is ``idempotent``: reading the whole source again then changes nothing.
     """
 
     name: str
@@ -38,18 +45,27 @@ class Flow:
     target: Table
     apply: Callable[[DataFrame, Batch], object]
     output_mode: str = "append"
+    idempotent: bool = False
 
     def start(
         self, interval: str | None = None, listeners: Sequence[BatchListener] = ()
     ) -> StreamingQuery:
         """Look for new data every ``interval``; without one, process what there is and stop."""
+        applied_before = (name.rpartition(":")[0] for name in self.target.head().last_batches)
+        is_lost = self.name in applied_before and not self.target.has_progress(self.name)
+        if is_lost and not self.idempotent:
+            raise LostProgressError(
+                f"the checkpoint of {self.name} is gone, and starting over would count rows of "
+                f"{self.target.spec.name} twice; restore it, or do a full refresh"
+            )
 
         def on_batch(rows: DataFrame, number: int) -> None:
             # Batch numbers belong to a checkpoint, and the query id is what names the checkpoint.
-            stream = rows.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
-            batch, started_at = Batch(stream, number), datetime.now(UTC)
-            self.apply(rows, batch)
-            applied = AppliedBatch(self, batch, rows, started_at, datetime.now(UTC))
+            query_id = rows.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
+            batch, started_at = Batch(f"{self.name}:{query_id}", number), datetime.now(UTC)
+            with scratch_scope(self.target.spark):
+                self.apply(rows, batch)
+            applied = AppliedBatch(self, query_id, batch, rows, started_at, datetime.now(UTC))
             for listener in listeners:
                 listener(applied)
 

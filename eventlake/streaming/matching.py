@@ -4,27 +4,28 @@ Either side may arrive first, by any delay, so nothing can ever be forgotten. Th
 are therefore kept in a table rather than in the state of a stream-stream join.
 """
 
-from collections.abc import Iterator
-from contextlib import contextmanager
 from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from eventlake.events import is_type, of_orders
-from eventlake.functions.instants import HOUR, elapsed, micros, shifted
-from eventlake.operators.key_filter import is_worth_narrowing, key_filter
-from eventlake.operators.skew import salted_join
+from eventlake.functions.instants import DAY, HOUR, elapsed, micros, shifted
+from eventlake.operators.narrowing import is_worth_narrowing
+from eventlake.operators.skew import Lookup, salted_join
 from eventlake.operators.upsert import insert_new
-from eventlake.runtime import cached
+from eventlake.runtime import materialize
 from eventlake.schemas import ORDER_CREATED, PAYMENT_AUTHORIZED
 from eventlake.streaming.flow import Flow
 from eventlake.tables import Batch, Commit, Table, TableSpec, Warehouse
+from eventlake.tables.partitions import PERIOD, partitions_of
 
 WAITING_EVENTS = TableSpec(
     "live_match_waiting",
     "Every distinct creation and payment so far, for partners that are still to come.",
     "order_id string, is_payment boolean, payment_id string, event_time timestamp, arrival int",
+    bucket_by=("order_id",),
+    period=f"int(unix_micros(event_time) DIV {micros(DAY)})",
 )
 MATCHES = TableSpec(
     "live_order_payment_matches",
@@ -48,8 +49,7 @@ def match_flow(warehouse: Warehouse, events: DataFrame, within: timedelta = HOUR
     def match(rows: DataFrame, batch: Batch) -> None:
         arrivals = rows.distinct().withColumn("arrival", F.lit(waiting.head().number + 1))
         arrival = insert_new(waiting, arrivals, sides.columns, batch)
-        with _near_arrival(waiting, arrival, within) as candidates:
-            matches.append(_new_matches(candidates, within), batch)
+        matches.append(_new_matches(_near_arrival(waiting, arrival, within), within), batch)
 
     return Flow("order_payment_match", sides, matches, match)
 
@@ -60,18 +60,22 @@ def _bucket(within: timedelta, first: int = 0, last: int = 0) -> Column:
     return F.explode(F.sequence(own + first, own + last)) if first < last else own
 
 
-@contextmanager
-def _near_arrival(waiting: Table, arrival: Commit, within: timedelta) -> Iterator[DataFrame]:
+def _near_arrival(waiting: Table, arrival: Commit, within: timedelta) -> DataFrame:
     """The events of commit ``arrival``, and at least the stored ones of their order and time."""
-    events = waiting.read().withColumns(
-        {"bucket": _bucket(within), "is_new": F.col("arrival") == arrival.number}
-    )
+    marks = {"bucket": _bucket(within), "is_new": F.col("arrival") == arrival.number}
     if not is_worth_narrowing(arrival.table_rows - arrival.rows, arrival.rows):
-        yield events
-        return
-    wanted = waiting.changes_of(arrival.number).withColumn("bucket", _bucket(within, -1, 1))
-    with cached(key_filter(wanted, ["order_id", "bucket"])(events)) as near:
-        yield near
+        return waiting.read().withColumns(marks)
+    arrived = waiting.changes_of(arrival.number)
+    first, last = (
+        F.expr(f"(unix_micros(event_time) {sign} {micros(within)}) DIV {micros(DAY)}")
+        for sign in "-+"
+    )
+    # The calendar bounds this list, whatever the size of the batch.
+    days = [day for (day,) in arrived.select(F.explode(F.sequence(first, last))).distinct().collect()]
+    is_near = F.col(PERIOD).isin(days) & partitions_of(arrived, waiting.spec.bucket_key)
+    wanted = arrived.select("order_id", _bucket(within, -1, 1).alias("bucket")).distinct()
+    events = waiting.read(lambda stored: stored.where(is_near)).withColumns(marks)
+    return materialize(Lookup(wanted, wanted.columns).join(events, "left_semi"))
 
 
 def _new_matches(candidates: DataFrame, within: timedelta) -> DataFrame:

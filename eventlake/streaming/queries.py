@@ -2,10 +2,9 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from eventlake.layers import gold
 from eventlake.layers.silver import valid_events
 from eventlake.schemas import TOPICS
-from eventlake.sources.datasets import stream_in_batches, stream_path, stream_table
+from eventlake.sources.datasets import stream_path, stream_table
 from eventlake.sources.folders import FolderSource
 from eventlake.streaming.cutoff import cutoff_flow, cutoff_report
 from eventlake.streaming.hot_keys import hot_keys, hot_keys_flow
@@ -16,14 +15,6 @@ from eventlake.streaming.windows import hourly_counts_flow, sliding_revenue_flow
 from eventlake.tables import Warehouse
 
 
-def stream_gold_totals(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Keep the three gold aggregate tables current batch by batch, and return them as one."""
-    warehouse = Warehouse.scratch(spark)
-    events = stream_in_batches(spark, sf_dir, "order_events", 3, gold.source_columns())
-    gold.totals_flow(warehouse, events).run()
-    return gold.stored_totals(warehouse)
-
-
 def stream_hourly_event_counts(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Events per type and hour, straight from the broker; late events correct past hours."""
     messages = FolderSource(stream_path(sf_dir, "broker_records")).read_stream(spark, TOPICS)

@@ -2,7 +2,7 @@
 
 Spark's streaming ``dropDuplicates`` would shuffle every copy of a message to one task and hold all
 messages ever seen in its state. Here copies collapse before the shuffle, and the output table is
-the memory: each batch reads only its column of digests.
+the memory: each batch reads only the digests of its own buckets.
 """
 
 from pyspark.sql import DataFrame
@@ -18,6 +18,7 @@ UNIQUE_MESSAGES = TableSpec(
     "raw_unique_messages",
     "One copy of each distinct topic, key and value, with the SHA-256 digest of the three.",
     extended(MESSAGE, digest=BinaryType()),
+    bucket_by=("digest",),
 )
 
 _CONTENT = ("topic", "message_key", "message_value")
@@ -38,4 +39,4 @@ def unique_messages_flow(warehouse: Warehouse, messages: DataFrame) -> Flow:
         distinct = rows.groupBy(*_CONTENT).agg(*earliest)
         insert_new(table, distinct.withColumn("digest", digest), ["digest"], batch)
 
-    return Flow("unique_messages", messages.select(*MESSAGE.names), table, add)
+    return Flow("unique_messages", messages.select(*MESSAGE.names), table, add, idempotent=True)

@@ -7,14 +7,9 @@ from eventlake.sql import (
     ORDERS,
     events_of,
     seconds,
-    totals_of,
     utc,
 )
 
-STREAM_GOLD_TOTALS = f"""
-SELECT table_name, label AS group_value, row_count, amount FROM {totals_of("order_events")}
-"""
-
 STREAM_HOURLY_EVENT_COUNTS = f"""
 SELECT event_type, {utc("hour", "event_time")} AS hour_start, count(*) AS event_count,
        count(*) FILTER ({seconds("event_time", "kafka_timestamp")} > 3600) AS late_count

@@ -57,4 +57,4 @@ def _upserting(name: str, aggregates: DataFrame, table: Table) -> Flow:
         else:
             upsert(table, changed, batch)
 
-    return Flow(name, aggregates, table, store, "update")
+    return Flow(name, aggregates, table, store, "update", idempotent=True)

@@ -1,22 +1,24 @@
 """Showing stored tables in Spark's catalog, for SQL users and metric views.
 
-Each table has two entries. ``<name>_files`` is an external Parquet table with a partition for each
-folder. ``<name>`` is a view of the folders that are current; altering it switches all readers to
-the next commit at once.
+A table is one external Parquet table, whose location names its current folders. For a table with a
+key, that is its change feed ``<name>_changes``, and ``<name>`` is a view of the rows that result.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Mapping
+from hashlib import sha256
 
 from pyspark.sql import SparkSession
 from pyspark.sql.types import StructType
 
-from eventlake.tables.changes import ADDS_ROW, CHANGE_TYPE, COMMIT
+from eventlake.tables.changes import ADDS_ROW, COMMIT, REMOVES_ROW, with_change_columns
 from eventlake.tables.spec import TableSpec
 
+_DECLARATION = "eventlake.declaration"
 
-def quoted(*names: str) -> str:
-    """A SQL identifier of one or more parts."""
-    return ".".join("`" + name.replace("`", "``") + "`" for name in names)
+
+def quoted(database: str, *names: str) -> str:
+    """The SQL identifier of ``schema`` or ``catalog.schema``, or of something in it."""
+    return ".".join(map(_quoted_name, [*database.split("."), *names]))
 
 
 def literal(text: str) -> str:
@@ -32,73 +34,79 @@ def replace_view(
     spark.sql(f"CREATE OR REPLACE VIEW {name} {described} AS {query}")
 
 
-def _properties_clause(properties: Mapping[str, str]) -> str:
-    pairs = (f"{literal(key)} = {literal(value)}" for key, value in properties.items())
-    return f"TBLPROPERTIES ({', '.join(pairs)})"
+def forget_listings(spark: SparkSession) -> None:
+    """Have the session list a table's files anew when it is next read.
+
+    ``REFRESH TABLE`` would list them at once, which is too much to do after every batch.
+    """
+    spark._jsparkSession.sessionState().catalog().invalidateAllCachedTables()
 
 
 class CatalogEntry:
-    """The catalog's picture of one table, whose files have the columns ``file_schema``."""
+    """The catalog's picture of one table with the columns ``schema``."""
 
     def __init__(
-        self,
-        spark: SparkSession,
-        database: str,
-        spec: TableSpec,
-        folder: str,
-        file_schema: StructType,
+        self, spark: SparkSession, database: str, spec: TableSpec, schema: StructType
     ) -> None:
         self._spark = spark
         self._spec = spec
-        self._folder = folder
-        self._columns = [name for name in file_schema.names if name not in (COMMIT, CHANGE_TYPE)]
-        self._view = quoted(database, spec.name)
-        self._files = quoted(database, f"{spec.name}_files")
-        self._registered: set[str] = set()
-        self._has_view = spark.catalog.tableExists(self._view)
-        spark.sql(
-            f"CREATE TABLE IF NOT EXISTS {self._files} ({file_schema.toDDL()}, _folder STRING) "
-            f"USING parquet PARTITIONED BY (_folder) LOCATION {literal(folder)}"
+        self._schema = schema
+        self._name = quoted(database, spec.name)
+        self._stored = quoted(database, f"{spec.name}_changes") if spec.key else self._name
+        self._location: str | None = None
+
+    def point_to(self, location: str) -> None:
+        """Switch all readers, in one step, to the files at ``location``."""
+        if self._location is None and not self._is_declared():
+            self._declare(location)
+        elif location != self._location:
+            self._spark.sql(f"ALTER TABLE {self._stored} SET LOCATION {literal(location)}")
+        self._location = location
+        forget_listings(self._spark)
+
+    def _fingerprint(self) -> str:
+        declared = (self._schema.json(), self._spec.comment, self._spec.catalog_properties())
+        return sha256(repr(declared).encode()).hexdigest()
+
+    def _is_declared(self) -> bool:
+        """Whether the catalog has the entry as it should be. An outdated one of ours is dropped."""
+        if not self._spark.catalog.tableExists(self._stored):
+            return False
+        known = dict(self._spark.sql(f"SHOW TBLPROPERTIES {self._stored}").collect())
+        if _DECLARATION not in known:
+            raise ValueError(f"the catalog has another table called {self._stored}")
+        if known[_DECLARATION] == self._fingerprint() and self._spark.catalog.tableExists(self._name):
+            return True
+        # The table is external, so its files stay.
+        self._spark.sql(f"DROP TABLE {self._stored}")
+        return False
+
+    def _declare(self, location: str) -> None:
+        spec, properties = self._spec, self._spec.catalog_properties()
+        columns = with_change_columns(self._schema) if spec.key else self._schema
+        comment = f"The change rows behind {spec.name}." if spec.key else spec.comment
+        marked = _properties_clause({**properties, _DECLARATION: self._fingerprint()})
+        self._spark.sql(
+            f"CREATE TABLE {self._stored} ({columns.toDDL()}) USING parquet "
+            f"OPTIONS (recursiveFileLookup true) LOCATION {literal(location)} "
+            f"COMMENT {literal(comment)} {marked}"
         )
-        if self._has_view:
-            self._update_declaration(file_schema)
-
-    def point_to(self, folders: Sequence[str], with_removals: Sequence[str]) -> None:
-        """Show the rows of ``folders``, less those that the folders ``with_removals`` take out."""
-        if new := [folder for folder in folders if folder not in self._registered]:
-            partitions = " ".join(
-                f"PARTITION (_folder = {self._label(folder)}) LOCATION {literal(folder)}"
-                for folder in new
-            )
-            self._spark.sql(f"ALTER TABLE {self._files} ADD IF NOT EXISTS {partitions}")
-        self._registered = set(folders)
-
-        query = f"SELECT {', '.join(map(quoted, self._columns))} {self._from('added', folders)}"
-        if with_removals:
-            key = map(quoted, self._spec.key)
+        if spec.key:
+            names = ", ".join(map(_quoted_name, self._schema.names))
+            key = map(_quoted_name, spec.key)
             same_row = " AND ".join(f"added.{name} <=> removed.{name}" for name in key)
-            query += (
-                f" AND {ADDS_ROW} AND NOT EXISTS (SELECT 1 {self._from('removed', with_removals)}"
-                f" AND NOT {ADDS_ROW} AND {same_row} AND removed.{COMMIT} > added.{COMMIT})"
+            rows = (
+                f"SELECT {names} FROM {self._stored} added WHERE {ADDS_ROW} AND NOT EXISTS ("
+                f"SELECT 1 FROM {self._stored} removed WHERE {REMOVES_ROW} AND {same_row}"
+                f" AND removed.{COMMIT} > added.{COMMIT})"
             )
-        if self._has_view:
-            # Unlike CREATE OR REPLACE, this leaves no moment in which the view is missing.
-            self._spark.sql(f"ALTER VIEW {self._view} AS {query}")
-        else:
-            properties = self._spec.catalog_properties()
-            replace_view(self._spark, self._view, self._spec.comment, properties, query)
-            self._has_view = True
-
-    def _update_declaration(self, file_schema: StructType) -> None:
-        known = self._spark.table(self._files).columns
-        if added := [column for column in file_schema if column.name not in known]:
-            self._spark.sql(f"ALTER TABLE {self._files} ADD COLUMNS ({StructType(added).toDDL()})")
-        properties = {"comment": self._spec.comment, **self._spec.catalog_properties()}
-        self._spark.sql(f"ALTER VIEW {self._view} SET {_properties_clause(properties)}")
-
-    def _from(self, alias: str, folders: Sequence[str]) -> str:
-        chosen = f"_folder IN ({', '.join(map(self._label, folders))})" if folders else "FALSE"
-        return f"FROM {self._files} {alias} WHERE {chosen}"
-
-    def _label(self, folder: str) -> str:
-        return literal(folder.removeprefix(f"{self._folder}/").replace("/", "-"))
+            replace_view(self._spark, self._name, spec.comment, properties, rows)
+
+
+def _quoted_name(name: str) -> str:
+    return "`" + name.replace("`", "``") + "`"
+
+
+def _properties_clause(properties: Mapping[str, str]) -> str:
+    pairs = (f"{literal(key)} = {literal(value)}" for key, value in properties.items())
+    return f"TBLPROPERTIES ({', '.join(pairs)})"

@@ -6,6 +6,9 @@ from operator import and_
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegerType, StringType, StructType
+
+from eventlake.schemas import extended
 
 COMMIT = "_commit"
 CHANGE_TYPE = "_change_type"
@@ -15,8 +18,14 @@ UPDATE_PREIMAGE = "update_preimage"
 UPDATE_POSTIMAGE = "update_postimage"
 DELETE = "delete"
 
-# SQL condition for the change rows that put a row into the table; the others take one out.
+# SQL conditions for the change rows that put a row into the table, and that take one out.
 ADDS_ROW = f"{CHANGE_TYPE} IN ('{INSERT}', '{UPDATE_POSTIMAGE}')"
+REMOVES_ROW = f"{CHANGE_TYPE} IN ('{DELETE}', '{UPDATE_PREIMAGE}')"
+
+
+def with_change_columns(schema: StructType) -> StructType:
+    """The columns of the change rows of a table."""
+    return extended(schema, **{CHANGE_TYPE: StringType(), COMMIT: IntegerType()})
 
 
 def change_rows(pairs: DataFrame) -> DataFrame:
@@ -42,7 +51,7 @@ def change_rows(pairs: DataFrame) -> DataFrame:
 def surviving_rows(changes: DataFrame, later: DataFrame, key: Sequence[str]) -> DataFrame:
     """The rows that ``changes`` add and that no following commit in ``later`` takes out again."""
     added = changes.where(ADDS_ROW).alias("added")
-    removed = later.where(f"NOT {ADDS_ROW}").alias("removed")
+    removed = later.where(REMOVES_ROW).alias("removed")
     same_row = reduce(and_, (F.expr(f"added.`{name}` <=> removed.`{name}`") for name in key))
     afterwards = F.col(f"removed.{COMMIT}") > F.col(f"added.{COMMIT}")
     return added.join(removed, same_row & afterwards, "left_anti")

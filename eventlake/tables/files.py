@@ -1,17 +1,8 @@
 """The few folder operations that jobs need, on any file system that Spark can reach."""
 
-from typing import NamedTuple
-
 from pyspark.sql import SparkSession
 
 
-class Usage(NamedTuple):
-    """The data files of a folder."""
-
-    files: int
-    bytes: int
-
-
 class Files:
     """Hadoop's file system for the paths under ``root``. It has no way to delete."""
 
@@ -41,10 +32,9 @@ class Files:
         prefix = self._fs.makeQualified(path).toString()
         return [entry[:-1] for entry in listing.split(f"{prefix}/")[1:]]
 
-    def usage(self, folder: str) -> Usage:
-        """The number of Parquet files in ``folder`` and the space it takes."""
-        files = sum(name.endswith(".parquet") for name in self.names(folder))
-        return Usage(files, self._fs.getContentSummary(self._path(folder)).getLength())
+    def size(self, *folders: str) -> int:
+        """The bytes that these folders hold."""
+        return sum(self._fs.getContentSummary(self._path(it)).getLength() for it in folders)
 
     def read_text(self, path: str) -> str:
         """The content of a small text file."""

@@ -11,9 +11,12 @@ class TableSpec:
     """A table's name, comment, columns (a schema or DDL text) and behaviour.
 
     Rows can be updated and deleted only if ``key`` names the columns that identify them. A
-    ``protected`` table refuses to be reset. Small files are compacted after every
-    ``compact_every`` commits; 0 leaves that to an explicit call. Each file is sorted by
-    ``sort_by``, without a shuffle, so that filters on these columns skip most of its pages.
+    ``protected`` table refuses to be reset. Compaction is due after ``compact_every`` commits, or
+    never for 0. Each file is sorted by ``sort_by``, without a shuffle, so that filters on these
+    columns skip most of its pages.
+
+    Folders are partitioned by the hash of the columns ``bucket_by``, by default the key, and then
+    by ``period``, a SQL expression with few integer values.
     """
 
     name: str
@@ -21,10 +24,17 @@ class TableSpec:
     columns: StructType | str
     key: tuple[str, ...] = ()
     sort_by: tuple[str, ...] = ()
+    bucket_by: tuple[str, ...] = ()
+    period: str | None = None
     protected: bool = False
     compact_every: int = 32
     properties: Mapping[str, str] = field(default_factory=dict)
 
+    @property
+    def bucket_key(self) -> tuple[str, ...]:
+        """The columns that decide a row's bucket; none if the table isn't partitioned."""
+        return self.bucket_by or self.key
+
     def schema(self, stored: StructType) -> StructType:
         """The ``stored`` columns followed by the declared ones that are new."""
         columns = self.columns

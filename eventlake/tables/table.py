@@ -7,22 +7,39 @@ rename then publishes. Like streaming checkpoints, this needs a file system with
 
 from collections.abc import Callable, Mapping, Sequence
 from datetime import UTC, datetime
+from math import ceil
+from threading import Lock
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import IntegerType, StringType, StructType
+from pyspark.sql.types import IntegerType, StructType
 
 from eventlake.runtime import write_parquet
 from eventlake.schemas import extended
 from eventlake.tables.catalog import CatalogEntry
-from eventlake.tables.changes import ADDS_ROW, CHANGE_TYPE, COMMIT, INSERT, surviving_rows
-from eventlake.tables.commits import NOTE, NOTE_COLUMNS, Batch, Commit, Generation, Span
-from eventlake.tables.compaction import choose_rewrites
+from eventlake.tables.changes import (
+    ADDS_ROW,
+    CHANGE_TYPE,
+    COMMIT,
+    INSERT,
+    REMOVES_ROW,
+    surviving_rows,
+    with_change_columns,
+)
+from eventlake.tables.commits import CHANGES, CONTENT, NOTE, NOTE_COLUMNS, Batch, Commit, Folders
 from eventlake.tables.files import Files
+from eventlake.tables.partitions import BUCKET, MAX_BUCKETS, PERIOD, bucket_of
 from eventlake.tables.spec import TableSpec
 
+TARGET_FILE_BYTES = 128 * 2**20
+
+# A table with updates is rewritten as a whole once they reach this share of its first folder.
+# Each rewrite is then paid for by a proportional amount of new data.
+REWRITE_SHARE = 0.25
+
 # Counts to keep with a commit: known beforehand, or observed while its rows are written.
 Metrics = Mapping[str, int | None] | Observation | None
+RowFilter = Callable[[DataFrame], DataFrame]
 
 
 class ProtectedTableError(RuntimeError):
@@ -36,42 +53,56 @@ class Table:
     ``batch`` does nothing if the table has applied that batch before.
     """
 
-    def __init__(self, spark: SparkSession, files: Files, database: str, spec: TableSpec) -> None:
+    def __init__(
+        self, spark: SparkSession, files: Files, database: str, spec: TableSpec, reset: bool = False
+    ) -> None:
+        if reset and spec.protected:
+            raise ProtectedTableError(f"{spec.name} is protected from resets")
         self.spark = spark
         self.spec = spec
         self._files = files
-        self._folder = f"{files.root}/{spec.name}"
-        self._generation = Generation(files, self._folder)
+        self._folders = Folders(files, f"{files.root}/{spec.name}")
+        if reset:
+            self._reset()
         self.schema = spec.schema(stored=StructType.fromJson(self.head().schema))
-        self._file_schema = extended(
-            self.schema, **{CHANGE_TYPE: StringType(), COMMIT: IntegerType()}
-        )
-        self._catalog = CatalogEntry(spark, database, spec, self._folder, self._file_schema)
+        self._file_schema = with_change_columns(self.schema)
+        self._partitions = [BUCKET] * bool(spec.bucket_key) + [PERIOD] * bool(spec.period)
+        self._catalog, self._catalog_lock = CatalogEntry(spark, database, spec, self.schema), Lock()
         self._show()
 
     @property
     def feed_id(self) -> str:
-        """Names the sequence of commit numbers, which starts again after a reset."""
-        return f"{self.spec.name}@{self._generation.number}"
+        """Names the table's life since its last reset."""
+        return f"{self.spec.name}@{self.head().last_reset}"
 
     def head(self) -> Commit:
         """The latest commit."""
-        return self._generation.head()
+        return self._folders.head()
 
-    def read(self, narrow: Callable[[DataFrame], DataFrame] = lambda rows: rows) -> DataFrame:
+    def read(self, narrow: RowFilter = lambda rows: rows) -> DataFrame:
         """The rows as of now; later commits don't change the DataFrame.
 
-        ``narrow`` is a row filter to apply before updates are resolved, where it is cheapest.
+        ``narrow`` filters the change rows, with their partition columns, before updates are
+        resolved, where it is cheapest.
         """
-        head = self.head()
-        return self._content(head, self._generation.spans(head), narrow).drop(CHANGE_TYPE, COMMIT)
+        return self._content(self.head(), narrow).drop(CHANGE_TYPE, COMMIT, *self._partitions)
+
+    def read_stream(self, consumer: str, **options: str) -> DataFrame:
+        """Every row of an append-only table once, with Spark's file source ``options``.
 
-    def read_stream(self, **options: str) -> DataFrame:
-        """Every row of an append-only table once, with Spark's file source ``options``."""
-        if not self._is_append_only():
+        A ``consumer`` of a new name begins with the compacted files there are, and from then on
+        reads commits. Its beginning is saved, so later compactions don't concern it.
+        """
+        head = self.head()
+        if self.spec.key or head.last_replace > head.last_reset:
             raise ValueError(f"{self.spec.name} is not append-only; read its changes instead")
+        saved = f"{self._folders.root}/consumers/{head.last_reset}/{consumer}"
+        if not self._files.exists(saved):
+            self._files.write_text(saved, str(self._base(head)[1]))
+        folders, reach = self._folders.base(head.last_reset, int(self._files.read_text(saved)))
+        path = self._folders.pattern([*folders, self._folders.of_commits_after(reach, CHANGES)])
         reader = self.spark.readStream.schema(self.schema).options(**options)
-        return reader.option("recursiveFileLookup", "true").parquet(self._generation.commits_path)
+        return reader.option("recursiveFileLookup", "true").parquet(path)
 
     def changes(self, after: int) -> DataFrame:
         """The change rows that lead from commit ``after`` to the present table.
@@ -87,14 +118,14 @@ class Table:
 
     def changes_of(self, *numbers: int) -> DataFrame:
         """The change rows of some commits. One that replaced the table has only inserts."""
-        return self._scan([self._generation.commit_path(number) for number in numbers])
+        return self._scan([self._rows_of(number) for number in numbers]).drop(*self._partitions)
 
     def commits(self) -> DataFrame:
-        """One row per commit, with its operation, time, batch, row counts and metrics."""
-        if not self.head().number:
-            return self._empty(StructType.fromDDL(NOTE_COLUMNS))
-        notes = f"{self._generation.commits_path}/*/{NOTE}"
-        return self.spark.read.schema(NOTE_COLUMNS).json(notes)
+        """One row per commit since the last reset: operation, time, batch, row counts, metrics."""
+        head, reader = self.head(), self.spark.read.schema(NOTE_COLUMNS)
+        if head.number == head.last_reset:
+            return reader.json([])
+        return reader.json(self._folders.of_commits_after(head.last_reset, NOTE))
 
     def append(
         self, rows: DataFrame, batch: Batch | None = None, metrics: Metrics = None
@@ -116,52 +147,61 @@ class Table:
             raise ValueError(f"{self.spec.name} has no key, so its rows can't be changed")
         return self._commit("merge", changes, batch, metrics)
 
+    def is_compaction_due(self) -> bool:
+        """Whether as many commits have piled up as the table's declaration allows."""
+        head = self.head()
+        return 0 < self.spec.compact_every <= head.number - self._base(head)[1]
+
     def compact(self) -> None:
-        """Rewrite small files into larger ones.
+        """Rewrite the commits since the last compaction into few files, and bucket them by size.
 
-        This is no commit: it can run beside the writer, and streams and the change feed, which
-        read the commits' own folders, don't notice it.
+        This is no commit: it can run beside the writer, and running streams and the change feed,
+        which read the commits' own folders, don't notice it.
         """
         head = self.head()
-        spans = self._generation.spans(head)
-        usage = {span: self._files.usage(span.path) for span in spans}
-        for run, files in choose_rewrites(usage, bool(_with_removals(head, spans))):
-            if self._generation.is_compacted(run[0].first, run[-1].last):
-                continue
-            # Removals can be settled only together with every row that they may concern.
-            from_start = run[0] == spans[0]
-            rows = self._content(head, run) if from_start else self._scan([s.path for s in run])
-            staged = self._generation.staging_path()
-            self._write_files(rows.coalesce(files), staged)
-            self._generation.publish_compacted(staged, run[0].first, run[-1].last)
-        self._show()
-
-    def reset(self) -> None:
-        """Start again without rows, and without the progress of the streams that wrote them."""
-        if self.spec.protected:
-            raise ProtectedTableError(f"{self.spec.name} is protected from resets")
-        self._generation = Generation(self._files, self._folder, self._generation.number + 1)
+        (oldest, *compacted), reach = self._base(head)
+        pending = self._pending(reach, head)
+        is_whole = oldest == self._folders.of_commit(head.last_replace, CONTENT)
+        if not pending and not (is_whole and head.table_rows):
+            return
+        if head.last_removal > head.last_replace:
+            updates = self._files.size(*compacted, *pending)
+            is_whole |= updates >= REWRITE_SHARE * self._files.size(oldest)
+        # Removals can be settled only together with every row that they may concern.
+        rows = self._content(head) if is_whole else self._scan(pending)
+        size = self._files.size(*([oldest, *compacted] if is_whole else []), *pending)
+        files, staged = max(ceil(size / TARGET_FILE_BYTES), 1), self._folders.staging()
+        if self._partitions:
+            buckets = min(2 ** (files.bit_length() - 1), MAX_BUCKETS)
+            rows = rows.withColumn(BUCKET, bucket_of(self.spec.bucket_key, buckets))
+            self._write_files(rows.hint("rebalance", *self._partitions), staged, self._partitions)
+        else:
+            self._write_files(rows.coalesce(files), staged, [])
+        first = head.last_replace if is_whole else reach + 1
+        self._folders.publish_compacted(staged, first, head.number)
         self._show()
 
     def progress_folder(self, flow: str) -> str:
         """The checkpoint location for a stream that writes this table."""
-        return f"{self._generation.path}/progress/{flow}"
+        return f"{self._folders.root}/progress/{self.head().last_reset}/{flow}"
 
     def has_progress(self, flow: str) -> bool:
         """Whether that stream has been started since the last reset."""
-        return self._files.exists(self.progress_folder(flow))
+        return self._files.exists(f"{self.progress_folder(flow)}/metadata")
 
     def superseded_folders(self) -> list[str]:
-        """Folders that a retention job may remove once all readers and consumers are past them.
-
-        The commits of an append-only table are never among them: a new stream starts at the first.
-        """
-        earlier = [f"{self._folder}/generation-{n}" for n in range(self._generation.number)]
-        current = self._generation.superseded(keep_commits=self._is_append_only())
-        return [*filter(self._files.exists, earlier), *current]
-
-    def _is_append_only(self) -> bool:
-        return not self.spec.key and not self.head().last_replace
+        """Folders that a retention job may remove once all readers and consumers are past them."""
+        needed, reach = self._base(self.head())
+        compacted = f"{self._folders.root}/compacted"
+        written = [f"{compacted}/{name}" for name in self._files.names(compacted)]
+        written += filter(self._files.exists, map(self._rows_of, range(1, reach + 1)))
+        return sorted(set(written) - set(needed))
+
+    def _reset(self) -> None:
+        number, staged = self.head().number + 1, self._folders.staging()
+        self._files.make_folder(f"{staged}/{CONTENT}")
+        commit = Commit(number, "reset", _now(), last_reset=number, last_replace=number)
+        self._folders.publish_commit(staged, commit)
 
     def _commit(
         self, operation: str, changes: DataFrame, batch: Batch | None, metrics: Metrics
@@ -169,27 +209,25 @@ class Table:
         head = self.head()
         if head.includes(batch):
             return head
-        number = head.number + 1
-        staged = self._generation.staging_path()
-        added, removed = self._write(changes.withColumn(COMMIT, F.lit(number)), staged)
-        replaces = operation == "replace"
+        number, staged, replaces = head.number + 1, self._folders.staging(), operation == "replace"
+        folder = f"{staged}/{CONTENT if replaces else CHANGES}"
+        added, removed = self._write(changes.withColumn(COMMIT, F.lit(number)), folder)
         commit = Commit(
             number=number,
             operation=operation,
-            committed_at=datetime.now(UTC).isoformat(),
+            committed_at=_now(),
             batch_id=batch.number if batch else None,
             rows=added + removed,
             metrics=dict(metrics.get if isinstance(metrics, Observation) else metrics or {}),
             table_rows=(0 if replaces else head.table_rows) + added - removed,
+            last_reset=head.last_reset,
             last_replace=number if replaces else head.last_replace,
             last_removal=number if removed else head.last_removal,
             last_batches=head.last_batches | ({batch.stream: batch.number} if batch else {}),
             schema=self.schema.jsonValue(),
         )
-        self._generation.publish_commit(staged, commit)
+        self._folders.publish_commit(staged, commit)
         self._show()
-        if self.spec.compact_every and number % self.spec.compact_every == 0 and not replaces:
-            self.compact()
         return commit
 
     def _write(self, changes: DataFrame, folder: str) -> tuple[int, int]:
@@ -199,45 +237,61 @@ class Table:
             raise ValueError(f"{self.spec.name} has no columns {sorted(unknown)}")
         absent = {f.name: F.lit(None).cast(f.dataType) for f in self.schema if f.name not in given}
         seen = Observation()
-        counts = (f"count_if({ADDS_ROW}) AS added", f"count_if(NOT {ADDS_ROW}) AS removed")
-        rows = changes.withColumns(absent).to(self._file_schema)
-        self._write_files(rows.observe(seen, *map(F.expr, counts)), folder)
+        counts = (f"count_if({ADDS_ROW}) AS added", f"count_if({REMOVES_ROW}) AS removed")
+        rows = changes.withColumns(absent).to(self._file_schema).observe(seen, *map(F.expr, counts))
+        if self.spec.period:
+            rows = rows.withColumn(PERIOD, F.expr(self.spec.period))
+        only_bucket = f"{folder}/{BUCKET}=1" if self._partitions else folder
+        self._write_files(rows, only_bucket, self._partitions[1:])
         written = seen.get
         return written["added"], written["removed"]
 
-    def _write_files(self, rows: DataFrame, folder: str) -> None:
-        order = self.spec.sort_by
-        write_parquet(rows.sortWithinPartitions(*order) if order else rows, folder)
-
-    def _content(
-        self,
-        head: Commit,
-        spans: Sequence[Span],
-        narrow: Callable[[DataFrame], DataFrame] = lambda rows: rows,
-    ) -> DataFrame:
-        changes = narrow(self._scan([span.path for span in spans]))
-        if with_removals := _with_removals(head, spans):
-            return surviving_rows(changes, narrow(self._scan(with_removals)), self.spec.key)
+    def _write_files(self, rows: DataFrame, folder: str, partitions: list[str]) -> None:
+        if self.spec.sort_by:
+            rows = rows.sortWithinPartitions(*partitions, *self.spec.sort_by)
+        write_parquet(rows, folder, partitionBy=partitions)
+
+    def _base(self, head: Commit) -> tuple[list[str], int]:
+        return self._folders.base(head.last_replace, head.number)
+
+    def _pending(self, after: int, head: Commit) -> list[str]:
+        return [self._folders.of_commit(n, CHANGES) for n in range(after + 1, head.number + 1)]
+
+    def _rows_of(self, number: int) -> str:
+        content = self._folders.of_commit(number, CONTENT)
+        return content if self._files.exists(content) else self._folders.of_commit(number, CHANGES)
+
+    def _content(self, head: Commit, narrow: RowFilter = lambda rows: rows) -> DataFrame:
+        base, reach = self._base(head)
+        folders = [*base, *self._pending(reach, head)]
+        changes = narrow(self._scan(folders))
+        # The first folder never takes rows out, as nothing precedes it.
+        if head.last_removal > head.last_replace and folders[1:]:
+            return surviving_rows(changes, narrow(self._scan(folders[1:])), self.spec.key)
         return changes
 
     def _scan(self, folders: Sequence[str]) -> DataFrame:
-        if not folders:
-            return self._empty(self._file_schema)
-        return self.spark.read.schema(self._file_schema).parquet(*folders)
-
-    def _empty(self, schema: StructType) -> DataFrame:
-        no_rows = self.spark.range(1).limit(0)
-        return no_rows.select(F.lit(None).cast(schema).alias("row")).select("row.*")
+        schema = extended(self._file_schema, **dict.fromkeys(self._partitions, IntegerType()))
+        # The option lets Spark discover the same partition columns under several folders.
+        reader = self.spark.read.schema(schema).option("ignoreInvalidPartitionPaths", "true")
+        return reader.parquet(*folders)
 
     def _show(self) -> None:
-        """Point the catalog to the latest commit, again if the writer has moved on meanwhile."""
-        shown = None
-        while (head := self.head()) != shown:
-            spans = self._generation.spans(head)
-            self._catalog.point_to([span.path for span in spans], _with_removals(head, spans))
-            shown = head
+        """Point the catalog to the current folders, again if they have changed meanwhile."""
+        with self._catalog_lock:
+            shown = None
+            while (location := self._location()) != shown:
+                self._catalog.point_to(location)
+                shown = location
+
+    def _location(self) -> str:
+        """Appends and merges appear under this by themselves; the catalog isn't told of each."""
+        head = self.head()
+        folders, reach = self._base(head)
+        if head.operation != "replace":
+            folders.append(self._folders.of_commits_after(reach, CHANGES))
+        return self._folders.pattern(folders)
 
 
-def _with_removals(head: Commit, spans: Sequence[Span]) -> list[str]:
-    """The folders that may take rows out. The first never does, as nothing precedes it."""
-    return [span.path for span in spans[1:] if span.first <= head.last_removal]
+def _now() -> str:
+    return datetime.now(UTC).isoformat()

@@ -13,7 +13,10 @@ from eventlake.tables.table import Table
 
 
 class Warehouse:
-    """The tables under ``location``. The files are the truth; opening a table mends the catalog."""
+    """The tables under ``location``, shown as ``database``: a ``schema`` or a ``catalog.schema``.
+
+    The files are the truth; opening a table mends the catalog.
+    """
 
     def __init__(self, spark: SparkSession, location: str, database: str) -> None:
         self.spark = spark
@@ -38,6 +41,14 @@ class Warehouse:
             self._tables[spec.name] = Table(self.spark, self._files, self.database, spec)
         return self._tables[spec.name]
 
+    def reset(self, spec: TableSpec) -> None:
+        """Start the table again with just the columns of ``spec``, no rows and no saved progress."""
+        self._tables[spec.name] = Table(self.spark, self._files, self.database, spec, reset=True)
+
+    def opened(self) -> list[Table]:
+        """The tables that have been opened through this object."""
+        return list(self._tables.values())
+
     def has(self, spec: TableSpec) -> bool:
         """Whether the table has been created."""
         return self._files.exists(f"{self.location}/{spec.name}")

@@ -7,6 +7,7 @@ so that nulls, ties, copies and boundary instants meet. One order has a third of
 import json
 from collections.abc import Callable
 from datetime import UTC, datetime, timedelta, timezone
+from itertools import zip_longest
 from math import inf, isfinite, nan
 from pathlib import Path
 from random import Random
@@ -46,6 +47,9 @@ def write_odd_shop(folder: Path, rows: int = 900, seed: int = 7) -> None:
         "outbox_payments": [shop.pending() for _ in range(rows // 20)],
         "product_catalog": [("a", "A", 10.0), ("b", None, nan), ("", "A", None), ("z", "Z", 1.0)],
     }
+    tables["archived_events"] = archived = shop.with_copies(shop.positioned(shop.event, rows))
+    tables["archived_status_history"] = shop.with_copies(shop.damaged_history(archived))
+    tables["archived_gold_totals"] = shop.with_copies(_additions(archived)[3:])
     for name, content in tables.items():
         pq.write_table(arrow_table(content, SCHEMAS[name]), folder / f"{name}.parquet")
 
@@ -118,6 +122,20 @@ class _Shop:
             placed[row["topic"], row["partition"], offset] = row
         return list(placed.values())
 
+    def damaged_history(self, events: list[dict]) -> list[dict]:
+        """Versions without ties settled or null ids rejected, some lost and some with a wrong end."""
+        updates = sorted(
+            (row for row in events if row["event_type"] == ORDER_UPDATED),
+            key=lambda row: (repr(row["order_id"]), row["event_time"], row["offset"]),
+        )
+        versions = []
+        for row, following in zip_longest(updates, updates[1:], fillvalue={}):
+            end = following if following.get("order_id") == row["order_id"] else {}
+            ends = {"end_time": end.get("event_time"), "end_offset": end.get("offset")}
+            faults = [{"end_offset": None}, {"end_offset": 0}, dict.fromkeys(ends), {"new_status": "?"}]
+            versions.append(row | ends | self.pick([*[{}] * 30, *faults]))
+        return [row for row in versions if self.random.random() < 0.95]
+
     def with_resends(self, rows: list[dict]) -> list[dict]:
         return rows + [row | {"offset": row["offset"] + 10**10} for row in rows[::15]]
 
@@ -125,6 +143,13 @@ class _Shop:
         return rows + rows[::25]
 
 
+def _additions(events: list[dict]) -> list[tuple]:
+    """What each event adds to two of the three gold tables."""
+    counts = [(0, "gold_event_counts_by_type", row["event_type"], 1, None) for row in events]
+    created = [row for row in events if row["event_type"] == ORDER_CREATED]
+    return counts + [(1, "gold_orders_by_region", r["region"], 1, r["total_amount"]) for r in created]
+
+
 def _jsonable(value: object) -> object:
     """JSON has no NaN or infinity, so producers send them as text."""
     if isinstance(value, dict):

@@ -126,3 +126,14 @@ def run_with_replay(flow: Flow) -> None:
 def plan_of(rows: DataFrame) -> str:
     """The physical plan as text."""
     return rows._jdf.queryExecution().executedPlan().toString()
+
+
+def rows_scanned(rows: DataFrame, table: str) -> int:
+    """How many rows lie in those files of ``table`` that the plan's partition filters leave."""
+    plan, total = rows._jdf.queryExecution().sparkPlan().collectLeaves(), 0
+    for scan in map(plan.apply, range(plan.size())):
+        if scan.nodeName().startswith("Scan parquet"):
+            files = scan.selectedPartitions().toPartitionArray()
+            paths = [file.toPath().toUri().getPath() for file in files]
+            total += sum(pq.read_metadata(path).num_rows for path in paths if f"/{table}/" in path)
+    return total

@@ -52,7 +52,9 @@ def test_maintenance_commands_keep_the_rows(output_of):
     before = sorted(output_of(counts).splitlines())
     assert "raw_kafka_orders: protected, kept" in output_of("refresh")
     assert "versions" in output_of("backfill")
-    assert "silver_order_events/generation-0" in output_of("compact")
+    assert "silver_order_events/commits/000000001" in output_of("compact")
+    assert "insert" not in output_of("repair")
+    assert output_of("replay event_time=kafka_timestamp") == "recovered 0 messages\n"
     assert len(output_of("deploy").split()) == 5
     assert "raw_kafka_orders: 135 rows, commit 1" in output_of("status")
     assert sorted(output_of(counts).splitlines()) == before

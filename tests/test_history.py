@@ -1,5 +1,6 @@
 """Type 2 histories: any order and batching of the updates gives the same versions."""
 
+from datetime import UTC, datetime
 from itertools import groupby, zip_longest
 from random import Random
 
@@ -12,14 +13,19 @@ from eventlake.layers.history import (
     CURRENT_STATUS,
     PAYMENT_HISTORY,
     STATUS_HISTORY,
+    STATUS_UPDATES_VIEW,
     follow_status_changes,
     with_flat_bounds,
+    with_struct_bounds,
 )
+from eventlake.operators import scd2
 from eventlake.operators.scd2 import END_AT, START_AT, History
+from eventlake.runtime import materialize
 from eventlake.schemas import EVENT
+from eventlake.sources.datasets import read_table
 from eventlake.tables import Warehouse
 from tests.compare import assert_same_rows, rows_of
-from tests.rows import Feed, at, created, frame, paid, run_with_replay, updated
+from tests.rows import Feed, at, created, frame, paid, plan_of, rows_scanned, run_with_replay, updated
 
 VERSION = ("order_id", "new_status", "event_time", "topic", "partition", "offset")
 
@@ -87,6 +93,55 @@ def test_a_late_update_splits_one_interval_and_touches_nothing_else(warehouse, e
     assert merge(warehouse, late).rows == 0
 
 
+@pytest.mark.parametrize("versions", [10, 100])
+def test_a_merge_reads_no_more_as_the_closed_history_grows(
+    warehouse, as_if_large, monkeypatch, versions
+):
+    reads = []
+    monkeypatch.setattr(scd2, "materialize", lambda rows: reads.append(rows) or materialize(rows))
+    old = [updated(order, hour, "old") for order in "abcd" for hour in range(versions)]
+    recent = [updated(order, hour, "recent") for order in "abcd" for hour in (5000, 5002)]
+    merge(warehouse, *old, *recent)
+
+    def rows_read_for(*batch):
+        reads.clear()
+        table = warehouse.table(STATUS_HISTORY.spec)
+        STATUS_HISTORY.history.touched(table, frame(warehouse.spark, EVENT, batch))
+        assert all("PartitionFilters: [isnotnull(_period" in plan_of(rows) for rows in reads)
+        return [rows_scanned(rows, STATUS_HISTORY.spec.name) for rows in reads]
+
+    on_time, late = updated("a", 5003, "on time"), updated("b", 5001, "late")
+    ancient = updated("c", 0, "clock fell back") | {"event_time": datetime(2024, 1, 1, tzinfo=UTC)}
+    assert rows_read_for(on_time) == [4]
+    assert rows_read_for(on_time, late) == [4, 8]
+    merge(warehouse, on_time, late, ancient)
+    stored = with_flat_bounds(warehouse.table(STATUS_HISTORY.spec).read())
+    assert_same_rows(stored, plain_history([*old, *recent, on_time, late, ancient]))
+
+
+def test_a_repair_writes_only_corrections_and_leaves_the_right_history(spark, warehouse, odd_shop):
+    table, events = warehouse.table(STATUS_HISTORY.spec), read_table(spark, odd_shop, "archived_events")
+    table.replace(with_struct_bounds(read_table(spark, odd_shop, "archived_status_history")))
+    corrections = STATUS_HISTORY.repair(warehouse, events).collect()
+    assert {row.action for row in corrections} == {"insert", "delete", "replace"}
+    assert table.head().rows == sum(row.stored_rows + (row.action != "delete") for row in corrections)
+
+    right = STATUS_HISTORY.backfill(Warehouse.scratch(spark), events)
+    assert_same_rows(table.read(), right.read())
+    assert_same_rows(spark.table(f"{warehouse.database}.{table.spec.name}"), right.read())
+    assert table.head().table_rows == right.head().table_rows
+    assert STATUS_HISTORY.repair(warehouse, events).isEmpty()
+
+
+def test_the_history_can_take_later_updates_from_the_named_view(spark, warehouse, tmp_path):
+    feed, updates = Feed(tmp_path, EVENT), [updated("a", 2, "second"), updated("a", 1, "first")]
+    STATUS_HISTORY.create_view(STATUS_UPDATES_VIEW, feed.stream(spark))
+    for update in updates:
+        feed.deliver(update, created("a", 0))
+        table = STATUS_HISTORY.flow_from_view(warehouse, STATUS_UPDATES_VIEW).run()
+    assert_same_rows(with_flat_bounds(table.read()), plain_history(updates))
+
+
 def test_the_stream_stores_struct_bounds_and_counts_null_keys_once(spark, warehouse, tmp_path):
     feed = Feed(tmp_path, EVENT)
     feed.deliver(updated("a", 2, "s", offset=7), updated(None, 0, "s"), created(None, 0))

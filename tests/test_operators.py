@@ -13,10 +13,10 @@ from pyspark.sql import functions as F
 from eventlake.operators import ranks
 from eventlake.operators.components import connected_components
 from eventlake.operators.itemsets import frequent_itemsets
-from eventlake.operators.key_filter import key_filter, read_exactly
+from eventlake.operators.narrowing import read_exactly
 from eventlake.operators.ordered import Ordered
 from eventlake.operators.quality import Rules
-from eventlake.operators.skew import salted_join, salted_semi_join, with_group_values
+from eventlake.operators.skew import salted_join, split_join, with_group_values
 from eventlake.tables import TableSpec
 from tests.compare import assert_same_rows, rows_of
 from tests.rows import frame, plan_of
@@ -120,22 +120,15 @@ def test_a_salted_join_equals_a_plain_one(spark, either_size):
     left = side("a", {"both": 90, "left": 120, "right": 1, "lonely": 50, "small": 2, None: 30})
     right = side("b", {"both": 70, "left": 2, "right": 110, "small": 3, None: 30})
     assert_same_rows(salted_join(left, right, ["key"]), left.join(right, "key"))
-    assert_same_rows(salted_semi_join(left, right, ["key"]), left.join(right, "key", "left_semi"))
 
 
-@pytest.mark.parametrize(("words", "most_passing"), [(2**22, 210), (4, 10_000)])
-def test_a_key_filter_loses_no_wanted_row_even_when_overfull(spark, words, most_passing):
-    narrow = key_filter(spark.range(0, 10_000, 50), ["id"], words=words)
-    passing = [number for (number,) in rows_of(narrow(spark.range(10_000)))]
-    assert set(range(0, 10_000, 50)) <= set(passing)
-    assert len(set(passing)) == len(passing) <= most_passing
-
-
-def test_a_key_filter_skips_intervals_that_ended_before_the_batch(spark):
-    batch = frame(spark, "key string, start int", [("a", 20), ("a", 40)])
-    stored = frame(spark, "key string, end int", [("a", 20), ("a", 21), ("a", None), ("b", None)])
-    narrow = key_filter(batch, ["key"], start=F.col("start"), end=F.col("end"))
-    assert_same_rows(narrow(stored), [("a", 21), ("a", None)])
+@pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
+def test_a_split_join_equals_a_plain_one_and_spreads_the_hot_key(spark, as_if_large, how):
+    rows = spark.range(600, numPartitions=12).selectExpr("if(id % 3 = 0, -1, nullif(id, 1)) AS key")
+    table = spark.range(-1, 300).selectExpr("id AS key", "explode(array(1, 2)) AS copy")
+    joined = split_join(rows, table, ["key"], how)
+    assert_same_rows(joined, rows.join(table, "key", how))
+    assert "_cell" in plan_of(joined)
 
 
 @pytest.mark.parametrize(("padding", "is_salted"), [("", False), ("x" * 200, True)])
@@ -145,10 +138,10 @@ def test_wanted_keys_are_broadcast_only_while_their_bytes_are_few(
     points = set(skewed_points())
     table = warehouse.table(TableSpec("points", "Skewed points.", POINTS))
     table.append(frame(spark, POINTS, points))
-    batch = frame(spark, "key string", zip(["hot", "hot", "k7", None, f"absent{padding}"]))
+    batch = frame(spark, "key string", zip(["hot", "hot", "k7", None, padding or "hot"]))
     found = read_exactly(table, batch, ["key"])
-    assert ("_salt" in plan_of(found)) == is_salted
-    assert_same_rows(found, [point for point in points if point[0] in ("hot", "k7")])
+    assert ("_cell" in plan_of(found)) == is_salted
+    assert_same_rows(found, [point for point in points if point[0] in ("hot", "k7", None)])
 
 
 def test_components_equal_those_found_by_merging_sets(spark):

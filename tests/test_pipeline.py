@@ -5,16 +5,23 @@ from dataclasses import replace
 import pytest
 
 from eventlake.layers.bronze import RAW_TABLE
-from eventlake.layers.silver import QUARANTINE_TABLE
+from eventlake.layers.replay import BROKER_TIME_REPAIR
+from eventlake.layers.silver import EVENTS_TABLE, QUARANTINE_TABLE
 from eventlake.plans import queries
-from eventlake.plans.pipeline import LayerFailure, existing_tables, full_refresh, run_pipeline
+from eventlake.plans.pipeline import (
+    LayerFailure,
+    existing_tables,
+    full_refresh,
+    replay,
+    run_pipeline,
+)
 from eventlake.plans.summaries import layer_totals
 from eventlake.schemas import ORDER_CREATED, ORDER_UPDATED, PAYMENT_AUTHORIZED, RECORD
 from eventlake.settings import SettingsError
 from eventlake.sources.folders import FolderSource
-from eventlake.sql import BROKER_MESSAGES
 from eventlake.streaming.jobs import LIVE_JOBS
-from tests.compare import ask_duckdb, assert_same_rows, rows_of
+from eventlake.tables import Table
+from tests.compare import assert_same_rows, rows_of
 from tests.rows import Feed, crash, payload, record
 
 FIRST = [
@@ -107,6 +114,43 @@ def test_a_full_refresh_applies_new_rules_and_leaves_the_broker_alone(spark, bro
     assert run_pipeline(spark, settings).warehouse.table(RAW_TABLE).read().count() == 6
 
 
+def test_a_full_refresh_can_change_a_type_and_leaves_no_old_row(spark, broker, settings):
+    broker.deliver(record(payload(ORDER_UPDATED, "a", 0, shipping_fee=2.5)))
+    run_pipeline(spark, replace(settings, extra_fields="shipping_fee string, channel string"))
+    full_refresh(spark, replace(settings, extra_fields="shipping_fee double"))
+    events = spark.table(f"{settings.database}.{EVENTS_TABLE.name}")
+    assert rows_of(events.select("shipping_fee")) == [(2.5,)] and "channel" not in events.columns
+    for table in spark.catalog.listTables(settings.database):
+        assert table.isTemporary or spark.table(f"{settings.database}.{table.name}").count() <= 1
+
+
+def test_a_batch_of_many_small_files_is_written_as_one_to_both_tables(spark, broker, settings):
+    for _ in range(6):
+        broker.deliver(*FIRST)
+    warehouse = run_pipeline(spark, settings).warehouse
+    for spec in (RAW_TABLE, EVENTS_TABLE):
+        assert len(warehouse.table(spec).read().inputFiles()) == 1
+
+
+def test_a_replay_recovers_messages_once_even_if_it_is_cut_off(spark, broker, settings, monkeypatch):
+    settings = replace(settings, quarantine=True, extra_rules={"has_id": "order_id IS NOT NULL"})
+    timeless = [payload(ORDER_CREATED, order, 0, event_time="soon") for order in ("a", None, "b")]
+    broker.deliver(*map(record, [*timeless[:2], "junk"]))
+    run_pipeline(spark, settings)
+    with monkeypatch.context() as patch, pytest.raises(RuntimeError, match="crash made up"):
+        patch.setattr(Table, "replace", lambda *_: crash(None))
+        replay(spark, settings, BROKER_TIME_REPAIR)
+    broker.deliver(record(timeless[2]))
+    run_pipeline(spark, settings)
+
+    assert rows_of(replay(spark, settings, BROKER_TIME_REPAIR).select("order_id")) == [("b",)]
+    assert replay(spark, settings, BROKER_TIME_REPAIR).isEmpty()
+    warehouse = settings.warehouse(spark)
+    held = warehouse.table(QUARANTINE_TABLE).read().select("message_value")
+    assert_same_rows(held, [("junk",), (timeless[1],)])
+    assert ("orders", None, 2, None) in rows_of(layer_totals(warehouse))
+
+
 def test_live_jobs_run_with_the_pipeline_and_are_rebuilt_with_it(spark, broker, settings):
     def sizes():
         return {name: head.table_rows for name, head in heads(settings.warehouse(spark)).items()}
@@ -122,13 +166,17 @@ def test_live_jobs_run_with_the_pipeline_and_are_rebuilt_with_it(spark, broker,
     assert sizes() == before
 
 
-def test_the_progress_log_accounts_for_every_row_of_every_layer(spark, odd_shop):
-    entries = queries.run_progress_log(spark, odd_shop).orderBy("batch_id").collect()
+def test_the_progress_log_accounts_for_every_row_of_every_layer(spark, broker):
+    for records in (FIRST, SECOND, FIRST):
+        broker.deliver(*records)
+    source = FolderSource(str(broker.folder), options={"maxFilesPerTrigger": "1"})
+    logged = replace(queries.scratch_settings(spark, source), progress_log=True)
+    entries = run_pipeline(spark, logged).progress.read().orderBy("batch_id").collect()
     bronze, silver, totals, history = (
         [entry for entry in entries if entry.layer == layer]
         for layer in ("bronze", "silver", "gold_totals", "gold_order_status_history")
     )
-    waiting = ask_duckdb(odd_shop, f"FROM {BROKER_MESSAGES}").num_rows
+    waiting = 8
     assert [entry.batch_id for entry in bronze] == [0, 1, 2]
     assert sum(entry.input_rows for entry in silver) == waiting
     for entry in bronze:
@@ -137,4 +185,4 @@ def test_the_progress_log_accounts_for_every_row_of_every_layer(spark, odd_shop)
     for layer in (totals, history):
         assert sum(e.input_rows for e in layer) == sum(e.written_rows for e in silver)
     assert all(layer[-1].backlog_rows == 0 for layer in (bronze, silver, totals, history))
-    assert all(entry.duration_seconds > 0 and "last_offset" in entry.offsets for entry in entries)
+    assert all(entry.duration_seconds > 0 and entry.offsets for entry in entries)

@@ -1,18 +1,29 @@
-"""Scratch space, Parquet writes, and reading datasets as streams."""
+"""Scratch space and Parquet writes."""
 
+from pathlib import Path
+from threading import Event
 from types import SimpleNamespace
+from urllib.parse import urlparse
 
 import pyarrow.parquet as pq
 import pytest
 
-from eventlake.runtime import scratch_folder, write_parquet
-from eventlake.sources.datasets import read_table, stream_in_batches, table_path
-from eventlake.streaming.flow import Flow
-from eventlake.tables import TableSpec
-from tests.compare import assert_same_rows
+from eventlake.runtime import (
+    materialize,
+    materialize_job,
+    micros_timestamps,
+    run_together,
+    scratch_folder,
+    scratch_scope,
+    write_parquet,
+)
 from tests.rows import START, frame
 
 
+def folder_of(rows):
+    return Path(urlparse(rows.inputFiles()[0]).path).parent
+
+
 def test_scratch_space_lies_in_the_shared_folder(spark):
     assert scratch_folder(spark).startswith(spark.conf.get("spark.checkpoint.dir"))
     assert scratch_folder(spark) != scratch_folder(spark)
@@ -32,12 +43,35 @@ def test_timestamps_get_statistics_and_the_session_stays_as_it_was(spark, tmp_pa
     assert spark.conf.getAll == before
 
 
-@pytest.mark.parametrize("files", [1, 6])
-def test_a_table_of_few_or_many_files_streams_whole(spark, warehouse, odd_shop, tmp_path, files):
-    events = read_table(spark, odd_shop, "order_events")
-    events.repartition(files).write.parquet(table_path(tmp_path, "order_events"))
-    stream = stream_in_batches(spark, str(tmp_path), "order_events", 3, ["order_id", "offset"])
-    copy = warehouse.table(TableSpec("copy", "A copy.", stream.schema))
-    Flow("copy", stream, copy, copy.append).run()
-    assert copy.head().number == 3
-    assert_same_rows(copy.read(), events.select("order_id", "offset"))
+def test_a_write_that_ends_leaves_the_timestamp_type_to_one_that_goes_on(spark):
+    key, seen = "spark.sql.parquet.outputTimestampType", []
+    first_began, second_began, first_ended = Event(), Event(), Event()
+
+    def first():
+        with micros_timestamps(spark):
+            first_began.set()
+            second_began.wait(10)
+        first_ended.set()
+
+    def second():
+        first_began.wait(10)
+        with micros_timestamps(spark):
+            second_began.set()
+            first_ended.wait(10)
+            seen.append(spark.conf.get(key))
+
+    run_together(spark, [first, second])
+    assert (seen, spark.conf.get(key, None)) == (["TIMESTAMP_MICROS"], None)
+
+
+def test_a_job_keeps_its_result_and_removes_only_its_own_steps(spark):
+    earlier, steps = materialize(spark.range(3)), []
+
+    def job():
+        run_together(spark, [lambda: steps.append(folder_of(materialize(spark.range(1))))])
+        return earlier.union(earlier)
+
+    with scratch_scope(spark):
+        result = materialize_job(spark, job)
+        assert result.count() == 6 and not steps[0].exists()
+    assert not folder_of(result).exists() and earlier.count() == 3

@@ -1,19 +1,20 @@
 """Stored tables: atomic writes, replays, merges, compaction, resets and the catalog."""
 
 from dataclasses import replace
+from pathlib import Path
 
 import pytest
 from pyspark import TaskContext
 from pyspark.sql import functions as F
 
+from eventlake.operators.narrowing import read_exactly
 from eventlake.operators.upsert import insert_new, upsert
-from eventlake.streaming.flow import Flow
+from eventlake.streaming.flow import Flow, LostProgressError
 from eventlake.tables import Batch, ProtectedTableError, TableSpec, Warehouse
-from eventlake.tables.commits import Span
-from eventlake.tables.compaction import TARGET_FILE_BYTES, choose_rewrites
-from eventlake.tables.files import Files, Usage
+from eventlake.tables import table as table_module
+from eventlake.tables.files import Files
 from tests.compare import assert_same_rows, rows_of
-from tests.rows import frame
+from tests.rows import frame, plan_of
 
 COLUMNS = "id int, name string"
 LOG = TableSpec("log", "It's append-only.", COLUMNS, properties={"team": "shop"})
@@ -128,7 +129,7 @@ def test_only_unknown_keys_are_inserted(warehouse, rows, either_size):
 
 def test_compaction_changes_files_but_no_rows_even_for_a_stream(warehouse, rows):
     table, copy = warehouse.table(LOG), warehouse.table(replace(LOG, name="copy"))
-    follow = Flow("copy", table.read_stream(), copy, copy.append)
+    follow = Flow("copy", table.read_stream("copy"), copy, copy.append)
     content = [(number // 2, "x") for number in range(12)]
     table.append(rows(*content[:4]))
     follow.run()
@@ -142,7 +143,70 @@ def test_compaction_changes_files_but_no_rows_even_for_a_stream(warehouse, rows)
     assert_holds(warehouse, LOG, content)
     assert_same_rows(follow.run().read(), content)
     assert_same_rows(table.changes(after=1).select("id", "name"), content[4:])
-    assert table.superseded_folders() == []
+    assert [path.split("/")[-2][-1] for path in table.superseded_folders()] == ["1", "2"]
+
+    restarted = Flow("copy", reopened(warehouse).table(LOG).read_stream("copy"), copy, copy.append)
+    assert_same_rows(restarted.run().read(), content)
+
+
+def test_new_readers_of_a_compacted_table_open_only_its_compacted_files(spark, warehouse, rows):
+    table, copy = warehouse.table(LOG), warehouse.table(replace(LOG, name="copy"))
+    for number in range(12):
+        table.append(rows((number, "x")))
+        if number in (3, 8):
+            table.compact()
+    sources = table.read_stream("new").withColumn("name", F.input_file_name())
+    for read in (
+        Flow("copy", sources, copy, copy.append).run().read(),
+        spark.table(f"{warehouse.database}.log").withColumn("name", F.input_file_name()),
+    ):
+        is_compacted = F.col("name").contains("/compacted/")
+        assert_same_rows(read.select("id", is_compacted), [(n, n <= 8) for n in range(12)])
+
+
+def test_the_catalog_does_not_grow_with_the_commits(spark, warehouse, rows):
+    for number in range(3):
+        warehouse.table(LOG).replace(rows((number, "x")))
+        upsert(warehouse.table(KEYED), rows((0, str(number))))
+    names = [entry.name for entry in spark.catalog.listTables(warehouse.database) if entry.namespace]
+    assert names == ["keyed", "keyed_changes", "log"]
+    for name in names:
+        columns = spark.catalog.listColumns(f"{warehouse.database}.{name}")
+        assert not any(column.isPartition for column in columns)
+    assert_holds(warehouse, LOG, [(2, "x")])
+    warehouse.table(LOG).append(rows((3, "y")))
+    assert_holds(warehouse, LOG, [(2, "x"), (3, "y")])
+
+
+def test_a_foreign_table_of_the_same_name_is_left_alone(spark, warehouse):
+    spark.sql(f"CREATE VIEW {warehouse.database}.log AS SELECT 1 AS one")
+    with pytest.raises(ValueError, match="another table"):
+        warehouse.table(LOG)
+
+
+def test_a_merge_reads_only_the_buckets_of_its_keys(warehouse, rows, as_if_large, monkeypatch):
+    monkeypatch.setattr(table_module, "TARGET_FILE_BYTES", 150)
+    table = warehouse.table(KEYED)
+    upsert(table, rows(*((number, "old") for number in range(200))).coalesce(1))
+    table.compact()
+    upsert(table, rows((7, "new")))
+
+    found = read_exactly(table, rows((7, None)), ["id"])
+    assert rows_of(found) == [(7, "new")]
+    assert "PartitionFilters: [_bucket" in plan_of(found)
+    assert len(table.read().inputFiles()) > 8
+
+
+def test_a_flow_that_lost_its_checkpoint_refuses_to_append_again(warehouse, rows):
+    table, copy = warehouse.table(LOG), warehouse.table(replace(LOG, name="copy"))
+    table.append(rows((1, "a")))
+    follow = Flow("copy", table.read_stream("copy"), copy, copy.append)
+    follow.run()
+    progress = Path(copy.progress_folder("copy").removeprefix("file:"))
+    progress.rename(progress.with_name("lost"))
+    with pytest.raises(LostProgressError):
+        follow.run()
+    assert_holds(warehouse, copy.spec, [(1, "a")])
 
 
 def test_files_are_sorted_as_declared_also_after_compaction(warehouse, rows):
@@ -154,23 +218,30 @@ def test_files_are_sorted_as_declared_also_after_compaction(warehouse, rows):
     assert [name for _, name in rows_of(table.read())] == ["a", "b", "c", "d"]
 
 
-def test_automatic_compaction_folds_updates_in(warehouse, rows):
+def test_compaction_falls_due_and_folds_updates_in(warehouse, rows):
     spec = replace(KEYED, compact_every=3)
     table = warehouse.table(spec)
     for name in "abc":
+        assert not table.is_compaction_due()
         upsert(table, rows((1, name), (ord(name), name)))
-    assert len(table.read().inputFiles()) == 1
-    assert [path[-9:] for path in table.superseded_folders()] == ["commits/1", "commits/2"]
+    assert table.is_compaction_due()
+    table.compact()
+    assert len(table.read().inputFiles()) == 1 and not table.is_compaction_due()
+    assert len(table.superseded_folders()) == 3
     upsert(table, rows((1, "d")))
     assert_holds(warehouse, spec, [(1, "d"), (97, "a"), (98, "b"), (99, "c")])
 
 
-def test_compaction_leaves_well_sized_folders_alone():
-    big, small = Usage(100, 100 * TARGET_FILE_BYTES), Usage(50, TARGET_FILE_BYTES)
-    spans = [Span(number, number, str(number)) for number in range(1, 6)]
-    usage = dict(zip(spans, [big, small, small, big, Usage(1, 10)]))
-    assert choose_rewrites(usage, has_removals=False) == [(spans[1:3], 2)]
-    assert choose_rewrites(usage, has_removals=True) == [(spans, 203)]
+def test_a_few_updates_are_compacted_without_the_large_rest(spark, warehouse, rows):
+    table = warehouse.table(KEYED)
+    table.append(spark.range(2000).selectExpr("int(id) AS id", "sha1(string(id)) AS name"))
+    table.compact()
+    (large,) = table.read().inputFiles()
+    for name in "ab":
+        upsert(table, rows((1, name)))
+    table.compact()
+    assert large in table.read().inputFiles() and len(table.read().inputFiles()) == 2
+    assert rows_of(table.read().where("id = 1")) == [(1, "b")]
 
 
 def test_new_columns_are_null_in_old_rows_and_types_stay(spark, warehouse, rows):
@@ -188,9 +259,9 @@ def test_a_reset_empties_a_table_unless_it_is_protected(warehouse, rows):
     protected = replace(LOG, name="protected", protected=True)
     for spec in (LOG, protected):
         warehouse.table(spec).append(rows((1, "a")))
-    warehouse.table(LOG).reset()
+    warehouse.reset(LOG)
     with pytest.raises(ProtectedTableError):
-        warehouse.table(protected).reset()
+        warehouse.reset(protected)
     assert_holds(reopened(warehouse), LOG, [])
     assert_holds(warehouse, protected, [(1, "a")])
 
@@ -200,7 +271,7 @@ def test_a_replaced_table_offers_no_misleading_stream_or_feed(warehouse, rows):
     table.append(rows((1, "a")))
     table.replace(rows((2, "b")))
     with pytest.raises(ValueError, match="not append-only"):
-        table.read_stream()
+        table.read_stream("anyone")
     with pytest.raises(ValueError, match="read the table anew"):
         table.changes(after=1)
 
