@@ -1,6 +1,7 @@
 """Handing texts to Python in Arrow batches, and shuffling numbers in packed rows."""
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
+from math import isqrt
 
 import numpy as np
 import pyarrow as pa
@@ -13,6 +14,10 @@ from xxhash import xxh3_64_intdigest
 
 from eventlake.llm.columns import ColumnOrName, or_empty
 
+_ODD_MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
+_FIRST_BYTES = np.array([2 ** (8 * count) - 1 for count in range(9)], np.uint64)
+_SHORT_WORD_BYTES = 32
+
 
 def utf8(text: ColumnOrName) -> Column:
     """The bytes of a text, none for null. Unlike a string, they reach Python even if malformed."""
@@ -35,9 +40,45 @@ def batched(function: Callable, returns: str, *arguments: Column) -> Column:
     return F.arrow_udf(on_batch, spark_type)(*arguments)
 
 
-def word_hashes(words: list[bytes]) -> np.ndarray:
-    """A 64-bit hash of each word."""
-    return np.fromiter(map(xxh3_64_intdigest, words), np.uint64, len(words)).view(np.int64)
+def hashed_words(texts: Sequence[bytes]) -> tuple[np.ndarray, np.ndarray]:
+    """64-bit hashes of the words of all ``texts``, end to end, and how many each text has.
+
+    Words are split at ASCII white space, and A to Z are lower-cased. All but unusually long words
+    are hashed together, eight bytes at a time, without making an object of each.
+    """
+    data = b" ".join([b"", *texts, b" " * 8]).lower()
+    letters = np.frombuffer(data, np.uint8)
+    is_space = (letters == 32) | (letters - np.uint8(9) < 5)
+    edges = np.flatnonzero(is_space[1:] != is_space[:-1]) + 1
+    starts, lengths = edges[::2], edges[1::2] - edges[::2]
+
+    eight_bytes_from = np.ndarray(len(data) - 7, "<u8", data, strides=1)
+    hashes, longer = _mixed(lengths.astype(np.uint64)), slice(None)
+    for offset in range(0, _SHORT_WORD_BYTES, 8):
+        piece = eight_bytes_from[starts[longer] + offset]
+        piece &= _FIRST_BYTES.take(lengths[longer] - offset, mode="clip")
+        hashes[longer] = _mixed(_mixed(hashes[longer] ^ piece))
+        longer = np.flatnonzero(lengths > offset + 8)
+    spans = zip(starts[longer].tolist(), lengths[longer].tolist())
+    hashes[longer] = np.fromiter((xxh3_64_intdigest(data[a : a + n]) for a, n in spans), np.uint64)
+
+    bounds = np.cumsum([0, *(len(text) + 1 for text in texts)])
+    return hashes.view(np.int64), np.diff(np.searchsorted(starts, bounds))
+
+
+def _mixed(bits: np.ndarray) -> np.ndarray:
+    bits *= _ODD_MULTIPLIER
+    bits ^= bits >> 32
+    return bits
+
+
+def block_size(total_words: int) -> int:
+    """How many words a task should count at a time; each takes about 100 bytes of memory.
+
+    A block sends a packed row to as many buckets as there are blocks. So blocks grow with the root
+    of the corpus, to keep those rows from dwindling to one number each.
+    """
+    return min(max(10 * isqrt(total_words), 500_000), 8_000_000)
 
 
 def positions_in(table: np.ndarray, keys: np.ndarray) -> np.ndarray:

@@ -14,6 +14,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from eventlake.llm.batches import block_size
 from eventlake.llm.columns import ColumnOrName, column
 from eventlake.llm.prefixes import PrefixScheme
 from eventlake.llm.shingles import identify, signed_sets
@@ -38,14 +39,12 @@ class JaccardJoin:
     rows link. A null or blank text has an empty set and links with nothing. A null id names a group
     or a class only if it has no other.
 
-    ``class_limits`` are those of ``PrefixScheme``. A task holds about 100 bytes for each of
-    ``block_words``.
+    ``class_limits`` are those of ``PrefixScheme``.
     """
 
     width: int = 5
     threshold: float = 0.8
     class_limits: tuple[int, ...] = (32, 1024)
-    block_words: int = 500_000
     doc_id: ColumnOrName = "doc_id"
     text: ColumnOrName = "text"
 
@@ -95,7 +94,7 @@ class JaccardJoin:
         members = materialize(identified.select("doc_id", "it.*"))
         words = members.agg(F.sum("n_words")).first()[0] or 0
         cores = docs.sparkSession.sparkContext.defaultParallelism
-        blocks = max(ceil(words / self.block_words), cores)
+        blocks = max(ceil(words / block_size(words)), cores)
         scheme = PrefixScheme(self._fraction, self.class_limits)
         return members, materialize(signed_sets(docs, self.text, self.width, scheme, blocks))
 

@@ -17,13 +17,13 @@ from zstandard import ZstdCompressor, ZstdDecompressor
 
 from eventlake.llm.batches import (
     batched,
+    hashed_words,
     pack,
     positions_in,
     spread,
     unpack,
     utf8,
     values,
-    word_hashes,
 )
 from eventlake.llm.columns import ColumnOrName
 from eventlake.llm.prefixes import PrefixScheme
@@ -78,9 +78,8 @@ def signed_sets(
     )
 
 
-def shingle_hashes(words: list[bytes], width: int) -> np.ndarray:
+def _shingle_hashes(hashes: np.ndarray, width: int) -> np.ndarray:
     """The distinct hashes of all runs of ``width`` words; fewer words make one shingle."""
-    hashes = word_hashes(words)
     count = max(len(hashes) - width, 0) + 1
     shingles = hashes[:count].copy()
     for offset in range(1, min(width, len(hashes))):
@@ -152,15 +151,15 @@ class _BlockSteps:
         """The block's sets in the order of their digests, so that a retry numbers them alike."""
         expand = ZstdDecompressor().decompress
         distinct = dict(zip(texts["digest"].to_pylist(), texts["words"].to_pylist()))
-        return {
-            digest: shingle_hashes(expand(distinct[digest]).split(), self.width)
-            for digest in sorted(distinct)
-        }
+        digests = sorted(distinct)
+        hashes, counts = hashed_words([expand(distinct[digest]) for digest in digests])
+        by_text = zip(digests, np.split(hashes, np.cumsum(counts)))
+        return {digest: _shingle_hashes(words, self.width) for digest, words in by_text}
 
     def _slots(self, sets: dict[bytes, np.ndarray]) -> np.ndarray:
         """Where each shingle is counted: a bucket, and a 32-bit key within it.
 
-        About one shingle in 10,000 shares its slot and seems more frequent than it is. That is
+        At most about one shingle in 500 shares its slot and seems more frequent than it is. That is
         harmless, as any order is right that is the same for all sets.
         """
         shingles = np.concatenate(list(sets.values()))

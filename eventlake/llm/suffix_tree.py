@@ -10,8 +10,9 @@ Words are split at white space, have A to Z lower-cased, and are known by 64-bit
 also a null or empty one, ends with one more token. Repeated rows are counted as often as they come.
 """
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
+from itertools import chain
 from math import ceil, log
 from typing import NamedTuple
 
@@ -20,16 +21,24 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from eventlake.llm.batches import pack, positions_in, unpack, utf8, values, word_hashes
+from eventlake.llm.batches import (
+    block_size,
+    hashed_words,
+    pack,
+    positions_in,
+    unpack,
+    utf8,
+    values,
+)
 from eventlake.llm.columns import ColumnOrName, column
 from eventlake.operators.skew import split_join
 from eventlake.runtime import materialize
 
-# A task works on whole texts with about this many tokens in all, and adds up as many counts.
-CHUNK_TOKENS = 500_000
+# Tasks take texts in chunks, and reckon with this many bytes for a token.
+_TOKEN_BYTES = 6
 
-# The token at both ends of a text. No word is empty.
-_BOUNDARY = b""
+# The key of the token at both ends of a text.
+_BOUNDARY = 0
 
 
 class Grams(NamedTuple):
@@ -74,7 +83,7 @@ class SuffixTree:
 
         @F.arrow_udf("n_tokens long, root_score double, score double, rare array<long>")
         def score_frequent(texts: pa.Array) -> pa.Array:
-            chunks = _chunks(values(texts))
+            chunks = _chunks([texts], block_size(0))
             return pa.concat_arrays([_score(chunk, grams, states, log_root) for chunk in chunks])
 
         # Tasks score a rare word as unseen. Every state leaves such words to the root, so a join
@@ -126,11 +135,10 @@ def fit_suffix_tree(
     )
     tokens, distinct = vocabulary.agg(F.zeroifnull(F.sum("count")), F.count("*")).first()
     frequent = max(min_count, ceil(min_share * tokens))
-    buckets = max(ceil(tokens / CHUNK_TOKENS), docs.sparkSession.sparkContext.defaultParallelism)
 
     grams = [_collect(vocabulary.where(F.col("count") >= frequent))]
     while len(grams) <= max_context and len(grams[-1].keys):
-        grams.append(_collect(_longer_grams(texts, tuple(grams), frequent, buckets)))
+        grams.append(_collect(_longer_grams(texts, tuple(grams), frequent, tokens)))
 
     root_total = tokens + pseudo_count * (distinct + 1)
     root = (grams[0].counts + pseudo_count) / root_total
@@ -166,18 +174,18 @@ def _test_contexts(
     return states
 
 
-def _longer_grams(
-    texts: DataFrame, grams: Sequence[Grams], frequent: int, buckets: int
-) -> DataFrame:
+def _longer_grams(texts: DataFrame, grams: Sequence[Grams], frequent: int, tokens: int) -> DataFrame:
     """The frequent sequences of the next length. Both their beginning and their end must be."""
+    size = block_size(tokens)
+    buckets = max(ceil(tokens / size), texts.sparkSession.sparkContext.defaultParallelism)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for chunk in _chunks(text for batch in batches for text in values(batch.column(0))):
+        for chunk in _chunks((batch.column(0) for batch in batches), size):
             numbers = chunk.match(grams)
             _, keys = chunk.extensions(numbers[0], numbers[-1])
             keys, counts = np.unique(keys, return_counts=True)
             bucket = ((keys >> 32) * 40_503 + keys) % buckets
-            order = np.argsort(bucket, kind="stable")
+            order = np.argsort(bucket.astype(np.min_scalar_type(buckets)), kind="stable")
             rows = pack("bucket", bucket[order], keys=keys[order], counts=counts[order])
             yield from rows.to_batches()
 
@@ -194,7 +202,7 @@ def _longer_grams(
 
 
 def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for chunk in _chunks(text for batch in batches for text in values(batch.column(0))):
+    for chunk in _chunks((batch.column(0) for batch in batches), block_size(0)):
         keys, counts = np.unique(chunk.tokens[chunk.predicted], return_counts=True)
         yield pa.record_batch({"key": keys, "count": counts})
 
@@ -207,9 +215,11 @@ def _collect(frequent: DataFrame) -> Grams:
 class _Chunk:
     """The tokens of some texts, end to end. All but each text's opening boundary are predicted."""
 
-    def __init__(self, texts: list[np.ndarray]) -> None:
-        self.tokens = np.concatenate(texts)
-        self.starts = np.cumsum([0, *map(len, texts[:-1])])
+    def __init__(self, texts: list[bytes]) -> None:
+        words, counts = hashed_words(texts)
+        ends = np.cumsum(counts)
+        self.tokens = np.insert(words, np.append(ends - counts, ends), _BOUNDARY)
+        self.starts = ends - counts + 2 * np.arange(len(texts))
         self.predicted = np.ones(len(self.tokens), bool)
         self.predicted[self.starts] = False
 
@@ -232,12 +242,13 @@ class _Chunk:
         return np.add.reduceat(np.where(self.predicted, per_token, 0), self.starts)
 
 
-def _chunks(texts: Iterator[bytes]) -> Iterator[_Chunk]:
+def _chunks(batches: Iterable[pa.Array], tokens: int) -> Iterator[_Chunk]:
+    """Whole texts, with about so many ``tokens`` at a time."""
     held, size = [], 0
-    for text in texts:
-        held.append(word_hashes([_BOUNDARY, *text.lower().split(), _BOUNDARY]))
-        size += len(held[-1])
-        if size >= CHUNK_TOKENS:
+    for text in chain.from_iterable(map(values, batches)):
+        held.append(text)
+        size += len(text) // _TOKEN_BYTES + 2
+        if size >= tokens:
             yield _Chunk(held)
             held, size = [], 0
     if held:

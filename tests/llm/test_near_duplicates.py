@@ -78,7 +78,7 @@ def test_families_chains_and_odd_texts_are_grouped_as_by_all_pairs(spark, limits
     long = prose(random, 60_000).split()
     texts += [" ".join(long), " ".join(long[:50_000]), " ".join(long[:30_000])]
     random.shuffle(texts)
-    groups = JaccardJoin(class_limits=limits, block_words=9000).groups(numbered(spark, texts))
+    groups = JaccardJoin(class_limits=limits).groups(numbered(spark, texts))
     assert_same_rows(groups, all_pairs_groups(texts))
 
 

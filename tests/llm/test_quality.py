@@ -69,13 +69,13 @@ def test_each_population_sets_its_own_limits(spark, as_if_large):
     random = Random(2)
 
     def texts(count, spoil=str):
-        return [spoil(prose(random, random.randint(60, 400))) for _ in range(count)]
+        return [spoil(prose(random, random.randint(60, 200))) for _ in range(count)]
 
     def listed(text):
         return text.replace(" ", " | ")
 
     groups = [
-        (True, "en", "web", texts(150) + texts(1) * 200 + [prose(random, 8000)]),
+        (True, "en", "web", texts(150) + texts(1) * 200 + [prose(random, 20_000)]),
         (False, "en", "web", texts(10, str.upper) + texts(10, listed) + texts(1, listed) * 300),
         (True, "en", None, texts(60, listed)),
         (False, "en", None, texts(3)),

@@ -63,7 +63,7 @@ def training():
 
 
 def test_scores_follow_the_definition(spark, training, monkeypatch, as_if_large):
-    monkeypatch.setattr(suffix_tree, "CHUNK_TOKENS", 700)
+    monkeypatch.setattr(suffix_tree, "block_size", lambda _: 700)
     texts = [*training[380:], "RED fox runs", "never seen", prose(Random(6), 30_000)]
     rows = [*enumerate(texts), (None, "old fox runs"), (1, texts[1]), (1, "the red fox")]
     scores = fit_suffix_tree(numbered(spark, training)).score(documents(spark, rows))
