@@ -85,9 +85,9 @@ class Outline:
         self.elements, self.blocks = [Element("body", "body", -1)], []
         self._open, self._open_tags = [0], Counter()
         self._pieces, self._link_chars, self._in_link = [], 0, False
-        self._muted_by: list[str] = []
+        self._muted_spans = 0
         for text, tag, is_end, attributes in _tokens(html):
-            if text and not self._muted_by:
+            if text and not self._muted_spans:
                 self._pieces.append(text)
                 self._link_chars += len(text.strip()) * self._in_link
             if tag in _INLINE:
@@ -106,12 +106,11 @@ class Outline:
     def _inline(self, tag: str, is_end: bool, attributes: str) -> None:
         if tag == "a":
             self._in_link = not is_end and "href" in attributes.lower()
-        if tag in self._muted_by[-1:] and is_end:
-            self._muted_by.pop()
-        elif tag in self._muted_by[-1:]:
-            self._muted_by.append(tag)
-        elif tag == "span" and attributes and self._describe(tag, attributes).is_furniture:
-            self._muted_by.append(tag)
+        elif tag == "span" and self._muted_spans:
+            self._muted_spans += -1 if is_end else 1
+        elif tag == "span" and attributes and not self._open_tags["pre"]:
+            # Not in listings, where a span named "comment" is part of the code.
+            self._muted_spans = int(self._describe(tag, attributes).is_furniture)
 
     def _start(self, tag: str, attributes: str) -> None:
         while (top := self.elements[self._open[-1]].tag) == "p" or tag in _ENDED_BY.get(top, ()):
@@ -150,7 +149,7 @@ class Outline:
     def _end_block(self) -> None:
         if text := " ".join("".join(self._pieces).split()):
             self.blocks.append(Block(text, min(self._link_chars, len(text)), self._open[-1]))
-        self._pieces, self._link_chars, self._muted_by = [], 0, []
+        self._pieces, self._link_chars, self._muted_spans = [], 0, 0
 
     def _find_wrappers(self) -> None:
         """What holds the title and most of the other text is no furniture, whatever its name."""
@@ -161,7 +160,8 @@ class Outline:
             self.elements[element.parent].chars += element.chars
             self.elements[element.parent].has_title |= element.has_title
         for element in self.elements:
-            if element.may_wrap and element.has_title and 2 * element.chars > self.elements[0].chars:
+            has_most = 2 * element.chars > self.elements[0].chars
+            if element.may_wrap and element.has_title and has_most:
                 element.is_furniture = False
 
     def is_container(self, index: int) -> bool:
@@ -181,4 +181,4 @@ def _tokens(html: str) -> Iterator[tuple[str, str, bool, str]]:
 
 
 def _decoded(text: str) -> str:
-    return unescape(_OVERLONG_REFERENCE.sub("�", text)) if "&" in text else text
+    return unescape(_OVERLONG_REFERENCE.sub("\ufffd", text)) if "&" in text else text

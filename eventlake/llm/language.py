@@ -1,8 +1,8 @@
 """Language identification in two steps: first the family, then the language within it.
 
-Both steps are round-robin tournaments of linear support vector machines on hashed byte n-grams of
-the whole text. A machine for two close languages sees only those two, so it spends its weights on
-what tells them apart.
+Both steps are one-versus-one tournaments of linear support vector machines on hashed byte n-grams
+of the whole text. A machine for two close languages sees only those two, so it spends its weights
+on what tells them apart.
 """
 
 import re
@@ -115,14 +115,15 @@ def fit_language_model(
     with scratch_scope(docs.sparkSession):
         place = F.row_number().over(Window.partitionBy("label").orderBy(F.xxhash64("text")))
         sample = sample_per_label(labelled, sample_size).where(F.col("text").rlike(r"\p{L}"))
-        sample = materialize(sample.select("label", place.alias("place"), utf8("text").alias("text")))
+        sample = materialize(sample.withColumns({"place": place, "text": utf8("text")}))
 
         members = defaultdict(list)
         for (label,) in sorted(sample.select("label").distinct().collect()):
             code = re.split("[-_]", label.lower())[0]
             members[family_of.get(label, family_of.get(code, code))].append(label)
-        rounds = [list(members.values()), *([[it] for it in kin] for kin in members.values())]
-        machines = iter(_fit_duels(sample, [it for sides in rounds for it in combinations(sides, 2)]))
+        contests = [list(members.values()), *([[it] for it in kin] for kin in members.values())]
+        duels = [duel for sides in contests for duel in combinations(sides, 2)]
+        machines = iter(_fit_duels(sample, duels))
 
     def tournament(players: Sequence[str]) -> Tournament:
         weights = np.array([next(machines) for _ in combinations(players, 2)], np.float32)

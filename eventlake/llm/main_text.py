@@ -57,9 +57,8 @@ def winning_paths(pages: DataFrame, min_votes: int, min_share: float) -> DataFra
     Every row with a ``host`` and some text in its binary ``html`` has a vote, even a repeated one.
     """
     nominee = batched(lambda html: _Page(html).best_path(), "long", F.col("html"))
-    votes = materialize(
-        pages.where("host != ''").select("host", nominee.alias("path")).groupBy("host", "path").count()
-    ).where("path IS NOT NULL")
+    ballots = pages.where("host != ''").select("host", nominee.alias("path"))
+    votes = materialize(ballots.groupBy("host", "path").count()).where("path IS NOT NULL")
     ranked = F.sort_array(F.collect_list(F.struct("count", "path")), asc=False)
     return (
         with_group_values(votes, ["host"], F.sum("count").alias("total"))
@@ -79,7 +78,7 @@ class _Page:
     """An outline with the hash of each element's path, or None inside furniture."""
 
     def __init__(self, html: bytes) -> None:
-        self.outline = Outline(html.decode(errors="replace").removeprefix("﻿"))
+        self.outline = Outline(html.decode(errors="replace").removeprefix("\ufeff"))
         self.paths: list[int | None] = [0]
         for element in self.outline.elements[1:]:
             above = self.paths[element.parent]

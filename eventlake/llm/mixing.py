@@ -1,13 +1,14 @@
 """Mixing sources to target weights by hash thresholds, in built-in functions and without sorting.
 
-Every document draws a hash. A source's share of a mix is some whole epochs, plus the documents whose
-draws lie below a threshold. The threshold comes from a histogram of words by the draw's first bits;
-only the bucket in which the target falls is split again. As the draws are fixed, the mixes are
-nested: a smaller budget takes a subset of what a larger one takes.
+Every document draws a hash. A source's share of a mix is some whole epochs, plus the documents
+whose draws lie below a threshold. The threshold comes from a histogram of words by the draw's first
+bits; only the bucket in which the target falls is split again. As the draws are fixed, the mixes
+are nested: a smaller budget takes a subset of what a larger one takes.
 """
 
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from itertools import chain
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -54,7 +55,7 @@ class Mixer:
         return planned.select("doc_id", source, "size", "source_size", "budget", "target", "copies")
 
     def mix(self, docs: DataFrame, budget: float) -> DataFrame:
-        """The rows of the mix, each copy with its ``epoch`` from 0, which replaces any such column."""
+        """The rows of the mix, each copy with its ``epoch`` from 0 in place of any such column."""
         thresholds = self._thresholds(materialize(self._measure(docs)), [budget])
         rows = _with_copies(self._measure(docs, F.struct("*").alias("row")), thresholds)
         epoch = F.posexplode(F.array_repeat(F.lit(0), F.col("copies").cast("int")))
@@ -97,7 +98,7 @@ class Mixer:
         sources = measured.groupBy("source").agg(F.sum("size").alias("source_size"))
         if isinstance(self.weights, Mapping):
             named = {key: float(value) for key, value in self.weights.items() if key is not None}
-            lookup = F.map_from_arrays(F.lit([*named]).cast("array<string>"), F.lit([*named.values()]))
+            lookup = F.create_map(*map(F.lit, chain(*named.items()))).cast("map<string, double>")
             weight = F.when(name.isNull(), float(self.weights.get(None, 0))).otherwise(lookup[name])
             return sources.withColumn("weight", F.zeroifnull(weight))
         named = materialize(sources).withColumns({"all": F.lit(0), "is_null": name.isNull()})
@@ -132,7 +133,7 @@ class Mixer:
 
 
 def find_thresholds(measured: DataFrame, targets: DataFrame) -> DataFrame:
-    """Add to each ``target`` of a ``source`` its whole ``epochs`` and the ``threshold`` of the rest.
+    """Add to each ``target`` of a ``source`` its whole ``epochs``, and a ``threshold`` for more.
 
     ``measured`` has every document's ``source``, ``size`` and ``draw``.
     """
@@ -155,7 +156,7 @@ def find_thresholds(measured: DataFrame, targets: DataFrame) -> DataFrame:
         before = F.sum("words").over(Window.partitionBy(kept).orderBy("edge")) - F.col("words")
         narrowed = (
             inside.groupBy(*kept, "missing", bucket.alias("edge"))
-            .agg(F.sum("size").alias("words"), F.min("draw").alias("low"), F.max("draw").alias("top"))
+            .agg(*map(F.expr, ["sum(size) AS words", "min(draw) AS low", "max(draw) AS top"]))
             .withColumn("before", before)
             .where("missing > before AND missing <= before + words")
             .selectExpr(

@@ -1,9 +1,9 @@
 """An exact Jaccard self-join on word shingles, and the groups of near duplicates that it links.
 
-Sets that share a prefix signature are candidates, and every link is verified on the sets. For groups
-alone, most pairs don't matter. So each set is first compared only with the most promising holder of
-each of its signatures, and then all candidates that still lie in different groups are. Every pair
-that was never compared is thus either dissimilar or in one group already.
+Sets that share a prefix signature are candidates, and every link is verified on the sets. For
+groups alone, most pairs don't matter. So each set is first compared only with the most promising
+holder of each of its signatures, and then all candidates that still lie in different groups are.
+Every pair that was never compared is thus either dissimilar or in one group already.
 """
 
 from dataclasses import dataclass
@@ -24,7 +24,7 @@ from eventlake.runtime import materialize, materialize_job
 
 
 class Links(NamedTuple):
-    """``pairs`` of ``left_id``, ``right_id`` and ``jaccard``; ``members``: ``doc_id``, ``class_id``."""
+    """``pairs`` (left_id, right_id, jaccard) of classes, and ``members`` (doc_id, class_id)."""
 
     pairs: DataFrame
     members: DataFrame
@@ -53,7 +53,7 @@ class JaccardJoin:
             raise ValueError("width must be positive, and threshold above 0 and at most 1")
 
     def groups(self, docs: DataFrame) -> DataFrame:
-        """Each row's ``doc_id``, ``n_shingles`` and ``component_id``, the least id linked with it."""
+        """Each row's ``doc_id``, ``n_shingles`` and ``component_id``, the least id in its group."""
 
         def job() -> DataFrame:
             members, sets = self._sets(docs)
@@ -68,7 +68,8 @@ class JaccardJoin:
         """
         members, sets = self._sets(docs)
         entries = _entries(_signed(sets))
-        candidates = salted_join(entries.where(_may_be_smaller()), _as_other(entries), ["signature"])
+        smaller = entries.where(_may_be_smaller())
+        candidates = salted_join(smaller, _as_other(entries), ["signature"])
         pairs = _verified(candidates.where(_within_reach()), sets, self._fraction)
 
         firsts = members.groupBy("digest").agg(F.min("doc_id").alias("class_id"))
@@ -90,8 +91,8 @@ class JaccardJoin:
 
     def _sets(self, docs: DataFrame) -> tuple[DataFrame, DataFrame]:
         """Each row's ``doc_id`` and ``digest``, and the ``signed_sets`` of the digests."""
-        identified = docs.select(column(self.doc_id).alias("doc_id"), identify(self.text).alias("it"))
-        members = materialize(identified.select("doc_id", "it.*"))
+        known = docs.select(column(self.doc_id).alias("doc_id"), identify(self.text).alias("it"))
+        members = materialize(known.select("doc_id", "it.*"))
         words = members.agg(F.sum("n_words")).first()[0] or 0
         cores = docs.sparkSession.sparkContext.defaultParallelism
         blocks = max(ceil(words / block_size(words)), cores)

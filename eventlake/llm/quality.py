@@ -1,7 +1,8 @@
 """Rejecting texts whose statistics are far from those of their language and source.
 
 Fixed limits suit one kind of text only. Here each language and source sets its own: a robust
-estimate of its usual statistics, from which a text may be only so far. Built-in functions do it all.
+estimate of its usual statistics, from which a text may be only so far. It is all built-in
+functions.
 """
 
 from collections.abc import Sequence
@@ -115,7 +116,8 @@ def _repeated_words(words: Column, width: int = 3) -> Column:
     """Sorted by their 64-bit hashes, equal windows are neighbours."""
 
     def hashed(start: Column) -> Column:
-        return F.struct(F.xxhash64(*window_at(words, start, width)).alias("hash"), start.alias("at"))
+        digest = F.xxhash64(*window_at(words, start, width))
+        return F.struct(digest.alias("hash"), start.alias("at"))
 
     def covered(windows: Column) -> Column:
         repeated = F.filter(

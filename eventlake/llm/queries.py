@@ -1,4 +1,4 @@
-"""Each corpus operator applied to a whole table of a folder, with the settings used in production."""
+"""Each corpus operator applied to a whole table of a folder, with its production settings."""
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F

@@ -39,7 +39,7 @@ class SuffixAutomaton:
         self._shortest = min((place[-1] for _, place in prefixes), default=1)
 
     def matching_statistics(self, tokens: Iterable[Hashable]) -> Iterator[tuple[int, int, int]]:
-        """The end, length and state of the longest known stretch at each token, unless too short."""
+        """End, length and state of the longest known stretch at each token, if long enough."""
         moves, state, length = self._next, 0, 0
         known, shortest = moves[0], self._shortest
         for end, token in enumerate(tokens, 1):

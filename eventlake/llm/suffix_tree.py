@@ -174,7 +174,9 @@ def _test_contexts(
     return states
 
 
-def _longer_grams(texts: DataFrame, grams: Sequence[Grams], frequent: int, tokens: int) -> DataFrame:
+def _longer_grams(
+    texts: DataFrame, grams: Sequence[Grams], frequent: int, tokens: int
+) -> DataFrame:
     """The frequent sequences of the next length. Both their beginning and their end must be."""
     size = block_size(tokens)
     buckets = max(ceil(tokens / size), texts.sparkSession.sparkContext.defaultParallelism)

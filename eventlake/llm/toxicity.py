@@ -8,6 +8,7 @@ loss (counterfactual logit pairing; Garg et al., 2019).
 The classifier is a sparse logistic regression on which words and word beginnings a text contains.
 """
 
+import re
 import string
 from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
@@ -16,7 +17,6 @@ from math import log1p, tanh
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-import regex
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -38,8 +38,8 @@ IDENTITY_TERMS = (
 # A word's beginnings of these lengths are features too, which covers inflections.
 _STEM_LENGTHS = (4, 5, 7)
 _ASCII_SEPARATORS = bytes.maketrans(string.punctuation.encode(), b" " * len(string.punctuation))
-_OTHER_SEPARATORS = regex.compile(r"[\xa1\xab\xbb\xbf‐-⁞、-】！-／�]")
-_SENTENCE_END = regex.compile(rb"[.!?\n]+")
+_OTHER_SEPARATORS = re.compile(r"[\xa1\xab\xbb\xbf\u2010-\u205e\u3001-\u3011\uff01-\uff0f\ufffd]")
+_SENTENCE_END = re.compile(rb"[.!?\n]+")
 # A feature needs this log-likelihood ratio statistic to be considered; about p = 0.001.
 _MIN_EVIDENCE = 10.8
 _STEPS = 600
@@ -192,7 +192,7 @@ def _minimise(
 ) -> np.ndarray:
     """The feature weights, length weight and bias, by projected Adam on the penalised log loss.
 
-    No word may lower a score, so harmless words can't mask abuse; and length alone may not raise it.
+    No word may lower a score, so harmless words can't mask abuse; length alone may not raise it.
     """
     texts = _Indicators(examples, "features", width)
     removed, added = (_Indicators(swaps, name, width) for name in ("removed", "added"))

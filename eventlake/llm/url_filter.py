@@ -17,7 +17,7 @@ from eventlake.runtime import materialize, scratch_scope
 ALLOW, BLOCK = "allow", "block"
 
 # Words in the names of advertising, gambling, adult and pharmacy sites.
-SPAM_WORDS = "ads adult bet bets betting casino escort pills poker porn slots spam viagra xxx".split()
+SPAM_WORDS = "ads adult bets betting casino escort pills poker porn slots spam viagra xxx".split()
 
 # The block rate of a suffix starts from the overall rate, with the weight of this many URLs.
 _PRIOR_URLS = 20

@@ -24,7 +24,8 @@ def apply_rules(urls: DataFrame, rules: DataFrame) -> DataFrame:
 
     ``rules`` have the same two columns and a verdict, and may be millions. One fits its host and
     all subdomains if the path begins with its own; of equal rules, ``block`` wins. Both new columns
-    are null if none fits. A rule with a null in it is ignored.
+    are null if none fits. A rule with a null in it is ignored. The rules for one host and its
+    parent domains are held in one array.
     """
     rules = rules.select(lower_ascii(F.col("host")).alias("domain"), "path", "verdict").dropna()
     depth = rules.agg(F.max(F.size(F.split("domain", r"\.")))).first()[0] or 1

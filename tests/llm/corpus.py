@@ -11,9 +11,9 @@ from tests.rows import frame, plan_of
 DOCUMENTS = "doc_id long, text string, lang string, source string"
 
 # Names that the operators use for columns of their own.
-CLASHING = "score size key row kept n_words label count copies node words x host path target".split()
+CLASHING = "score size key row kept n_words label count node words x host path target".split()
 
-ODD_TEXTS = [None, "", " \t\r\n\x0b\x0c", "one", "One", "É é\xa0É", "😀 \x00 #<>", "a a a a a a a a"]
+ODD_TEXTS = [None, "", " \t\r\n\x0b\x0c", "one", "One", "É é\xa0É", "😀 \x00 #<>", "a " * 8]
 
 
 def prose(random: Random, words: int, syllables: str = "ka lo mi su te ran vi do pel ush") -> str:

@@ -1,6 +1,5 @@
 """Each stage drops what was planted for it, and nothing else. The documents are made up."""
 
-from collections import Counter
 from random import Random
 
 import pytest
@@ -8,7 +7,7 @@ import pytest
 import corpus_pipeline
 from eventlake.llm.tables import read_corpus_table
 from eventlake.runtime import materialize
-from tests.compare import rows_of
+from tests.compare import assert_same_rows, rows_of
 from tests.llm.corpus import ODD_TEXTS, documents, numbered, prose
 from tests.rows import frame
 
@@ -47,7 +46,7 @@ def test_each_filter_drops_just_what_was_planted_for_it(spark, folder):
     for name, stage in corpus_pipeline.STAGES[:-1]:
         kept = materialize(stage(spark, docs, folder))
         assert kept.schema == docs.schema
-        assert Counter(rows_of(kept)) == Counter(r for r in rows_of(docs) if r[0] not in PLANTED[name])
+        assert_same_rows(kept, [row for row in rows_of(docs) if row[0] not in PLANTED[name]])
         docs = kept
 
 

@@ -55,7 +55,7 @@ def test_items_of_every_length_are_found_at_every_place(spark, either_size, wind
         piece = words[random.randint(0, 1) : random.randint(len(words) // 2, len(words) + 3)]
         around = [prose(random, random.randint(0, 9)) for _ in range(2)]
         texts.append(random.choice(["-", " ", "\n"]).join([around[0], *piece, around[1]]).upper())
-    rows = [*enumerate(texts), (None, items[15][1]), (None, "clean"), (3, "a " * 10), (3, "a " * 10)]
+    rows = [*enumerate(texts), (None, items[15][1]), (None, "clean"), *[(3, "a " * 10)] * 2]
     found = find_contamination(documents(spark, rows), frame(spark, ITEMS, items), window=window)
     assert_same_rows(found, every_window(rows, items, window))
 

@@ -67,7 +67,7 @@ def test_there_may_be_little_or_nothing_to_learn(spark, rows, expected):
 
 
 def test_a_sample_is_bounded_distinct_and_the_same_in_any_partitioning(spark):
-    rows = spark.range(3000).selectExpr("if(id < 5, 'few', 'many') AS label", "least(id, 2500) AS x")
+    rows = spark.range(3000).selectExpr("if(id < 5, 'few', 'many') label", "least(id, 2500) x")
     sample = sample_per_label(rows, 100)
     assert_same_rows(sample.distinct().groupBy("label").count(), [("few", 5), ("many", 100)])
     assert_same_rows(sample, sample_per_label(rows.repartition(5), 100))

@@ -22,7 +22,7 @@ FURNISHED = """<!DOCTYPE html><html><head><title>Tab</title><style>p {}</style><
 <ul><li>first<li>second <span hidden>no <span>no</span> no</span>item</ul><aside>See also</aside>
 <form><label>Mail<input></label><button>Go</button></form><!-- <p>no</p> --></div>
 <section id="comments"><article><p>A reader's very long comment, longer than all the rest of it
-together, and then some more, and more.</p></article></section><footer>Tags</footer></article></main>
+together, and then some more.</p></article></section><footer>Tags</footer></article></main>
 <div class="sidebar">More</div></div></form><footer>&copy; Site</footer>"""
 
 

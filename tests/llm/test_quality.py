@@ -90,9 +90,8 @@ def test_each_population_sets_its_own_limits(spark, as_if_large):
 
 def test_with_too_few_texts_only_the_base_rules_apply(spark):
     verdicts = judge_quality(numbered(spark, [prose(Random(3), 50).upper(), None]))
-    assert_same_rows(
-        verdicts.select("base_failed", "kept", "distance"), [(False, True, None), (True, False, None)]
-    )
+    expected = [(False, True, None), (True, False, None)]
+    assert_same_rows(verdicts.select("base_failed", "kept", "distance"), expected)
     assert judge_quality(numbered(spark, [])).isEmpty()
 
 

@@ -73,7 +73,7 @@ def test_scores_follow_the_definition(spark, training, monkeypatch, as_if_large)
 def test_a_longer_context_is_kept_only_where_it_tells_more(spark):
     random = Random(7)
     ends = {"red": "runs", "old": "sleeps"}
-    texts = [f"{random.choice('abcd')} {it} fox {ends[it]}" for it in random.choices([*ends], k=600)]
+    texts = [f"{random.choice('abcd')} {kind} fox {ends[kind]}" for kind in [*ends] * 300]
     tree = fit_suffix_tree(numbered(spark, texts))
     assert [int(level.retained.sum()) for level in tree.states[1:]] == [2, 0]
     sentences = [f"{first} {kind} fox {ends[kind]}" for first in "abcd" for kind in ends]

@@ -22,7 +22,8 @@ RULES = "host string, path string, verdict string"
 
 
 def pages(spark, urls):
-    return frame(spark, PAGES, [(at % 7 or None, url, "extra", "extra") for at, url in enumerate(urls)])
+    rows = [(at % 7 or None, url, "extra", "extra") for at, url in enumerate(urls)]
+    return frame(spark, PAGES, rows)
 
 
 def test_the_longest_rule_of_a_host_or_its_parents_decides(spark, either_size):
@@ -53,7 +54,8 @@ def test_lexical_features_of_one_url(spark):
     url = "http://a-1.aa/x/%20y.php?p=1&q#r&s"
     (values,) = rows_of(parse_urls(pages(spark, [url]), "url").select(*features.values()))
     found = dict(zip(features, values))
-    assert [found[it] for it in ("length", "host_depth", "path_depth", "parameters")] == [34, 2, 2, 2]
+    assert found["length"] == 34
+    assert found["host_depth"] == found["path_depth"] == found["parameters"] == 2
     assert found["digit_ratio"] == 4 / 34
     assert found["host_entropy"] == pytest.approx(0.5 + log2(6) / 2)
 
