@@ -1,14 +1,13 @@
 """From raw documents to a training mix, in five stages.
 
-Run it as ``spark-submit corpus_pipeline.py CORPUS_FOLDER OUTPUT_FOLDER``. The corpus folder holds the
-tables ``documents``, ``labels`` and ``benchmark``.
+Run it as ``spark-submit corpus_pipeline.py CORPUS_FOLDER OUTPUT_FOLDER``. The corpus folder holds
+the tables ``documents``, ``labels`` and ``benchmark``.
 
 Every stage takes an empty table, nulls in any column and further columns of any name. All but the
 last return the rows that pass just as they came.
 """
 
 import argparse
-from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -54,11 +53,18 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """The training mix of the folder's documents. Each stage reads the last one's Parquet files."""
-    docs = read_corpus_table(spark, sf_dir, "documents")
-    for _, stage in STAGES:
-        docs = materialize_job(spark, partial(stage, spark, docs, sf_dir))
-    return docs
+    """The training mix of the folder's documents.
+
+    Each stage reads the Parquet files of the one before, which are removed once it has its own.
+    """
+
+    def after(count: int) -> DataFrame:
+        if not count:
+            return read_corpus_table(spark, sf_dir, "documents")
+        _, stage = STAGES[count - 1]
+        return materialize_job(spark, lambda: stage(spark, after(count - 1), sf_dir))
+
+    return after(len(STAGES))
 
 
 if __name__ == "__main__":
