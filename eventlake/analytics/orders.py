@@ -144,7 +144,7 @@ def double_charges(events: DataFrame, within: timedelta = DAY) -> DataFrame:
 def funnel_by_region(events: DataFrame) -> DataFrame:
     """Per region, how many orders were paid, then shipped, then delivered, and how fast.
 
-    An order reaches a stage at the first such event that isn't before its previous stage. The events
+    An order reaches a stage at the first such event that isn't before its previous stage. Events
     are read once, into distinct narrow steps; each stage then joins the orders still in the funnel.
     """
     announced = (
@@ -159,7 +159,8 @@ def funnel_by_region(events: DataFrame) -> DataFrame:
     def job() -> DataFrame:
         staged = events.withColumn("stage", stage).dropna(subset=["order_id", "stage"])
         steps = materialize(staged.groupBy("stage", "order_id", "event_time").agg(creation))
-        firsts = steps.where("stage = 0").groupBy("order_id").agg(F.min("creation").alias("creation"))
+        creations = steps.where("stage = 0").groupBy("order_id")
+        firsts = creations.agg(F.min("creation").alias("creation"))
         reached = [firsts.selectExpr("*", "0 AS stage", "creation.event_time AS reached_at")]
         for number in range(1, len(FUNNEL_STAGES)):
             candidates = steps.where(F.col("stage") == number).drop("creation")

@@ -2,8 +2,8 @@
 
 Amounts arrive as doubles. Over billions of rows a plain sum drifts by cents with partitioning and
 batch boundaries, so two refreshes would disagree. A *subtotal* therefore adds whole numbers: an
-amount's cents, in two halves so that a trillion rows overflow neither, and the billionths left over.
-What has no exact cents (NaN, infinities, absurd sizes) is kept in a double beside them.
+amount's cents, in two halves so that a trillion rows overflow neither, and the billionths left
+over. What has no exact cents (NaN, infinities, absurd sizes) is kept in a double beside them.
 """
 
 from pyspark.sql import Column, WindowSpec

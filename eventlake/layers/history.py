@@ -75,7 +75,7 @@ class EventHistory:
         return Flow(self.spec.name, source, table, partial(self.merge, warehouse), idempotent=True)
 
     def create_view(self, name: str, events: DataFrame) -> None:
-        """Name this history's events, batch or stream, with their sequence ``_seq`` in the session."""
+        """Make a session view of this history's events, batch or stream, and their ``_seq``."""
         rows = self.source_view(events).drop("event_type")
         rows.withColumn("_seq", F.struct(*self.history.sequence_by)).createOrReplaceTempView(name)
 

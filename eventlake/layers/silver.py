@@ -80,7 +80,7 @@ def parse_flow(
 
     ``extra_fields`` declares more payload fields as DDL. They become new columns, which stay null
     in the rows stored before. With ``quarantine`` the dropped messages are kept in a table. With
-    ``rebalance`` each batch is shuffled into even parts, which spreads the parsing and sizes the files.
+    ``rebalance`` each batch is shuffled into even parts, to spread the parsing and size the files.
     """
     added = list(StructType.fromDDL(extra_fields)) if extra_fields else []
     if taken := {f.name.lower() for f in added} & {*EVENT.names, *PAYLOAD.names, *raw.columns}:

@@ -168,7 +168,8 @@ SELECT order_id, event_time, "offset",
        CASE WHEN bool_and(is_right) THEN 'insert' WHEN bool_or(is_right) THEN 'replace'
             ELSE 'delete' END AS action,
        count(*) FILTER (NOT is_right) AS stored_rows,
-       max(COLUMNS(['new_status', 'topic', 'partition', 'end_time', 'end_offset'])) FILTER (is_right)
+       max(COLUMNS(['new_status', 'topic', 'partition', 'end_time', 'end_offset']))
+       FILTER (is_right)
 FROM sides GROUP BY order_id, event_time, "offset"
 HAVING count(*) != 2 OR stored_rows != 1
     OR count(DISTINCT (sides.new_status, sides.topic, sides."partition", sides.end_time,

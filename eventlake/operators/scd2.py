@@ -120,8 +120,8 @@ class History:
     def repair(self, table: Table, rows: DataFrame) -> DataFrame:
         """Make a damaged ``table`` the history of ``rows``, in one commit of only the corrections.
 
-        Returns them, by key and ``__START_AT``: the ``action`` (insert, delete or replace), how many
-        ``stored_rows`` there were, and the ``right`` version as a struct, null for a deletion.
+        Returns them, by key and ``__START_AT``: the ``action`` (insert, delete or replace), how
+        many ``stored_rows`` there were, and the ``right`` version as a struct, null for a deletion.
         """
         version, row = F.struct(*table.spec.key).alias("version"), F.struct(*table.schema.names)
 
@@ -199,7 +199,7 @@ class History:
 
 
 def _period_of(bound: str, bound_type: StructType) -> str:
-    """SQL for the period of a start or end. There is only one unless the sequence begins in time."""
+    """SQL for the period of a start or end; always 0 unless the sequence begins with a time."""
     first = bound_type[0]
     if isinstance(first.dataType, TimestampType):
         return f"int(unix_seconds({bound}.`{first.name}`) DIV {PERIOD_SECONDS})"

@@ -153,7 +153,7 @@ def full_refresh(spark: SparkSession, settings: PipelineSettings) -> dict[str, b
 
 
 def replay(spark: SparkSession, settings: PipelineSettings, repair: Mapping[str, str]) -> DataFrame:
-    """Replay the quarantine with a ``repair``, update the gold tables, and return what was recovered."""
+    """Replay the quarantine with a ``repair``, update the gold tables; return the new events."""
     warehouse = settings.warehouse(spark)
     commit = replay_quarantine(warehouse, repair, settings.extra_rules)
     run_pipeline(spark, replace(settings, subscription=None, continuous=False))
@@ -197,11 +197,14 @@ def _layers(warehouse: Warehouse, settings: PipelineSettings) -> Iterator[list[F
     events = parsing.target
     for_history = stream(events, STATUS_HISTORY.spec)
     STATUS_HISTORY.create_view(STATUS_UPDATES_VIEW, for_history)
-    jobs = (LIVE_JOBS[name] for name in settings.live_jobs)
+    live = [
+        job.flow(warehouse, stream(raw if job.reads_raw else events, job.tables[-1]))
+        for job in map(LIVE_JOBS.get, settings.live_jobs)
+    ]
     yield [
         STATUS_HISTORY.flow(warehouse, for_history),
         gold.totals_flow(warehouse, stream(events, gold.RUNNING_TOTALS)),
-        *(it.flow(warehouse, stream(raw if it.reads_raw else events, it.tables[-1])) for it in jobs),
+        *live,
     ]
 
 

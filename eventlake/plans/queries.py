@@ -69,7 +69,7 @@ def medallion_named_targets(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def quarantine_replay(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Build all layers, then recover the messages that lack only a time, and return their events."""
+    """Build all layers, recover the messages that lack only a time, and return their events."""
     settings = replace(scratch_settings(spark, None), quarantine=True)
     _built_from_raw(spark, sf_dir, settings)
     recovered = replay(spark, settings, BROKER_TIME_REPAIR)

@@ -43,7 +43,7 @@ def scratch_folder(spark: SparkSession) -> str:
 
 
 def write_parquet(rows: DataFrame, folder: str, **options: object) -> None:
-    """Write ``rows`` to a new folder, with timestamps as microseconds unless the session objects."""
+    """Write ``rows`` to a new folder, under ``micros_timestamps``."""
     with micros_timestamps(rows.sparkSession):
         rows.write.save(folder, "parquet", **options)
 

@@ -13,7 +13,7 @@ from eventlake.tables import TableSpec, Warehouse
 
 
 class LiveJob(NamedTuple):
-    """A job's flow for a stream of typed events or raw messages, and its tables, the target last."""
+    """A job's flow for a stream of events or raw messages, and its tables, the target last."""
 
     flow: Callable[[Warehouse, DataFrame], Flow]
     tables: tuple[TableSpec, ...]

@@ -71,7 +71,8 @@ def _near_arrival(waiting: Table, arrival: Commit, within: timedelta) -> DataFra
         for sign in "-+"
     )
     # The calendar bounds this list, whatever the size of the batch.
-    days = [day for (day,) in arrived.select(F.explode(F.sequence(first, last))).distinct().collect()]
+    touched = arrived.select(F.explode(F.sequence(first, last))).distinct()
+    days = [day for (day,) in touched.collect()]
     is_near = F.col(PERIOD).isin(days) & partitions_of(arrived, waiting.spec.bucket_key)
     wanted = arrived.select("order_id", _bucket(within, -1, 1).alias("bucket")).distinct()
     events = waiting.read(lambda stored: stored.where(is_near)).withColumns(marks)

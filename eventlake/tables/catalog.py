@@ -55,12 +55,19 @@ class CatalogEntry:
         self._stored = quoted(database, f"{spec.name}_changes") if spec.key else self._name
         self._location: str | None = None
 
-    def point_to(self, location: str) -> None:
-        """Switch all readers, in one step, to the files at ``location``."""
+    def point_to(self, location: str, has_removals: bool) -> None:
+        """Switch all readers, in one step, to the files at ``location``.
+
+        The view heeds removals before the location can have any, and until it has none.
+        """
         if self._location is None and not self._is_declared():
-            self._declare(location)
+            self._declare(location, has_removals)
         elif location != self._location:
-            self._spark.sql(f"ALTER TABLE {self._stored} SET LOCATION {literal(location)}")
+            steps = [f"ALTER TABLE {self._stored} SET LOCATION {literal(location)}"]
+            if self._spec.key:
+                steps.append(f"ALTER VIEW {self._name} AS {self._rows_sql(has_removals)}")
+            for statement in reversed(steps) if has_removals else steps:
+                self._spark.sql(statement)
         self._location = location
         forget_listings(self._spark)
 
@@ -75,13 +82,14 @@ class CatalogEntry:
         known = dict(self._spark.sql(f"SHOW TBLPROPERTIES {self._stored}").collect())
         if _DECLARATION not in known:
             raise ValueError(f"the catalog has another table called {self._stored}")
-        if known[_DECLARATION] == self._fingerprint() and self._spark.catalog.tableExists(self._name):
+        is_complete = self._spark.catalog.tableExists(self._name)
+        if is_complete and known[_DECLARATION] == self._fingerprint():
             return True
         # The table is external, so its files stay.
         self._spark.sql(f"DROP TABLE {self._stored}")
         return False
 
-    def _declare(self, location: str) -> None:
+    def _declare(self, location: str, has_removals: bool) -> None:
         spec, properties = self._spec, self._spec.catalog_properties()
         columns = with_change_columns(self._schema) if spec.key else self._schema
         comment = f"The change rows behind {spec.name}." if spec.key else spec.comment
@@ -92,16 +100,20 @@ class CatalogEntry:
             f"COMMENT {literal(comment)} {marked}"
         )
         if spec.key:
-            names = ", ".join(map(_quoted_name, self._schema.names))
-            key = map(_quoted_name, spec.key)
-            same_row = " AND ".join(f"added.{name} <=> removed.{name}" for name in key)
-            rows = (
-                f"SELECT {names} FROM {self._stored} added WHERE {ADDS_ROW} AND NOT EXISTS ("
-                f"SELECT 1 FROM {self._stored} removed WHERE {REMOVES_ROW} AND {same_row}"
-                f" AND removed.{COMMIT} > added.{COMMIT})"
-            )
+            rows = self._rows_sql(has_removals)
             replace_view(self._spark, self._name, spec.comment, properties, rows)
 
+    def _rows_sql(self, has_removals: bool) -> str:
+        rows = f"SELECT {', '.join(map(_quoted_name, self._schema.names))} FROM {self._stored}"
+        if not has_removals:
+            return rows
+        key = map(_quoted_name, self._spec.key)
+        same_row = " AND ".join(f"added.{name} <=> removed.{name}" for name in key)
+        return (
+            f"{rows} added WHERE {ADDS_ROW} AND NOT EXISTS (SELECT 1 FROM {self._stored} removed"
+            f" WHERE {REMOVES_ROW} AND {same_row} AND removed.{COMMIT} > added.{COMMIT})"
+        )
+
 
 def _quoted_name(name: str) -> str:
     return "`" + name.replace("`", "``") + "`"

@@ -99,7 +99,8 @@ class Table:
         saved = f"{self._folders.root}/consumers/{head.last_reset}/{consumer}"
         if not self._files.exists(saved):
             self._files.write_text(saved, str(self._base(head)[1]))
-        folders, reach = self._folders.base(head.last_reset, int(self._files.read_text(saved)))
+        beginning = int(self._files.read_text(saved) or 0)
+        folders, reach = self._folders.base(head.last_reset, beginning)
         path = self._folders.pattern([*folders, self._folders.of_commits_after(reach, CHANGES)])
         reader = self.spark.readStream.schema(self.schema).options(**options)
         return reader.option("recursiveFileLookup", "true").parquet(path)
@@ -280,17 +281,17 @@ class Table:
         """Point the catalog to the current folders, again if they have changed meanwhile."""
         with self._catalog_lock:
             shown = None
-            while (location := self._location()) != shown:
-                self._catalog.point_to(location)
-                shown = location
+            while (paths := self._catalog_paths()) != shown:
+                self._catalog.point_to(self._folders.pattern(paths), has_removals=len(paths) > 1)
+                shown = paths
 
-    def _location(self) -> str:
-        """Appends and merges appear under this by themselves; the catalog isn't told of each."""
+    def _catalog_paths(self) -> list[str]:
+        """The table's only folder, or else paths that also take in later commits."""
         head = self.head()
         folders, reach = self._base(head)
-        if head.operation != "replace":
-            folders.append(self._folders.of_commits_after(reach, CHANGES))
-        return self._folders.pattern(folders)
+        if len(folders) == 1 and reach == head.number:
+            return folders
+        return [*folders, self._folders.of_commits_after(reach, CHANGES)]
 
 
 def _now() -> str:

@@ -42,7 +42,7 @@ class Warehouse:
         return self._tables[spec.name]
 
     def reset(self, spec: TableSpec) -> None:
-        """Start the table again with just the columns of ``spec``, no rows and no saved progress."""
+        """Start the table again with just the columns of ``spec``, no rows and no progress."""
         self._tables[spec.name] = Table(self.spark, self._files, self.database, spec, reset=True)
 
     def opened(self) -> list[Table]:

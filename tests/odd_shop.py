@@ -123,7 +123,7 @@ class _Shop:
         return list(placed.values())
 
     def damaged_history(self, events: list[dict]) -> list[dict]:
-        """Versions without ties settled or null ids rejected, some lost and some with a wrong end."""
+        """Versions with unsettled ties and null ids, some lost and some with a wrong value."""
         updates = sorted(
             (row for row in events if row["event_type"] == ORDER_UPDATED),
             key=lambda row: (repr(row["order_id"]), row["event_time"], row["offset"]),
@@ -132,7 +132,7 @@ class _Shop:
         for row, following in zip_longest(updates, updates[1:], fillvalue={}):
             end = following if following.get("order_id") == row["order_id"] else {}
             ends = {"end_time": end.get("event_time"), "end_offset": end.get("offset")}
-            faults = [{"end_offset": None}, {"end_offset": 0}, dict.fromkeys(ends), {"new_status": "?"}]
+            faults = [{"end_offset": None}, {"end_offset": 0}, dict.fromkeys(ends), {"topic": "?"}]
             versions.append(row | ends | self.pick([*[{}] * 30, *faults]))
         return [row for row in versions if self.random.random() < 0.95]
 
@@ -147,7 +147,8 @@ def _additions(events: list[dict]) -> list[tuple]:
     """What each event adds to two of the three gold tables."""
     counts = [(0, "gold_event_counts_by_type", row["event_type"], 1, None) for row in events]
     created = [row for row in events if row["event_type"] == ORDER_CREATED]
-    return counts + [(1, "gold_orders_by_region", r["region"], 1, r["total_amount"]) for r in created]
+    sums = [(1, "gold_orders_by_region", row["region"], 1, row["total_amount"]) for row in created]
+    return counts + sums
 
 
 def _jsonable(value: object) -> object:

@@ -2,12 +2,14 @@
 
 from math import nan
 
-from eventlake.analytics.orders import double_charges
+from eventlake import runtime
+from eventlake.analytics.orders import double_charges, funnel_by_region
 from eventlake.analytics.revenue import restatements
 from eventlake.analytics.reversals import net_revenue, refunds_due
 from eventlake.schemas import EVENT
+from eventlake.sources.datasets import read_table
 from tests.compare import assert_same_rows, rows_of
-from tests.rows import START, at, created, frame, paid, updated
+from tests.rows import START, at, created, frame, paid, plan_of, updated
 
 
 def test_a_double_charge_repeats_the_amount_under_a_new_id_within_a_day(spark, either_size):
@@ -63,3 +65,17 @@ def test_net_revenue_counts_each_order_once_under_its_last_status(spark):
     events += [updated("reinstated", 2, None), updated("returned", 2, "returned")]
     totals = net_revenue(frame(spark, EVENT, events))
     assert rows_of(totals) == [(None, 5, 15.0, 1, 4.0, 1, 8.0, 3, 3.0)]
+
+
+def test_the_funnel_scans_the_events_once_even_with_a_split_key(
+    spark, odd_shop, as_if_large, monkeypatch
+):
+    write, plans = runtime.write_parquet, []
+
+    def recording(rows, folder):
+        plans.append(plan_of(rows))
+        write(rows, folder)
+
+    monkeypatch.setattr(runtime, "write_parquet", recording)
+    plans.append(plan_of(funnel_by_region(read_table(spark, odd_shop, "order_events"))))
+    assert "".join(plans).count("FileScan parquet [event_type") == 1

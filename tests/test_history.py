@@ -25,7 +25,17 @@ from eventlake.schemas import EVENT
 from eventlake.sources.datasets import read_table
 from eventlake.tables import Warehouse
 from tests.compare import assert_same_rows, rows_of
-from tests.rows import Feed, at, created, frame, paid, plan_of, rows_scanned, run_with_replay, updated
+from tests.rows import (
+    Feed,
+    at,
+    created,
+    frame,
+    paid,
+    plan_of,
+    rows_scanned,
+    run_with_replay,
+    updated,
+)
 
 VERSION = ("order_id", "new_status", "event_time", "topic", "partition", "offset")
 
@@ -120,11 +130,12 @@ def test_a_merge_reads_no_more_as_the_closed_history_grows(
 
 
 def test_a_repair_writes_only_corrections_and_leaves_the_right_history(spark, warehouse, odd_shop):
-    table, events = warehouse.table(STATUS_HISTORY.spec), read_table(spark, odd_shop, "archived_events")
+    table = warehouse.table(STATUS_HISTORY.spec)
+    events = read_table(spark, odd_shop, "archived_events")
     table.replace(with_struct_bounds(read_table(spark, odd_shop, "archived_status_history")))
     corrections = STATUS_HISTORY.repair(warehouse, events).collect()
     assert {row.action for row in corrections} == {"insert", "delete", "replace"}
-    assert table.head().rows == sum(row.stored_rows + (row.action != "delete") for row in corrections)
+    assert table.head().rows == sum(it.stored_rows + (it.action != "delete") for it in corrections)
 
     right = STATUS_HISTORY.backfill(Warehouse.scratch(spark), events)
     assert_same_rows(table.read(), right.read())

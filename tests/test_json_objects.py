@@ -78,7 +78,7 @@ def test_a_string_that_spells_a_list_or_an_object_is_neither(spark):
         '{"items": [{"name": "old"}], "items": "\\u005b]"}': None,
         '{"items": "[]", "items": [{"name": "[new]"}]}': [{"name": "[new]", "price": None}],
         json.dumps({"items": ['{"name": "ghost", "price": 5}']}): [None],
-        '{"items": [7, {"name": "a", "name": "{b}", "price": 1}]}': [None, {"name": "{b}", "price": 1}],
+        '{"items": [7, {"name": "a", "name": "{b}"}]}': [None, {"name": "{b}", "price": None}],
     }
     assert_same_rows(parse(spark, expected).select("text", "items"), expected.items())
 

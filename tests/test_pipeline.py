@@ -132,7 +132,7 @@ def test_a_batch_of_many_small_files_is_written_as_one_to_both_tables(spark, bro
         assert len(warehouse.table(spec).read().inputFiles()) == 1
 
 
-def test_a_replay_recovers_messages_once_even_if_it_is_cut_off(spark, broker, settings, monkeypatch):
+def test_a_replay_recovers_messages_once_even_if_cut_off(spark, broker, settings, monkeypatch):
     settings = replace(settings, quarantine=True, extra_rules={"has_id": "order_id IS NOT NULL"})
     timeless = [payload(ORDER_CREATED, order, 0, event_time="soon") for order in ("a", None, "b")]
     broker.deliver(*map(record, [*timeless[:2], "junk"]))

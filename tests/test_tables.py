@@ -168,7 +168,7 @@ def test_the_catalog_does_not_grow_with_the_commits(spark, warehouse, rows):
     for number in range(3):
         warehouse.table(LOG).replace(rows((number, "x")))
         upsert(warehouse.table(KEYED), rows((0, str(number))))
-    names = [entry.name for entry in spark.catalog.listTables(warehouse.database) if entry.namespace]
+    names = [it.name for it in spark.catalog.listTables(warehouse.database) if not it.isTemporary]
     assert names == ["keyed", "keyed_changes", "log"]
     for name in names:
         columns = spark.catalog.listColumns(f"{warehouse.database}.{name}")
