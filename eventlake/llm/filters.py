@@ -26,9 +26,14 @@ def drop_near_duplicates(docs: DataFrame) -> DataFrame:
     Of repeated rows one stays. Rows without words are like no other, so they all stay.
     """
     groups = JaccardJoin(doc_id=_row_key()).groups(docs)
-    firsts = groups.where("doc_id = component_id").select("doc_id")
-    distinct = _keyed(docs).dropDuplicates(["doc_id"])
-    return distinct.join(firsts, "doc_id", "left_semi").select("row.*")
+    counted = groups.groupBy("doc_id", F.expr("doc_id = component_id AS is_first")).count()
+    # Only the keys of duplicates meet the texts, and only repeated rows are shuffled to pick one.
+    duplicates = Lookup(counted.where("count > 1 OR NOT is_first"), ["doc_id"])
+    kept, repeated = duplicates.join(_keyed(docs), "left_anti"), duplicates.table.where("is_first")
+    if not repeated.isEmpty():
+        copies = Lookup(repeated, ["doc_id"]).join(_keyed(docs), "left_semi")
+        kept = kept.unionByName(copies.dropDuplicates(["doc_id"]))
+    return kept.select("row.*")
 
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
