@@ -18,8 +18,8 @@ from eventlake.operators.ordered import Ordered
 from eventlake.operators.skew import Lookup
 from eventlake.runtime import materialize, materialize_job
 
-_DRAW_BITS = 60
-_BUCKET_BITS = 12
+_DRAW_BITS = 56
+_BUCKET_BITS = 8
 _NAME_ORDER = ("is_null", "name")
 
 
@@ -135,7 +135,7 @@ class Mixer:
 def find_thresholds(measured: DataFrame, targets: DataFrame) -> DataFrame:
     """Add to each ``target`` of a ``source`` its whole ``epochs``, and a ``threshold`` for more.
 
-    ``measured`` has every document's ``source``, ``size`` and ``draw``.
+    ``measured`` has every document's ``source``, ``size`` and ``draw`` of 56 bits.
     """
     kept = [*targets.columns, "epochs"]
     epochs = F.zeroifnull(F.floor(F.try_divide("target", "source_size")))
@@ -149,13 +149,15 @@ def find_thresholds(measured: DataFrame, targets: DataFrame) -> DataFrame:
         unsettled = searches.where(is_open).withColumn("range", F.shiftright("threshold", bits))
         if unsettled.isEmpty():
             break
-        inside = Lookup(unsettled, ["source", "range"]).join(
-            documents.withColumn("range", F.shiftright("draw", bits))
-        )
+        boundaries = Lookup(unsettled, ["source", "range"])
+        documents = documents.withColumn("range", F.shiftright("draw", bits))
+        if bits < _DRAW_BITS:
+            documents = materialize(boundaries.join(documents, "left_semi"))
         bucket = F.shiftleft(F.shiftright("draw", bits - _BUCKET_BITS), bits - _BUCKET_BITS)
         before = F.sum("words").over(Window.partitionBy(kept).orderBy("edge")) - F.col("words")
         narrowed = (
-            inside.groupBy(*kept, "missing", bucket.alias("edge"))
+            boundaries.join(documents)
+            .groupBy(*kept, "missing", bucket.alias("edge"))
             .agg(*map(F.expr, ["sum(size) AS words", "min(draw) AS low", "max(draw) AS top"]))
             .withColumn("before", before)
             .where("missing > before AND missing <= before + words")

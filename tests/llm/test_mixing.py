@@ -58,7 +58,7 @@ def test_mixes_of_several_budgets_are_near_their_targets_and_nested(spark, eithe
 
 
 def test_a_boundary_bucket_is_refined_down_to_single_draws(spark):
-    draws = [2**59 + offset for offset in (0, 1, 2, 2, 5000, 2**25, 2**37)]
+    draws = [2**55 + offset for offset in (0, 1, 2, 2, 5000, 2**25, 2**37)]
     measured = frame(spark, "source int, size long, draw long", [(0, 10, it) for it in draws])
     wanted = [(0, 70, float(target)) for target in range(70)]
     targets = frame(spark, "source int, source_size long, target double", wanted)
