@@ -2,9 +2,13 @@
 
 ``from_json`` is fast and right for well-formed messages. Once it has met a value of the wrong
 type, though, it may accept cut-off text, keep an earlier value of a repeated name, or drop a whole
-list over one element. It reports those rows, and only they are read a second time, value by value.
+list over one element. It reports those rows, and they are read a second time, value by value. So
+are the few with a fraction in a text field, where it would turn ``12.50`` into ``12.5``.
 """
 
+from functools import reduce
+from operator import or_
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import (
@@ -24,32 +28,56 @@ _MISMATCH = "_mismatch"
 
 # The opening quote of a JSON string that begins with a bracket or a brace.
 _QUOTE_BEFORE_BRACKET = r'"(?=[\[{]|\\u00[57][bB])'
+# Everything from the end of the last match up to the next number outside a string, and that number.
+_UP_TO_NUMBER = r'\G((?:[^"\d-]++|"(?:[^"\\]++|\\.)*+")*+)(-?\d[\d.eE+-]*+)'
+# How Spark spells a number with a fraction or an exponent that it finds in a text field.
+_RESPELLED_NUMBER = r"^-?\d+\.\d+(?:E-?\d+)?$"
 
 
 def with_json_object(rows: DataFrame, name: str, text: str, schema: StructType) -> DataFrame:
     """Add the struct column ``name``, holding the fields of ``schema`` read from column ``text``.
 
     Only a complete JSON object has fields. Names are case-sensitive, the last value of a repeated
-    name counts, and a field that is missing or of the wrong type is null. No text raises an error.
+    name counts, and a field that is missing or of the wrong type is null. A number in a text field
+    reads as it was written. No text raises an error.
     """
     source, quick = F.col(text), F.col("_quick")
     reporting = StructType([*schema, StructField(_MISMATCH, StringType())])
     # Spark reads "INF" and "+Infinity" as numbers without reporting them.
     doubtful = quick[_MISMATCH].isNotNull() | source.contains('INF"') | source.contains("+Inf")
+    doubtful |= _has_respelled_number(quick, schema).eqNullSafe(True)
     complete = F.json_object_keys(source).isNotNull()
+    careful = _object(source, _shape(source), schema)
     return (
         rows.withColumn(
             "_quick", F.from_json(source, reporting, {"columnNameOfCorruptRecord": _MISMATCH})
         )
-        .withColumn(
-            name,
-            F.when(~doubtful, quick.dropFields(_MISMATCH)).when(complete, _object(source, schema)),
-        )
+        .withColumn(name, F.when(~doubtful, quick.dropFields(_MISMATCH)).when(complete, careful))
         .drop("_quick")
     )
 
 
-def _object(text: Column, schema: StructType) -> Column:
+def _has_respelled_number(value: Column, data_type: DataType) -> Column:
+    if isinstance(data_type, StringType):
+        return value.contains(".") & value.rlike(_RESPELLED_NUMBER)
+    if isinstance(data_type, ArrayType):
+        return F.exists(value, lambda it: _has_respelled_number(it, data_type.elementType))
+    fields = data_type if isinstance(data_type, StructType) else ()
+    found = (_has_respelled_number(value[f.name], f.dataType) for f in fields)
+    return reduce(or_, found, F.lit(False))
+
+
+def _shape(text: Column) -> Column:
+    """The JSON text with its numbers in quotes, and no string that begins like a list or object.
+
+    Read as text, a list and a string that spells one are the same. A variant would tell them apart,
+    but rejects objects with a repeated name.
+    """
+    marked = F.regexp_replace(text, _QUOTE_BEFORE_BRACKET, '" ')
+    return F.regexp_replace(marked, _UP_TO_NUMBER, '$1"$2"')
+
+
+def _object(text: Column, shape: Column, schema: StructType) -> Column:
     """Read each field in a form that any JSON value fits, then convert it on its own."""
     tolerant = StructType([StructField(f.name, _tolerant(f.dataType)) for f in schema])
 
@@ -58,7 +86,7 @@ def _object(text: Column, schema: StructType) -> Column:
         return value.alias(field.name)
 
     # The one-element array names the parsed values, so the text isn't parsed once per field.
-    parsed = F.array(_with_shape(text, tolerant))
+    parsed = F.array(_parse_both(text, shape, tolerant))
     return F.transform(parsed, lambda values: F.struct(*(convert(values, f) for f in schema)))[0]
 
 
@@ -66,29 +94,23 @@ def _tolerant(data_type: DataType) -> DataType:
     return VariantType() if isinstance(data_type, NumericType) else StringType()
 
 
-def _with_shape(text: Column, data_type: DataType) -> Column:
-    """The values as ``read``, and as a ``shape`` in which only real lists and objects begin so.
-
-    Read as text, a list and a string that spells one are the same. A variant would tell them apart,
-    but rejects objects with a repeated name.
-    """
-    marked = F.regexp_replace(text, _QUOTE_BEFORE_BRACKET, '" ')
+def _parse_both(text: Column, shape: Column, data_type: DataType) -> Column:
     return F.struct(
-        F.from_json(text, data_type).alias("read"), F.from_json(marked, data_type).alias("shape")
+        F.from_json(text, data_type).alias("read"), F.from_json(shape, data_type).alias("shape")
     )
 
 
 def _convert(value: Column, shape: Column, data_type: DataType) -> Column:
     if isinstance(data_type, StringType):
-        return value
+        return F.when(value.rlike(_RESPELLED_NUMBER), shape).otherwise(value)
     if isinstance(data_type, ArrayType):
-        elements = _with_shape(value, ArrayType(_tolerant(data_type.elementType)))
+        elements = _parse_both(value, shape, ArrayType(_tolerant(data_type.elementType)))
         converted = F.zip_with(
             elements["read"], elements["shape"], lambda a, b: _convert(a, b, data_type.elementType)
         )
         return F.when(shape.startswith("["), converted)
     if isinstance(data_type, StructType):
-        return F.when(shape.startswith("{"), _object(value, data_type))
+        return F.when(shape.startswith("{"), _object(value, shape, data_type))
     if isinstance(data_type, NumericType):
         is_word = F.schema_of_variant(value).isin("STRING", "BOOLEAN")
         value = F.when(~is_word | value.try_cast("string").isin(*_NUMBER_WORDS), value)

@@ -83,6 +83,22 @@ def test_a_string_that_spells_a_list_or_an_object_is_neither(spark):
     assert_same_rows(parse(spark, expected).select("text", "items"), expected.items())
 
 
+def test_a_number_in_a_text_field_keeps_its_digits(spark):
+    numbers = ["12.50", "-0.10", "1e3", "2.5E-7", "12345678.90", "0.12345678901234567890123", "7"]
+    note = json.dumps('1.0 " -2 \\' * 20_000)
+    texts = {
+        f'{{"note": {note}, "id": {it}, "amount": 1.50, "items": [{{"name": {it}}}]}}': number
+        for number in numbers
+        for it in (number, f'"{number}"')
+    }
+    assert_same_rows(
+        parse(spark, texts).drop("text"),
+        [(it, 1.5, [{"name": it, "price": None}]) for it in texts.values()],
+    )
+    only_nested = parse(spark, ['{"items": [{"name": 3.10, "price": 3.10}]}'])
+    assert rows_of(only_nested.select("items")) == [([{"name": "3.10", "price": 3.1}],)]
+
+
 def test_a_long_message_is_read_to_its_end(spark):
     text = json.dumps({"note": "x" * 100_000, "items": [{"name": "n"}] * 400, "id": "last"})
     assert rows_of(parse(spark, [text]).select("id", F.size("items"))) == [("last", 400)]
