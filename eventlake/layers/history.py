@@ -17,7 +17,7 @@ from eventlake.runtime import materialize, scratch_scope
 from eventlake.schemas import EVENT, ORDER_UPDATED, PAYMENT_AUTHORIZED, POSITION
 from eventlake.streaming.flow import Flow
 from eventlake.tables import Batch, Commit, Table, TableSpec, Warehouse
-from eventlake.tables.changes import ADDS_ROW, COMMIT
+from eventlake.tables.changes import ADDS_ROW
 
 
 class EventHistory:
@@ -156,22 +156,37 @@ def status_overview(versions: DataFrame) -> DataFrame:
 def follow_status_changes(history: Table, current: Table) -> None:
     """Upsert the history's commits that ``current`` hasn't applied yet, one by one.
 
-    Only the change feed is read. A commit changes an order's current status exactly when it writes
-    an open version; a late update only writes closed ones. A commit that replaced the history, such
-    as a backfill, replaces ``current`` too.
+    A commit changes an order's current status exactly when it changes an open version; a late
+    update only writes closed ones. A commit that replaced the history, such as a backfill, replaces
+    ``current`` too. Only the change feed is read, unless a repair has taken an open version away
+    and put none in its place: that order falls back to the one it still has, or else is deleted.
     """
     head = history.head()
     applied = current.head().last_batches.get(history.feed_id, 0)
     for number in range(max(applied + 1, head.last_replace), head.number + 1):
-        opened = history.changes_of(number).where(F.expr(ADDS_ROW) & is_open())
-        latest = opened.select(
-            "order_id",
-            "new_status",
-            F.col("event_time").alias("status_effective_time"),
-            F.col(COMMIT).alias("commit_number"),
-        )
         batch = Batch(history.feed_id, number)
-        if number == head.last_replace:
-            current.replace(latest, batch)
-        else:
-            upsert(current, latest, batch)
+        with scratch_scope(history.spark):
+            latest = _open_versions(history, number).select(
+                "order_id",
+                "version.new_status",
+                F.col("version.event_time").alias("status_effective_time"),
+                F.lit(number).alias("commit_number"),
+            )
+            if number == head.last_replace:
+                current.replace(latest, batch)
+            else:
+                upsert(current, latest, batch, delete_when=F.isnull("status_effective_time"))
+
+
+def _open_versions(history: Table, number: int) -> DataFrame:
+    """The greatest open ``version``, or null, of each order whose open ones a commit changed."""
+    version = F.struct("event_time", "offset", "topic", "partition", "new_status")
+    changed = history.changes_of(number).where(is_open() & F.isnotnull("order_id"))
+    added = F.max(F.when(F.expr(ADDS_ROW), version)).alias("version")
+    latest = materialize(changed.groupBy("order_id").agg(added))
+    withdrawn = latest.where("version IS NULL")
+    if withdrawn.isEmpty():
+        return latest
+    remaining = read_exactly(history, withdrawn, ["order_id"]).where(is_open())
+    both = latest.union(remaining.select("order_id", version))
+    return both.groupBy("order_id").agg(F.max("version").alias("version"))

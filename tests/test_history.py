@@ -210,6 +210,25 @@ def test_a_consumer_resumes_skips_late_updates_and_survives_a_backfill(spark, wa
     assert rows_of(followed()) == [("c", "repaired", 4)]
 
 
+def test_a_consumer_follows_a_repair_that_only_deletes_open_versions(spark, warehouse, either_size):
+    history, current = warehouse.table(STATUS_HISTORY.spec), warehouse.table(CURRENT_STATUS)
+    real = [updated("sound", 1, "new"), updated("shadowed", 1, "new")]
+    strays = [updated("shadowed", 2, "stray"), updated("ghost", 1, "stray"), updated(None, 1, "?")]
+    no_end = frame(spark, EVENT, real + strays).selectExpr(
+        *VERSION, "timestamp(NULL) AS end_time", "bigint(NULL) AS end_offset"
+    )
+
+    def followed():
+        follow_status_changes(history, current)
+        return current.read().drop("status_effective_time")
+
+    history.replace(with_struct_bounds(no_end))
+    sound = ("sound", "new", 1)
+    assert_same_rows(followed(), [sound, ("shadowed", "stray", 1), ("ghost", "stray", 1)])
+    STATUS_HISTORY.repair(warehouse, frame(spark, EVENT, real))
+    assert_same_rows(followed(), [sound, ("shadowed", "new", 2)])
+
+
 def test_the_integrity_audit_finds_each_kind_of_fault(spark, either_size):
     def bound(hours):
         return None if hours is None else {"event_time": at(hours), "offset": 0}
