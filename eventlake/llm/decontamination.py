@@ -6,8 +6,6 @@ windows mostly agree on it, so a text has a third as many fingerprints as words,
 windows always have the same one. Only where fingerprints meet are the words themselves compared.
 """
 
-from collections.abc import Sequence
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -25,6 +23,9 @@ from eventlake.llm.columns import (
 from eventlake.operators.skew import Lookup
 from eventlake.runtime import materialize, materialize_job
 
+# Texts are winnowed in pieces of about this many words, which bounds what a hit carries along.
+PIECE_WORDS = 512
+
 
 def find_contamination(
     docs: DataFrame,
@@ -102,11 +103,7 @@ def winnow(words: Column, span: int) -> Column:
 def _shared_spans(docs: DataFrame, benchmark: DataFrame, window: int) -> DataFrame:
     """The ``key``, ``n_hit``, ``spans`` and ``item_ids`` of the documents that are hit."""
     windows = materialize(_item_windows(benchmark, window))
-    spans = [row.span for row in windows.select("span").distinct().collect()] or [window]
-    hits = Lookup(_fingerprint_hits(docs, windows, spans), ["key"])
-    extended = let(_words("text"), lambda words: _extended(words, F.col("hits"), window))
-    candidates = materialize(hits.join(docs).select("key", F.inline(extended)))
-
+    candidates = materialize(_candidates(docs, windows, window))
     phrases = Lookup(windows.select("phrase", "length", "item_id"), ["phrase"])
     covered = F.expr("flatten(transform(found, w -> sequence(w.start, w.start + w.length - 1)))")
     return (
@@ -156,16 +153,48 @@ def _item_windows(benchmark: DataFrame, window: int) -> DataFrame:
     )
 
 
-def _fingerprint_hits(docs: DataFrame, windows: DataFrame, spans: Sequence[int]) -> DataFrame:
-    """For each document, its runs of windows with a fingerprint of the benchmark."""
+def _candidates(docs: DataFrame, windows: DataFrame, window: int) -> DataFrame:
+    """The ``key``, ``start`` and ``phrase`` of every window with a fingerprint of the benchmark.
+
+    If those fingerprints can be broadcast, hits are extended in the scan that finds them, and no
+    text is shuffled. Otherwise fingerprints travel without their words, and hits go back to them.
+    """
+    spans = [row.span for row in windows.select("span").distinct().collect()] or [window]
     known = Lookup(windows.select("fingerprint", "length").distinct(), ["fingerprint"])
-    winnowed = let(_words("text"), lambda words: F.concat(*(winnow(words, n) for n in spans)))
-    fingerprints = docs.select("key", F.inline(winnowed))
-    if not known.is_small:
-        # The join will look for hot fingerprints first, which shouldn't take a second winnowing.
-        fingerprints = materialize(fingerprints)
-    hits = F.collect_set(F.struct("first", "last", "length"))
-    return known.join(fingerprints).groupBy("key").agg(hits.alias("hits"))
+    hit = F.struct("first", "last", "length")
+
+    def winnowed(words: Column) -> Column:
+        return F.concat(*(winnow(words, span) for span in spans))
+
+    if known.is_small:
+        pieces = _pieces(docs, window).withColumn("runs", winnowed(F.col("words")))
+        # For a plain ``inline``, Spark would winnow once more just to skip empty arrays.
+        return (
+            known.join(pieces.select("key", "offset", "words", F.inline_outer("runs")))
+            .select("key", "offset", F.inline(_extended(F.col("words"), F.array(hit), window)))
+            .select("key", (F.col("offset") + F.col("start")).alias("start"), "phrase")
+        )
+    # The join will look for hot fingerprints first, which shouldn't take a second winnowing.
+    fingerprints = materialize(docs.select("key", F.inline(let(_words("text"), winnowed))))
+    hits = known.join(fingerprints).groupBy("key").agg(F.collect_set(hit).alias("hits"))
+    extended = let(_words("text"), lambda words: _extended(words, F.col("hits"), window))
+    return Lookup(hits, ["key"]).join(docs).select("key", F.inline(extended))
+
+
+def _pieces(docs: DataFrame, window: int) -> DataFrame:
+    """Each text's ``words`` in pieces from an ``offset``, so overlapping that no window is lost."""
+
+    def cut(words: Column) -> Column:
+        last = F.size(words) - 1
+
+        def piece(offset: Column) -> Column:
+            places = F.sequence(offset, F.least(offset + (PIECE_WORDS + window - 2), last))
+            taken = F.transform(places, lambda at: words[at])
+            return F.struct(offset.alias("offset"), taken.alias("words"))
+
+        return F.transform(F.when(last >= 0, F.sequence(F.lit(0), last, F.lit(PIECE_WORDS))), piece)
+
+    return docs.select("key", F.inline(let(_words("text"), cut)))
 
 
 def _extended(words: Column, hits: Column, window: int) -> Column:

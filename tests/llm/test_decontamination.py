@@ -9,13 +9,15 @@ from random import Random
 import pytest
 from pyspark.sql import functions as F
 
+from eventlake.llm import decontamination
 from eventlake.llm.columns import PLAIN_WORD
-from eventlake.llm.decontamination import find_contamination, winnow
+from eventlake.llm.decontamination import PIECE_WORDS, find_contamination, winnow
 from eventlake.llm.queries import benchmark_overlaps
 from eventlake.llm.tables import read_corpus_table
+from eventlake.runtime import materialize
 from tests.compare import assert_same_rows, rows_of
 from tests.llm.corpus import ODD_TEXTS, documents, lower_ascii, numbered, prose
-from tests.rows import frame
+from tests.rows import frame, plan_of
 
 ITEMS = "item_id long, text string"
 
@@ -60,6 +62,33 @@ def test_items_of_every_length_are_found_at_every_place(spark, either_size, wind
     assert_same_rows(found, every_window(rows, items, window))
 
 
+def test_an_item_is_found_wherever_a_piece_of_the_text_ends(spark):
+    items = [(length, " ".join(f"w{length}x{at}" for at in range(length))) for length in (3, 9, 10)]
+    texts = [
+        "filler " * before + item + ending
+        for _, item in items
+        for before in range(PIECE_WORDS - 11, PIECE_WORDS + 11)
+        for ending in ("", " filler" * 20)
+    ]
+    found = find_contamination(numbered(spark, texts), frame(spark, ITEMS, items))
+    assert_same_rows(found, every_window(enumerate(texts), items))
+
+
+def test_hits_are_extended_in_the_one_scan_that_finds_them(spark, monkeypatch):
+    plans = []
+
+    def recording(rows):
+        plans.append(plan_of(rows))
+        return materialize(rows)
+
+    docs = materialize(numbered(spark, ["a b c"]))
+    monkeypatch.setattr(decontamination, "materialize", recording)
+    find_contamination(docs, frame(spark, ITEMS, [(1, "a b")]))
+    (plan,) = (it for it in plans if "doc_id" in it)
+    assert len(re.findall(r"ReadSchema: struct<doc_id", plan)) == 1
+    assert "hashpartitioning" not in plan
+
+
 def test_winnowing_keeps_about_a_third_of_the_hashes(spark):
     words = numbered(spark, [prose(Random(0), 3000)]).select(F.split("text", r"\s").alias("words"))
     ((kept,),) = rows_of(words.select(F.size(winnow(F.col("words"), 10))))
