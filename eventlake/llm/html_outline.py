@@ -45,15 +45,29 @@ _FURNITURE_ROLES = set(
 _FURNITURE_NAMES = set(
     "ad ads advert advertisement adverts banner breadcrumb breadcrumbs comment comments consent"
     " cookie cookies disqus footer gdpr masthead menu modal nav navbar navigation newsletter notice"
-    " pager pagination popup promo related replies share sharing sidebar signup social sponsor"
-    " sponsored subscribe widget".split()
+    " pager pagination popup promo related replies respond share sharing sidebar signup social"
+    " sponsor sponsored subscribe widget".split()
 )
+# Beginnings and ends of such names that are written as one word, like "commentlist" or "topnav".
+_FURNITURE_COMPOUND = re.compile(
+    r"\b(?:adsby|advert|breadcrumb|comment(?!a[rt])|cookie|footer|nav(?:bar|link|list)|sidebar)"
+    r"|(?:comments|footer|menu|nav|sidebar)\b"
+)
+# Classes that give a page's topic or state, such as "tag-cookies", and not the element's part.
+_INCIDENTAL_CLASS = re.compile(r"(?<!\S)(?:category|has|no|tag|with|without)[-_]\S*")
 _ARTICLE_NAMES = set("article body content entry main post story text".split())
+# Before the title, such an element is a menu if it has so many links and little else.
+_MENU_TAGS = {"div", "ol", "table", "ul"}
+_MENU_LINKS = 3
+_SEPARATOR_CHARS = 3
 
 
 @dataclass(slots=True)
 class Element:
-    """An element with its generalised ``step``: the tag, and the classes without their numbers."""
+    """An element with its generalised ``step``: the tag, and the classes without their numbers.
+
+    A ``div`` or ``td`` without classes goes by its id, which is all that some layouts give it.
+    """
 
     tag: str
     step: str
@@ -64,6 +78,7 @@ class Element:
     may_wrap: bool = False
     has_title: bool = False
     chars: int = 0
+    links: int = 0
 
 
 @dataclass(slots=True)
@@ -101,11 +116,14 @@ class Outline:
                 if is_end or (tag == "svg" and attributes.endswith("/")):
                     self._close(tag)
         self._end_block()
+        self._add_up_contents()
         self._find_wrappers()
+        self._find_menus()
 
     def _inline(self, tag: str, is_end: bool, attributes: str) -> None:
         if tag == "a":
             self._in_link = not is_end and "href" in attributes.lower()
+            self.elements[self._open[-1]].links += self._in_link
         elif tag == "span" and self._muted_spans:
             self._muted_spans += -1 if is_end else 1
         elif tag == "span" and attributes and not self._open_tags["pre"]:
@@ -131,17 +149,20 @@ class Outline:
         names, role, is_hidden = {tag}, "", False
         if attributes:
             given = {key.lower(): "".join(value) for key, *value in _ATTRIBUTE.findall(attributes)}
-            classes, role = given.get("class", ""), given.get("role", "").lower()
-            element.step = ".".join([tag, *sorted(set(_DIGITS.sub("", classes).lower().split()))])
+            classes = _INCIDENTAL_CLASS.sub("", given.get("class", "")).strip()
+            role = given.get("role", "").lower()
             # The id of a heading is usually made from its words.
             own_id = "" if tag in ("h1", "h2", "h3", "h4", "span") else given.get("id", "")
+            marks = classes or (own_id if tag in ("div", "td") else "")
+            element.step = ".".join([tag, *sorted(set(_DIGITS.sub("", marks).lower().split()))])
             names.update(map(str.lower, _NAME_PART.findall(f"{classes} {own_id} {role}")))
             is_hidden = "hidden" in given or bool(_INVISIBLE.search(given.get("style", "")))
         is_certain = is_hidden or tag in _FURNITURE_TAGS or role in _FURNITURE_ROLES
         is_page_header = "header" in names and not (
             self._open_tags["article"] or names & {"article", "entry", "post"}
         )
-        is_suspect = tag == "form" or is_page_header or not names.isdisjoint(_FURNITURE_NAMES)
+        is_named = names & _FURNITURE_NAMES or _FURNITURE_COMPOUND.search(" ".join(names))
+        is_suspect = tag == "form" or is_page_header or bool(is_named)
         element.is_furniture, element.may_wrap = is_certain or is_suspect, not is_certain
         element.is_article = not names.isdisjoint(_ARTICLE_NAMES)
         return element
@@ -151,19 +172,31 @@ class Outline:
             self.blocks.append(Block(text, min(self._link_chars, len(text)), self._open[-1]))
         self._pieces, self._link_chars, self._muted_spans = [], 0, 0
 
-    def _find_wrappers(self) -> None:
-        """What holds the title and most of the other text is no furniture, whatever its name."""
+    def _add_up_contents(self) -> None:
         for block in self.blocks:
             element = self.elements[block.element]
             element.chars += (len(block.text) - block.link_chars) * (element.tag != "h1")
         for element in reversed(self.elements[1:]):
-            self.elements[element.parent].chars += element.chars
-            self.elements[element.parent].has_title |= element.has_title
+            parent = self.elements[element.parent]
+            parent.chars += element.chars
+            parent.links += element.links
+            parent.has_title |= element.has_title
+
+    def _find_wrappers(self) -> None:
+        """What holds the title and most of the other text is no furniture, whatever its name."""
         for element in self.elements:
             has_most = 2 * element.chars > self.elements[0].chars
             if element.may_wrap and element.has_title and has_most:
                 element.is_furniture = False
 
+    def _find_menus(self) -> None:
+        """Mark unnamed menus. A list of links after the title may be part of the article."""
+        starts = (at for at, it in enumerate(self.elements) if it.tag in ("article", "h1"))
+        for element in self.elements[: next(starts, 0)]:
+            is_list = element.tag in _MENU_TAGS and element.links >= _MENU_LINKS
+            is_bare = element.chars <= _SEPARATOR_CHARS * element.links and not element.has_title
+            element.is_furniture |= is_list and is_bare
+
     def is_container(self, index: int) -> bool:
         """Whether an element is of a kind that can hold a whole article."""
         tag = self.elements[index].tag

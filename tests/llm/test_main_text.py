@@ -50,6 +50,45 @@ def test_only_the_article_is_left_of_any_page(spark):
     assert_same_rows(texts.select("page_id", "text"), enumerate(expected.values()))
 
 
+STORY = "<h1>Title</h1><p>The story, which is told at some length.</p>"
+MENU = '<a href="/">Home</a> | <a href="/a">About</a> | <a href="/c">Contact</a>'
+REPLIES = "<p>A reader's reply.</p>" * 9
+
+
+def test_common_layouts_give_just_their_story(spark):
+    layouts = [
+        f'<div id="left"><p>A teaser</p></div><div id="middle">{STORY}</div>',
+        f'<table><tr><td id="left">A teaser<td id="middle">{STORY}</table>',
+        f'<article class="post tag-cookies">{STORY}</article><div id="comments">{REPLIES}</div>',
+        f'<div class="has-comments">{STORY}</div><ol class="commentlist"><li>{REPLIES}</ol>',
+        f'<div><div class="topnav">Home</div>{STORY}<div class="cookiebar">Agree?</div></div>',
+        f'<div class="commentary">{STORY}</div><div id="respond">{REPLIES}</div>',
+        f"<div><div>{MENU}</div>{STORY}</div>",
+        f"<ul><li>{MENU.replace('|', '<li>')}</ul>{STORY}",
+    ]
+    texts = extract(spark, [(at, None, html) for at, html in enumerate(layouts)])
+    story = "Title The story, which is told at some length."
+    assert dict(rows_of(texts.select("page_id", "text"))) == dict(enumerate([story] * len(layouts)))
+
+
+def test_links_that_belong_to_an_article_stay(spark):
+    layouts = [
+        f"<article>{STORY}<ul><li>{MENU}</ul></article>",
+        f'<div class="post">{STORY}<ul><li>{MENU}</ul></div>',
+        f"<div>{STORY}<ul><li>{MENU}</ul></div>",
+    ]
+    texts = rows_of(extract(spark, [(0, None, html) for html in layouts]).select("text").distinct())
+    assert texts == [("Title The story, which is told at some length. Home | About | Contact",)]
+
+
+def test_pages_agree_on_a_path_whatever_their_topics(spark):
+    pages = [
+        (at, "http://blog.test/", f'<div id="p{at}" class="post category-{topic}">{STORY}</div>')
+        for at, topic in enumerate(["food", "social", "travel"])
+    ]
+    assert rows_of(extract(spark, pages).select("by_consensus").distinct()) == [(True,)]
+
+
 def test_the_host_outvotes_a_page_that_misleads(spark, either_size):
     random = Random(1)
     box = " ".join(prose(random, 40).split())
