@@ -11,7 +11,7 @@ The classifier is a sparse logistic regression on which words and word beginning
 import re
 import string
 from collections.abc import Iterable, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from math import log1p, tanh
 
 import numpy as np
@@ -77,13 +77,17 @@ def fit_toxicity_model(
     max_features: int = 2000,
     fairness: float = 1.0,
     sparsity: float = 0.05,
+    dropout: float = 0.1,
     identity_terms: Sequence[str] = IDENTITY_TERMS,
 ) -> ToxicityModel:
     """Learn from the distinct texts of at most ``sample_size`` ``labels`` of each kind, 0 and 1.
 
     The ``max_features`` most telling features are fitted. ``fairness`` weighs the counterfactual
-    penalty, and ``sparsity`` is the price of a unit of weight. Null labels and ids are ignored.
-    Without examples of both kinds, all texts get one score, which is high only if all are toxic.
+    penalty, and ``sparsity`` is the price of a unit of weight. Each step hides a share ``dropout``
+    of the texts' features, so that an insult counts even without those that it usually comes with.
+
+    Null labels and ids are ignored. Without examples of both kinds, all texts get one score, which
+    is high only if all are toxic.
     """
     given = labels.select(doc_id, column(toxic).cast("int").alias("label")).dropna()
     chosen = sample_per_label(given.where("label IN (0, 1)"), sample_size)
@@ -96,11 +100,14 @@ def fit_toxicity_model(
 
         names = _telling_features(examples, total, positives, max_features)
         encoder = _Encoder(names, identity_terms)
-        encoded = examples.select("label", encoder.column(F.col("text")).alias("row"))
-        encoded = materialize(encoded.select("label", "row.*"))
+        draw = F.xxhash64("text", "label").alias("draw")
+        encoded = examples.select("label", draw, encoder.column(F.col("text")).alias("row"))
+        encoded = materialize(encoded.select("label", "draw", "row.*"))
         swaps = encoded.select(F.inline("swaps")).groupBy("removed", "added").count().toArrow()
-        rows = encoded.select("label", "length", "features").toArrow()
-    *weights, length_weight, bias = _minimise(rows, swaps, len(names), fairness, sparsity).tolist()
+        # In a fixed order, so that every run hides the same features.
+        rows = encoded.drop("swaps").toArrow().sort_by("draw")
+    fitted = _minimise(rows, swaps, len(names), fairness, sparsity, dropout)
+    *weights, length_weight, bias = fitted.tolist()
     return ToxicityModel({name: it for name, it in zip(names, weights) if it}, bias, length_weight)
 
 
@@ -172,13 +179,23 @@ class _Encoder:
         return tuple(sorted(self.numbers[name] for name in features if name in self.numbers))
 
 
+@dataclass(frozen=True)
 class _Indicators:
-    """A sparse matrix of ones, given by a list of column numbers for each row."""
+    """A sparse matrix with ones at these ``rows`` and ``columns``."""
+
+    height: int
+    width: int
+    rows: np.ndarray
+    columns: np.ndarray
+
+    @classmethod
+    def of_lists(cls, table: pa.Table, name: str, width: int) -> "_Indicators":
+        rows = np.repeat(np.arange(len(table)), pc.list_value_length(table[name]).to_numpy())
+        return cls(len(table), width, rows, unpack(table, name).astype(np.intp))
 
-    def __init__(self, table: pa.Table, name: str, width: int) -> None:
-        self.height, self.width = len(table), width
-        self.rows = np.repeat(np.arange(len(table)), pc.list_value_length(table[name]).to_numpy())
-        self.columns = unpack(table, name).astype(np.intp)
+    def without(self, share: float, random: np.random.Generator) -> "_Indicators":
+        kept = random.random(len(self.rows), np.float32) >= share
+        return replace(self, rows=self.rows[kept], columns=self.columns[kept])
 
     def times(self, by_column: np.ndarray) -> np.ndarray:
         return np.bincount(self.rows, by_column[self.columns], self.height)
@@ -188,18 +205,19 @@ class _Indicators:
 
 
 def _minimise(
-    examples: pa.Table, swaps: pa.Table, width: int, fairness: float, sparsity: float
+    rows: pa.Table, swaps: pa.Table, width: int, fairness: float, sparsity: float, dropout: float
 ) -> np.ndarray:
     """The feature weights, length weight and bias, by projected Adam on the penalised log loss.
 
     No word may lower a score, so harmless words can't mask abuse; length alone may not raise it.
     """
-    texts = _Indicators(examples, "features", width)
-    removed, added = (_Indicators(swaps, name, width) for name in ("removed", "added"))
-    labels, lengths = examples["label"].to_numpy(), examples["length"].to_numpy()
-    pairs = swaps["count"].to_numpy()
+    whole_texts = _Indicators.of_lists(rows, "features", width)
+    removed, added = (_Indicators.of_lists(swaps, name, width) for name in ("removed", "added"))
+    labels, lengths = rows["label"].to_numpy(), rows["length"].to_numpy()
+    pairs, random = swaps["count"].to_numpy(), np.random.default_rng(0)
 
     def gradient(weights: np.ndarray, length_weight: float, bias: float) -> np.ndarray:
+        texts = whole_texts.without(dropout, random)
         logits = texts.times(weights) + length_weight * lengths + bias
         errors = (1 + np.tanh(logits / 2)) / 2 - labels
         gaps = 2 * fairness * pairs * (removed.times(weights) - added.times(weights))

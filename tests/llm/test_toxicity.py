@@ -54,6 +54,21 @@ def test_abuse_is_found_anywhere_in_a_text_and_in_any_case(spark, model):
     assert 0 <= max(scores(spark, model, [*ODD_TEXTS, long])) < 0.5
 
 
+def test_an_insult_counts_without_those_that_it_came_with(spark):
+    random = Random(3)
+    texts = [f"{prose(random, 9)} {'you oaf, you cad' if at % 2 else 'you'}" for at in range(600)]
+    examples = numbered(spark, texts), frame(spark, LABELS, [(at, at % 2) for at in range(600)])
+    alone = ["You oaf.", "You cad."]
+    assert max(scores(spark, fit_toxicity_model(*examples, dropout=0), alone)) < 0.6
+    assert min(scores(spark, fit_toxicity_model(*examples), alone)) > 0.9
+
+
+def test_the_model_does_not_depend_on_the_order_of_the_rows(biased, model):
+    docs, labels = biased
+    again = fit_toxicity_model(docs.repartition(5, "text"), labels.repartition(2))
+    assert again.weights == pytest.approx(model.weights, abs=1e-6)
+
+
 @pytest.mark.parametrize(("labels", "is_toxic"), [([], False), ([(0, 0)], False), ([(0, 1)], True)])
 def test_without_both_kinds_of_label_all_texts_score_alike(spark, labels, is_toxic):
     model = fit_toxicity_model(numbered(spark, ["a"]), frame(spark, LABELS, labels))
