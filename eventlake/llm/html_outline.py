@@ -18,6 +18,7 @@ _ATTRIBUTE = re.compile(r"""([^\s=/]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S*)))?"
 _NAME_PART = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
 _DIGITS = re.compile(r"\d+")
 _INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
+_TELLING_ATTRIBUTE = re.compile(r"class|hidden|itemprop|role|style", re.IGNORECASE)
 _OVERLONG_REFERENCE = re.compile(r"&#\d{100,};?")
 
 # Tags that don't interrupt a block of text, and tags without content that do.
@@ -37,25 +38,36 @@ _ENDED_BY = {
     "tr": {"tr"},
 }
 # Tags, ARIA roles and parts of class names or ids that mark what surrounds an article.
-_FURNITURE_TAGS = set("aside button dialog footer menu nav object select svg".split())
+_FURNITURE_TAGS = set(
+    "aside audio button canvas dialog footer menu nav object select svg video".split()
+)
 _FURNITURE_ROLES = set(
     "alert alertdialog banner complementary contentinfo dialog menu menubar navigation search"
     .split()
 )
 _FURNITURE_NAMES = set(
-    "ad ads advert advertisement adverts banner breadcrumb breadcrumbs comment comments consent"
-    " cookie cookies disqus footer gdpr masthead menu modal nav navbar navigation newsletter notice"
-    " pager pagination popup promo related replies respond share sharing sidebar signup social"
-    " sponsor sponsored subscribe widget".split()
+    "ad ads advert advertisement adverts aside banner breadcrumb breadcrumbs comment comments"
+    " consent cookie cookies copyright disclaimer disqus footer gdpr masthead menu modal nav navbar"
+    " navigation newsletter notice pager pagination paywall popup promo related replies respond"
+    " share sharing sidebar signup skip social sponsor sponsored subscribe widget".split()
 )
 # Beginnings and ends of such names that are written as one word, like "commentlist" or "topnav".
 _FURNITURE_COMPOUND = re.compile(
     r"\b(?:adsby|advert|breadcrumb|comment(?!a[rt])|cookie|footer|nav(?:bar|link|list)|sidebar)"
     r"|(?:comments|footer|menu|nav|sidebar)\b"
 )
+# Headings and labels that announce such a box, where its markup doesn't.
+_FURNITURE_HEADING = re.compile(
+    r"(?:advertisements?|(?:readers?'? )?comments(?: \(\d+\))?|\d+ (?:comments?|replies|responses?)"
+    r"|leave a (?:comment|reply)|related (?:articles|posts|stories)):?",
+    re.IGNORECASE,
+)
 # Classes that give a page's topic or state, such as "tag-cookies", and not the element's part.
 _INCIDENTAL_CLASS = re.compile(r"(?<!\S)(?:category|has|no|tag|with|without)[-_]\S*")
-_ARTICLE_NAMES = set("article body content entry main post story text".split())
+# Names of an article itself, and those that its container may also have.
+_STORY_NAMES = {"article", "entry", "post", "story"}
+_ARTICLE_NAMES = _STORY_NAMES | {"body", "content", "main", "text"}
+_SUBHEADINGS = {"h2", "h3", "h4", "h5", "h6"}
 # Before the title, such an element is a menu if it has so many links and little else.
 _MENU_TAGS = {"div", "ol", "table", "ul"}
 _MENU_LINKS = 3
@@ -73,8 +85,10 @@ class Element:
     step: str
     parent: int
     is_article: bool = False
+    # In a story a header holds the title; elsewhere it is the site's.
+    in_story: bool = False
     is_furniture: bool = False
-    # A form, or a name like "has-sidebar", may also be a wrapper around the whole article.
+    # A form, an unclosed menu or a name like "sidebar-left" may also wrap the whole article.
     may_wrap: bool = False
     has_title: bool = False
     chars: int = 0
@@ -100,9 +114,9 @@ class Outline:
         self.elements, self.blocks = [Element("body", "body", -1)], []
         self._open, self._open_tags = [0], Counter()
         self._pieces, self._link_chars, self._in_link = [], 0, False
-        self._muted_spans = 0
+        self._muted_tag, self._muted_depth = "", 0
         for text, tag, is_end, attributes in _tokens(html):
-            if text and not self._muted_spans:
+            if text and not self._muted_depth:
                 self._pieces.append(text)
                 self._link_chars += len(text.strip()) * self._in_link
             if tag in _INLINE:
@@ -116,6 +130,7 @@ class Outline:
                 if is_end or (tag == "svg" and attributes.endswith("/")):
                     self._close(tag)
         self._end_block()
+        self._find_announced_boxes()
         self._add_up_contents()
         self._find_wrappers()
         self._find_menus()
@@ -124,11 +139,21 @@ class Outline:
         if tag == "a":
             self._in_link = not is_end and "href" in attributes.lower()
             self.elements[self._open[-1]].links += self._in_link
-        elif tag == "span" and self._muted_spans:
-            self._muted_spans += -1 if is_end else 1
-        elif tag == "span" and attributes and not self._open_tags["pre"]:
-            # Not in listings, where a span named "comment" is part of the code.
-            self._muted_spans = int(self._describe(tag, attributes).is_furniture)
+        if self._muted_depth:
+            self._muted_depth += (tag == self._muted_tag) * (-1 if is_end else 1)
+        elif not is_end and self._is_inline_furniture(tag, attributes):
+            self._muted_tag, self._muted_depth = tag, 1
+
+    def _is_inline_furniture(self, tag: str, attributes: str) -> bool:
+        # Never in listings, where a span named "comment" is part of the code.
+        if self._open_tags["pre"] or not _TELLING_ATTRIBUTE.search(attributes):
+            return False
+        if tag in ("img", "wbr") or attributes.endswith(('"/', "'/", " /")):
+            return False
+        element = self._describe(tag, attributes)
+        # A visible link or emphasis in mid-sentence is part of the sentence, whatever its name.
+        in_sentence = tag not in ("ins", "span") and self._pieces and self._pieces[-1].strip()
+        return element.is_furniture and not (in_sentence and element.may_wrap)
 
     def _start(self, tag: str, attributes: str) -> None:
         while (top := self.elements[self._open[-1]].tag) == "p" or tag in _ENDED_BY.get(top, ()):
@@ -146,39 +171,54 @@ class Outline:
 
     def _describe(self, tag: str, attributes: str) -> Element:
         element = Element(tag, tag, self._open[-1], has_title=tag in ("h1", "main"))
-        names, role, is_hidden = {tag}, "", False
+        names, role, is_hidden, is_announced = {tag}, "", False, False
         if attributes:
             given = {key.lower(): "".join(value) for key, *value in _ATTRIBUTE.findall(attributes)}
             classes = _INCIDENTAL_CLASS.sub("", given.get("class", "")).strip()
             role = given.get("role", "").lower()
-            # The id of a heading is usually made from its words.
-            own_id = "" if tag in ("h1", "h2", "h3", "h4", "span") else given.get("id", "")
+            # The id of a heading or an anchor is usually made from its words.
+            is_anchor = tag == "h1" or tag in _SUBHEADINGS or tag in _INLINE
+            own_id = "" if is_anchor else given.get("id", "")
             marks = classes or (own_id if tag in ("div", "td") else "")
             element.step = ".".join([tag, *sorted(set(_DIGITS.sub("", marks).lower().split()))])
-            names.update(map(str.lower, _NAME_PART.findall(f"{classes} {own_id} {role}")))
+            described = f"{classes} {own_id} {role} {given.get('itemprop', '')}"
+            names.update(map(str.lower, _NAME_PART.findall(described)))
+            is_announced = bool(_FURNITURE_HEADING.fullmatch(given.get("aria-label", "")))
+            is_announced |= given.get("aria-hidden") == "true"
             is_hidden = "hidden" in given or bool(_INVISIBLE.search(given.get("style", "")))
         is_certain = is_hidden or tag in _FURNITURE_TAGS or role in _FURNITURE_ROLES
-        is_page_header = "header" in names and not (
-            self._open_tags["article"] or names & {"article", "entry", "post"}
-        )
+        is_story = "main" in (tag, role) or not names.isdisjoint(_STORY_NAMES)
+        element.in_story = is_story or self.elements[element.parent].in_story
+        is_page_header = "header" in names and not element.in_story
         is_named = names & _FURNITURE_NAMES or _FURNITURE_COMPOUND.search(" ".join(names))
-        is_suspect = tag == "form" or is_page_header or bool(is_named)
-        element.is_furniture, element.may_wrap = is_certain or is_suspect, not is_certain
+        is_suspect = tag == "form" or is_page_header or is_announced or bool(is_named)
+        element.is_furniture = is_certain or is_suspect
+        element.may_wrap = not is_certain or (tag == "nav" and not is_hidden)
         element.is_article = not names.isdisjoint(_ARTICLE_NAMES)
         return element
 
     def _end_block(self) -> None:
         if text := " ".join("".join(self._pieces).split()):
             self.blocks.append(Block(text, min(self._link_chars, len(text)), self._open[-1]))
-        self._pieces, self._link_chars, self._muted_spans = [], 0, 0
+        self._pieces, self._link_chars, self._muted_depth = [], 0, 0
+
+    def _find_announced_boxes(self) -> None:
+        """Mark boxes that begin with a heading such as "3 comments"."""
+        for block in self.blocks:
+            heading = self.elements[block.element]
+            if heading.tag in _SUBHEADINGS and heading.parent == block.element - 1:
+                box = self.elements[heading.parent]
+                if box.tag in ("div", "section") and _FURNITURE_HEADING.fullmatch(block.text):
+                    box.is_furniture = True
 
     def _add_up_contents(self) -> None:
+        """Count each element's links, and its characters outside titles, links and furniture."""
         for block in self.blocks:
             element = self.elements[block.element]
             element.chars += (len(block.text) - block.link_chars) * (element.tag != "h1")
         for element in reversed(self.elements[1:]):
             parent = self.elements[element.parent]
-            parent.chars += element.chars
+            parent.chars += element.chars * (element.has_title or not element.is_furniture)
             parent.links += element.links
             parent.has_title |= element.has_title
 
@@ -197,10 +237,15 @@ class Outline:
             is_bare = element.chars <= _SEPARATOR_CHARS * element.links and not element.has_title
             element.is_furniture |= is_list and is_bare
 
-    def is_container(self, index: int) -> bool:
-        """Whether an element is of a kind that can hold a whole article."""
-        tag = self.elements[index].tag
-        return tag in _CONTAINERS or "-" in tag
+    def containers(self) -> set[int]:
+        """The elements that can hold a whole article, as a part of an ``article`` can't."""
+        found, in_article = set(), [False]
+        for index, element in enumerate(self.elements[1:], 1):
+            is_part, tag = in_article[element.parent], element.tag
+            in_article.append(is_part or tag == "article")
+            if tag == "article" or (not is_part and (tag in _CONTAINERS or "-" in tag)):
+                found.add(index)
+        return found
 
 
 def _tokens(html: str) -> Iterator[tuple[str, str, bool, str]]:

@@ -88,25 +88,37 @@ class _Page:
             )
 
     def best_path(self) -> int | None:
-        """The path whose containers hold the most text outside links, the most closely."""
-        elements = self.outline.elements
+        """The path that scores best. An ``article`` with a title and text beats all others."""
+        scores = self._scores()
+        declared = [
+            path
+            for it, path in zip(self.outline.elements, self.paths)
+            if it.tag == "article" and it.has_title and it.chars and path is not None
+        ]
+        best = max(declared or scores, key=scores.get)
+        return best if scores[best] else None
+
+    def _scores(self) -> dict[int, float]:
+        """How much text outside links the containers of each path hold, and how closely."""
+        elements, containers = self.outline.elements, self.outline.containers()
         weights, titled = [0.0] * len(elements), [it.tag == "h1" for it in elements]
         for block in self.outline.blocks:
             weights[block.element] += len(block.text) - 0.95 * block.link_chars
-        scores: dict[int, float] = {}
+        scores, heaviest_inner = {}, [0.0] * len(elements)
         for index in range(len(elements) - 1, 0, -1):
             element, path, weight = elements[index], self.paths[index], weights[index]
             if path is None:
                 continue
-            if self.outline.is_container(index):
+            if index in containers:
                 bonus = _NAME_BONUS**element.is_article * _TITLE_BONUS ** titled[index]
                 scores[path] = scores.get(path, 0) + weight * bonus
-                weight *= _DECAY
+                # A container that only wraps another adds no distance.
+                if weight > heaviest_inner[index]:
+                    weight *= _DECAY
+                heaviest_inner[element.parent] = max(heaviest_inner[element.parent], weight)
             weights[element.parent] += weight
             titled[element.parent] |= titled[index]
-        scores[0] = weights[0]
-        best = max(scores, key=scores.get)
-        return best if scores[best] else None
+        return scores | {0: weights[0]}
 
     def text_under(self, path: int | None) -> str:
         """The blocks inside all elements with this path, except those in furniture."""

@@ -65,12 +65,38 @@ def test_common_layouts_give_just_their_story(spark):
         f'<div class="commentary">{STORY}</div><div id="respond">{REPLIES}</div>',
         f"<div><div>{MENU}</div>{STORY}</div>",
         f"<ul><li>{MENU.replace('|', '<li>')}</ul>{STORY}",
+        f"<nav>{MENU}<article>{STORY}</article>",
+        f'<a class="skip-link" href="#top">Skip</a>{STORY}<p class="copyright">By the site',
+        f'<div class="box">{REPLIES * 9}</div><article>{STORY}</article>',
+        f'<form><div>{STORY}</div></form><div class="comments">{REPLIES}</div>',
+        f'<div itemprop="articleBody">{STORY}</div><div itemprop="comment">{REPLIES}</div>',
+        f"<article>{STORY}<section><h2>9 Comments</h2>{REPLIES}</section></article>",
+        f'<article>{STORY}<div aria-label="Advertisement">Buy</div></article>',
+        f'<article>{STORY}<ins class="ads">Buy</ins><a class="ad" href="/">now</a></article>',
+        f"<article>{STORY}<video>No player</video><b hidden>a <b>b</b> c</b></article>",
     ]
     texts = extract(spark, [(at, None, html) for at, html in enumerate(layouts)])
     story = "Title The story, which is told at some length."
     assert dict(rows_of(texts.select("page_id", "text"))) == dict(enumerate([story] * len(layouts)))
 
 
+def test_no_part_of_an_article_is_lost(spark):
+    opening = " ".join(["Word"] * 100)
+    title, body = "<h1>Title</h1>", f"<p>{opening} the end</p>"
+    layouts = [
+        f"<main><header>{title}</header>{body}</main>",
+        f'<header>Site</header><div class="post"><header>{title}</header>{body}</div>',
+        f'<div class="post">{title}<div><div><div class="text">{body}</div></div></div></div>',
+        f'<article><h2>Title</h2><div class="entry-content">{body}</div></article>',
+        f'<article><section class="a">Title<p>{opening}</section><section>the end</section>',
+        f'<article>{title}<p>{opening} <a class="popup" href="/x">the</a> end</p></article>',
+        f'<article>{title}<p><img class="banner">{opening}<p><i class="share"/>the end</article>',
+    ]
+    texts = extract(spark, [(at, None, html) for at, html in enumerate(layouts)])
+    whole = f"Title {opening} the end"
+    assert dict(rows_of(texts.select("page_id", "text"))) == dict(enumerate([whole] * len(layouts)))
+
+
 def test_links_that_belong_to_an_article_stay(spark):
     layouts = [
         f"<article>{STORY}<ul><li>{MENU}</ul></article>",
