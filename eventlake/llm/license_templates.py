@@ -11,6 +11,15 @@ NAMES = (
 # The names of versions and of other licences, and the notices that their publishers recommend.
 NOTICES = (
     ("agpl", "GNU Affero General Public License"),
+    (
+        "agpl",
+        """This program is free software: you can redistribute it and/or modify it under the terms
+        of the GNU Affero General Public License as published by the Free Software Foundation,
+        either version 3 of the License, or (at your option) any later version. This program is
+        distributed in the hope that it will be useful, but WITHOUT ANY WARRANTY; without even the
+        implied warranty of MERCHANTABILITY or FITNESS FOR A PARTICULAR PURPOSE. See the GNU Affero
+        General Public License for more details.""",
+    ),
     ("all-rights-reserved", "All rights reserved"),
     ("apache-2.0", "Apache License, Version 2.0"),
     ("apache-2.0", "SPDX-License-Identifier: Apache-2.0"),
@@ -32,6 +41,17 @@ NOTICES = (
         this list of conditions and the following disclaimer in the documentation and/or other
         materials provided with the distribution.""",
     ),
+    (
+        "bsd-3-clause",
+        """Redistribution and use in source and binary forms, with or without modification, are
+        permitted provided that the following conditions are met: 1. Redistributions of source code
+        must retain the above copyright notice, this list of conditions and the following
+        disclaimer. 2. Redistributions in binary form must reproduce the above copyright notice,
+        this list of conditions and the following disclaimer in the documentation and/or other
+        materials provided with the distribution. 3. Neither the name of the copyright holder nor
+        the names of its contributors may be used to endorse or promote products derived from this
+        software without specific prior written permission.""",
+    ),
     ("cc-by", "Creative Commons Attribution"),
     ("cc-by-nc", "CC BY-NC"),
     ("cc-by-nc", "Creative Commons Attribution-NonCommercial"),
@@ -58,6 +78,24 @@ NOTICES = (
         notice appear in all copies.""",
     ),
     ("lgpl", "GNU Lesser General Public License"),
+    (
+        "lgpl",
+        """This library is free software; you can redistribute it and/or modify it under the terms
+        of the GNU Lesser General Public License as published by the Free Software Foundation;
+        either version 2.1 of the License, or (at your option) any later version. This library is
+        distributed in the hope that it will be useful, but WITHOUT ANY WARRANTY; without even the
+        implied warranty of MERCHANTABILITY or FITNESS FOR A PARTICULAR PURPOSE. See the GNU Lesser
+        General Public License for more details.""",
+    ),
+    (
+        "lgpl",
+        """This program is free software: you can redistribute it and/or modify it under the terms
+        of the GNU Lesser General Public License as published by the Free Software Foundation,
+        either version 3 of the License, or (at your option) any later version. This program is
+        distributed in the hope that it will be useful, but WITHOUT ANY WARRANTY; without even the
+        implied warranty of MERCHANTABILITY or FITNESS FOR A PARTICULAR PURPOSE. See the GNU Lesser
+        General Public License for more details.""",
+    ),
     ("mit", "SPDX-License-Identifier: MIT"),
     (
         "mit",
@@ -70,6 +108,12 @@ NOTICES = (
         portions of the Software.""",
     ),
     ("mpl", "Mozilla Public License"),
+    (
+        "mpl-2.0",
+        """This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0. If a
+        copy of the MPL was not distributed with this file, You can obtain one at
+        https://mozilla.org/MPL/2.0/.""",
+    ),
     (
         "unlicense",
         """This is free and unencumbered software released into the public domain. Anyone is free to

@@ -7,6 +7,7 @@ both the text and a template are chained, and a chain that covers enough of it i
 from collections import defaultdict
 from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
+from typing import NamedTuple
 
 from pyspark.sql import Column
 
@@ -39,28 +40,55 @@ def scan_licenses(
 
     A finding has the number and ``label`` of its ``template``, its ``first_word`` and ``last_word``
     from 0, and its ``coverage`` of the template. That is at least ``min_coverage``, and 1 for a
-    short template. A null or empty text has no words and no findings.
+    short template. Where related notices fit the same passage, only the closest is reported. A null
+    or empty text has no words and no findings.
     """
     sequences = [_words(template.encode()) for _, template in templates]
     labels, sizes = [label for label, _ in templates], [len(words) for words in sequences]
     automaton = SuffixAutomaton(sequences, min_match)
 
-    def scan(content: bytes) -> tuple[int, list[tuple]]:
+    def scan(content: bytes) -> tuple[int, list[_Finding]]:
         words, by_template = _words(content), defaultdict(list)
         for match in automaton.maximal_matches(words):
             if sizes[match.sequence] >= _NOTICE_WORDS or match.length == sizes[match.sequence]:
                 by_template[match.sequence].append(match)
         findings = [
-            (number, labels[number], chain.start, chain.end - 1, chain.covered / sizes[number])
+            _Finding(number, labels[number], it.start, it.end - 1, it.covered / sizes[number])
             for number, matches in by_template.items()
-            for chain in _chains(matches, max_gap)
-            if chain.covered >= min_coverage * sizes[number]
+            for it in _chains(matches, max_gap)
+            if it.covered >= min_coverage * sizes[number]
         ]
-        return len(words), sorted(findings, key=lambda finding: (finding[2], finding[0]))
+        findings.sort(key=lambda it: (it.first_word, it.template))
+        return len(words), _closest_fits(findings, sizes)
 
     return batched(scan, f"n_words long, findings array<struct<{_FINDING}>>", utf8(text))
 
 
+class _Finding(NamedTuple):
+    template: int
+    label: str
+    first_word: int
+    last_word: int
+    coverage: float
+
+
+def _closest_fits(findings: Sequence[_Finding], sizes: Sequence[int]) -> list[_Finding]:
+    """Of two notices on mostly the same words, keep the better by found less missing words."""
+
+    def fit(finding: _Finding) -> float:
+        return (2 * finding.coverage - 1) * sizes[finding.template]
+
+    beaten, rivals = set(), []
+    for notice in (it for it in findings if sizes[it.template] >= _NOTICE_WORDS):
+        rivals = [it for it in rivals if it.last_word >= notice.first_word]
+        for rival in rivals:
+            shared = min(rival.last_word, notice.last_word) - notice.first_word
+            if 2 * shared > min(it.last_word - it.first_word for it in (rival, notice)):
+                beaten.add(min(notice, rival, key=fit))
+        rivals.append(notice)
+    return [it for it in findings if it not in beaten]
+
+
 @dataclass(frozen=True)
 class _Chain:
     """Matches from ``start`` to ``end`` of a text that cover words up to ``template_end``."""

@@ -13,7 +13,8 @@ from eventlake.llm.suffix_automaton import SuffixAutomaton
 from tests.compare import assert_same_rows, rows_of
 from tests.llm.corpus import ODD_TEXTS, documents, lower_ascii, numbered, prose
 
-MIT_NOTICE = next(text for _, text in NOTICES if text.startswith("Permission is hereby"))
+LONG_NOTICES = [(label, text) for label, text in NOTICES if len(text.split()) > 20]
+MIT_NOTICE, APACHE_NOTICE = (dict(LONG_NOTICES)[label] for label in ("mit", "apache-2.0"))
 
 
 def maximal_matches_by_hand(sequences, tokens, min_length):
@@ -65,6 +66,26 @@ def test_a_reworded_notice_is_chained_into_one_span_at_each_place(spark):
     assert second[:2] == ("mit", length + 30_002) and second[3] == 1
 
 
+def test_a_notice_is_not_taken_for_one_that_resembles_it(spark):
+    # Made-up names stand where the templates leave room for them.
+    texts = [
+        text.replace("This program is free", "Frobnicator is free").replace("holder", "Acme Ltd")
+        for _, text in LONG_NOTICES
+    ]
+    scans = numbered(spark, texts).select("doc_id", scan_licenses("text")["findings"])
+    labels = [
+        [it["label"] for it in found if it["last_word"] - it["first_word"] > 20]
+        for _, found in sorted(rows_of(scans))
+    ]
+    assert labels == [[label] for label, _ in LONG_NOTICES]
+
+
+def test_notices_that_follow_each_other_are_all_found(spark):
+    found = findings(spark, " ".join(text for _, text in LONG_NOTICES * 2))
+    labels = [label for label, first, last, _ in found if last - first > 20]
+    assert labels == [label for label, _ in LONG_NOTICES * 2]
+
+
 def test_scattered_or_partial_pieces_are_no_finding(spark):
     words = MIT_NOTICE.split()
     pieces = [" ".join(words[at : at + 10]) for at in range(0, len(words), 10)]
@@ -78,7 +99,7 @@ def test_scattered_or_partial_pieces_are_no_finding(spark):
 def test_every_place_of_a_name_is_counted(spark, tmp_path, size):
     random = Random(2)
     parts = ["CC-BY", "cc by by", "MIT\nLicense", "apache licenseé", "GNU general Public_License"]
-    parts += ["mit", "license", "Apache", "K", NOTICES[4][1], prose(random, 3)]
+    parts += ["mit", "license", "Apache", "K", APACHE_NOTICE, prose(random, 3)]
     texts = [" ".join(random.choices(parts, k=random.randint(1, 9))) for _ in range(size)]
     rows = [*enumerate(texts + ODD_TEXTS), (None, "cc by"), (0, texts[0])] if size else []
     documents(spark, rows).write.parquet(f"{tmp_path}/documents.parquet")
