@@ -101,26 +101,39 @@ def winnow(words: Column, span: int) -> Column:
 
 
 def _shared_spans(docs: DataFrame, benchmark: DataFrame, window: int) -> DataFrame:
-    """The ``key``, ``n_hit``, ``spans`` and ``item_ids`` of the documents that are hit."""
+    """The ``key``, ``n_hit``, ``spans`` and ``item_ids`` of the documents that are hit.
+
+    Many items may share a passage, such as a task's instructions. So a window names its items by
+    one hash of their ids, and a document meets each such set once, however many windows it has.
+    """
     windows = materialize(_item_windows(benchmark, window))
     candidates = materialize(_candidates(docs, windows, window))
-    phrases = Lookup(windows.select("phrase", "length", "item_id"), ["phrase"])
+    item_set = F.bit_xor(F.xxhash64("item_id")).alias("item_set")
+    phrases = Lookup(windows.groupBy("phrase", "length").agg(item_set), ["phrase"])
     covered = F.expr("flatten(transform(found, w -> sequence(w.start, w.start + w.length - 1)))")
-    return (
+    hits = materialize(
         phrases.join(candidates)
         .groupBy("key")
         .agg(
             F.collect_set(F.struct("start", "length")).alias("found"),
-            F.sort_array(F.collect_set("item_id")).alias("item_ids"),
+            F.collect_set("item_set").alias("item_sets"),
         )
         .withColumn("hit", F.sort_array(F.array_distinct(covered)))
         .select(
             "key",
             F.size("hit").cast("long").alias("n_hit"),
             let(F.col("hit"), _runs_of_positions).alias("spans"),
-            "item_ids",
+            "item_sets",
         )
     )
+    members = phrases.join(windows.select("phrase", "item_id")).select("item_set", "item_id")
+    items = (
+        Lookup(members.distinct(), ["item_set"])
+        .join(hits.select("key", F.explode("item_sets").alias("item_set")))
+        .groupBy("key")
+        .agg(F.sort_array(F.collect_set("item_id")).alias("item_ids"))
+    )
+    return hits.drop("item_sets").join(items, "key")
 
 
 def _item_windows(benchmark: DataFrame, window: int) -> DataFrame:

@@ -74,6 +74,16 @@ def test_an_item_is_found_wherever_a_piece_of_the_text_ends(spark):
     assert_same_rows(found, every_window(enumerate(texts), items))
 
 
+def test_items_that_share_instructions_are_all_listed(spark):
+    random = Random(5)
+    instructions = prose(random, 30)
+    questions = [prose(random, 15) for _ in range(60)]
+    items = [(at, instructions * (at % 3 > 0) + text) for at, text in enumerate(questions)]
+    texts = [instructions, questions[1], items[2][1], questions[0] + instructions, "clean"] * 3
+    found = find_contamination(numbered(spark, texts), frame(spark, ITEMS, items * 2))
+    assert_same_rows(found, every_window(enumerate(texts), items))
+
+
 def test_hits_are_extended_in_the_one_scan_that_finds_them(spark, monkeypatch):
     plans = []
 
@@ -84,8 +94,9 @@ def test_hits_are_extended_in_the_one_scan_that_finds_them(spark, monkeypatch):
     docs = materialize(numbered(spark, ["a b c"]))
     monkeypatch.setattr(decontamination, "materialize", recording)
     find_contamination(docs, frame(spark, ITEMS, [(1, "a b")]))
-    (plan,) = (it for it in plans if "doc_id" in it)
-    assert len(re.findall(r"ReadSchema: struct<doc_id", plan)) == 1
+    scan = "ReadSchema: struct<doc_id"
+    (plan,) = (it for it in plans if scan in it)
+    assert plan.count(scan) == 1
     assert "hashpartitioning" not in plan
 
 
