@@ -1,24 +1,28 @@
 """A probabilistic suffix tree over words: a language model with contexts of variable length.
 
 The model follows Ron, Singer and Tishby, "The Power of Amnesia" (1996). The root knows every word
-of the training texts, and stays a table. A longer context becomes a state if it is frequent and if
-what follows it diverges enough from what its suffix predicts. A state discounts the words that
-often follow it, and leaves the rest of its probability to its suffix. Each word is scored in the
-longest state that matches the words before it.
-
-Words are split at white space, have A to Z lower-cased, and are known by 64-bit hashes. Every text,
-also a null or empty one, ends with one more token. Repeated rows are counted as often as they come.
+of the training texts. A longer context becomes a state if it is frequent and if what follows it
+diverges enough from what its suffix predicts. A state discounts the words that often follow it, and
+leaves the rest of its probability to its suffix. Each word is scored in the longest state that
+matches the words before it. Counts and states grow with the corpus, so all of them are tables.
+
+Words are split at white space and have A to Z lower-cased. They and their sequences are known by
+64-bit hashes. Every text, also a null or empty one, ends with one more token. Repeated rows are
+counted as often as they come.
 """
 
 from collections.abc import Iterable, Iterator, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass
+from functools import partial
 from itertools import chain
-from math import ceil, log
-from typing import NamedTuple
+from math import ceil, log, log10
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+import pyarrow.compute as pc
+from pyspark import TaskContext
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventlake.llm.batches import (
@@ -31,8 +35,8 @@ from eventlake.llm.batches import (
     values,
 )
 from eventlake.llm.columns import ColumnOrName, column
-from eventlake.operators.skew import split_join
-from eventlake.runtime import materialize
+from eventlake.operators.skew import MAX_SHARES, SAMPLES_PER_SHARE, SHARES_PER_TASK, split_join
+from eventlake.runtime import materialize, materialize_job
 
 # Tasks take texts in chunks, and reckon with this many bytes for a token.
 _TOKEN_BYTES = 6
@@ -40,36 +44,29 @@ _TOKEN_BYTES = 6
 # The key of the token at both ends of a text.
 _BOUNDARY = 0
 
+# A sequence's key is that of its beginning, rotated left by so many bits, xor its last word's.
+_ROTATION = 21
 
-class Grams(NamedTuple):
-    """The frequent sequences of one length, numbered by their place in ``keys``.
-
-    A word's key is its hash. A longer sequence has the number of its beginning in the high half of
-    its key, and that of its last word in the low half.
-    """
-
-    keys: np.ndarray
-    counts: np.ndarray
-
-
-class States(NamedTuple):
-    """The contexts of one length; one that isn't ``retained`` predicts just as its suffix does."""
+# Up to so many words are sent to tasks, and the others are joined. No score depends on it.
+_COMMON_WORDS = 1_000_000
 
-    retained: np.ndarray
-    log_backoff: np.ndarray
-    log_next: np.ndarray
+_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
 @dataclass(frozen=True)
 class SuffixTree:
-    """A fitted model. ``vocabulary`` has the ``key`` and ``count`` of every training token."""
+    """A fitted model. ``vocabulary`` has the ``key`` and ``count`` of every training token.
+
+    Wherever the sequence with the ``length`` and ``key`` of a row of ``weights`` occurs, it adds
+    ``weight`` to the root's score. If the row ``is_state``, that is the share which the state
+    leaves to its suffix; otherwise it turns this share into the state's own for a word it lists.
+    """
 
     vocabulary: DataFrame
     train_tokens: int
     pseudo_count: float
     root_total: float
-    grams: Sequence[Grams]
-    states: Sequence[States]
+    weights: DataFrame
 
     def score(
         self, docs: DataFrame, *, doc_id: ColumnOrName = "doc_id", text: ColumnOrName = "text"
@@ -78,35 +75,61 @@ class SuffixTree:
 
         ``score`` is the text's log10 probability, and ``root_score`` the same without any context.
         """
-        grams, states = self.grams, self.states
-        log_root = np.log10((np.append(grams[0].counts, 0) + self.pseudo_count) / self.root_total)
+        texts = docs.select(column(doc_id).alias("doc_id"), utf8(text).alias("text"))
+        with _shuffles_freed(docs.sparkSession):
+            return materialize_job(docs.sparkSession, lambda: self._scores(texts))
+
+    def _scores(self, texts: DataFrame) -> DataFrame:
+        worth = F.log10(F.col("count") / self.pseudo_count + 1)
+        words = materialize(
+            self.vocabulary.join(self.weights.where("length = 1"), "key", "left").select(
+                "key", "count", worth.alias("worth"), F.zeroifnull("weight").alias("weight")
+            )
+        )
+        common = words.where(F.col("count") >= self.train_tokens / _COMMON_WORDS).toArrow()
+        common = [common[name].to_numpy() for name in ("key", "worth", "weight")]
 
-        @F.arrow_udf("n_tokens long, root_score double, score double, rare array<long>")
-        def score_frequent(texts: pa.Array) -> pa.Array:
+        @F.arrow_udf("n_tokens long, worth double, weight double, rare array<long>")
+        def score_common(texts: pa.Array) -> pa.Array:
             chunks = _chunks([texts], block_size(0))
-            return pa.concat_arrays([_score(chunk, grams, states, log_root) for chunk in chunks])
+            return pa.concat_arrays([_score_words(chunk, *common) for chunk in chunks])
 
-        # Tasks score a rare word as unseen. Every state leaves such words to the root, so a join
-        # with the vocabulary can add what their counts are worth afterwards.
         scored = materialize(
-            docs.select(column(doc_id).alias("doc_id"), score_frequent(utf8(text)).alias("part"))
-            .select("doc_id", "part.*")
+            texts.withColumn("part", score_common("text"))
+            .select("doc_id", "text", "part.*")
             .withColumn("row", F.monotonically_increasing_id())
         )
         rare = scored.select("row", F.explode("rare").alias("key"))
-        worth = F.log10(F.col("count") / self.pseudo_count + 1)
-        gains = (
-            split_join(rare, self.vocabulary, ["key"], "inner")
+        gains = materialize(
+            split_join(rare, words, ["key"], "inner")
             .groupBy("row")
-            .agg(F.count("*").alias("seen"), F.sum(worth).alias("gain"))
+            .agg(
+                F.count("*").alias("seen"),
+                F.sum("worth").alias("root_gain"),
+                F.sum("weight").alias("gain"),
+            )
         )
-        sums = scored.withColumn("rare", F.size("rare"))
-        return sums.join(gains, "row", "left").selectExpr(
-            "doc_id",
-            "n_tokens",
-            "n_tokens - rare + zeroifnull(seen) AS n_known",
-            "root_score + zeroifnull(gain) AS root_score",
-            "score + zeroifnull(gain) AS score",
+        tokens = scored.agg(F.zeroifnull(F.sum("n_tokens"))).first()[0]
+        counts = dict(self.weights.where("length > 1").groupBy("length").count().collect())
+        share = block_size(tokens) / SHARES_PER_TASK
+        hot = _hot_sequences(scored, self.weights, list(counts), share)
+        for length, count in counts.items():
+            gain = materialize(_sequence_gains(scored, self.weights, hot, length, tokens + count))
+            gains = gains.unionByName(gain, allowMissingColumns=True)
+        sums = (F.sum(name).alias(name) for name in ("seen", "root_gain", "gain"))
+
+        unseen = log10(self.pseudo_count / self.root_total)
+        at_root = F.col("n_tokens") * unseen + F.col("worth") + F.zeroifnull("root_gain")
+        return (
+            scored.withColumn("rare", F.size("rare"))
+            .join(gains.groupBy("row").agg(*sums), "row", "left")
+            .select(
+                "doc_id",
+                "n_tokens",
+                F.expr("n_tokens - rare + zeroifnull(seen) AS n_known"),
+                at_root.alias("root_score"),
+                (at_root + F.col("weight") + F.zeroifnull("gain")).alias("score"),
+            )
         )
 
 
@@ -115,105 +138,240 @@ def fit_suffix_tree(
     *,
     text: ColumnOrName = "text",
     max_context: int = 3,
-    min_share: float = 1e-6,
     min_count: int = 3,
     discount: float = 0.75,
     pseudo_count: float = 0.1,
 ) -> SuffixTree:
     """Learn from all texts, with exact counts, in one pass for each length of context.
 
-    A sequence of words is frequent if it occurs ``min_count`` times and at ``min_share`` of all
-    positions. So at most ``1 / min_share`` of each length are, and only those are sent to tasks.
+    A sequence of words is frequent if it occurs ``min_count`` times, however large the corpus is.
     The root adds ``pseudo_count`` to every word and to the unseen word; without training texts it
     gives that all its probability, and every score is 0.
     """
-    texts = docs.select(utf8(text))
+    spark, texts = docs.sparkSession, docs.select(utf8(text))
     vocabulary = materialize(
         texts.mapInArrow(_count_words, "key long, count long")
         .groupBy("key")
         .agg(F.sum("count").alias("count"))
     )
     tokens, distinct = vocabulary.agg(F.zeroifnull(F.sum("count")), F.count("*")).first()
-    frequent = max(min_count, ceil(min_share * tokens))
+    root_total, price = tokens + pseudo_count * (distinct + 1), log(max(tokens, 2)) / 2
+
+    def grow() -> DataFrame:
+        root = (F.col("count") + pseudo_count) / root_total
+        shorter = vocabulary.withColumns({"suffix": F.lit(0).cast("long"), "chance": root})
+        weights = spark.range(0).selectExpr("0 length", "id key", "true is_state", "0D weight")
+        for length in range(2, max_context + 2):
+            frequent = _frequent_sequences(texts, length, min_count, tokens)
+            longer = materialize_job(spark, partial(_with_chances, frequent, shorter, discount))
+            states = materialize(_test_contexts(longer, price))
+            chance = F.expr("if(backoff IS NULL, inherited, own) AS chance")
+            weight = F.expr("log10(own / inherited / backoff) AS weight")
+            shorter = materialize(
+                split_join(longer, states, ["context"], "left").select(
+                    "key", "count", "suffix", chance, weight
+                )
+            )
+            listed = shorter.where("weight IS NOT NULL")
+            weights = weights.union(
+                states.select(F.lit(length - 1), "context", F.lit(True), F.log10("backoff"))
+            ).union(listed.select(F.lit(length), "key", F.lit(False), "weight"))
+        return weights
+
+    with _shuffles_freed(spark):
+        weights = materialize_job(spark, grow)
+    return SuffixTree(vocabulary, tokens, pseudo_count, root_total, weights)
+
+
+@contextmanager
+def _shuffles_freed(spark: SparkSession) -> Iterator[None]:
+    """Have Spark free each pass's shuffle before the next, unless the session has made a choice."""
+    ours = spark.conf.get(_SHUFFLE_CLEANUP, None) is None
+    if ours:
+        spark.conf.set(_SHUFFLE_CLEANUP, "true")
+    try:
+        yield
+    finally:
+        if ours:
+            spark.conf.unset(_SHUFFLE_CLEANUP)
+
+
+def _with_chances(frequent: DataFrame, shorter: DataFrame, discount: float) -> DataFrame:
+    """Add the last word's ``own`` chance in its ``context``, and the ``inherited`` one."""
+    contexts = shorter.selectExpr("key AS context", "count AS total", "suffix")
+    context = F.expr(_rotated("key ^ word", 64 - _ROTATION))
+    sequences = materialize(frequent).withColumn("context", context)
+    in_context = materialize(
+        split_join(sequences, contexts, ["context"], "inner")
+        .withColumn("suffix", F.expr(f"{_rotated('suffix', _ROTATION)} ^ word"))
+        .drop("word")
+    )
+    suffixes = shorter.selectExpr("key AS suffix", "chance AS inherited")
+    own = (F.col("count") - discount) / F.col("total")
+    return split_join(in_context, suffixes, ["suffix"], "inner").withColumn("own", own)
 
-    grams = [_collect(vocabulary.where(F.col("count") >= frequent))]
-    while len(grams) <= max_context and len(grams[-1].keys):
-        grams.append(_collect(_longer_grams(texts, tuple(grams), frequent, tokens)))
 
-    root_total = tokens + pseudo_count * (distinct + 1)
-    root = (grams[0].counts + pseudo_count) / root_total
-    states = _test_contexts(grams, root, discount, price=log(max(tokens, 2)) / 2)
-    return SuffixTree(vocabulary, tokens, pseudo_count, root_total, grams, states)
+def _rotated(key: str, bits: int) -> str:
+    return f"(shiftleft({key}, {bits}) | shiftrightunsigned({key}, {64 - bits}))"
 
 
-def _test_contexts(
-    grams: Sequence[Grams], root: np.ndarray, discount: float, price: float
-) -> list[States]:
+def _test_contexts(sequences: DataFrame, price: float) -> DataFrame:
     """Retain a context if its count times its Kullback-Leibler divergence from its suffix exceeds
     ``price`` for each word that it lists, which is the Bayesian information criterion."""
-    states, predicted, suffixes = [], root, None
-    for shorter, longer in zip(grams, grams[1:]):
-        context, word = longer.keys >> 32, longer.keys & (2**32 - 1)
-        if suffixes is None:
-            suffixes = word
-        else:
-            suffixes = positions_in(shorter.keys, suffixes[context] << 32 | word)
-        inherited = predicted[suffixes]
-        own = (longer.counts - discount) / shorter.counts[context]
-
-        terms = (None, longer.counts, own, inherited, longer.counts * np.log(own / inherited))
-        listed, listed_count, own_mass, inherited_mass, divergence = (
-            np.bincount(context, term, len(shorter.keys)) for term in terms
-        )
-        backoff = (1 - own_mass) / np.maximum(1 - inherited_mass, np.finfo(float).eps)
-        divergence = divergence + (shorter.counts - listed_count) * np.log(backoff)
-        retained = divergence > price * listed
-
-        predicted = np.where(retained[context], own, inherited)
-        states.append(States(retained, np.log10(backoff) * retained, np.log10(predicted)))
-    return states
+    left_over = F.greatest(1 - F.sum("inherited"), F.lit(float(np.finfo(float).eps)))
+    backoff = (1 - F.sum("own")) / left_over
+    unlisted = F.max("total") - F.sum("count")
+    divergence = F.expr("sum(count * ln(own / inherited))") + unlisted * F.log(backoff)
+    return (
+        sequences.groupBy("context")
+        .agg(backoff.alias("backoff"), (divergence > price * F.count("*")).alias("retained"))
+        .where("retained")
+        .drop("retained")
+    )
 
 
-def _longer_grams(
-    texts: DataFrame, grams: Sequence[Grams], frequent: int, tokens: int
-) -> DataFrame:
-    """The frequent sequences of the next length. Both their beginning and their end must be."""
-    size = block_size(tokens)
-    buckets = max(ceil(tokens / size), texts.sparkSession.sparkContext.defaultParallelism)
+def _frequent_sequences(texts: DataFrame, length: int, min_count: int, tokens: int) -> DataFrame:
+    """The ``key``, last ``word`` and ``count`` of the frequent sequences of one length."""
+    size, buckets = _blocks(texts, tokens)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for chunk in _chunks((batch.column(0) for batch in batches), size):
-            numbers = chunk.match(grams)
-            _, keys = chunk.extensions(numbers[0], numbers[-1])
-            keys, counts = np.unique(keys, return_counts=True)
-            bucket = ((keys >> 32) * 40_503 + keys) % buckets
-            order = np.argsort(bucket.astype(np.min_scalar_type(buckets)), kind="stable")
-            rows = pack("bucket", bucket[order], keys=keys[order], counts=counts[order])
+            ends, keys = chunk.sequences(length)
+            at, counts = _sums_by(keys, np.ones(len(keys), np.int32))
+            bucket, order = _deal(keys[at], buckets)
+            at, counts = at[order], counts[order]
+            words = chunk.tokens[ends[at]]
+            rows = pack("bucket", bucket, keys=keys[at], words=words, counts=counts)
             yield from rows.to_batches()
 
     def add_up(counted: pa.Table) -> pa.Table:
-        keys, which = np.unique(unpack(counted, "keys"), return_inverse=True)
-        counts = np.bincount(which, unpack(counted, "counts")).astype(np.int64)
-        return pa.table({"key": keys[counts >= frequent], "count": counts[counts >= frequent]})
+        keys = unpack(counted, "keys")
+        at, counts = _sums_by(keys, unpack(counted, "counts").astype(np.int64))
+        at, counts = at[counts >= min_count], counts[counts >= min_count]
+        return pa.table({"key": keys[at], "word": unpack(counted, "words")[at], "count": counts})
+
+    packed = "bucket long, keys array<long>, words array<long>, counts array<int>"
+    return (
+        texts.mapInArrow(count, packed)
+        .groupBy("bucket")
+        .applyInArrow(add_up, "key long, word long, count long")
+    )
+
 
+def _sequence_gains(
+    texts: DataFrame, weights: DataFrame, hot: DataFrame, length: int, tokens: int
+) -> DataFrame:
+    """Each ``row``'s sum of the weights of its sequences of one length, joined in packed rows."""
+    size, buckets = _blocks(texts, tokens)
+
+    def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            numbers = batch["row"].to_numpy()
+            for chunk in _chunks([batch["text"]], size):
+                own, numbers = np.split(numbers, [len(chunk.starts)])
+                ends, keys = chunk.sequences(length)
+                rows = np.repeat(own, np.diff(chunk.starts, append=len(chunk.tokens)))[ends]
+                is_hot = positions_in(hot_keys, keys) >= 0
+                bucket, order = _deal(np.where(is_hot, rows, keys), buckets)
+                # Within a packed row, steps from one text to the next take less room than numbers.
+                rows, opens = rows[order], np.diff(bucket, prepend=-1) != 0
+                steps = np.where(opens, rows, np.diff(rows, prepend=0))
+                yield from pack("bucket", bucket, keys=keys[order], steps=steps).to_batches()
+
+    def answer(asked: pa.Table, known: pa.Table) -> pa.Table:
+        keys = known["key"].to_numpy()
+        at, sums = _sums_by(keys, known["weight"].to_numpy())
+        keys, sums = np.append(hot_keys, keys[at]), np.append(hot_weights, sums)
+        found = positions_in(keys, unpack(asked, "keys"))
+
+        sizes = pc.list_value_length(asked["steps"]).to_numpy()
+        walked = np.append(0, np.cumsum(unpack(asked, "steps")))
+        rows = (walked[1:] - np.repeat(walked[np.cumsum(sizes) - sizes], sizes))[found >= 0]
+        at, gains = _sums_by(rows, sums[found[found >= 0]])
+        bucket, order = _deal(rows[at], buckets)
+        return pack("bucket", bucket, rows=rows[at[order]], gains=gains[order])
+
+    def add_up(answers: pa.Table) -> pa.Table:
+        rows = unpack(answers, "rows")
+        at, gains = _sums_by(rows, unpack(answers, "gains"))
+        return pa.table({"row": rows[at], "gain": gains})
+
+    # Every bucket knows the weights of the hot keys, so those can be dealt by row instead.
+    weights, hot = (it.where(F.col("length") == length).drop("length") for it in (weights, hot))
+    hot = hot.toArrow()
+    hot_keys, hot_weights = hot["key"].to_numpy(), hot["weight"].to_numpy()
+    dealt = weights.select(F.pmod("key", F.lit(buckets)).alias("bucket"), "key", "weight")
     return (
-        texts.mapInArrow(count, "bucket long, keys array<long>, counts array<long>")
+        texts.select("row", "text")
+        .mapInArrow(ask, "bucket long, keys array<long>, steps array<long>")
+        .groupBy("bucket")
+        .cogroup(dealt.groupBy("bucket"))
+        .applyInArrow(answer, "bucket long, rows array<long>, gains array<double>")
         .groupBy("bucket")
-        .applyInArrow(add_up, "key long, count long")
+        .applyInArrow(add_up, "row long, gain double")
     )
 
 
+def _hot_sequences(
+    texts: DataFrame, weights: DataFrame, lengths: Sequence[int], size: float
+) -> DataFrame:
+    """The ``length``, ``key`` and total ``weight`` of the sequences that occur about ``size`` times
+    or more. The sample that finds them only decides how work is divided."""
+    rate = min(SAMPLES_PER_SHARE / size, 1.0)
+
+    def sample(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        random = np.random.default_rng(TaskContext.get().partitionId())
+        for chunk in _chunks((batch.column(0) for batch in batches), block_size(0)):
+            for length in lengths:
+                _, keys = chunk.sequences(length)
+                keys = random.choice(keys, random.binomial(len(keys), rate))
+                yield pa.record_batch({"length": np.full(len(keys), length, np.int32), "key": keys})
+
+    hot = materialize(
+        texts.select("text")
+        .mapInArrow(sample, "length int, key long")
+        .groupBy("length", "key")
+        .count()
+        .where(F.col("count") >= SAMPLES_PER_SHARE)
+        .orderBy(F.desc("count"))
+        .limit(MAX_SHARES)
+        .drop("count")
+    )
+    return materialize(
+        weights.join(F.broadcast(hot), ["length", "key"])
+        .unionByName(hot, allowMissingColumns=True)
+        .groupBy("length", "key")
+        .agg(F.zeroifnull(F.sum("weight")).alias("weight"))
+    )
+
+
+def _blocks(texts: DataFrame, tokens: int) -> tuple[int, int]:
+    """How many tokens a task takes at a time, and over how many buckets it deals them."""
+    size = block_size(tokens)
+    return size, max(ceil(tokens / size), texts.sparkSession.sparkContext.defaultParallelism)
+
+
+def _deal(keys: np.ndarray, buckets: int) -> tuple[np.ndarray, np.ndarray]:
+    """The buckets of ``keys`` in rising order, and where each of those keys stands."""
+    bucket = keys % buckets
+    order = np.argsort(bucket.astype(np.min_scalar_type(buckets)), kind="stable")
+    return bucket[order], order
+
+
+def _sums_by(keys: np.ndarray, terms: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """For each distinct key, one of its places and the sum of its ``terms``."""
+    order = np.argsort(keys)
+    keys = keys[order]
+    starts = np.flatnonzero(np.diff(keys, prepend=keys[:1] - 1))
+    return order[starts], np.add.reduceat(terms[order], starts, dtype=terms.dtype)
+
+
 def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for chunk in _chunks((batch.column(0) for batch in batches), block_size(0)):
         keys, counts = np.unique(chunk.tokens[chunk.predicted], return_counts=True)
         yield pa.record_batch({"key": keys, "count": counts})
 
 
-def _collect(frequent: DataFrame) -> Grams:
-    table = frequent.toArrow().sort_by("key")
-    return Grams(table["key"].to_numpy(), table["count"].to_numpy())
-
-
 class _Chunk:
     """The tokens of some texts, end to end. All but each text's opening boundary are predicted."""
 
@@ -225,19 +383,14 @@ class _Chunk:
         self.predicted = np.ones(len(self.tokens), bool)
         self.predicted[self.starts] = False
 
-    def match(self, grams: Sequence[Grams]) -> list[np.ndarray]:
-        """For each length, the number of the frequent sequence that ends at each token, or -1."""
-        numbers = [positions_in(grams[0].keys, self.tokens)]
-        for longer in grams[1:]:
-            ends, keys = self.extensions(numbers[0], numbers[-1])
-            numbers.append(np.full(len(self.tokens), -1))
-            numbers[-1][ends] = positions_in(longer.keys, keys)
-        return numbers
-
-    def extensions(self, words: np.ndarray, shorter: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The ends and keys of the sequences in which two ``shorter`` frequent ones overlap."""
-        ends = np.flatnonzero((shorter[:-1] >= 0) & (shorter[1:] >= 0) & self.predicted[1:]) + 1
-        return ends, shorter[ends - 1] << 32 | words[ends]
+    def sequences(self, length: int) -> tuple[np.ndarray, np.ndarray]:
+        """The ends and keys of all sequences of ``length`` tokens that lie within one text."""
+        words = self.tokens.view(np.uint64)
+        keys, within = words, np.ones(len(words), bool)
+        for at in range(1, length):
+            keys = (keys[:-1] << _ROTATION | keys[:-1] >> (64 - _ROTATION)) ^ words[at:]
+            within = within[:-1] & self.predicted[at:]
+        return np.flatnonzero(within) + length - 1, keys[within].view(np.int64)
 
     def sums(self, per_token: np.ndarray) -> np.ndarray:
         """Each text's sum over its predicted tokens."""
@@ -257,20 +410,11 @@ def _chunks(batches: Iterable[pa.Array], tokens: int) -> Iterator[_Chunk]:
         yield _Chunk(held)
 
 
-def _score(
-    chunk: _Chunk, grams: Sequence[Grams], states: Sequence[States], log_root: np.ndarray
-) -> pa.StructArray:
-    numbers = chunk.match(grams)
-    at_root = log_root[numbers[0]]
-    in_state = at_root.copy()
-    for level, contexts, sequences in zip(states, numbers, numbers[1:]):
-        at = np.flatnonzero(contexts[:-1] >= 0) + 1
-        in_state[at] += level.log_backoff[contexts[at - 1]]
-        listed = sequences >= 0
-        in_state[listed] = level.log_next[sequences[listed]]
-
-    is_rare = (numbers[0] < 0) & chunk.predicted
+def _score_words(chunk: _Chunk, keys: np.ndarray, *terms: np.ndarray) -> pa.StructArray:
+    numbers = positions_in(keys, chunk.tokens)
+    is_rare = (numbers < 0) & chunk.predicted
     offsets = pa.array(np.append(0, np.cumsum(chunk.sums(is_rare))), pa.int32())
     rare = pa.ListArray.from_arrays(offsets, chunk.tokens[is_rare])
-    sums = [chunk.sums(part) for part in (chunk.predicted, at_root, in_state)]
-    return pa.StructArray.from_arrays([*sums, rare], ["n_tokens", "root_score", "score", "rare"])
+    parts = (chunk.predicted, *(np.append(term, 0)[numbers] for term in terms))
+    sums = [chunk.sums(part) for part in parts]
+    return pa.StructArray.from_arrays([*sums, rare], ["n_tokens", "worth", "weight", "rare"])

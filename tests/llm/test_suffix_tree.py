@@ -70,12 +70,20 @@ def test_scores_follow_the_definition(spark, training, monkeypatch, as_if_large)
     assert_same_rows(scores, by_definition(training, rows))
 
 
+def test_a_context_seen_three_times_counts_in_a_large_corpus(spark):
+    training = ["ka lo " * 500] * 3100 + ["red fox runs far", "old fox sleeps here"] * 3
+    texts = ["red fox runs far", "old fox runs here", "ka lo red fox"]
+    tree = fit_suffix_tree(numbered(spark, training))
+    assert tree.train_tokens > 3_000_000
+    assert_same_rows(tree.score(numbered(spark, texts)), by_definition(training, enumerate(texts)))
+
+
 def test_a_longer_context_is_kept_only_where_it_tells_more(spark):
     random = Random(7)
     ends = {"red": "runs", "old": "sleeps"}
     texts = [f"{random.choice('abcd')} {kind} fox {ends[kind]}" for kind in [*ends] * 300]
     tree = fit_suffix_tree(numbered(spark, texts))
-    assert [int(level.retained.sum()) for level in tree.states[1:]] == [2, 0]
+    assert [tree.weights.where(f"is_state AND length = {n}").count() for n in (2, 3)] == [2, 0]
     sentences = [f"{first} {kind} fox {ends[kind]}" for first in "abcd" for kind in ends]
     chances = [10**score for *_, score in rows_of(tree.score(numbered(spark, sentences)))]
     assert 0.95 < sum(chances) < 1
