@@ -24,16 +24,18 @@ from eventlake.llm.mcd import chi_square_quantile, fit_mcd, squared_distance
 from eventlake.operators.skew import Lookup
 from eventlake.runtime import materialize, materialize_job
 
+# The share of words that prose repeats just by being long: 5% at 20,000 words, and never over 10%.
+_EXPECTED_REPEATS = "0.1D * n_words / (n_words + 20000)"
+
 # The coordinates of a text, each with a difference that is too small to matter. The logarithm and
-# the arcsine root make the spread of a ratio independent of its level. Any long text repeats itself
-# more than a short one, so repetition is discounted by length.
+# the arcsine root make the spread of a ratio independent of its level.
 COORDINATES = {
     "ln(word_chars / n_words)": 0.06,
     "asin(sqrt(n_symbols / word_chars))": 0.03,
     "asin(sqrt(n_capitals / word_chars))": 0.05,
     "asin(sqrt(n_non_letters / word_chars))": 0.07,
-    "asin(sqrt(n_dup_lines / (n_lines + 1))) / pow(1 + n_words / 2000, 0.5)": 0.13,
-    "asin(sqrt(n_repeat_words / n_words)) / pow(1 + n_words / 2000, 0.5)": 0.14,
+    "asin(sqrt(n_dup_lines / (n_lines + 1)))": 0.13,
+    f"asin(sqrt(greatest(n_repeat_words / n_words - {_EXPECTED_REPEATS}, 0)))": 0.14,
 }
 
 

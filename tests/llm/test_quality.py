@@ -88,6 +88,20 @@ def test_each_population_sets_its_own_limits(spark, as_if_large):
     assert_same_rows(verdicts, [(1, True, 414), (None, False, 337)])
 
 
+def test_length_does_not_excuse_repeated_lines(spark):
+    random = Random(4)
+
+    # Made-up junk: a short line stands between the others, again and again.
+    def padded(words):
+        return prose(random, words).replace("\n", "\n" + "Kalo misute ranvi dopel\n" * 4)
+
+    sound = [prose(random, random.randint(60, 200)) for _ in range(100)] + [prose(random, 40_000)]
+    junk = [padded(words) for words in (300, 10_000, 40_000)]
+    rows = [(1, text) for text in sound] + [(0, text) for text in junk]
+    verdicts = judge_quality(documents(spark, rows)).groupBy("doc_id", "base_failed", "kept")
+    assert_same_rows(verdicts.count(), [(1, False, True, 101), (0, False, False, 3)])
+
+
 def test_with_too_few_texts_only_the_base_rules_apply(spark):
     verdicts = judge_quality(numbered(spark, [prose(Random(3), 50).upper(), None]))
     expected = [(False, True, None), (True, False, None)]
