@@ -14,16 +14,17 @@ def is_held_out(doc_id: str, folds: int) -> Column:
 def sample_per_label(rows: DataFrame, size: int) -> DataFrame:
     """At most ``size`` distinct rows of each non-null ``label``, the same ones in every run.
 
-    Rows are thinned out by their hashes before anything is shuffled.
+    Rows are counted and thinned out by their hashes before they are shuffled. Copies count once.
     """
     rows = rows.where("label IS NOT NULL")
-    counts = rows.groupBy("label").count().limit(MAX_LABELS + 1).collect()
+    digest = F.xxhash64(*rows.columns)
+    counts = rows.groupBy("label").agg(F.count_distinct(digest)).limit(MAX_LABELS + 1).collect()
     if len(counts) > MAX_LABELS:
         raise ValueError(f"there are more than {MAX_LABELS} different labels")
     if not counts:
         return rows
     rates = F.create_map(*(F.lit(it) for label, n in counts for it in (label, 1.5 * size / n)))
-    draw = F.xxhash64(*rows.columns) / 2.0**64 + 0.5
+    draw = digest / 2.0**64 + 0.5
     place = F.row_number().over(Window.partitionBy("label").orderBy(draw))
     thinned = rows.where(draw <= rates[F.col("label")]).distinct()
     return thinned.withColumn("place", place).where(F.col("place") <= size).drop("place")

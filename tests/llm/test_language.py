@@ -73,6 +73,13 @@ def test_a_sample_is_bounded_distinct_and_the_same_in_any_partitioning(spark):
     assert_same_rows(sample, sample_per_label(rows.repartition(5), 100))
 
 
+def test_copies_do_not_use_up_a_sample(spark):
+    rows = spark.range(200_000).selectExpr("'en' label", "least(id, 2000) x")
+    sample = sample_per_label(rows, 100)
+    assert sample.count() == 100
+    assert_same_rows(sample, sample_per_label(rows.distinct(), 100))
+
+
 def test_held_out_documents_of_the_sample_corpus_are_identified(spark, sample_folder):
     docs = read_corpus_table(spark, sample_folder, "documents")
     held_out = predicted_languages(spark, sample_folder).where("held_out").join(docs, "doc_id")
