@@ -1,11 +1,12 @@
 """Handing texts to Python in Arrow batches, and shuffling numbers in packed rows."""
 
 from collections.abc import Callable, Iterator, Sequence
-from math import isqrt
+from math import isqrt, prod
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from numpy.typing import DTypeLike
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
@@ -106,3 +107,18 @@ def unpack(rows: pa.Table, name: str) -> np.ndarray:
 def spread(rows: pa.Table, name: str, along: str) -> np.ndarray:
     """Each row's value of ``name``, once for every element of its list ``along``."""
     return np.repeat(rows[name].to_numpy(), pc.list_value_length(rows[along]).to_numpy())
+
+
+def as_bytes(items: np.ndarray, bounds: np.ndarray) -> pa.Array:
+    """One binary value for the ``items`` between each two neighbouring ``bounds``.
+
+    Spark copies such a value in one piece, whereas it converts a list number by number.
+    """
+    offsets = (bounds * items.itemsize * prod(items.shape[1:])).astype(np.int32)
+    buffers = [None, pa.py_buffer(offsets), pa.py_buffer(items.ravel().view(np.uint8))]
+    return pa.Array.from_buffers(pa.binary(), len(bounds) - 1, buffers)
+
+
+def from_bytes(rows: pa.Table, name: str, dtype: DTypeLike) -> np.ndarray:
+    """The items of all binary values in a column, end to end."""
+    return np.frombuffer(b"".join(rows[name].to_pylist()), dtype)

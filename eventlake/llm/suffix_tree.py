@@ -14,26 +14,20 @@ counted as often as they come.
 from collections.abc import Iterable, Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
-from functools import partial
+from functools import partial, reduce
+from hashlib import sha256
 from itertools import chain
 from math import ceil, log, log10
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import TaskContext
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eventlake.llm.batches import (
-    block_size,
-    hashed_words,
-    pack,
-    positions_in,
-    unpack,
-    utf8,
-    values,
-)
+from eventlake.llm.batches import as_bytes, block_size, from_bytes, hashed_words, utf8, values
 from eventlake.llm.columns import ColumnOrName, column
 from eventlake.operators.skew import MAX_SHARES, SAMPLES_PER_SHARE, SHARES_PER_TASK, split_join
 from eventlake.runtime import materialize, materialize_job
@@ -41,14 +35,22 @@ from eventlake.runtime import materialize, materialize_job
 # Tasks take texts in chunks, and reckon with this many bytes for a token.
 _TOKEN_BYTES = 6
 
+# A chunk is hashed in pieces of so many tokens, whose arrays stay in the processor's cache.
+_CACHED_TOKENS = 32_000
+
 # The key of the token at both ends of a text.
 _BOUNDARY = 0
 
 # A sequence's key is that of its beginning, rotated left by so many bits, xor its last word's.
 _ROTATION = 21
 
-# Up to so many words are sent to tasks, and the others are joined. No score depends on it.
-_COMMON_WORDS = 1_000_000
+# Up to so many sequences of a length are sent to tasks, and the others are joined. No score
+# depends on it.
+_COMMON_SEQUENCES = 1_000_000
+
+# In a shuffle, two bytes number the texts of a chunk, and stand for the most common words.
+_SHORT = np.dtype(np.uint16)
+_MAX_SHORT = np.iinfo(_SHORT).max
 
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
@@ -60,6 +62,7 @@ class SuffixTree:
     Wherever the sequence with the ``length`` and ``key`` of a row of ``weights`` occurs, it adds
     ``weight`` to the root's score. If the row ``is_state``, that is the share which the state
     leaves to its suffix; otherwise it turns this share into the state's own for a word it lists.
+    Its ``count`` says how often the sequence occurs in the training texts.
     """
 
     vocabulary: DataFrame
@@ -74,63 +77,50 @@ class SuffixTree:
         """Each row's ``doc_id``, ``n_tokens``, ``n_known`` (seen in training) and two scores.
 
         ``score`` is the text's log10 probability, and ``root_score`` the same without any context.
+        ``docs`` is read again for each length of sequence, so it must give the same rows each time.
         """
         texts = docs.select(column(doc_id).alias("doc_id"), utf8(text).alias("text"))
         with _shuffles_freed(docs.sparkSession):
             return materialize_job(docs.sparkSession, lambda: self._scores(texts))
 
-    def _scores(self, texts: DataFrame) -> DataFrame:
-        worth = F.log10(F.col("count") / self.pseudo_count + 1)
-        words = materialize(
-            self.vocabulary.join(self.weights.where("length = 1"), "key", "left").select(
-                "key", "count", worth.alias("worth"), F.zeroifnull("weight").alias("weight")
-            )
-        )
-        common = words.where(F.col("count") >= self.train_tokens / _COMMON_WORDS).toArrow()
-        common = [common[name].to_numpy() for name in ("key", "worth", "weight")]
-
-        @F.arrow_udf("n_tokens long, worth double, weight double, rare array<long>")
-        def score_common(texts: pa.Array) -> pa.Array:
-            chunks = _chunks([texts], block_size(0))
-            return pa.concat_arrays([_score_words(chunk, *common) for chunk in chunks])
-
-        scored = materialize(
-            texts.withColumn("part", score_common("text"))
-            .select("doc_id", "text", "part.*")
-            .withColumn("row", F.monotonically_increasing_id())
+    def _scores(self, docs: DataFrame) -> DataFrame:
+        digest = F.unhex(F.sha2("text", 256)).alias("digest")
+        rows, texts = materialize(docs.select("doc_id", digest, _size())), docs.select("text")
+        tokens = _total_size(rows)
+        tables = self._terms()
+        hot = _hot_sequences(texts, list(tables), block_size(tokens) / SHARES_PER_TASK)
+
+        parts = []
+        for length, table in tables.items():
+            hot_keys = hot.where(F.col("length") == length).select("key")
+            common = _common_terms(table, hot_keys, self.train_tokens / _COMMON_SEQUENCES)
+            sums = _sum_terms(texts, table.drop("count"), common, length, tokens + table.count())
+            parts.append(materialize(sums))
+
+        # Each sum comes from one pass, and is the same for all copies of a text.
+        sums = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), parts)
+        sums = sums.groupBy("digest").agg(*(F.max(name).alias(name) for name in sums.columns[1:]))
+        at_root = F.col("n_tokens") * log10(self.pseudo_count / self.root_total) + F.col("worth")
+        return split_join(rows, sums, ["digest"], "left").select(
+            "doc_id",
+            "n_tokens",
+            F.col("seen").cast("long").alias("n_known"),
+            at_root.alias("root_score"),
+            sum((F.col(f"weight_{length}") for length in tables), at_root).alias("score"),
         )
-        rare = scored.select("row", F.explode("rare").alias("key"))
-        gains = materialize(
-            split_join(rare, words, ["key"], "inner")
-            .groupBy("row")
-            .agg(
-                F.count("*").alias("seen"),
-                F.sum("worth").alias("root_gain"),
-                F.sum("weight").alias("gain"),
-            )
-        )
-        tokens = scored.agg(F.zeroifnull(F.sum("n_tokens"))).first()[0]
-        counts = dict(self.weights.where("length > 1").groupBy("length").count().collect())
-        share = block_size(tokens) / SHARES_PER_TASK
-        hot = _hot_sequences(scored, self.weights, list(counts), share)
-        for length, count in counts.items():
-            gain = materialize(_sequence_gains(scored, self.weights, hot, length, tokens + count))
-            gains = gains.unionByName(gain, allowMissingColumns=True)
-        sums = (F.sum(name).alias(name) for name in ("seen", "root_gain", "gain"))
-
-        unseen = log10(self.pseudo_count / self.root_total)
-        at_root = F.col("n_tokens") * unseen + F.col("worth") + F.zeroifnull("root_gain")
-        return (
-            scored.withColumn("rare", F.size("rare"))
-            .join(gains.groupBy("row").agg(*sums), "row", "left")
-            .select(
-                "doc_id",
-                "n_tokens",
-                F.expr("n_tokens - rare + zeroifnull(seen) AS n_known"),
-                at_root.alias("root_score"),
-                (at_root + F.col("weight") + F.zeroifnull("gain")).alias("score"),
+
+    def _terms(self) -> dict[int, DataFrame]:
+        """By length, the ``key`` and ``count`` of sequences and what they add to a text's sums."""
+        lengths = {1, *(row.length for row in self.weights.select("length").distinct().collect())}
+        tables = {
+            length: self.weights.where(F.col("length") == length).select(
+                "key", "count", F.col("weight").alias(f"weight_{length}")
             )
-        )
+            for length in sorted(lengths)
+        }
+        worth = F.log10(F.col("count") / self.pseudo_count + 1)
+        words = self.vocabulary.withColumns({"seen": F.lit(1.0), "worth": worth})
+        return tables | {1: words.unionByName(tables[1], allowMissingColumns=True)}
 
 
 def fit_suffix_tree(
@@ -148,34 +138,42 @@ def fit_suffix_tree(
     The root adds ``pseudo_count`` to every word and to the unseen word; without training texts it
     gives that all its probability, and every score is 0.
     """
-    spark, texts = docs.sparkSession, docs.select(utf8(text))
-    vocabulary = materialize(
-        texts.mapInArrow(_count_words, "key long, count long")
-        .groupBy("key")
-        .agg(F.sum("count").alias("count"))
-    )
+    spark, texts = docs.sparkSession, docs.select(utf8(text).alias("text"))
+    with _shuffles_freed(spark):
+        vocabulary = materialize(_count_words(texts, _total_size(texts.select(_size()))))
     tokens, distinct = vocabulary.agg(F.zeroifnull(F.sum("count")), F.count("*")).first()
     root_total, price = tokens + pseudo_count * (distinct + 1), log(max(tokens, 2)) / 2
+    common = vocabulary.where(F.col("count") >= tokens / _COMMON_SEQUENCES).toArrow()
+    coded = common.sort_by([("count", "descending")])["key"].to_numpy()[:_MAX_SHORT]
+
+    def level(length: int, shorter: DataFrame) -> DataFrame:
+        """The frequent sequences of one length, and the states among their contexts."""
+        frequent = materialize(_frequent_sequences(texts, length, min_count, tokens, coded))
+        longer = materialize(_with_chances(frequent, shorter, discount, tokens))
+        states = materialize(_test_contexts(longer, price))
+        sequences = split_join(longer, states.drop("total"), ["context"], "left").selectExpr(
+            f"{length} AS length",
+            "key",
+            "false AS is_state",
+            "log10(own / inherited / backoff) AS weight",
+            "count",
+            "suffix",
+            "if(backoff IS NULL, inherited, own) AS chance",
+        )
+        state = (f"{length - 1}", "context", "true", "log10(backoff)", "total", "NULL", "NULL")
+        return sequences.union(states.selectExpr(*state))
 
     def grow() -> DataFrame:
         root = (F.col("count") + pseudo_count) / root_total
-        shorter = vocabulary.withColumns({"suffix": F.lit(0).cast("long"), "chance": root})
-        weights = spark.range(0).selectExpr("0 length", "id key", "true is_state", "0D weight")
+        words = vocabulary.where(F.col("count") >= min_count)
+        shorter = words.withColumns({"suffix": F.lit(0).cast("long"), "chance": root})
+        weights = spark.range(0).selectExpr(
+            "0 length", "id key", "true is_state", "0D weight", "id count"
+        )
         for length in range(2, max_context + 2):
-            frequent = _frequent_sequences(texts, length, min_count, tokens)
-            longer = materialize_job(spark, partial(_with_chances, frequent, shorter, discount))
-            states = materialize(_test_contexts(longer, price))
-            chance = F.expr("if(backoff IS NULL, inherited, own) AS chance")
-            weight = F.expr("log10(own / inherited / backoff) AS weight")
-            shorter = materialize(
-                split_join(longer, states, ["context"], "left").select(
-                    "key", "count", "suffix", chance, weight
-                )
-            )
-            listed = shorter.where("weight IS NOT NULL")
-            weights = weights.union(
-                states.select(F.lit(length - 1), "context", F.lit(True), F.log10("backoff"))
-            ).union(listed.select(F.lit(length), "key", F.lit(False), "weight"))
+            grown = materialize_job(spark, partial(level, length, shorter))
+            shorter = grown.where("NOT is_state")
+            weights = weights.union(grown.where("weight IS NOT NULL").select(weights.columns))
         return weights
 
     with _shuffles_freed(spark):
@@ -196,19 +194,34 @@ def _shuffles_freed(spark: SparkSession) -> Iterator[None]:
             spark.conf.unset(_SHUFFLE_CLEANUP)
 
 
-def _with_chances(frequent: DataFrame, shorter: DataFrame, discount: float) -> DataFrame:
+def _with_chances(
+    frequent: DataFrame, shorter: DataFrame, discount: float, tokens: int
+) -> DataFrame:
     """Add the last word's ``own`` chance in its ``context``, and the ``inherited`` one."""
-    contexts = shorter.selectExpr("key AS context", "count AS total", "suffix")
-    context = F.expr(_rotated("key ^ word", 64 - _ROTATION))
-    sequences = materialize(frequent).withColumn("context", context)
-    in_context = materialize(
-        split_join(sequences, contexts, ["context"], "inner")
+    hot = shorter.where(F.col("count") >= tokens / MAX_SHARES)
+
+    def attach(rows: DataFrame, part: str, **columns: str) -> DataFrame:
+        # The counts tell which parts many sequences can share. Those are broadcast, and their
+        # sequences pass through the shuffle under their own keys.
+        def side(table: DataFrame, name: str) -> DataFrame:
+            wanted = (f"{old} AS {name}_{new}" for new, old in columns.items())
+            return table.selectExpr(f"key AS {name}", *wanted)
+
+        dealt = F.when(F.col("hot").isNull(), F.col(part)).otherwise(F.col("key"))
+        return (
+            rows.join(F.broadcast(side(hot, "hot")), F.col(part) == F.col("hot"), "left")
+            .join(side(shorter, "cold"), dealt == F.col("cold"), "left")
+            .selectExpr(*rows.columns, *(f"coalesce(hot_{it}, cold_{it}) {it}" for it in columns))
+        )
+
+    sequences = frequent.withColumn("context", F.expr(_rotated("key ^ word", 64 - _ROTATION)))
+    in_context = (
+        attach(sequences, "context", total="count", suffix="suffix")
         .withColumn("suffix", F.expr(f"{_rotated('suffix', _ROTATION)} ^ word"))
         .drop("word")
     )
-    suffixes = shorter.selectExpr("key AS suffix", "chance AS inherited")
     own = (F.col("count") - discount) / F.col("total")
-    return split_join(in_context, suffixes, ["suffix"], "inner").withColumn("own", own)
+    return attach(in_context, "suffix", inherited="chance").withColumn("own", own)
 
 
 def _rotated(key: str, bits: int) -> str:
@@ -224,33 +237,67 @@ def _test_contexts(sequences: DataFrame, price: float) -> DataFrame:
     divergence = F.expr("sum(count * ln(own / inherited))") + unlisted * F.log(backoff)
     return (
         sequences.groupBy("context")
-        .agg(backoff.alias("backoff"), (divergence > price * F.count("*")).alias("retained"))
+        .agg(
+            F.max("total").alias("total"),
+            backoff.alias("backoff"),
+            (divergence > price * F.count("*")).alias("retained"),
+        )
         .where("retained")
         .drop("retained")
     )
 
 
-def _frequent_sequences(texts: DataFrame, length: int, min_count: int, tokens: int) -> DataFrame:
-    """The ``key``, last ``word`` and ``count`` of the frequent sequences of one length."""
+def _count_words(texts: DataFrame, tokens: int) -> DataFrame:
+    """The ``key`` and ``count`` of every token."""
     size, buckets = _blocks(texts, tokens)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for chunk in _chunks((batch.column(0) for batch in batches), size):
-            ends, keys = chunk.sequences(length)
-            at, counts = _sums_by(keys, np.ones(len(keys), np.int32))
-            bucket, order = _deal(keys[at], buckets)
-            at, counts = at[order], counts[order]
-            words = chunk.tokens[ends[at]]
-            rows = pack("bucket", bucket, keys=keys[at], words=words, counts=counts)
-            yield from rows.to_batches()
+        for chunk in _chunks(batches, size):
+            keys, counts = np.unique(chunk.tokens[chunk.predicted], return_counts=True)
+            bounds = _bounds(_bucket(keys, buckets), buckets)
+            yield _packed(bounds, keys=keys, counts=counts.astype(np.int32))
 
     def add_up(counted: pa.Table) -> pa.Table:
-        keys = unpack(counted, "keys")
-        at, counts = _sums_by(keys, unpack(counted, "counts").astype(np.int64))
-        at, counts = at[counts >= min_count], counts[counts >= min_count]
-        return pa.table({"key": keys[at], "word": unpack(counted, "words")[at], "count": counts})
+        keys = from_bytes(counted, "keys", np.int64)
+        keys, _, counts = _counts_by(keys, from_bytes(counted, "counts", np.int32))
+        return pa.table({"key": keys, "count": counts})
 
-    packed = "bucket long, keys array<long>, words array<long>, counts array<int>"
+    return (
+        texts.mapInArrow(count, "bucket long, keys binary, counts binary")
+        .groupBy("bucket")
+        .applyInArrow(add_up, "key long, count long")
+    )
+
+
+def _frequent_sequences(
+    texts: DataFrame, length: int, min_count: int, tokens: int, coded: np.ndarray
+) -> DataFrame:
+    """The ``key``, last ``word`` and ``count`` of the frequent sequences of one length.
+
+    A last word is shuffled as its number in ``coded``, from 1, or else as 0 and its whole key.
+    """
+    size, buckets = _blocks(texts, tokens)
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        index = pd.Index(coded)
+        for chunk in _chunks(batches, size):
+            ends, keys = chunk.sequences(length)
+            keys, at, counts = _counts_by(keys[ends])
+            words = chunk.tokens[ends][at]
+            codes = (index.get_indexer(words) + 1).astype(_SHORT)
+            bounds, rare = _bounds(_bucket(keys, buckets), buckets), np.flatnonzero(codes == 0)
+            rows = _packed(bounds, keys=keys, counts=counts.astype(np.int32), codes=codes)
+            yield rows.append_column("rare", as_bytes(words[rare], np.searchsorted(rare, bounds)))
+
+    def add_up(counted: pa.Table) -> pa.Table:
+        keys, codes = from_bytes(counted, "keys", np.int64), from_bytes(counted, "codes", _SHORT)
+        words = np.append(0, coded)[codes]
+        words[codes == 0] = from_bytes(counted, "rare", np.int64)
+        keys, at, counts = _counts_by(keys, from_bytes(counted, "counts", np.int32))
+        kept = np.flatnonzero(counts >= min_count)
+        return pa.table({"key": keys[kept], "word": words[at[kept]], "count": counts[kept]})
+
+    packed = "bucket long, keys binary, counts binary, codes binary, rare binary"
     return (
         texts.mapInArrow(count, packed)
         .groupBy("bucket")
@@ -258,77 +305,113 @@ def _frequent_sequences(texts: DataFrame, length: int, min_count: int, tokens: i
     )
 
 
-def _sequence_gains(
-    texts: DataFrame, weights: DataFrame, hot: DataFrame, length: int, tokens: int
+def _common_terms(table: DataFrame, hot: DataFrame, count: float) -> pa.Table:
+    """The terms of the keys that reach ``count``, and of the ``hot`` ones, which may have none."""
+    return (
+        table.join(F.broadcast(hot.withColumn("is_hot", F.lit(True))), "key", "left")
+        .where(F.col("is_hot") | (F.col("count") >= count))
+        .drop("is_hot", "count")
+        .unionByName(hot, allowMissingColumns=True)
+        .toArrow()
+    )
+
+
+def _sum_terms(
+    texts: DataFrame, table: DataFrame, common: pa.Table, length: int, tokens: int
 ) -> DataFrame:
-    """Each ``row``'s sum of the weights of its sequences of one length, joined in packed rows."""
+    """Each text's ``digest``, ``n_tokens``, and sums of terms over its sequences of one length.
+
+    ``table`` has a ``key`` and the terms. A chunk adds up its ``common`` keys itself, and asks the
+    buckets of ``table`` for all others. Its ledger, which has the sums so far, travels with one of
+    these questions and meets all the answers. So no text is stored or shuffled.
+    """
     size, buckets = _blocks(texts, tokens)
+    names = table.columns[1:]
+    entry = np.dtype([("digest", "V32"), ("n_tokens", "i8"), ("sums", "f8", (len(names),))])
+    common_keys, common_terms = _terms_by_key(common, names)
 
     def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            numbers = batch["row"].to_numpy()
-            for chunk in _chunks([batch["text"]], size):
-                own, numbers = np.split(numbers, [len(chunk.starts)])
-                ends, keys = chunk.sequences(length)
-                rows = np.repeat(own, np.diff(chunk.starts, append=len(chunk.tokens)))[ends]
-                is_hot = positions_in(hot_keys, keys) >= 0
-                bucket, order = _deal(np.where(is_hot, rows, keys), buckets)
-                # Within a packed row, steps from one text to the next take less room than numbers.
-                rows, opens = rows[order], np.diff(bucket, prepend=-1) != 0
-                steps = np.where(opens, rows, np.diff(rows, prepend=0))
-                yield from pack("bucket", bucket, keys=keys[order], steps=steps).to_batches()
+        index, terms = pd.Index(common_keys), [np.append(term, 0) for term in common_terms.T]
+        first = TaskContext.get().partitionId() << 32
+        for number, chunk in enumerate(_chunks(batches, size), first):
+            ends, keys = chunk.sequences(length)
+            found = index.get_indexer(keys)
+            found[~ends] = -1
+
+            ledger = np.empty(len(chunk.texts), entry)
+            ledger["digest"] = [sha256(text).digest() for text in chunk.texts]
+            ledger["n_tokens"] = chunk.n_tokens
+            ledger["sums"] = np.column_stack([chunk.sums(term[found]) for term in terms])
+            carried = _bounds(np.random.default_rng(number).integers(buckets, size=1), buckets)
+
+            away = np.flatnonzero(ends & (found < 0))
+            bucket = _bucket(keys, buckets)[away]
+            order = np.argsort(bucket, kind="stable")
+            away, bounds = away[order], _bounds(bucket[order], buckets)
+            yield (
+                _packed(bounds, keys=keys[away], rows=chunk.rows()[away])
+                .append_column("chunk", pa.array(np.full(buckets, number)))
+                .append_column("ledger", as_bytes(ledger, carried * len(ledger)))
+            )
 
     def answer(asked: pa.Table, known: pa.Table) -> pa.Table:
-        keys = known["key"].to_numpy()
-        at, sums = _sums_by(keys, known["weight"].to_numpy())
-        keys, sums = np.append(hot_keys, keys[at]), np.append(hot_weights, sums)
-        found = positions_in(keys, unpack(asked, "keys"))
-
-        sizes = pc.list_value_length(asked["steps"]).to_numpy()
-        walked = np.append(0, np.cumsum(unpack(asked, "steps")))
-        rows = (walked[1:] - np.repeat(walked[np.cumsum(sizes) - sizes], sizes))[found >= 0]
-        at, gains = _sums_by(rows, sums[found[found >= 0]])
-        bucket, order = _deal(rows[at], buckets)
-        return pack("bucket", bucket, rows=rows[at[order]], gains=gains[order])
+        keys, terms = _terms_by_key(known, names)
+        found = pd.Index(keys).get_indexer(from_bytes(asked, "keys", np.int64))
+        hits = np.flatnonzero(found >= 0)
+        sizes = pc.binary_length(asked["rows"]).to_numpy() // _SHORT.itemsize
+        question = np.repeat(np.arange(len(asked), dtype=np.int32), sizes)[hits]
+        rows = from_bytes(asked, "rows", _SHORT)[hits]
+        starts = np.flatnonzero(_opens(question) | _opens(rows))
+        sums = np.add.reduceat(terms[found[hits]], starts)
+        bounds = _bounds(question[starts], len(asked))
+        return (
+            asked.select(["chunk", "ledger"])
+            .append_column("rows", as_bytes(rows[starts], bounds))
+            .append_column("sums", as_bytes(sums, bounds))
+        )
 
     def add_up(answers: pa.Table) -> pa.Table:
-        rows = unpack(answers, "rows")
-        at, gains = _sums_by(rows, unpack(answers, "gains"))
-        return pa.table({"row": rows[at], "gain": gains})
-
-    # Every bucket knows the weights of the hot keys, so those can be dealt by row instead.
-    weights, hot = (it.where(F.col("length") == length).drop("length") for it in (weights, hot))
-    hot = hot.toArrow()
-    hot_keys, hot_weights = hot["key"].to_numpy(), hot["weight"].to_numpy()
-    dealt = weights.select(F.pmod("key", F.lit(buckets)).alias("bucket"), "key", "weight")
+        ledger = from_bytes(answers, "ledger", entry)
+        rows, sums = from_bytes(answers, "rows", _SHORT), from_bytes(answers, "sums", entry["sums"])
+        sums = ledger["sums"] + _sums_by_row(rows, sums, len(ledger))
+        digests = as_bytes(ledger["digest"], np.arange(len(ledger) + 1))
+        return pa.table([digests, ledger["n_tokens"], *sums.T], ["digest", "n_tokens", *names])
+
+    # Sorted texts get the same numbers again if a task is repeated after some answers were given.
+    questions = texts.sortWithinPartitions("text").mapInArrow(
+        ask, "bucket long, keys binary, rows binary, chunk long, ledger binary"
+    )
+    bucket = F.expr(f"shiftright((shiftright(key, 32) + {2**31}) * {buckets}, 32)")
+    summed = ", ".join(["digest binary", "n_tokens long", *(f"{name} double" for name in names)])
     return (
-        texts.select("row", "text")
-        .mapInArrow(ask, "bucket long, keys array<long>, steps array<long>")
-        .groupBy("bucket")
-        .cogroup(dealt.groupBy("bucket"))
-        .applyInArrow(answer, "bucket long, rows array<long>, gains array<double>")
-        .groupBy("bucket")
-        .applyInArrow(add_up, "row long, gain double")
+        questions.groupBy("bucket")
+        .cogroup(table.withColumn("bucket", bucket).groupBy("bucket"))
+        .applyInArrow(answer, "chunk long, ledger binary, rows binary, sums binary")
+        .groupBy("chunk")
+        .applyInArrow(add_up, summed)
     )
 
 
-def _hot_sequences(
-    texts: DataFrame, weights: DataFrame, lengths: Sequence[int], size: float
-) -> DataFrame:
-    """The ``length``, ``key`` and total ``weight`` of the sequences that occur about ``size`` times
-    or more. The sample that finds them only decides how work is divided."""
+def _hot_sequences(texts: DataFrame, lengths: Sequence[int], size: float) -> DataFrame:
+    """The ``length`` and ``key`` of the sequences that occur about ``size`` times or more.
+
+    The sample that finds them only decides how work is divided. It draws texts by their size, and
+    then about one sequence from each, so that most texts needn't be split into words.
+    """
     rate = min(SAMPLES_PER_SHARE / size, 1.0)
 
     def sample(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         random = np.random.default_rng(TaskContext.get().partitionId())
-        for chunk in _chunks((batch.column(0) for batch in batches), block_size(0)):
+        for chunk in _chunks(batches, _CACHED_TOKENS):
+            chances = np.array([max(1 / _size_of(text), rate) for text in chunk.texts])
+            drawn = random.random(len(chunk.tokens)) < chances[chunk.rows()]
             for length in lengths:
-                _, keys = chunk.sequences(length)
-                keys = random.choice(keys, random.binomial(len(keys), rate))
+                ends, keys = chunk.sequences(length)
+                keys = keys[drawn & ends]
                 yield pa.record_batch({"length": np.full(len(keys), length, np.int32), "key": keys})
 
-    hot = materialize(
-        texts.select("text")
+    return materialize(
+        texts.where(F.rand(0) < _size() * rate)
         .mapInArrow(sample, "length int, key long")
         .groupBy("length", "key")
         .count()
@@ -337,12 +420,20 @@ def _hot_sequences(
         .limit(MAX_SHARES)
         .drop("count")
     )
-    return materialize(
-        weights.join(F.broadcast(hot), ["length", "key"])
-        .unionByName(hot, allowMissingColumns=True)
-        .groupBy("length", "key")
-        .agg(F.zeroifnull(F.sum("weight")).alias("weight"))
-    )
+
+
+def _size_of(text: bytes) -> int:
+    """About how many tokens a text has."""
+    return len(text) // _TOKEN_BYTES + 2
+
+
+def _size() -> Column:
+    """``_size_of`` the column ``text``."""
+    return F.expr(f"octet_length(text) div {_TOKEN_BYTES} + 2").alias("size")
+
+
+def _total_size(rows: DataFrame) -> int:
+    return rows.agg(F.zeroifnull(F.sum("size"))).first()[0]
 
 
 def _blocks(texts: DataFrame, tokens: int) -> tuple[int, int]:
@@ -351,70 +442,109 @@ def _blocks(texts: DataFrame, tokens: int) -> tuple[int, int]:
     return size, max(ceil(tokens / size), texts.sparkSession.sparkContext.defaultParallelism)
 
 
-def _deal(keys: np.ndarray, buckets: int) -> tuple[np.ndarray, np.ndarray]:
-    """The buckets of ``keys`` in rising order, and where each of those keys stands."""
-    bucket = keys % buckets
-    order = np.argsort(bucket.astype(np.min_scalar_type(buckets)), kind="stable")
-    return bucket[order], order
+def _bucket(keys: np.ndarray, buckets: int) -> np.ndarray:
+    """Buckets are equal ranges of keys, so that sorted keys are dealt already."""
+    return (((keys >> 32) + 2**31) * buckets >> 32).astype(np.min_scalar_type(buckets))
+
+
+def _bounds(groups: np.ndarray, count: int) -> np.ndarray:
+    """Where each of ``count`` groups begins in the sorted ``groups``, and where the last ends."""
+    return np.searchsorted(groups, np.arange(count + 1))
+
+
+def _packed(bounds: np.ndarray, **columns: np.ndarray) -> pa.RecordBatch:
+    """One row for each ``bucket``, with its stretch of every column."""
+    stretches = {name: as_bytes(items, bounds) for name, items in columns.items()}
+    return pa.record_batch({"bucket": np.arange(len(bounds) - 1), **stretches})
+
 
+def _opens(items: np.ndarray) -> np.ndarray:
+    """Whether each item is the first of a run of equal ones."""
+    return np.append(True, items[1:] != items[:-1])[: len(items)]
 
-def _sums_by(keys: np.ndarray, terms: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """For each distinct key, one of its places and the sum of its ``terms``."""
-    order = np.argsort(keys)
+
+def _counts_by(keys: np.ndarray, counts: np.ndarray | None = None) -> tuple[np.ndarray, ...]:
+    """The distinct keys in rising order, a place of each, and each one's total of ``counts``.
+
+    Without those, every place counts once.
+    """
+    # Sorting keys with their places in the low bits is faster than argsort, which is then left
+    # with the few keys that differ in no other bits.
+    low = 2 ** len(keys).bit_length() - 1
+    order = keys & ~low
+    order |= np.arange(len(keys))
+    order.sort()
+    order &= low
     keys = keys[order]
-    starts = np.flatnonzero(np.diff(keys, prepend=keys[:1] - 1))
-    return order[starts], np.add.reduceat(terms[order], starts, dtype=terms.dtype)
+    if (keys[1:] < keys[:-1]).any():
+        exact = np.argsort(keys, kind="stable")
+        keys, order = keys[exact], order[exact]
+    before = np.flatnonzero(np.append(_opens(keys), True))
+    firsts = before[:-1]
+    if counts is not None:
+        before = np.append(0, np.cumsum(counts[order], dtype=np.int64))[before]
+    return keys[firsts], order[firsts], np.diff(before)
+
+
+def _terms_by_key(table: pa.Table, names: Sequence[str]) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct keys, and for each a row with its sums of the named columns."""
+    keys, rows = np.unique(table["key"].to_numpy(), return_inverse=True)
+    terms = np.column_stack([table[name].fill_null(0).to_numpy() for name in names])
+    return keys, _sums_by_row(rows, terms, len(keys))
 
 
-def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for chunk in _chunks((batch.column(0) for batch in batches), block_size(0)):
-        keys, counts = np.unique(chunk.tokens[chunk.predicted], return_counts=True)
-        yield pa.record_batch({"key": keys, "count": counts})
+def _sums_by_row(rows: np.ndarray, terms: np.ndarray, count: int) -> np.ndarray:
+    """``count`` rows, each with the sums of those ``terms`` that ``rows`` assigns to it."""
+    return np.stack([np.bincount(rows, term, count) for term in terms.T], axis=1, dtype=float)
 
 
 class _Chunk:
     """The tokens of some texts, end to end. All but each text's opening boundary are predicted."""
 
     def __init__(self, texts: list[bytes]) -> None:
-        words, counts = hashed_words(texts)
+        pieces = map(hashed_words, _grouped(texts, _CACHED_TOKENS))
+        words, counts = map(np.concatenate, zip(*pieces))
         ends = np.cumsum(counts)
+        self.texts, self.n_tokens = texts, counts + 1
         self.tokens = np.insert(words, np.append(ends - counts, ends), _BOUNDARY)
         self.starts = ends - counts + 2 * np.arange(len(texts))
         self.predicted = np.ones(len(self.tokens), bool)
         self.predicted[self.starts] = False
 
+    def rows(self) -> np.ndarray:
+        """The number of each token's text."""
+        return np.repeat(np.arange(len(self.texts), dtype=_SHORT), self.n_tokens + 1)
+
     def sequences(self, length: int) -> tuple[np.ndarray, np.ndarray]:
-        """The ends and keys of all sequences of ``length`` tokens that lie within one text."""
+        """For each token, whether it ends a sequence of ``length`` within its text, and its key."""
         words = self.tokens.view(np.uint64)
-        keys, within = words, np.ones(len(words), bool)
-        for at in range(1, length):
-            keys = (keys[:-1] << _ROTATION | keys[:-1] >> (64 - _ROTATION)) ^ words[at:]
-            within = within[:-1] & self.predicted[at:]
-        return np.flatnonzero(within) + length - 1, keys[within].view(np.int64)
+        keys, ends = words.copy(), self.predicted.copy()
+        for back in range(1, length):
+            bits = back * _ROTATION % 64
+            keys[back:] ^= words[:-back] << bits
+            keys[back:] ^= words[:-back] >> (64 - bits)
+        for back in range(1, length - 1):
+            ends[back:] &= self.predicted[:-back]
+        return ends, keys.view(np.int64)
 
     def sums(self, per_token: np.ndarray) -> np.ndarray:
-        """Each text's sum over its predicted tokens."""
-        return np.add.reduceat(np.where(self.predicted, per_token, 0), self.starts)
+        """Each text's sum over its tokens."""
+        return np.add.reduceat(per_token, self.starts)
+
+
+def _chunks(batches: Iterable[pa.RecordBatch], tokens: int) -> Iterator[_Chunk]:
+    texts = chain.from_iterable(values(batch["text"]) for batch in batches)
+    return map(_Chunk, _grouped(texts, tokens))
 
 
-def _chunks(batches: Iterable[pa.Array], tokens: int) -> Iterator[_Chunk]:
+def _grouped(texts: Iterable[bytes], tokens: int) -> Iterator[list[bytes]]:
     """Whole texts, with about so many ``tokens`` at a time."""
     held, size = [], 0
-    for text in chain.from_iterable(map(values, batches)):
+    for text in texts:
         held.append(text)
-        size += len(text) // _TOKEN_BYTES + 2
-        if size >= tokens:
-            yield _Chunk(held)
+        size += _size_of(text)
+        if size >= tokens or len(held) == _MAX_SHORT:
+            yield held
             held, size = [], 0
     if held:
-        yield _Chunk(held)
-
-
-def _score_words(chunk: _Chunk, keys: np.ndarray, *terms: np.ndarray) -> pa.StructArray:
-    numbers = positions_in(keys, chunk.tokens)
-    is_rare = (numbers < 0) & chunk.predicted
-    offsets = pa.array(np.append(0, np.cumsum(chunk.sums(is_rare))), pa.int32())
-    rare = pa.ListArray.from_arrays(offsets, chunk.tokens[is_rare])
-    parts = (chunk.predicted, *(np.append(term, 0)[numbers] for term in terms))
-    sums = [chunk.sums(part) for part in parts]
-    return pa.StructArray.from_arrays([*sums, rare], ["n_tokens", "worth", "weight", "rare"])
+        yield held

@@ -3,11 +3,14 @@
 from collections import Counter, defaultdict
 from functools import cache
 from math import log, log10
+from pathlib import Path
 from random import Random
 from zlib import crc32
 
+import numpy as np
 import pytest
 
+from eventlake import runtime
 from eventlake.llm import suffix_tree
 from eventlake.llm.queries import language_model_scores
 from eventlake.llm.suffix_tree import fit_suffix_tree
@@ -70,6 +73,44 @@ def test_scores_follow_the_definition(spark, training, monkeypatch, as_if_large)
     assert_same_rows(scores, by_definition(training, rows))
 
 
+def test_joined_sequences_score_like_those_sent_to_tasks(spark, training, monkeypatch):
+    monkeypatch.setattr(suffix_tree, "block_size", lambda _: 2000)
+    monkeypatch.setattr(suffix_tree, "_COMMON_SEQUENCES", 30)
+    monkeypatch.setattr(suffix_tree, "MAX_SHARES", 30)
+    texts = [*training, *["never seen before"] * 300]
+    scores = fit_suffix_tree(numbered(spark, training)).score(numbered(spark, texts).repartition(2))
+    assert_same_rows(scores, by_definition(training, enumerate(texts)))
+
+
+def test_scoring_keeps_no_copy_of_the_texts(spark, training, monkeypatch):
+    random, written, write_parquet = Random(8), [], runtime.write_parquet
+    # Made up for the test: long random words, which hardly compress.
+    texts = [" ".join(random.randbytes(100).hex() for _ in range(200)) for _ in range(50)]
+    tree = fit_suffix_tree(numbered(spark, training))
+
+    def write_and_measure(rows, folder):
+        write_parquet(rows, folder)
+        written.extend(file.stat().st_size for file in Path(folder).iterdir())
+
+    monkeypatch.setattr(runtime, "write_parquet", write_and_measure)
+    assert_same_rows(tree.score(numbered(spark, texts)), by_definition(training, enumerate(texts)))
+    assert 0 < sum(written) < sum(map(len, texts)) / 10
+
+
+def test_a_task_may_hold_more_texts_than_two_bytes_can_number(spark, monkeypatch):
+    monkeypatch.setattr(suffix_tree, "_COMMON_SEQUENCES", 1)
+    tree = fit_suffix_tree(numbered(spark, ["69999"]), max_context=0)
+    docs = spark.range(70_000, numPartitions=1).selectExpr("id doc_id", "string(id) text")
+    assert rows_of(tree.score(docs).where("n_known <> 1").select("doc_id")) == [(69_999,)]
+
+
+def test_keys_that_differ_only_in_their_low_bits_are_counted_apart():
+    keys = np.array([9, 8, 9, -3, 8, -4, 9])
+    distinct, at, counts = suffix_tree._counts_by(keys, np.arange(1, 8))
+    assert distinct.tolist() == keys[at].tolist() == [-4, -3, 8, 9]
+    assert counts.tolist() == [6, 4, 7, 11]
+
+
 def test_a_context_seen_three_times_counts_in_a_large_corpus(spark):
     training = ["ka lo " * 500] * 3100 + ["red fox runs far", "old fox sleeps here"] * 3
     texts = ["red fox runs far", "old fox runs here", "ka lo red fox"]
